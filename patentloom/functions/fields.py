@@ -1,14 +1,15 @@
 """The fields of tab-separated records: splitting a line, and finding a field by its header."""
 
-from __future__ import annotations
-
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a line is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_INSIDE_QUOTES = '(?:[^"]++|"")*+'
+_QUOTED = f'"{_INSIDE_QUOTES}"'
 _LITERAL = r'(?!")[^\t]*+'
 _FIELD = f"(?:{_QUOTED}|{_LITERAL})"
 
@@ -39,44 +40,96 @@ def _unquote(token: Column) -> Column:
     )
 
 
+def opens_quote(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return line.contains('"') & line.rlike(rf'\A(?:{_FIELD}\t)*+"{_INSIDE_QUOTES}\z')
+
+
+def closes_quote(line: Column) -> Column:
+    """Whether a line that starts inside a quoted field brings its record to an end."""
+    return line.contains('"') & line.rlike(rf'\A{_INSIDE_QUOTES}"(?:\t{_FIELD})*+\r?\z')
+
+
 def named(column: str) -> Column:
     """The column with exactly this name, even if a file's header put dots or backticks in it."""
-    return F.col("`" + column.replace("`", "``") + "`")
+    return F.expr("`" + column.replace("`", "``") + "`")
 
 
 @dataclass(frozen=True)
-class Layout:
-    """How to find a record's fields: an array of header names beside an array of values.
+class Suffix:
+    """Stands for the leftmost header that ends in `text`."""
+
+    text: str
+
+
+# A way to find a field: by its header, by the header's ending, or by its place counted from 1.
+Choice = str | Suffix | int
+
+
+class Layout(Protocol):
+    """How to find the fields of a record."""
+
+    def value(self, *choices: Choice, otherwise: Column | None = None) -> Column:
+        """The field at the first choice that the header offers; with none, `otherwise` or null."""
+
+    def if_named(self, names: Sequence[str], then: Column, otherwise: Column) -> Column:
+        """`then` if the header has all of these names, and else `otherwise`."""
+
+
+class TableLayout:
+    """The layout of a table with one column per field, which is settled while planning."""
+
+    def __init__(self, records: DataFrame):
+        self._types = {name: kind for name, kind in records.dtypes if name != "line_no"}
+
+    def find(self, *choices: Choice) -> str | None:
+        """The name of the column at the first choice that the table offers."""
+        names = list(self._types)
+        for choice in choices:
+            if isinstance(choice, Suffix):
+                found = [name for name in names if name.endswith(choice.text)]
+            elif isinstance(choice, int):
+                found = names[choice - 1 :]
+            else:
+                found = [choice] if choice in names else []
+            if found:
+                return found[0]
+        return None
+
+    def value(self, *choices: Choice, otherwise: Column | None = None) -> Column:
+        name = self.find(*choices)
+        if name is None:
+            return F.lit(None).cast("string") if otherwise is None else otherwise
+        return named(name) if self._types[name] == "string" else named(name).cast("string")
+
+    def if_named(self, names: Sequence[str], then: Column, otherwise: Column) -> Column:
+        return then if all(name in self._types for name in names) else otherwise
+
+
+class LineLayout:
+    """The layout of rows that carry a `header` array beside their `fields` array.
 
-    Delivered lines carry their own file's header, so one plan serves files of any mix of layouts.
-    For an ordinary table the header is a constant; Spark then folds each lookup to a plain column
-    and prunes the others from the scan.
+    It is settled row by row, so one plan serves any number of files with any mix of headers.
     """
 
-    header: Column
-    fields: Column
-
-    @classmethod
-    def of_table(cls, records: DataFrame) -> Layout:
-        """The layout of a table with one column per field, besides `line_no`."""
-        names = [name for name in records.columns if name != "line_no"]
-        return cls(F.lit(names), F.array(*[named(name).cast("string") for name in names]))
-
-    def has(self, name: str) -> Column:
-        """Whether the header names this field."""
-        return self._place(name).isNotNull()
-
-    def ending_in(self, suffix: str) -> Column:
-        """The place of the leftmost header with this ending, as a choice for `value`."""
-        endings = F.transform(self.header, lambda name: name.endswith(suffix))
-        return F.nullifzero(F.array_position(endings, True))
-
-    def value(self, *choices: str | int | Column) -> Column:
-        """The field at the first choice that the header has: a name, or a place counted from 1."""
-        place = F.coalesce(*[self._place(choice) for choice in choices])
-        return F.get(self.fields, place.cast("int") - 1)
-
-    def _place(self, choice: str | int | Column) -> Column:
-        if isinstance(choice, str):
-            return F.nullifzero(F.array_position(self.header, choice))
-        return F.lit(choice)
+    def find(self, *choices: Choice) -> Column:
+        """The place of the first choice that a row's header offers, or null."""
+        return F.coalesce(*map(self._place, choices)).cast("int")
+
+    def value(self, *choices: Choice, otherwise: Column | None = None) -> Column:
+        place = self.find(*choices)
+        field = F.get("fields", place - 1)
+        return field if otherwise is None else F.when(place.isNull(), otherwise).otherwise(field)
+
+    def if_named(self, names: Sequence[str], then: Column, otherwise: Column) -> Column:
+        lacking = F.array_except(F.lit(list(names)), "header")
+        return F.when(F.size(lacking) == 0, then).otherwise(otherwise)
+
+    @staticmethod
+    def _place(choice: Choice) -> Column:
+        if isinstance(choice, Suffix):
+            endings = F.transform("header", lambda name: name.endswith(choice.text))
+            return F.nullifzero(F.array_position(endings, True))
+        if isinstance(choice, int):
+            return F.when(F.size("header") >= choice, choice)
+        return F.nullifzero(F.array_position("header", choice))

@@ -12,6 +12,7 @@ from patentloom.model.base import PatentModel, yearly_counts
 from patentloom.model.corpus import Corpus
 from patentloom.operators.frames import stack_labelled
 from patentloom.operators.ranking import COUNT, leaders
+from patentloom.plans.rankings import summarize
 from patentloom.plans.tables import first_details
 from patentloom.plans.technology import leading_fields, section_counts
 from patentloom.sources.published import with_file_position
@@ -87,6 +88,13 @@ def read_rankings(outputs: Outputs, names: list[str]) -> DataFrame:
     return stack_labelled("report", reports)
 
 
+def published_summary(model: PatentModel, outputs: Outputs) -> DataFrame:
+    """The closing summary of a batch, with the leaders read off its published leaderboards."""
+    tables = {"patents": model.patents, "inventors": model.inventors, "companies": model.companies}
+    reports = {"inventor": "top_inventors", "company": "top_companies", "country": "country_trends"}
+    return summarize(tables, {entity: outputs.read(name) for entity, name in reports.items()})
+
+
 def publish_leaderboards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

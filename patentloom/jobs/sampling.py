@@ -1,14 +1,12 @@
 """Trial data whose links still hold."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom.concurrency import run_together
 from patentloom.model.corpus import Corpus
 from patentloom.operators.frames import stack_labelled
 from patentloom.operators.joins import having_key
+from patentloom.sources.inputs import write_inputs
 from patentloom.sources.scratch import new_folder
 
 # The tables that hang on a patent, and the column that reports each one's sampled rows.
@@ -53,11 +51,7 @@ def linked_patent_sample(
     tables = sample_tables(corpus, fraction, seed)
     if (locations := corpus.optional("raw_locations")) is not None:
         tables["raw_locations"] = locations
-    writes = [
-        partial(rows.write.mode("overwrite").parquet, f"{folder}/{table}.parquet")
-        for table, rows in tables.items()
-    ]
-    run_together(spark, writes)
+    write_inputs(spark, folder, tables)
 
     sample = Corpus.open(spark, folder)
     mentions = {table: sample.raw(table).select("patent_id") for table in SAMPLED_TABLES}

@@ -11,7 +11,8 @@ from patentloom.model.corpus import Corpus
 from patentloom.model.notices import NOTICE_ORDER, is_usable, latest_notices, notice_records
 from patentloom.operators.frames import stack
 from patentloom.operators.ordering import OrderedRows
-from patentloom.sources.scratch import new_folder
+from patentloom.sources.published import write_parquet
+from patentloom.sources.scratch import materialize_counted, new_folder
 from patentloom.sources.versioned import NO_VERSION, VersionedTable
 
 _REGISTER_SCHEMA = (
@@ -27,7 +28,8 @@ class PatentRegister:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._folder = folder
+        self._spark = spark
+        self._ignored = f"{folder}/ignored_notices"
         self._patents = VersionedTable(spark, f"{folder}/patents", _REGISTER_SCHEMA, ["patent_id"])
         self._counts = yearly_counts_table(spark, f"{folder}/yearly_counts")
 
@@ -44,11 +46,9 @@ class PatentRegister:
     def merge(self, notices: DataFrame) -> None:
         """Apply notices as one new version, which holds only the patents that they change.
 
-        Notices without a patent or a time of issue go to `ignored_notices/<version>`.
+        Notices without a patent or a time of issue are set aside in `ignored_notices`.
         """
-        version = self._patents.latest_version() + 1
-        ignored = notices.where(~is_usable())
-        ignored.write.mode("overwrite").parquet(f"{self._folder}/ignored_notices/{version:010d}")
+        notices.where(~is_usable()).write.mode("append").parquet(self._ignored)
 
         stored = self._patents.read().select("patent_id", F.struct(*NOTICE_ORDER).alias("stored"))
         news = (
@@ -60,8 +60,13 @@ class PatentRegister:
         changes = news.drop("stored").withColumns(
             {"abstract": F.lit(ABSTRACT), "year": F.when(~F.col("withdrawn"), year)}
         )
-        if not changes.isEmpty():
-            self._patents.upsert(changes, version)
+        changes, changed = materialize_counted(changes)
+        if changed:
+            self._patents.upsert(changes, self._patents.latest_version() + 1)
+
+    def ignored_notices(self) -> DataFrame:
+        """The notices that merges have set aside, each once."""
+        return self._spark.read.parquet(self._ignored).distinct()
 
     def patents(self, version: int | None = None) -> DataFrame:
         """The patents in force, now or at an earlier version, each with its `last_update_id`."""
@@ -135,6 +140,4 @@ def patent_version_history(
     """Store every version of each patent, so that past reports can be reproduced, and return them."""
     path = f"{output_dir or new_folder(spark, 'history')}/patent_history"
     corpus = Corpus.open(spark, data_dir)
-    history = version_history(corpus.patents, corpus.raw("patent_updates"))
-    history.write.mode("overwrite").parquet(path)
-    return spark.read.schema(history.schema).parquet(path)
+    return write_parquet(version_history(corpus.patents, corpus.raw("patent_updates")), path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patentloom.model.corpus import Corpus
 from patentloom.operators.joins import skew_join
-from patentloom.sources.scratch import materialize_counted
+from patentloom.sources.scratch import materialize
 
 # The sections of the Cooperative Patent Classification.
 CPC_SECTIONS = ("A", "B", "C", "D", "E", "F", "G", "H", "Y")
@@ -38,9 +38,11 @@ def cluster_companies(
     spark: SparkSession, data_dir: str, segments: int = 8, seed: int = 0
 ) -> DataFrame:
     """Each classified company's segment, numbered from 0, by k-means on its mix of sections."""
-    mixes, companies = materialize_counted(section_mixes(Corpus.open(spark, data_dir)))
-    if not companies:
+    mixes = materialize(section_mixes(Corpus.open(spark, data_dir)))
+    # KMeans fails unless it finds k starting points: there must be that many, and a step for each.
+    k = mixes.select("mix").distinct().limit(segments).count()
+    if k < 2:
         return mixes.select("company_id", "patent_count", F.lit(0).alias("cluster"))
+    kmeans = KMeans(k=k, initSteps=k, maxIter=50, tol=1e-3, seed=seed, predictionCol="cluster")
     points = mixes.withColumn("features", array_to_vector(F.col("mix")))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster").fit(points)
-    return model.transform(points).select("company_id", "patent_count", "cluster")
+    return kmeans.fit(points).transform(points).select("company_id", "patent_count", "cluster")

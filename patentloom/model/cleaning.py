@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.functions.dates import ISO_DATE, strict_date
-from patentloom.functions.fields import Layout
+from patentloom.functions.fields import Layout, Suffix, TableLayout
 from patentloom.functions.text import full_name, or_unknown
 from patentloom.operators.dedup import first_rows
 from patentloom.operators.frames import complete
@@ -28,77 +28,77 @@ YEAR_WITHOUT_DATE_COLUMN = 2020
 
 FIRST_NAME = "disambig_inventor_name_first"
 LAST_NAME = "disambig_inventor_name_last"
-COMPANY_NAME = "raw_assignee_organization"
-COMPANY_NAME_SUFFIX = "_organization"
+
+# The headers that name a company, best first, and the place to fall back on without any of them.
+COMPANY_NAME_HEADERS = ("raw_assignee_organization", Suffix("_organization"))
+COMPANY_NAME_PLACE = 2
 
 
 def patent_records(
     records: DataFrame, layout: Layout | None = None, date_pattern: str = ISO_DATE
 ) -> DataFrame:
     """(line_no, patent_id, title, granted, year) of every patent record."""
-    layout = layout or Layout.of_table(records)
+    layout = layout or TableLayout(records)
     patent_id = layout.value("patent_id")
-    title = F.when(
-        layout.has("patent_title") | layout.has("title"),
-        layout.value("patent_title", "title"),
-    ).otherwise(F.concat(F.lit(UNTITLED_PREFIX), patent_id))
+    untitled = F.concat(F.lit(UNTITLED_PREFIX), patent_id)
     granted = strict_date(layout.value("patent_date"), date_pattern)
-    undated_year = F.when(layout.has("patent_date"), YEAR_OF_BAD_DATE).otherwise(
-        YEAR_WITHOUT_DATE_COLUMN
+    undated = layout.if_named(
+        ["patent_date"], F.lit(YEAR_OF_BAD_DATE), F.lit(YEAR_WITHOUT_DATE_COLUMN)
     )
-    return records.select(
-        "line_no",
-        patent_id.alias("patent_id"),
-        title.alias("title"),
-        granted.alias("granted"),
-        F.coalesce(F.year(granted), undated_year).alias("year"),
+    return _standard(
+        records,
+        patent_id=patent_id,
+        title=layout.value("patent_title", "title", otherwise=untitled),
+        granted=granted,
+        year=F.coalesce(F.year(granted), undated),
     )
 
 
 def inventor_records(records: DataFrame, layout: Layout | None = None) -> DataFrame:
     """(line_no, patent_id, inventor_id, name, location_id) of every inventor record."""
-    layout = layout or Layout.of_table(records)
+    layout = layout or TableLayout(records)
     inventor_id = layout.value("inventor_id", 1)
-    name = F.when(
-        layout.has(FIRST_NAME) & layout.has(LAST_NAME),
-        full_name(layout.value(FIRST_NAME), layout.value(LAST_NAME)),
-    ).otherwise(F.concat(F.lit(UNNAMED_PREFIX), inventor_id))
-    return records.select(
-        "line_no",
-        layout.value("patent_id").alias("patent_id"),
-        inventor_id.alias("inventor_id"),
-        name.alias("name"),
-        layout.value("location_id").alias("location_id"),
+    name = full_name(layout.value(FIRST_NAME), layout.value(LAST_NAME))
+    unnamed = F.concat(F.lit(UNNAMED_PREFIX), inventor_id)
+    return _standard(
+        records,
+        patent_id=layout.value("patent_id"),
+        inventor_id=inventor_id,
+        name=layout.if_named([FIRST_NAME, LAST_NAME], name, unnamed),
+        location_id=layout.value("location_id"),
     )
 
 
 def assignee_records(records: DataFrame, layout: Layout | None = None) -> DataFrame:
-    """(line_no, patent_id, company_id, name) of every assignee record."""
+    """(line_no, patent_id, company_id, name) of every assignee record; a private owner has no name."""
     if layout is None:
-        layout = Layout.of_table(records)
-        if not any(name.endswith(COMPANY_NAME_SUFFIX) for name in records.columns):
-            log.warning("No header among %s names the company; taking it by position.", records.columns)
-    name = layout.value(COMPANY_NAME, layout.ending_in(COMPANY_NAME_SUFFIX), 2)
-    return records.select(
-        "line_no",
-        layout.value("patent_id").alias("patent_id"),
-        layout.value("assignee_id", 1).alias("company_id"),
-        or_unknown(name).alias("name"),
+        layout = TableLayout(records)
+        if not layout.find(*COMPANY_NAME_HEADERS) and (guess := layout.find(COMPANY_NAME_PLACE)):
+            log.warning("Company name taken by position, from column %s.", guess)
+    return _standard(
+        records,
+        patent_id=layout.value("patent_id"),
+        company_id=layout.value("assignee_id", 1),
+        name=layout.value(*COMPANY_NAME_HEADERS, COMPANY_NAME_PLACE),
     )
 
 
 def place_table(raw_locations: DataFrame) -> DataFrame:
     """(location_id, city, country) with one row per location; a missing value stays null."""
-    layout = Layout.of_table(raw_locations)
-    records = raw_locations.select(
-        "line_no",
-        layout.value("location_id").alias("location_id"),
-        layout.value("disambig_city").alias("city"),
-        layout.value("disambig_country").alias("country"),
+    layout = TableLayout(raw_locations)
+    records = _standard(
+        raw_locations,
+        location_id=layout.value("location_id"),
+        city=layout.value("disambig_city"),
+        country=layout.value("disambig_country"),
     )
     return first_rows(records, "location_id").drop("line_no")
 
 
+def _standard(records: DataFrame, **columns: Column) -> DataFrame:
+    return records.select("line_no", *columns.values()).toDF("line_no", *columns)
+
+
 def with_place(rows: DataFrame, places: DataFrame) -> DataFrame:
     """Add the `city` and `country` of each row's location; the country is 'Unknown' if missing."""
     located = skew_join(rows, places, "location_id", "left")
@@ -124,7 +124,7 @@ def inventor_table(records: DataFrame, places: DataFrame) -> DataFrame:
 
 def company_table(records: DataFrame) -> DataFrame:
     """The `companies` table from `assignee_records`."""
-    return first_rows(records, "company_id").select("company_id", "name")
+    return first_rows(records, "company_id").select("company_id", or_unknown("name").alias("name"))
 
 
 def patent_links(records: DataFrame, party: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.functions.dates import ISO_DATE
+from patentloom.functions.fields import named
 from patentloom.model import cleaning
 from patentloom.model.base import PatentModel
 from patentloom.operators.dedup import first_rows
@@ -67,6 +68,11 @@ class Corpus(PatentModel):
             lambda table: tables[table] if table in tables else self.raw(table), self._date_pattern
         )
 
+    def with_company_names_from(self, column: str) -> Corpus:
+        """This corpus with companies named by a column that no header marks as their name."""
+        header = cleaning.COMPANY_NAME_HEADERS[0]
+        return self.with_raw(raw_assignees=self.raw("raw_assignees").withColumn(header, named(column)))
+
     def heads(self, rows: Mapping[str, int]) -> Corpus:
         """This corpus with the named tables cut to their first rows, for a trial run."""
 

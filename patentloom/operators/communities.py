@@ -1,45 +1,59 @@
 """Label propagation among members that share groups, without ever pairing the members."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from patentloom.functions.ratios import whole_quotient
 from patentloom.operators.joins import skew_join
 from patentloom.sources.scratch import materialize, materialize_measured
 
-# Votes are whole numbers, so that their sums do not depend on the order of the rows.
+# A group's vote is divided in whole numbers, so that sums do not depend on the order of the rows.
 _FULL_VOTE = 720_720
 
 
 def propagate_labels(
-    members: DataFrame, group: str, member: str, *, max_passes: int = 10, settled: float = 0.002
+    members: DataFrame, group: str, member: str, *, max_passes: int = 12, settled: float = 0.01
 ) -> DataFrame:
     """(member, label) for each member that shares a group, from distinct memberships.
 
-    In turns, a group takes the label that most of its members have, and a member takes the label
-    with the most votes among its groups. Passes end when less than the fraction `settled` moves.
+    Everyone starts with a label of their own. In each pass a group votes for its two commonest
+    labels, by their part among a member's partners there, and the member takes the label with the
+    most votes (after Raghavan, Albert and Kumara, 2007). Passes end once less than the fraction
+    `settled` of the members moves.
+
+    All move at once, so two partners could swap labels forever. To prevent that, every other pass
+    allows only moves to a senior label: that of a member with more groups.
     """
-    sizes = members.groupBy(group).agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    seats = materialize(skew_join(members, sizes, group))
-    # Ties go to the label of the best connected member, and then by hash, the same way everywhere.
-    seniority = F.struct(F.count("*").alias("groups"), F.xxhash64(member).alias("lot"))
-    labels = seats.groupBy(member).agg(seniority.alias("label"))
-
-    for _ in range(max_passes):
-        support = (
-            skew_join(seats, labels.select(member, "label"), member)
-            .groupBy(group, "label")
-            .agg(F.ceil(F.count("*") * _FULL_VOTE / F.max("size")).alias("votes"))
-        )
-        winners = support.groupBy(group).agg(F.max(F.struct("votes", "label")).alias("winner"))
-        votes = (
-            skew_join(seats, winners.select(group, "winner.*"), group)
-            .groupBy(member, "label")
-            .agg(F.sum("votes").alias("votes"))
-        )
-        chosen = votes.groupBy(member).agg(F.max(F.struct("votes", "label"))["label"].alias("label"))
-        compared = chosen.join(labels.select(member, F.col("label").alias("former")), member)
-        moved = (F.col("label") != F.col("former")).cast("int").alias("moved")
-        labels, moving = materialize_measured(compared.select(member, "label", moved), F.avg("moved"))
+    sizes = members.groupBy(group).agg((F.count("*") - 1).alias("partners"))
+    seats = materialize(skew_join(members, sizes.where(F.col("partners") > 0), group))
+    labels = seats.groupBy(member).agg(F.struct(F.count("*"), member).alias("label"))
+    for number in range(max_passes):
+        voted = _vote(skew_join(seats, labels, member), group, member, seniors_only=number % 2 == 0)
+        moved = (F.col("label") != F.col("former")).cast("int")
+        labels, moving = materialize_measured(voted, F.avg(moved))
+        labels = labels.drop("former")
         if moving < settled:
             break
-    return labels.select(member, F.col("label")["lot"].alias("label"))
+    return labels.select(member, F.col("label")[member].alias("label"))
+
+
+def _vote(seats: DataFrame, group: str, member: str, seniors_only: bool) -> DataFrame:
+    """(member, former, label) after one pass over seats that carry their member's label."""
+    commonest_first = Window.partitionBy(group).orderBy(F.desc("count"), F.desc("offer"))
+    offers = (
+        seats.groupBy(group, F.col("label").alias("offer"))
+        .count()
+        .withColumn("place", F.row_number().over(commonest_first))
+        .where(F.col("place") <= 2)
+    )
+    offer, own = F.col("offer"), F.col("label")
+    backers = F.col("count") - (offer == own).cast("int")
+    tallies = (
+        skew_join(seats, offers, group)
+        .groupBy(member, "label", "offer")
+        .agg(F.sum(whole_quotient(backers * _FULL_VOTE, F.col("partners"))).alias("votes"))
+    )
+    allowed = offer >= own if seniors_only else F.lit(True)
+    winner = F.max(F.when(allowed, F.struct("votes", "offer")))["offer"]
+    chosen = tallies.groupBy(member, "label").agg(F.coalesce(winner, own))
+    return chosen.toDF(member, "former", "label")

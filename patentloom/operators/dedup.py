@@ -24,8 +24,9 @@ def last_rows(rows: DataFrame, key: Names, order: Names) -> DataFrame:
 
 
 def _one_per_key(
-    rows: DataFrame, key: list[str], order: list[str], pick: Callable[[str, Column], Column]
+    rows: DataFrame, key: list[str], order: list[str], pick: Callable[..., Column]
 ) -> DataFrame:
-    ordering = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    values = [pick(name, ordering).alias(name) for name in rows.columns if name not in key]
-    return rows.where(all_present(key)).groupBy(*key).agg(*values)
+    ordering = order[0] if len(order) == 1 else F.struct(*order)
+    values = [name for name in rows.columns if name not in key]
+    grouped = rows.where(all_present(key)).groupBy(*key)
+    return grouped.agg(*[pick(name, ordering) for name in values]).toDF(*key, *values)

@@ -17,7 +17,7 @@ def as_names(names: Names) -> list[str]:
 
 def all_present(names: Sequence[str]) -> Column:
     """Whether none of the columns is null. Unlike `dropna`, Parquet scans can evaluate this."""
-    return reduce(operator.and_, [F.col(name).isNotNull() for name in names])
+    return reduce(operator.and_, map(F.isnotnull, names))
 
 
 def complete(rows: DataFrame, *columns: Column | str) -> DataFrame:

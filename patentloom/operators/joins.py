@@ -16,7 +16,7 @@ def skew_join(left: DataFrame, right: DataFrame, on: Names, how: str = "inner")
     shuffles of its own. A side that Spark measures as small is still broadcast instead.
     """
     keys = as_names(on)
-    key_bytes = {f"_{key}_bytes": F.col(key).cast("string").cast("binary") for key in keys}
+    key_bytes = {f"_{key}_bytes": F.expr(f"binary(string(`{key}`))") for key in keys}
     other = right.withColumns(key_bytes).drop(*keys)
     return left.withColumns(key_bytes).join(other, list(key_bytes), how).drop(*key_bytes)
 

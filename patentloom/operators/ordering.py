@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patentloom.sources.scratch import materialize
 
+Values = Mapping[str, Column]
+_NONE: Values = MappingProxyType({})
+
 
 @dataclass(frozen=True)
 class OrderedRows:
@@ -27,15 +31,17 @@ class OrderedRows:
         cls, rows: DataFrame, order: Sequence[Column | str], group: Sequence[str] = ()
     ) -> OrderedRows:
         """Slice `rows`. Ties in `order` come in any sequence, and are never split."""
-        sliced = (
-            rows.repartitionByRange(*group, *order)
-            .sortWithinPartitions(*group, *order)
-            .withColumns(
-                {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-            )
-        )
+        ranges = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+        ordered = cls.presliced(ranges, F.spark_partition_id(), F.monotonically_increasing_id(), group)
         # The cuts come from a sample, so they are stored for all later steps to agree on them.
-        return cls(materialize(sliced), tuple(group))
+        return replace(ordered, sliced=materialize(ordered.sliced))
+
+    @classmethod
+    def presliced(
+        cls, rows: DataFrame, slice_no: Column, place: Column, group: Sequence[str] = ()
+    ) -> OrderedRows:
+        """Rows that already have a unique `place`, and a `slice_no` per task that rises with it."""
+        return cls(rows.withColumns({"_slice": slice_no, "_place": place}), tuple(group))
 
     @property
     def rows(self) -> DataFrame:
@@ -49,17 +55,20 @@ class OrderedRows:
     def annotate(
         self,
         *,
-        previous: Mapping[str, Column] | None = None,
-        following: Mapping[str, Column] | None = None,
-        running_sum: Mapping[str, Column] | None = None,
+        previous: Values = _NONE,
+        following: Values = _NONE,
+        latest: Values = _NONE,
+        running_sum: Values = _NONE,
     ) -> OrderedRows:
-        """Add named columns: a value of the group's previous or following row, or its sum so far.
+        """Add named columns that look along each group.
 
-        Neighbours are null at the ends of a group. Values to be summed must not be null.
+        Args:
+            previous: A value in the row before; null in the first row.
+            following: A value in the row after; null in the last row.
+            latest: The last value so far that is not null.
+            running_sum: The sum so far of a value that is never null.
         """
-        previous, following, running_sum = previous or {}, following or {}, running_sum or {}
         piece = Window.partitionBy("_slice", *self.group).orderBy("_place")
-        so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         before, after = F.col("_before"), F.col("_after")
         began_earlier = before["_group"] == self._group_key()
         ends_later = after["_group"] == self._group_key()
@@ -71,11 +80,15 @@ class OrderedRows:
         for name, value in following.items():
             at_cut = ends_later & (F.col("_place") == F.col("_last_place"))
             added[name] = F.when(at_cut, after[name]).otherwise(F.lead(value).over(piece))
+        for name, value in latest.items():
+            carried = F.when(began_earlier, before[name])
+            added[name] = F.coalesce(F.last(value, ignorenulls=True).over(piece), carried)
         for name, value in running_sum.items():
-            added[name] = F.sum(value).over(so_far) + F.when(began_earlier, before[name]).otherwise(0)
+            carried = F.when(began_earlier, before[name]).otherwise(0)
+            added[name] = F.sum(value).over(piece) + carried
 
-        # One row per slice, and there are no more slices than shuffle partitions.
-        cuts = F.broadcast(self._cuts(previous, following, running_sum))
+        # One row per slice: its size is set by the number of tasks, whatever the rows hold.
+        cuts = F.broadcast(self._cuts(previous, following, latest, running_sum))
         annotated = self.sliced.join(cuts, "_slice", "left").withColumns(added)
         return replace(self, sliced=annotated.select(*self.sliced.columns, *added))
 
@@ -83,31 +96,36 @@ class OrderedRows:
         return F.struct(*self.group) if self.group else F.lit(0)
 
     def _cuts(
-        self,
-        previous: Mapping[str, Column],
-        following: Mapping[str, Column],
-        running_sum: Mapping[str, Column],
+        self, previous: Values, following: Values, latest: Values, running_sum: Values
     ) -> DataFrame:
         """Per slice: what the slices `_before` it end with, and the one `_after` it begins with."""
+        place = F.col("_place")
         pieces = self.sliced.groupBy("_slice", self._group_key().alias("_group")).agg(
-            F.min("_place").alias("_first_place"),
-            F.max("_place").alias("_last_place"),
-            *[F.max_by(value, "_place").alias(name) for name, value in previous.items()],
-            *[F.min_by(value, "_place").alias(name) for name, value in following.items()],
+            F.min(place).alias("_first_place"),
+            F.max(place).alias("_last_place"),
+            *[F.max_by(value, place).alias(name) for name, value in previous.items()],
+            *[F.min_by(value, place).alias(name) for name, value in following.items()],
+            *[
+                F.max_by(value, F.when(value.isNotNull(), place)).alias(name)
+                for name, value in latest.items()
+            ],
             *[F.sum(value).alias(name) for name, value in running_sum.items()],
         )
         ends = pieces.groupBy("_slice").agg(
             F.min_by(F.struct("_group", *following), "_first_place").alias("head"),
-            F.max_by(F.struct("_group", *previous, *running_sum), "_last_place").alias("tail"),
+            F.max_by(F.struct("_group", *previous, *latest, *running_sum), "_last_place").alias("tail"),
             F.min("_first_place").alias("_first_place"),
             F.max("_last_place").alias("_last_place"),
         )
         tail = F.col("tail")
         same_group = Window.partitionBy(tail["_group"]).orderBy("_slice")
-        for name in running_sum:
-            ends = ends.withColumn("tail", tail.withField(name, F.sum(tail[name]).over(same_group)))
+        so_far = F.struct(
+            *[tail[name].alias(name) for name in ("_group", *previous)],
+            *[F.last(tail[name], ignorenulls=True).over(same_group).alias(name) for name in latest],
+            *[F.sum(tail[name]).over(same_group).alias(name) for name in running_sum],
+        )
         all_slices = Window.orderBy("_slice")
-        return ends.select(
+        return ends.withColumn("tail", so_far).select(
             "_slice",
             "_first_place",
             "_last_place",

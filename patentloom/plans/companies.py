@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.functions.text import spelling_key
-from patentloom.model.cleaning import COMPANY_NAME
 from patentloom.model.corpus import Corpus
 from patentloom.operators.components import connected_components
 from patentloom.operators.dedup import first_rows
@@ -50,24 +49,13 @@ def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _spellings(corpus: Corpus) -> DataFrame:
-    """Every record of a company with the name as filed, which is null for a private owner."""
-    records = corpus.raw("raw_assignees").where(F.col("assignee_id").isNotNull())
-    return records.select(
-        "line_no",
-        "patent_id",
-        F.col("assignee_id").alias("company_id"),
-        F.col(COMPANY_NAME).alias("name"),
-    )
-
-
 def company_name_near_matches(spark: SparkSession, data_dir: str, min_length: int = 8) -> DataFrame:
     """Company names one typo apart once ASCII case, spaces and punctuation are set aside.
 
     Shorter keys are left out, since they are often one edit apart by chance. Each key is shown
     with the smallest id that has it.
     """
-    names = first_rows(_spellings(Corpus.open(spark, data_dir)), "company_id")
+    names = first_rows(Corpus.open(spark, data_dir).assignee_records, "company_id")
     keys = (
         names.groupBy(spelling_key("name").alias("key"))
         .agg(F.min("company_id").alias("company_id"))
@@ -78,7 +66,7 @@ def company_name_near_matches(spark: SparkSession, data_dir: str, min_length: in
 
 def company_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company ids merged along chains of shared spellings, with each merged firm's patents."""
-    records = _spellings(Corpus.open(spark, data_dir))
+    records = Corpus.open(spark, data_dir).assignee_records.where(F.col("company_id").isNotNull())
     names = complete(records, "company_id", "name").distinct()
     keys = names.select("company_id", spelling_key("name").alias("key")).where(F.col("key") != "")
     merged = connected_components(keys, "key", "company_id")

@@ -5,9 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patentloom.functions.fields import LineLayout
 from patentloom.model import cleaning
 from patentloom.model.corpus import Corpus
-from patentloom.sources.deliveries import delivered_layout, file_headers, loadable_lines
+from patentloom.sources.deliveries import file_headers, loadable_lines
 from patentloom.sources.inputs import read_input
 
 log = logging.getLogger(__name__)
@@ -28,13 +29,13 @@ def scan_tsv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_patent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean patents from delivered files, whether their title or date is renamed or absent."""
     lines = loadable_lines(_lines_of(spark, data_dir, "patent_"))
-    return cleaning.patent_table(cleaning.patent_records(lines, delivered_layout()))
+    return cleaning.patent_table(cleaning.patent_records(lines, LineLayout()))
 
 
 def conform_inventor_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean inventors from delivered files, whether or not they name an id, name or location."""
     lines = loadable_lines(_lines_of(spark, data_dir, "inventor_"))
-    records = cleaning.inventor_records(lines, delivered_layout())
+    records = cleaning.inventor_records(lines, LineLayout())
     return cleaning.inventor_table(records, Corpus.open(spark, data_dir).places)
 
 
@@ -42,7 +43,7 @@ def conform_assignee_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean companies from delivered files, finding id and name by header and then by position."""
     lines = _lines_of(spark, data_dir, "assignee_")
     _warn_of_names_by_position(lines)
-    records = cleaning.assignee_records(loadable_lines(lines), delivered_layout())
+    records = cleaning.assignee_records(loadable_lines(lines), LineLayout())
     return cleaning.company_table(records)
 
 
@@ -52,8 +53,9 @@ def _lines_of(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 def _warn_of_names_by_position(lines: DataFrame) -> None:
     """The second column is only a guess at the name, so someone should look at those files."""
-    unnamed = delivered_layout().ending_in(cleaning.COMPANY_NAME_SUFFIX).isNull()
-    guessed = file_headers(lines).where(unnamed & (F.size("header") >= 2))
+    by_header = LineLayout().find(*cleaning.COMPANY_NAME_HEADERS)
+    by_place = LineLayout().find(cleaning.COMPANY_NAME_PLACE)
+    guessed = file_headers(lines).where(by_header.isNull() & by_place.isNotNull())
     files, example = guessed.agg(F.count("*"), F.min("file_name")).first()
     if files:
         log.warning("Company name taken by position in %d file(s), such as %s.", files, example)

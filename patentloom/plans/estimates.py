@@ -13,6 +13,7 @@ from patentloom.model.corpus import Corpus
 from patentloom.operators.frames import complete, stack_labelled
 from patentloom.operators.joins import skew_join
 from patentloom.operators.ranking import COUNT
+from patentloom.sources.published import write_parquet
 from patentloom.sources.scratch import new_folder
 
 # 2**14 HyperLogLog registers take at most 16 KB and have a standard error of 0.8%.
@@ -75,8 +76,7 @@ def approx_rolling_inventors(
     """
     path = f"{output_dir or new_folder(spark, 'sketches')}/field_year_sketches"
     sketches = field_year_sketches(Corpus.open(spark, data_dir))
-    sketches.write.mode("overwrite").parquet(path)
-    return rolling_inventors(spark.read.schema(sketches.schema).parquet(path))
+    return rolling_inventors(write_parquet(sketches, path))
 
 
 def approx_count_quantiles(

@@ -1,5 +1,7 @@
 """Leaderboards of inventors, companies and countries, by distinct linked patents."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -124,17 +126,15 @@ def top_companies_per_year(
     )
 
 
-def summarize(model: PatentModel, recent_years: int = 5) -> DataFrame:
-    """(section, label, value): three totals, the leader of each kind, and the latest years."""
-    tables = {"patents": model.patents, "inventors": model.inventors, "companies": model.companies}
+def summarize(
+    tables: Mapping[str, DataFrame], counts: Mapping[str, DataFrame], recent_years: int = 5
+) -> DataFrame:
+    """(section, label, value): the `tables`' sizes, each entity's leader and the latest years."""
     totals = {name: rows.agg(F.count("*")) for name, rows in tables.items()}
-    years = yearly_counts(model.patents, through=LAST_REPORT_YEAR).orderBy(F.desc("year"))
+    years = yearly_counts(tables["patents"], through=LAST_REPORT_YEAR).orderBy(F.desc("year"))
     sections = {
         "total": stack_labelled("label", totals),
-        **{
-            f"top_{entity}": leaders(counts, "label", 1)
-            for entity, counts in labelled_counts(model).items()
-        },
+        **{f"top_{entity}": leaders(rows, rows.columns[0], 1) for entity, rows in counts.items()},
         "year": years.limit(recent_years).select(F.col("year").cast("string"), COUNT),
     }
     return stack_labelled(
@@ -144,4 +144,10 @@ def summarize(model: PatentModel, recent_years: int = 5) -> DataFrame:
 
 def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closing summary of a run: totals, leaders and the last five years."""
-    return summarize(Corpus.open(spark, data_dir))
+    corpus = Corpus.open(spark, data_dir)
+    tables = {
+        "patents": corpus.patents,
+        "inventors": corpus.inventor_names,
+        "companies": corpus.companies,
+    }
+    return summarize(tables, labelled_counts(corpus))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.functions.fields import Layout, split_fields
+from patentloom.functions.fields import split_fields
 from patentloom.operators.dedup import first_rows
 from patentloom.operators.joins import skew_join
 
@@ -47,8 +47,3 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def loadable_lines(lines: DataFrame) -> DataFrame:
     """The data lines that fit their file's header, parsed."""
     return parse_lines(lines).where(F.col("status") == LOADABLE).drop("status")
-
-
-def delivered_layout() -> Layout:
-    """The layout of parsed lines, which may differ from row to row."""
-    return Layout(F.col("header"), F.col("fields"))

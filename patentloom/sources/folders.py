@@ -32,6 +32,12 @@ def committed_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def largest_file(spark: SparkSession, path: str) -> int:
+    """The size in bytes of a file, or of the largest file in a folder."""
+    file_system, location = _resolve(spark, path)
+    return max((entry.getLen() for entry in file_system.listStatus(location)), default=0)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it exists."""
     file_system, location = _resolve(spark, path)

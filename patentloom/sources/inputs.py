@@ -1,7 +1,11 @@
 """The raw inputs of a data folder, held as Parquet tables or as tab-separated files."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from patentloom.concurrency import run_together
 from patentloom.sources import folders
 from patentloom.sources.tsv import DEFAULT_FORMAT, TsvFormat, read_tsv
 
@@ -62,10 +66,19 @@ def read_input(
     """Read `<table>.parquet` if the folder has it, and else the table's tab-separated file."""
     parquet = f"{data_dir}/{table}.parquet"
     if folders.exists(spark, parquet):
-        return spark.read.schema(RAW_SCHEMAS[table]).parquet(parquet)
+        return spark.read.parquet(parquet)
     if table not in TSV_FILES:
         raise MissingInputError(f"{data_dir} has no {table}.parquet")
     tsv = f"{data_dir}/{TSV_FILES[table]}"
     if not folders.exists(spark, tsv):
         raise MissingInputError(f"{data_dir} has neither {TSV_FILES[table]} nor {table}.parquet")
     return read_tsv(spark, tsv, tsv_format)
+
+
+def write_inputs(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> None:
+    """Store raw tables as Parquet, so that `folder` can serve as a data folder."""
+    writes = [
+        partial(rows.write.mode("overwrite").parquet, f"{folder}/{table}.parquet")
+        for table, rows in tables.items()
+    ]
+    run_together(spark, writes)

@@ -1,4 +1,4 @@
-"""Published CSV and JSON files, written so that every value reads back unchanged.
+"""Published CSV, JSON and Parquet files, written so that every value reads back unchanged.
 
 Each output is a folder of part files, as is usual with Spark. Writing replaces that folder.
 """
@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from patentloom.sources.folders import MARK_COMMIT
+
 _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -48,3 +50,9 @@ def write_json(rows: DataFrame, path: str) -> None:
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what `write_json` wrote, failing on a record that does not fit the schema."""
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+
+
+def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table, and return it as read back."""
+    rows.write.mode("overwrite").options(**MARK_COMMIT).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

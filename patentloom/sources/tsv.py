@@ -1,32 +1,37 @@
 """Tab-separated input files, read as text and numbered in file order."""
 
+import csv
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from patentloom.functions.fields import named
+from patentloom.functions.fields import closes_quote, named, opens_quote
+from patentloom.operators.ordering import OrderedRows
+from patentloom.sources import folders
+from patentloom.sources.scratch import materialize, materialize_measured
 
 # A line number has 30 bits for the file split and 33 for Spark's row counter within a task.
 _SPLIT_SLOTS = 2**30
 _ROW_BITS = 33
 
+_DIALECT = {"sep": "\t", "escape": '"'}
+
 
 @dataclass(frozen=True)
 class TsvFormat:
-    """How the input files are written.
+    """How to read the input files.
 
     Attributes:
-        line_breaks: Whether quoted fields may hold line breaks. Spark reads such files one per
-            task, so large inputs should come as a folder of parts. Without line breaks, even a
-            single file is split over the cluster.
         null_tokens: Texts to read as missing, besides the empty field. None by default, because
             'NA' is a country and 'Null' a surname.
+        task_bytes: The largest file that is left to a single task.
     """
 
-    line_breaks: bool = True
     null_tokens: tuple[str, ...] = ()
+    task_bytes: int = 128 * 2**20
 
 
 DEFAULT_FORMAT = TsvFormat()
@@ -37,34 +42,27 @@ def read_tsv(spark: SparkSession, path: str, tsv_format: TsvFormat = DEFAULT_FOR
 
     The added `line_no` is unique and rises in file order, with parts taken in name order. It has
     gaps, which is what lets every task number its rows without a shuffle.
+
+    Quoted fields may hold line breaks. Spark's CSV reader then gives each file to one task, and in
+    a file with Windows line ends it alters the breaks inside fields. Large files and such files
+    are therefore read as lines, by many tasks, and the few broken records are joined up again.
     """
-    scanned = spark.read.options(
-        sep="\t",
-        header=True,
-        enforceSchema=False,
-        escape='"',
-        multiLine=tsv_format.line_breaks,
-    ).csv(path)
-    values = [
-        F.when(~named(name).isin("", *tsv_format.null_tokens), named(name)).alias(name)
-        for name in scanned.columns
-        if name != "line_no"
-    ]
-    files = sorted(uri.rsplit("/", 1)[1] for uri in scanned.inputFiles())
-    located = scanned.select(
-        F.col("_metadata.file_name").alias("_file"),
-        place_in_file(F.col("_metadata"), len(files)).alias("line_no"),
-        *values,
-    )
-    if len(files) == 1:
-        return located.drop("_file")
-    span = (_SPLIT_SLOTS // len(files)) << _ROW_BITS
-    starts = pa.table({"_file": files, "_start": [rank * span for rank in range(len(files))]})
-    return (
-        located.join(spark.createDataFrame(starts), "_file", "left")
-        .withColumn("line_no", F.col("_start") + F.col("line_no"))
-        .drop("_file", "_start")
-    )
+    lines = spark.read.text(path, lineSep="\n")
+    first = lines.first()
+    if first is None:
+        return spark.range(0).toDF("line_no")
+    header = first.value.removesuffix("\r")
+    names = next(csv.reader([header], delimiter="\t"))
+    schema = _text_schema(names or [""])
+    is_regular = header == first.value and names == schema.names
+    if is_regular and folders.largest_file(spark, path) <= tsv_format.task_bytes:
+        reader = spark.read.schema(schema).options(**_DIALECT)
+        records = _numbered(reader.csv(path, header=True, enforceSchema=False, multiLine=True))
+    else:
+        records = _parsed(_record_texts(lines, header), schema)
+    missing = ("", *tsv_format.null_tokens)
+    values = [F.when(~named(name).isin(*missing), named(name)) for name in schema.names]
+    return records.select("line_no", *values).toDF("line_no", *schema.names)
 
 
 def place_in_file(metadata: Column, file_count: int = 1) -> Column:
@@ -80,3 +78,78 @@ def place_in_file(metadata: Column, file_count: int = 1) -> Column:
     too_many = F.raise_error("Too many file splits; raise spark.sql.files.maxPartitionBytes.")
     own_slot = F.when(slot < next_slot, slot).otherwise(too_many)
     return F.shiftleft(own_slot, _ROW_BITS) + F.monotonically_increasing_id() % 2**_ROW_BITS
+
+
+def _text_schema(names: list[str]) -> StructType:
+    """Text columns with these names. One that is empty or already taken becomes `_c<place>`."""
+    schema, taken = StructType(), {"", "line_no"}
+    for place, name in enumerate(names):
+        schema.add(f"_c{place}" if name.lower() in taken else name, StringType())
+        taken.add(name.lower())
+    return schema
+
+
+def _numbered(scanned: DataFrame) -> DataFrame:
+    """The rows of a file scan with their `line_no`, and the `_file` that they come from."""
+    files = sorted(uri.rsplit("/", 1)[1] for uri in scanned.inputFiles())
+    metadata = F.col("_metadata")
+    placed = scanned.withColumns(
+        {"_file": metadata["file_name"], "line_no": place_in_file(metadata, len(files))}
+    )
+    if len(files) == 1:
+        return placed
+    span = (_SPLIT_SLOTS // len(files)) << _ROW_BITS
+    starts = pa.table({"_file": files, "_start": [rank * span for rank in range(len(files))]})
+    shifted = placed.join(scanned.sparkSession.createDataFrame(starts), "_file", "left")
+    return shifted.withColumn("line_no", F.col("_start") + F.col("line_no")).drop("_start")
+
+
+def _parsed(texts: DataFrame, schema: StructType) -> DataFrame:
+    # The parser takes a NUL in the last field for the end of its input, so a spare field follows.
+    padded = _text_schema([*schema.names, ""])
+    fields = F.from_csv(F.concat("value", F.lit("\t")), F.lit(padded.json()), _DIALECT)
+    return texts.select("line_no", fields.alias("fields")).select("line_no", "fields.*")
+
+
+def _record_texts(scanned: DataFrame, header: str) -> DataFrame:
+    """(line_no, value) with the whole text of each data record, from a scan of lines."""
+    text = F.col("value")
+    marked = _numbered(scanned).withColumns({"opens": opens_quote(text), "closes": closes_quote(text)})
+    lines, broken = materialize_measured(marked, F.count_if("opens"))
+    records = _rejoined(lines) if broken else lines.select("line_no", "value")
+
+    bare = F.regexp_replace("value", r"\r\z", "")
+    headers = lines.groupBy("_file").agg(F.min("line_no").alias("line_no"))
+    foreign = F.raise_error(F.concat("_file", F.lit(" has another header than the other parts.")))
+    is_data = F.when(F.col("_file").isNull(), bare != "").when(bare == header, False).otherwise(foreign)
+    return records.join(headers, "line_no", "left").where(is_data).withColumn("value", bare)
+
+
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """(line_no, value), where the lines of each broken record have become one.
+
+    Whether a line ends inside quotes depends on all lines before it. A line that can only open or
+    only close a field settles the matter, one that could do either reverses it, and any other
+    changes nothing. So it is the last settled state, reversed once for each line since.
+    """
+    opens, closes, flips = F.col("opens"), F.col("closes"), F.col("flips")
+    inside = F.pmod(F.coalesce("settled", F.lit(0)) + flips, 2) == 1
+    states = (
+        OrderedRows.presliced(lines, F.shiftright("line_no", _ROW_BITS), F.col("line_no"), ["_file"])
+        .annotate(running_sum={"flips": (opens & closes).cast("int")})
+        .annotate(latest={"settled": F.when(opens != closes, opens.cast("int") - flips)})
+        .annotate(previous={"continues": inside}, running_sum={"ended": (~inside).cast("int")})
+    )
+    pieces = materialize(
+        states.rows.where(inside | F.col("continues")).select(
+            "line_no", (F.col("ended") + inside.cast("int")).alias("record")
+        )
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
+    mended = (
+        lines.join(pieces, "line_no")
+        .groupBy("_file", "record")
+        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("value"))
+    )
+    unbroken = lines.join(pieces, "line_no", "left_anti")
+    return unbroken.select("line_no", "value").union(mended.select("line_no", "value"))

@@ -8,8 +8,17 @@ hold the Spark plans to them.
 from importlib.resources import files
 
 
+def over_clean_tables(query: str) -> str:
+    """A query behind the shared definitions of the clean tables."""
+    definitions = files("patentloom.model") / "sql" / "clean_tables.sql"
+    return f"{definitions.read_text('utf-8')}SELECT * FROM (\n{query}\n)"
+
+
 def statement(package: str, name: str) -> str:
-    """The statement `<name>.sql` of a package, behind the shared definitions of the clean tables."""
-    definitions = files("patentloom.model").joinpath("sql", "clean_tables.sql")
-    body = files(package).joinpath("sql", f"{name}.sql")
-    return f"{definitions.read_text('utf-8')}\nSELECT * FROM (\n{body.read_text('utf-8')})"
+    """The statement `<name>.sql` of a package, ready to run."""
+    return over_clean_tables((files(package) / "sql" / f"{name}.sql").read_text("utf-8"))
+
+
+def stated(package: str) -> list[str]:
+    """The names of a package's statements."""
+    return sorted(entry.name.removesuffix(".sql") for entry in files(package).joinpath("sql").iterdir())

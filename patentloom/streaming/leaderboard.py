@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patentloom.concurrency import run_together
+from patentloom.functions.text import or_unknown
 from patentloom.model import cleaning
 from patentloom.operators.dedup import first_rows
 from patentloom.operators.frames import stack
@@ -46,7 +47,7 @@ class LiveCompanyLeaderboard(LiveTable):
         """Follow a stream of assignee records; the inventor records are a table at rest."""
         links = cleaning.patent_links(cleaning.inventor_records(raw_inventors), "inventor_id")
         invented = materialize(links.select("patent_id").distinct())
-        records = cleaning.assignee_records(raw_assignees)
+        records = cleaning.assignee_records(raw_assignees).withColumn("name", or_unknown("name"))
         return self._for_each_batch(records, "append", partial(self._absorb, invented))
 
     def read(self) -> DataFrame:

@@ -7,6 +7,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from patentloom.sources.inputs import RAW_SCHEMAS
+from patentloom.statements import over_clean_tables
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -21,6 +22,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a query over the raw tables and the clean tables that are defined on them."""
+    with connect(data_dir) as connection:
+        return connection.sql(over_clean_tables(sql)).fetchall()
+
+
 def plain(value):
     """A value with its rows, structs and lists as tuples."""
     if isinstance(value, dict):
