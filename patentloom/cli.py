@@ -19,6 +19,7 @@ from patentloom.plans.tables import run_sql
 from patentloom.session import build_session
 from patentloom.sources import published
 from patentloom.sources.inputs import TSV_FILES, MissingInputError, read_input, write_inputs
+from patentloom.sources.scratch import scratch_scope
 from patentloom.sources.tsv import TsvFormat
 from patentloom.streaming.base import landed_records
 from patentloom.streaming.files import LiveDeliveries, landed_lines
@@ -190,7 +191,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     parser = build_parser()
     options = parser.parse_args(arguments)
+    spark = build_session(options.master)
     try:
-        options.run(build_session(options.master), options)
+        with scratch_scope(spark):
+            options.run(spark, options)
     except (MissingInputError, IncompleteTableError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

@@ -1,8 +1,12 @@
 """The whole batch: from a folder of raw inputs to the model, the clean files and every report."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patentloom.concurrency import run_together
 from patentloom.jobs.exports import clean_files
 from patentloom.jobs.outputs import Outputs
 from patentloom.jobs.reports import leaderboard_files, report_document, technology_files
@@ -10,6 +14,7 @@ from patentloom.model.corpus import Corpus
 from patentloom.model.stored import StoredModel
 from patentloom.operators.frames import stack_labelled
 from patentloom.plans.tables import first_details
+from patentloom.sources.inputs import REQUIRED_INPUTS
 
 
 def model_in(spark: SparkSession, output_dir: str) -> StoredModel:
@@ -21,7 +26,10 @@ def load_model(
     spark: SparkSession, source: Corpus | str, output_dir: str, load_id: str | None = None
 ) -> StoredModel:
     """Clean the four required inputs of a corpus or folder, and create or replace the tables."""
-    return model_in(spark, output_dir).load(_corpus(spark, source), load_id)
+    corpus = _corpus(spark, source)
+    # Opening a large text file is a job of its own, so the four are opened side by side.
+    run_together(spark, [partial(corpus.raw, table) for table in REQUIRED_INPUTS])
+    return model_in(spark, output_dir).load(corpus, load_id)
 
 
 def run_batch(
@@ -30,23 +38,31 @@ def run_batch(
     """Replace every output from a corpus or input folder; return (output, row_count) as read back.
 
     A missing patent, inventor, assignee or location input fails the run before it writes. A missing
-    classification input only skips its report. The raw text is cleaned once: all else is made from
-    the stored tables, and the JSON report takes its leaderboards from the published ones.
+    classification input only skips its report. The raw text is cleaned once, and all else is made
+    from the stored tables.
     """
-    corpus = _corpus(spark, source)
-    technology = technology_files(corpus)
+    corpus, outputs = _corpus(spark, source), Outputs(spark, output_dir)
     model = load_model(spark, corpus, output_dir, load_id)
 
-    leaderboards = leaderboard_files(model)
-    files = {**leaderboards, "join_results": first_details(model), **clean_files(model), **technology}
-    outputs = Outputs(spark, output_dir).publish(files)
-    document = report_document(spark, model, {name: outputs.read(name) for name in leaderboards})
-    outputs.publish({"patent_report": document})
+    def rankings() -> dict[str, DataFrame]:
+        leaderboards = leaderboard_files(model)
+        return leaderboards | {"patent_report": report_document(spark, model, leaderboards)}
+
+    def publish(make: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+        files = make()
+        outputs.publish(files)
+        return {name: outputs.read(name) for name in files}
 
-    written = model.tables() | {name: outputs.read(name) for name in [*files, "patent_report"]}
-    return stack_labelled(
-        "output", {name: rows.agg(F.count("*").alias("row_count")) for name, rows in written.items()}
-    )
+    makers = [
+        lambda: clean_files(model) | technology_files(corpus),
+        lambda: {"join_results": first_details(model)},
+        rankings,
+    ]
+    written = model.tables()
+    for files in run_together(spark, [partial(publish, make) for make in makers]):
+        written |= files
+    counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in written.items()}
+    return stack_labelled("output", counts)
 
 
 def _corpus(spark: SparkSession, source: Corpus | str) -> Corpus:

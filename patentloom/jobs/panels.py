@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from patentloom.functions.ratios import percent
 from patentloom.jobs.exports import clean_files
 from patentloom.jobs.outputs import Outputs
-from patentloom.jobs.reports import leaderboard_files, row_count
+from patentloom.jobs.reports import leaderboard_files
 from patentloom.model.base import yearly_counts
 from patentloom.model.corpus import Corpus
-from patentloom.operators.frames import stack, stack_labelled
+from patentloom.operators.frames import row_count, stack, stack_labelled
 from patentloom.operators.ranking import COUNT, leaders
 from patentloom.plans.distributions import country_hierarchy, top_and_rest
 from patentloom.plans.trends import latest_growth, with_growth

@@ -10,15 +10,23 @@ from patentloom.functions.dates import LAST_REPORT_YEAR
 from patentloom.jobs.outputs import Outputs
 from patentloom.model.base import PatentModel, yearly_counts
 from patentloom.model.corpus import Corpus
-from patentloom.operators.frames import stack_labelled
-from patentloom.operators.ranking import COUNT, leaders
+from patentloom.operators.frames import as_records, row_count, stack_labelled
+from patentloom.operators.ranking import COUNT, leaders, leaders_within
 from patentloom.plans.rankings import summarize
 from patentloom.plans.tables import first_details
 from patentloom.plans.technology import leading_fields, section_counts
 from patentloom.sources.published import with_file_position
+from patentloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# Per leaderboard: its entity and its label column. `country_trends` is one too, with no time axis.
+LEADERBOARDS = {
+    "top_inventors": ("inventor", "name"),
+    "top_companies": ("company", "name"),
+    "country_trends": ("country", "country"),
+}
+
 # Per technology report: its optional input, the column it needs there, and how it is made.
 TECHNOLOGY_REPORTS = {
     "cpc_analysis": ("raw_cpc", "cpc_section", section_counts),
@@ -27,12 +35,14 @@ TECHNOLOGY_REPORTS = {
 
 
 def leaderboard_files(model: PatentModel) -> dict[str, DataFrame]:
-    """The three top-ten reports by name. `country_trends` is a leaderboard, with no time axis."""
-    return {
-        "top_inventors": leaders(model.inventor_counts(), "name"),
-        "top_companies": leaders(model.company_counts(), "name"),
-        "country_trends": leaders(model.country_counts(), "country"),
-    }
+    """The three top-ten reports by name, counted together and at once."""
+    top = materialize(leaders_within(model.entity_counts(), "entity", "label"))
+
+    def report(entity: str, label: str) -> DataFrame:
+        listed = top.where(F.col("entity") == entity).select("label", COUNT)
+        return leaders(listed.toDF(label, COUNT), label)
+
+    return {name: report(entity, label) for name, (entity, label) in LEADERBOARDS.items()}
 
 
 def technology_files(corpus: Corpus) -> dict[str, DataFrame]:
@@ -49,33 +59,22 @@ def technology_files(corpus: Corpus) -> dict[str, DataFrame]:
     return files
 
 
-def row_count(rows: DataFrame) -> Column:
-    """The number of rows, as a value for use in another query."""
-    return rows.agg(F.count("*")).scalar()
-
-
 def report_document(
     spark: SparkSession, model: PatentModel, leaderboards: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """The one row of `patent_report`: totals, the given `leaderboard_files` and the yearly trend."""
-
-    def records(rows: DataFrame, order: list[str], ascending: bool) -> Column:
-        """A leaderboard or a row per report year, nested as one sorted list."""
-        entries = F.collect_list(F.struct(*order, F.struct(*rows.columns).alias("record")))
-        return rows.agg(F.sort_array(entries, ascending)["record"]).scalar()
+    """The one row of `patent_report`: totals, the given `leaderboard_files` and the years."""
 
-    def ranking(name: str, label: str) -> Column:
-        return records(leaderboards[name], [COUNT, label], ascending=False)
+    def ranking(name: str) -> Column:
+        _, label = LEADERBOARDS[name]
+        return as_records(leaderboards[name], [COUNT, label], ascending=False)
 
     years = yearly_counts(model.patents, through=LAST_REPORT_YEAR)
     return spark.range(1, numPartitions=1).select(
-        row_count(model.patents).alias("total_patents"),
-        row_count(model.inventor_names).alias("total_inventors"),
-        row_count(model.companies).alias("total_companies"),
-        ranking("top_inventors", "name").alias("top_inventors"),
-        ranking("top_companies", "name").alias("top_companies"),
-        ranking("country_trends", "country").alias("top_countries"),
-        records(years, ["year"], ascending=True).alias("yearly_trends"),
+        *[row_count(rows).alias(f"total_{name}") for name, rows in model.entities().items()],
+        ranking("top_inventors").alias("top_inventors"),
+        ranking("top_companies").alias("top_companies"),
+        ranking("country_trends").alias("top_countries"),
+        as_records(years, "year").alias("yearly_trends"),
     )
 
 
@@ -90,9 +89,10 @@ def read_rankings(outputs: Outputs, names: list[str]) -> DataFrame:
 
 def published_summary(model: PatentModel, outputs: Outputs) -> DataFrame:
     """The closing summary of a batch, with the leaders read off its published leaderboards."""
-    tables = {"patents": model.patents, "inventors": model.inventors, "companies": model.companies}
-    reports = {"inventor": "top_inventors", "company": "top_companies", "country": "country_trends"}
-    return summarize(tables, {entity: outputs.read(name) for entity, name in reports.items()})
+    reports = {
+        entity: outputs.read(name).toDF("label", COUNT) for name, (entity, _) in LEADERBOARDS.items()
+    }
+    return summarize(model, stack_labelled("entity", reports))
 
 
 def publish_leaderboards(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from patentloom.functions.dates import FIRST_REPORT_YEAR
 from patentloom.functions.text import UNKNOWN
 from patentloom.model.cleaning import patent_links
+from patentloom.operators.frames import stack
 from patentloom.operators.joins import skew_join
 
 TABLE_SCHEMAS = {
@@ -56,6 +57,10 @@ class PatentModel(ABC):
         """The four tables by name."""
         return {name: getattr(self, name) for name in TABLE_SCHEMAS}
 
+    def entities(self) -> dict[str, DataFrame]:
+        """What the totals count: one row per patent, inventor and company, linked or not."""
+        return {"patents": self.patents, "inventors": self.inventor_names, "companies": self.companies}
+
     @property
     def inventor_names(self) -> DataFrame:
         """(inventor_id, name)."""
@@ -82,6 +87,19 @@ class PatentModel(ABC):
         """(country, patent_count); a patent counts once in each known country of its inventors."""
         return self._linked_counts(self.known_countries, "inventor_id", "country")
 
+    def entity_counts(self) -> DataFrame:
+        """(entity, label, patent_count): the three counts above, with one pass over the inventors."""
+        invented = skew_join(self.linked("inventor_id"), self.inventors, "inventor_id").select(
+            "patent_id",
+            F.col("name").alias("inventor"),
+            F.nullif("country", F.lit(UNKNOWN)).alias("country"),
+        )
+        owned = skew_join(self.linked("company_id"), self.companies, "company_id").select(
+            "patent_id", F.col("name").alias("company")
+        )
+        credits = stack(rows.unpivot("patent_id", None, "entity", "label") for rows in (invented, owned))
+        return count_patents(credits.where(F.isnotnull("label")), "entity", "label")
+
     def _linked_counts(self, labels: DataFrame, party: str, label: str) -> DataFrame:
         return count_patents(skew_join(self.linked(party), labels, party), label)
 

@@ -6,7 +6,6 @@ from collections.abc import Callable, Mapping
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from patentloom.functions.dates import ISO_DATE
 from patentloom.functions.fields import named

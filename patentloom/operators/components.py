@@ -1,44 +1,60 @@
 """Connected components of members that share groups, without ever pairing the members."""
 
-from itertools import count
+from collections.abc import Callable, Iterator
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.operators.frames import stack
 from patentloom.operators.joins import skew_join
 from patentloom.sources.scratch import materialize, materialize_counted
 
+Batches = Iterator[pa.RecordBatch]
 
-def connected_components(members: DataFrame, group: str, member: str) -> DataFrame:
-    """(member, component) for each member that shares a group; a component is its least member.
+
+def connected_components(
+    members: DataFrame, group: str, member: str, batches_at_once: int = 200
+) -> DataFrame:
+    """(member, label) for each member that shares a group. A label is a member of the component.
 
     Every group becomes a star around its least member, which connects the same members with one
-    edge each. The graph is then contracted: each node merges into the neighbour of least priority,
-    under priorities hashed afresh for every pass (local contraction; Łącki, Mirrokni and
-    Włodarczyk, 2018). A pass removes a constant share of the nodes in expectation, so even a long
-    chain takes a logarithmic number of passes, each on a smaller graph than the one before.
+    edge each. The graph is then contracted (after Łącki, Mirrokni and Włodarczyk, 2018). In each
+    pass nodes get fresh random priorities, every task finds the components among the edges that it
+    happens to hold, and a node merges into the node of least priority that any task connects it to.
+    That covers at least its neighbours, so a pass removes a constant share of the nodes, and even
+    a long chain takes a logarithmic number of ever smaller passes.
     """
     centres = members.groupBy(group).agg(F.min(member).alias("one"))
     stars = skew_join(members, centres, group).select("one", F.col(member).alias("other"))
-    edges, remaining = materialize_counted(_simple(stars))
+    edges = materialize(_simple(stars))
 
     merges = []
     for seed in count():
-        merges.append(materialize(_merge_targets(edges, seed)))
+        merges.append(materialize(_merge_targets(edges, seed, batches_at_once)))
         edges, remaining = materialize_counted(_contract(edges, merges[-1]))
         if not remaining:
             break
 
     roots = merges.pop()
     for earlier in reversed(merges):
-        later = roots.toDF("target", "root")
-        roots = skew_join(earlier, later, "target", "left").select(
-            "node", F.coalesce("root", "target").alias("target")
-        )
-    roots = materialize(roots)
-    least = roots.groupBy("target").agg(F.min("node").alias("component"))
-    return skew_join(roots, least, "target").select(F.col("node").alias(member), "component")
+        followed = skew_join(earlier, roots.toDF("target", "root"), "target", "left")
+        roots = followed.select("node", F.coalesce("root", "target"))
+    return materialize(roots.toDF(member, "label"))
+
+
+def named_groups(everyone: DataFrame, labels: DataFrame, member: str, noun: str) -> DataFrame:
+    """(member, <noun>_id, <noun>_size): members grouped by label, each group named by its least.
+
+    A member of `everyone` that has no label is a group of one.
+    """
+    groups = labels.groupBy("label").agg(F.min(member).alias("least"), F.count("*").alias("size"))
+    return everyone.join(skew_join(labels, groups, "label"), member, "left").select(
+        member,
+        F.coalesce("least", member).alias(f"{noun}_id"),
+        F.coalesce("size", F.lit(1)).alias(f"{noun}_size"),
+    )
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -48,14 +64,45 @@ def _simple(edges: DataFrame) -> DataFrame:
     return proper.select(*ends).distinct()
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """(node, target): the node of least priority among each node and its neighbours."""
-    bids = [
-        F.struct(F.xxhash64(end, F.lit(seed)).alias("priority"), F.col(end).alias("target"))
-        for end in ("one", "other")
-    ]
-    offers = edges.select(F.explode(F.array("one", "other")).alias("node"), F.least(*bids).alias("bid"))
-    return offers.groupBy("node").agg(F.min("bid")["target"].alias("target"))
+def _merge_targets(edges: DataFrame, seed: int, batches_at_once: int) -> DataFrame:
+    """(node, target) for each end of an edge."""
+    priorities = [F.xxhash64(end, F.lit(seed)).alias(f"{end}_priority") for end in edges.columns]
+    offers = edges.select("*", *priorities).mapInArrow(
+        _local_roots(batches_at_once), "node string, target string, priority long"
+    )
+    best = F.min(F.struct("priority", "target"))
+    return offers.groupBy("node").agg(best["target"].alias("target"))
+
+
+def _local_roots(batches_at_once: int) -> Callable[[Batches], Batches]:
+    """The task that offers each node its local root, on a bounded number of edges at a time.
+
+    It is a closure, so executors need no copy of this package.
+    """
+
+    def least_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+        parent = np.arange(nodes)
+        while ends.size:
+            np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+            while (parent[parent] != parent).any():
+                parent = parent[parent]
+            ends = parent[ends]
+            ends = ends[:, ends[0] != ends[1]]
+        return parent
+
+    def offer(batches: Batches) -> Batches:
+        while chunk := list(islice(batches, batches_at_once)):
+            one, other, *priorities = pa.Table.from_batches(chunk).columns
+            ends = pa.concat_arrays(one.chunks + other.chunks).dictionary_encode()
+            priority = np.empty(len(ends.dictionary), np.int64)
+            priority[ends.indices] = np.concatenate(priorities)
+            order = np.argsort(priority)
+            ranks = np.argsort(order)[ends.indices].reshape(2, -1)
+            roots = order[least_connected(ranks, len(order))]
+            columns = [ends.dictionary.take(order), ends.dictionary.take(roots), priority[roots]]
+            yield pa.record_batch(columns, ["node", "target", "priority"])
+
+    return offer
 
 
 def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:

@@ -34,3 +34,14 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
 def stack_labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """`stack`, with a leading column `label` that tells which part a row came from."""
     return stack(part.select(F.lit(name).alias(label), "*") for name, part in parts.items())
+
+
+def row_count(rows: DataFrame) -> Column:
+    """The number of rows, as a value for use in another query."""
+    return rows.agg(F.count("*")).scalar()
+
+
+def as_records(rows: DataFrame, order: Names, ascending: bool = True) -> Column:
+    """A short report as one sorted list of records, for use in another query; [] if it is empty."""
+    entries = F.collect_list(F.struct(*as_names(order), F.struct(*rows.columns).alias("record")))
+    return rows.agg(F.sort_array(entries, ascending)["record"]).scalar()

@@ -1,10 +1,14 @@
 """Equi-joins for keys of which one may hold a large share of all rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.operators.frames import Names, as_names
 
+# The most keys that are cut into tiles, which bounds their broadcast list at a few megabytes.
+# Any further key is processed whole, and holds less than one part in this many of the rows.
+MAX_TILED_KEYS = 50_000
+
 
 def skew_join(left: DataFrame, right: DataFrame, on: Names, how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join whose hot keys adaptive execution is able to split.
@@ -12,13 +16,18 @@ def skew_join(left: DataFrame, right: DataFrame, on: Names, how: str = "inner")
     Spark splits an oversized join partition only if both sides come straight from a shuffle and
     no later step relies on the join's partitioning. A plain join with a table that was just
     grouped by the key, or ahead of a grouping by it, meets neither condition and sends the hot key
-    to one task. Joining on the bytes of the key, and dropping them afterwards, gives the join
+    to one task. Joining on a stand-in for the key, which is dropped afterwards, gives the join
     shuffles of its own. A side that Spark measures as small is still broadcast instead.
     """
-    keys = as_names(on)
-    key_bytes = {f"_{key}_bytes": F.expr(f"binary(string(`{key}`))") for key in keys}
-    other = right.withColumns(key_bytes).drop(*keys)
-    return left.withColumns(key_bytes).join(other, list(key_bytes), how).drop(*key_bytes)
+    keys, types = as_names(on), dict(right.dtypes)
+    stand_ins = {f"_on_{key}": _stand_in(key, types[key]) for key in keys}
+    other = right.withColumns(stand_ins).drop(*keys)
+    return left.withColumns(stand_ins).join(other, list(stand_ins), how).drop(*stand_ins)
+
+
+def _stand_in(key: str, kind: str) -> Column:
+    """A cheap one-to-one function of a text or whole-number key."""
+    return F.expr({"string": "binary({})", "int": "~bigint({})", "bigint": "~{}"}[kind].format(key))
 
 
 def having_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -27,24 +36,28 @@ def having_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 
 
 def oversized_groups(rows: DataFrame, key: str, tile_rows: int) -> DataFrame:
-    """(key, _tiles) for each key with more than `tile_rows` rows: the tiles it takes to hold it."""
-    tiles = F.ceil(F.count("*") / tile_rows).cast("int").alias("_tiles")
-    return rows.groupBy(key).agg(tiles).where(F.col("_tiles") > 1)
+    """(key, tiles) of the largest keys with over `tile_rows` rows: the tiles it takes to hold one."""
+    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("tiles"))
+    return sizes.where(F.col("tiles") > 1).orderBy(F.desc("tiles"), key).limit(MAX_TILED_KEYS)
+
+
+def with_tiles(rows: DataFrame, oversized: DataFrame, key: str) -> DataFrame:
+    """Add each key's number of `tiles`, which is 1 unless `oversized_groups` lists the key."""
+    return rows.join(F.broadcast(oversized), key, "left").fillna(1, "tiles")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 1024) -> DataFrame:
     """A many-to-many inner join that spreads the product of a large key over many tasks.
 
     Adaptive execution judges a partition by its input, so it overlooks a key whose rows are few but
-    whose product is huge. Here the left rows of a large key are salted into tiles of about
+    whose product is huge. Here the distinct left rows of a large key are salted into tiles of about
     `tile_rows`, and its right rows are copied to each tile. Other keys are not copied at all.
     """
-    large = oversized_groups(left, key, tile_rows)
-    tiles = F.coalesce("_tiles", F.lit(1))
-    salted = skew_join(left, large, key, "left").select(
-        *left.columns, F.pmod(F.hash(*left.columns), tiles).alias("_tile")
+    oversized, tiles = oversized_groups(left, key, tile_rows), F.col("tiles")
+    salted = with_tiles(left, oversized, key).select(
+        *left.columns, F.pmod(F.xxhash64(*left.columns), tiles).alias("tile")
     )
-    copied = skew_join(right, large, key, "left").select(
-        *right.columns, F.explode(F.sequence(F.lit(0), tiles - 1)).alias("_tile")
+    copied = with_tiles(right, oversized, key).select(
+        *right.columns, F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
     )
-    return skew_join(salted, copied, [key, "_tile"]).drop("_tile")
+    return salted.join(copied, [key, "tile"]).drop("tile")

@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours of sparse, non-negative vectors by cosine similarity."""
+"""Nearest neighbours of sparse, non-negative vectors by cosine similarity, to a measured recall."""
 
 from collections.abc import Callable
 
@@ -7,11 +7,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from patentloom.operators.frames import stack
 from patentloom.operators.ordering import OrderedRows
+from patentloom.sources.scratch import materialize
+
+# The items whose true neighbours are searched exhaustively, to measure the recall of the rest.
+PROBES = 256
+
+_VECTOR = ("item", "features", "weights")
+_FOUND = "is_probe boolean, item string, neighbour string, similarity double"
 
 
 def nearest_neighbours(
-    entries: DataFrame, k: int, *, block_rows: int = 512, coverage: float = 0.9
+    entries: DataFrame, k: int, *, recall: float = 0.95, tile_rows: int = 1024, coverage: float = 0.7
 ) -> DataFrame:
     """(item, neighbour, similarity) for up to `k` neighbours of each item; similarities are exact.
 
@@ -19,67 +27,100 @@ def nearest_neighbours(
 
     Two vectors are close only if they share heavy features. So an item is listed under each of its
     heaviest features, until they make up `coverage` of its squared length, and every list is sorted
-    by the items' other heavy features. Items are then compared within overlapping blocks of that
-    order. No item is left out however many share a feature, and the work stays linear.
+    by the items' other heavy features. That order is cut into tiles, however many items share a
+    feature, and each tile is compared with the next.
+
+    No fixed limit is put on the search. While it finds less than `recall` of the probes' true
+    neighbours, its reach is doubled, up to the exhaustive search in which all tiles have met.
     """
-    listings = _listings(entries, coverage)
-    order = ["anchor", "companions", "anchor_weight", "item"]
-    placed = OrderedRows.of(listings, order).annotate(running_sum={"position": F.lit(1)}).rows
-    half = F.floor(F.col("position") / (block_rows // 2))
-    candidates = (
-        placed.select("item", "features", "weights", F.explode(F.array(half, half + 1)).alias("block"))
-        .groupBy("block")
-        .applyInArrow(_best_in_block(k), "item string, neighbour string, similarity double")
-        .groupBy("item", "neighbour")
-        .agg(F.least(F.max("similarity"), F.lit(1.0)).alias("similarity"))
-    )
-    closest_first = Window.partitionBy("item").orderBy(F.desc("similarity"), "neighbour")
-    ranked = candidates.withColumn("rank", F.row_number().over(closest_first))
-    return ranked.where(F.col("rank") <= k).drop("rank")
+    ordered = OrderedRows.of(_listings(entries, coverage), ["anchor", "companions", "item"])
+    listings = ordered.rows.count()
+    placed = ordered.annotate(running_sum={"position": F.lit(1)}).rows
+    tiled = placed.select(*_VECTOR, F.floor((F.col("position") - 1) / tile_rows).alias("tile"))
+    once_each = ordered.rows.where(F.col("anchor") == F.col("features")[0]).select(*_VECTOR)
+    probes = once_each.orderBy(F.xxhash64("item")).limit(PROBES).toArrow()
+
+    found, reach = _best(_meet(tiled, range(1, 2), k, probes), k), 1
+    while (reach + 1) * tile_rows < listings and _recall(found) < recall:
+        further = _meet(tiled, range(reach + 1, 2 * reach + 1), k, probes.slice(0, 0))
+        found, reach = _best(stack([found, further]), k), 2 * reach
+    return found.where(~F.col("is_probe")).drop("is_probe")
 
 
 def _listings(entries: DataFrame, coverage: float) -> DataFrame:
-    """One row per item and anchor feature, with the item's unit vector."""
+    """One row per item and anchor feature, with the item's unit vector, heaviest feature first."""
     heaviest_first = Window.partitionBy("item").orderBy(F.desc("weight"), "feature")
     whole = heaviest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    unit = F.col("unit")
+    length, unit = F.sqrt(F.sum(F.col("weight") ** 2).over(whole)), F.col("unit")
     return (
-        entries.withColumn("unit", F.col("weight") / F.sqrt(F.sum(F.col("weight") ** 2).over(whole)))
+        entries.withColumn("unit", F.col("weight") / length)
         .select(
             "item",
             F.col("feature").alias("anchor"),
-            unit.alias("anchor_weight"),
             F.collect_list("feature").over(whole).alias("features"),
             F.collect_list(unit).over(whole).alias("weights"),
             (F.sum(unit**2).over(heaviest_first) - unit**2).alias("covered"),
         )
         .where(F.col("covered") < coverage)
-        .withColumn("companions", F.slice(F.array_remove("features", F.col("anchor")), 1, 2))
+        .withColumn("companions", F.slice(F.array_remove("features", F.col("anchor")), 1, 4))
+    )
+
+
+def _meet(tiled: DataFrame, distances: range, k: int, probes: pa.Table) -> DataFrame:
+    """Compare every tile with itself, with the probes and with the tiles at these distances."""
+    tile, distance = F.col("tile"), F.col("distance")
+    return (
+        tiled.withColumn("distance", F.explode(F.sequence(F.lit(distances[0]), F.lit(distances[-1]))))
+        .withColumn("lower_tile", F.explode(F.array(tile, tile - distance)))
+        .where(F.col("lower_tile") >= 0)
+        .groupBy("lower_tile", "distance")
+        .applyInArrow(_best_in_cell(k, probes), _FOUND)
     )
 
 
-def _best_in_block(k: int) -> Callable[[pa.Table], pa.Table]:
-    """The task for one block. It is a closure, so executors need no copy of this package."""
+def _best_in_cell(k: int, probes: pa.Table) -> Callable[[pa.Table], pa.Table]:
+    """The task for two tiles. It is a closure, so executors need no copy of this package."""
 
-    def best(block: pa.Table) -> pa.Table:
-        block = block.take(np.unique(block["item"].to_numpy(), return_index=True)[1])
-        features = block["features"].combine_chunks()
-        columns = features.flatten().dictionary_encode()
-        vectors = np.zeros((block.num_rows, len(columns.dictionary)))
-        cells = features.value_parent_indices().to_numpy(), columns.indices.to_numpy()
-        vectors[cells] = block["weights"].combine_chunks().flatten().to_numpy()
+    def best(cell: pa.Table) -> pa.Table:
+        cell = cell.take(np.unique(cell["item"].to_numpy(), return_index=True)[1])
+        seekers = pa.concat_tables([cell.select(probes.column_names).cast(probes.schema), probes])
+        items, features, weights = (column.combine_chunks() for column in seekers.columns)
+        dimensions = features.flatten().dictionary_encode()
+        vectors = np.zeros((len(items), len(dimensions.dictionary)))
+        vectors[features.value_parent_indices(), dimensions.indices] = weights.flatten()
 
-        similarity = vectors @ vectors.T
-        np.fill_diagonal(similarity, 0)
-        nearest = np.argpartition(-similarity, min(k, block.num_rows) - 1, axis=1)[:, :k]
+        similarity = vectors @ vectors[: cell.num_rows].T
+        identity = items.dictionary_encode().indices.to_numpy()
+        similarity[identity[:, None] == identity[: cell.num_rows]] = 0
+        nearest = np.argpartition(-similarity, min(k, cell.num_rows) - 1, axis=1)[:, :k]
         rows, places = np.nonzero(np.take_along_axis(similarity, nearest, axis=1))
         others = nearest[rows, places]
         return pa.table(
             {
-                "item": block["item"].take(rows),
-                "neighbour": block["item"].take(others),
-                "similarity": similarity[rows, others],
+                "is_probe": rows >= cell.num_rows,
+                "item": items.take(rows),
+                "neighbour": items.take(others),
+                "similarity": np.minimum(similarity[rows, others], 1.0),
             }
         )
 
     return best
+
+
+def _best(candidates: DataFrame, k: int) -> DataFrame:
+    distinct = candidates.groupBy("is_probe", "item", "neighbour").agg(
+        F.max("similarity").alias("similarity")
+    )
+    closest_first = Window.partitionBy("is_probe", "item").orderBy(F.desc("similarity"), "neighbour")
+    ranked = distinct.withColumn("rank", F.row_number().over(closest_first))
+    return materialize(ranked.where(F.col("rank") <= k).drop("rank"))
+
+
+def _recall(found: DataFrame) -> float:
+    """The share of the probes' true neighbours for which the search found one at least as close."""
+    is_probe = F.col("is_probe")
+    truth = found.where(is_probe)
+    bars = truth.groupBy("item").agg((F.min("similarity") - 1e-12).alias("bar"))
+    hits = found.where(~is_probe).join(F.broadcast(bars), "item").where("similarity >= bar")
+    wanted = truth.count()
+    return hits.count() / wanted if wanted else 1.0

@@ -1,32 +1,35 @@
 """PageRank among members that share groups, with a proven bound on every score's error."""
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.operators.frames import stack
 from patentloom.operators.joins import oversized_groups, skew_join
 from patentloom.operators.pairs import member_pairs
 from patentloom.sources.scratch import materialize, materialize_counted, materialize_measured
 
+# The steps that run as one query, which shuffles the routes once, before the error is checked.
 STEPS_PER_CHECK = 4
 
+_STATE = ("partners", "score", "older")
+
 
 @dataclass(frozen=True)
 class _Routes:
-    """Where each node's share goes in one step.
+    """Where each node's share goes in one step. Members are numbered from 0, relays below 0.
 
-    `direct` is (node, to, weight). It has one loop per node, which carries the node's own state
-    through the step, so that a step reads the scores once. `relayed` is (relay, to): a relay sums
-    the shares sent to it and passes the sum on. It is None if no group is large.
+    Attributes:
+        direct: (node, to, weight). A loop on each member carries its own state through the step,
+            so that a step reads the scores only once.
+        relayed: (node, to). A relay sums the shares sent to it and passes the sum on. None if no
+            group is large.
     """
 
     direct: DataFrame
-    relayed: DataFrame | None
+    relayed: DataFrame | None = None
 
 
 def pagerank(
@@ -36,45 +39,38 @@ def pagerank(
     *,
     damping: float = 0.85,
     tolerance: float = 0.009,
-    large_group: int = 512,
+    large_group: int = 256,
 ) -> DataFrame:
     """(member, partners, score) for every member with a partner, from distinct memberships.
 
     Partners are two members that share at least one group. A score is (1 - damping) plus damping
-    times the sum of the partners' scores, each divided by that partner's number of partners.
-
-    The equations are solved by Chebyshev iteration, which needs about a third of the steps of
-    power iteration. If no equation is off by more than tolerance * (1 - damping), no score is off
-    by more than the fraction `tolerance`, because the solution operator has no negative entry.
+    times the sum of the partners' scores, each divided by that partner's number of partners. The
+    equations are solved by Chebyshev iteration, which gains a digit in under a third of the steps
+    of power iteration, until no score can be off by more than the fraction `tolerance`.
     """
-    routes = _routes(members, group, member, large_group)
-    nodes = routes.direct.where(F.col("node") == F.col("to")).select("node")
-    ones = F.struct(*[F.lit(1.0).alias(name) for name in ("partners", "score", "older")])
-    counted = _gather(nodes.withColumn("state", ones), routes)
-    scores = counted.withColumn("state", F.col("state").withField("partners", F.col("received")))
+    numbers = materialize(
+        members.select(member).distinct().withColumn("node", F.monotonically_increasing_id())
+    )
+    seats = materialize(skew_join(members, numbers, member).select(group, "node"))
+    routes = _routes(seats, group, large_group)
+
+    # When everyone sends 1, what a member receives is its number of partners.
+    ones = numbers.withColumns(dict.fromkeys(_STATE, F.lit(1.0)))
+    scores = _gather(ones, routes).withColumn("partners", F.col("received"))
 
-    state = F.col("state")
     implied = (1 - damping) + damping * F.col("received")
+    residual = F.abs(implied - F.col("score"))
     weights = _chebyshev_weights(damping)
-    residual = math.inf
-    while residual > tolerance * (1 - damping):
+    error = float("inf")
+    while error > tolerance:
         for weight in islice(weights, STEPS_PER_CHECK):
-            scores = _gather(scores, routes).select(
-                "node",
-                F.struct(
-                    state["partners"].alias("partners"),
-                    (weight * implied + (1 - weight) * state["older"]).alias("score"),
-                    state["score"].alias("older"),
-                ).alias("state"),
-                F.abs(implied - state["score"]).alias("residual"),
-            )
-        scores, residual = materialize_measured(scores, F.max("residual"))
-
-    # The residual was measured on the scores that went into the last step.
-    return scores.select(
-        F.substr("node", F.lit(2)).alias(member),
-        state["partners"].cast("long").alias("partners"),
-        state["older"].alias("score"),
+            improved = weight * implied + (1 - weight) * F.col("older")
+            stepped = _gather(scores, routes).select("node", "partners", improved, "score", residual)
+            scores = stepped.toDF("node", *_STATE, "residual")
+        scores, error = materialize_measured(scores, _error_of_older(damping, tolerance * 0.8))
+
+    return numbers.join(scores, "node").select(
+        member, F.col("partners").cast("long"), F.col("older").alias("score")
     )
 
 
@@ -86,72 +82,67 @@ def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
         yield weight
 
 
+def _error_of_older(damping: float, flat: float) -> Column:
+    """A bound on the relative error of the scores that went into the last step.
+
+    Errors follow from residuals through a matrix without negative entries. It takes the constant
+    (1 - damping) to the true scores, and (1 - damping) * partners to partners. So residuals within
+    (1 - damping) * (flat + slope * partners) mean errors within flat * score + slope * partners.
+    """
+    slope = F.max((F.col("residual") / (1 - damping) - flat) / F.col("partners"))
+    excess = F.greatest(slope, F.lit(0.0)) * F.max(F.try_divide("partners", F.abs("older")))
+    return F.when(excess < 1, (flat + excess) / (1 - excess)).otherwise(excess)
+
+
 def _gather(scores: DataFrame, routes: _Routes) -> DataFrame:
-    """(node, state, received): each node's state, and the sum of its partners' shares."""
-
-    def summed(messages: DataFrame) -> DataFrame:
-        own = [F.max(F.col("state")[name]).alias(name) for name in ("partners", "score", "older")]
-        return messages.groupBy(F.col("to").alias("node")).agg(
-            F.struct(*own).alias("state"), F.sum("received").alias("received")
-        )
-
-    state = F.col("state")
-    gathered = summed(
-        skew_join(routes.direct, scores.select("node", "state"), "node").select(
-            "to",
-            F.when(F.col("node") == F.col("to"), state).alias("state"),
-            (F.col("weight") * state["score"] / state["partners"]).alias("received"),
-        )
-    )
-    if routes.relayed is None:
-        return gathered
-    passed_on = skew_join(routes.relayed.toDF("node", "to"), gathered, "node")
-    return summed(passed_on)
+    """Each node's state, and the sum of its partners' shares as `received`."""
+    own = [F.expr(f"max(if(node = to, {name}, NULL)) AS {name}") for name in _STATE]
 
+    def deliver(paths: DataFrame, senders: DataFrame, amount: str) -> DataFrame:
+        sums = skew_join(paths, senders, "node").groupBy("to").agg(*own, F.expr(f"sum({amount})"))
+        return sums.toDF("node", *_STATE, "received")
 
-def _routes(members: DataFrame, group: str, member: str, large_group: int) -> _Routes:
-    """Pair the members of small groups, and connect those of large groups through relays.
+    gathered = deliver(routes.direct, scores, "weight * score / partners")
+    return gathered if routes.relayed is None else deliver(routes.relayed, gathered, "received")
 
-    Members that are in exactly the same large groups share a relay. Two relays with a large group
-    in common make all their members partners, so one huge group costs its size and not its square.
-    """
-    # The prefixes keep members and relays apart whatever the ids look like.
-    members = members.select(group, F.concat(F.lit("m"), member).alias("node"))
-    large, large_count = materialize_counted(oversized_groups(members, group, large_group))
-    pairs = member_pairs(skew_join(members, large, group, "left_anti"), group, "node")
-    pairs = pairs.select("low", "high").distinct()
-    if not large_count:
-        return _Routes(materialize(_both_ways_with_loops(pairs)), None)
 
-    in_large = skew_join(members, large, group, "left_semi")
-    fingerprint = [F.bit_xor(F.xxhash64(F.lit(seed), group)) for seed in range(2)]
-    relays = materialize(
-        in_large.groupBy("node").agg(F.concat_ws(":", F.lit("r"), *fingerprint).alias("relay"))
-    )
-    relay_groups = skew_join(in_large, relays, "node").select(group, "relay").distinct()
-    touching = member_pairs(relay_groups, group, "relay").select("low", "high")
-    adjacent = materialize(
-        touching.union(touching.select("high", "low"))
-        .union(relays.select("relay", "relay"))
-        .distinct()
-        .toDF("low_relay", "high_relay")
-    )
+def _routes(seats: DataFrame, group: str, large_group: int) -> _Routes:
+    """Pair the members of small groups, and connect those of large groups through relays."""
+    large, large_count = materialize_counted(oversized_groups(seats, group, large_group))
+    pairs = member_pairs(seats.join(large, group, "left_anti"), group, "node").drop(group)
+    if not large_count:
+        return _Routes(materialize(_both_ways_with_loops(pairs)))
 
+    relays, adjacent = _relays(seats.join(large, group, "left_semi"), group)
     for side in ("low", "high"):
         pairs = skew_join(pairs, relays.toDF(side, f"{side}_relay"), side, "left")
     unrelayed = skew_join(pairs, adjacent, ["low_relay", "high_relay"], "left_anti")
     # A member gets its own share back from its relay, which a loop of weight -1 takes off again.
-    direct = stack(
-        [
-            _both_ways_with_loops(unrelayed),
-            relays.select("node", F.col("relay").alias("to"), F.lit(1).alias("weight")),
-            relays.select("node", F.col("node").alias("to"), F.lit(-1).alias("weight")),
-        ]
+    direct = materialize(
+        _both_ways_with_loops(unrelayed)
+        .union(relays.select("node", "relay", F.lit(1)))
+        .union(relays.select("node", "node", F.lit(-1)))
+        .groupBy("node", "to")
+        .agg(F.sum("weight").alias("weight"))
     )
-    direct = materialize(direct.groupBy("node", "to").agg(F.sum("weight").alias("weight")))
-    fan_out = skew_join(relays.toDF("to", "high_relay"), adjacent, "high_relay")
-    stay = direct.where(F.col("node") == F.col("to")).select("node", "to")
-    return _Routes(direct, materialize(fan_out.select("low_relay", "to").union(stay)))
+    passed_on = skew_join(relays.toDF("to", "high_relay"), adjacent, "high_relay")
+    kept = direct.where(F.col("node") == F.col("to")).select("node", "to")
+    return _Routes(direct, materialize(kept.union(passed_on.select("low_relay", "to"))))
+
+
+def _relays(seats: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
+    """(node, relay) and the adjacent (low_relay, high_relay), both ways, for the large groups.
+
+    Members of exactly the same large groups share a relay. Two relays with a group in common make
+    all their members partners, so one huge group costs its size and not its square.
+    """
+    fingerprint = F.bit_xor(F.xxhash64(group))
+    below_zero = F.bitwise_not(F.shiftrightunsigned(fingerprint, 1))
+    relays = materialize(seats.groupBy("node").agg(below_zero.alias("relay")))
+    relay_seats = skew_join(seats, relays, "node").select(group, "relay").distinct()
+    touching = member_pairs(relay_seats, group, "relay").drop(group)
+    adjacent = touching.union(touching.select("high", "low")).union(relays.select("relay", "relay"))
+    return relays, materialize(adjacent.distinct().toDF("low_relay", "high_relay"))
 
 
 def _both_ways_with_loops(pairs: DataFrame) -> DataFrame:

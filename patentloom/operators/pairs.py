@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.operators.joins import oversized_groups, skew_join
+from patentloom.operators.joins import oversized_groups, skew_join, with_tiles
 
 
 def member_pairs(members: DataFrame, group: str, member: str, tile_rows: int = 256) -> DataFrame:
@@ -13,12 +13,11 @@ def member_pairs(members: DataFrame, group: str, member: str, tile_rows: int = 2
     cell of their own. No task holds more than two tiles of a group, and the pairs of one huge group
     are made all over the cluster. A group of ordinary size is a single cell.
     """
-    large = oversized_groups(members, group, tile_rows)
-    tiles = F.coalesce("_tiles", F.lit(1))
-    visits = skew_join(members, large, group, "left").select(
+    tiles = F.col("tiles")
+    visits = with_tiles(members, oversized_groups(members, group, tile_rows), group).select(
         group,
         F.col(member).alias("member"),
-        F.pmod(F.hash(member), tiles).alias("home"),
+        F.pmod(F.xxhash64(member), tiles).alias("home"),
         F.explode(F.sequence(F.lit(0), tiles - 1)).alias("away"),
     )
     home, away = F.col("home"), F.col("away")

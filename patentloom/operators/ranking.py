@@ -32,6 +32,14 @@ def numbered_leaders(counts: DataFrame, label: str, n: int = LEADERBOARD_ROWS) -
     return leaders(counts, label, n).select(position.alias("position"), "*")
 
 
+def leaders_within(
+    counts: DataFrame, group: str, label: str, n: int = LEADERBOARD_ROWS
+) -> DataFrame:
+    """Each group's first `n` rows with their `position`. Spark cuts the groups before the shuffle."""
+    position = F.row_number().over(Window.partitionBy(group).orderBy(*leaderboard_order(label)))
+    return counts.withColumn("position", position).where(F.col("position") <= n)
+
+
 def frequencies(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The frequency table: how many `labels` have each count, in each `within` group."""
     return counts.groupBy(*within, COUNT).agg(F.count("*").alias("labels"))

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.functions.text import spelling_key
+from patentloom.model.base import count_patents
 from patentloom.model.corpus import Corpus
-from patentloom.operators.components import connected_components
+from patentloom.operators.components import connected_components, named_groups
 from patentloom.operators.dedup import first_rows
 from patentloom.operators.frames import complete
 from patentloom.operators.joins import skew_join
 from patentloom.operators.ranking import COUNT
 from patentloom.operators.spelling import one_edit_pairs
+from patentloom.sources.scratch import materialize
 
 
 def company_codes(corpus: Corpus, level: str) -> DataFrame:
@@ -66,15 +68,13 @@ def company_name_near_matches(spark: SparkSession, data_dir: str, min_length: in
 
 def company_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company ids merged along chains of shared spellings, with each merged firm's patents."""
-    records = Corpus.open(spark, data_dir).assignee_records.where(F.col("company_id").isNotNull())
-    names = complete(records, "company_id", "name").distinct()
+    corpus = Corpus.open(spark, data_dir)
+    names = complete(corpus.assignee_records, "company_id", "name").distinct()
     keys = names.select("company_id", spelling_key("name").alias("key")).where(F.col("key") != "")
-    merged = connected_components(keys, "key", "company_id")
-    grouped = skew_join(records, merged, "company_id", "left").withColumn(
-        "group_id", F.coalesce("component", "company_id")
-    )
-    firms = grouped.groupBy("group_id").agg(
-        F.count_distinct("company_id").alias("group_size"),
-        F.count_distinct("patent_id").alias("group_patents"),
+    everyone = complete(corpus.assignee_records, "company_id").distinct()
+    groups = materialize(
+        named_groups(everyone, connected_components(keys, "key", "company_id"), "company_id", "group")
     )
-    return skew_join(grouped.select("company_id", "group_id").distinct(), firms, "group_id")
+    patents = count_patents(skew_join(corpus.company_links, groups, "company_id"), "group_id")
+    firms = skew_join(groups, patents.toDF("group_id", "group_patents"), "group_id", "left")
+    return firms.fillna(0, "group_patents")

@@ -144,7 +144,9 @@ def country_distribution(
     spark: SparkSession, data_dir: str, sizes: Sequence[int] = (15, 20, 30)
 ) -> DataFrame:
     """The leading 15, 20 and 30 countries, each with its share among those shown."""
+    # The window has one row per country.
     counts = Corpus.open(spark, data_dir).country_counts()
+    counts = counts.withColumn("countries", F.count("*").over(Window.partitionBy()))
     shown = (
         numbered_leaders(counts, "country", max(sizes))
         .withColumn("top_n", F.explode(F.lit(list(sizes))))
@@ -157,7 +159,7 @@ def country_distribution(
         COUNT,
         percent(F.col(COUNT), F.sum(COUNT).over(chart)).alias("percentage"),
         F.max(COUNT).over(chart).alias("max_count"),
-        counts.agg(F.count_if(F.col(COUNT) > 0)).scalar().alias("countries"),
+        "countries",
     )
 
 

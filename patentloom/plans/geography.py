@@ -54,9 +54,10 @@ def country_specialisation(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("country", "wipo_field_title")
         .agg(F.count("*").alias(COUNT))
     )
+    # These windows have one row per country and field, however many patents there are.
     in_country = F.sum(COUNT).over(Window.partitionBy("country"))
     in_field = F.sum(COUNT).over(Window.partitionBy("wipo_field_title"))
-    overall = counts.agg(F.sum(COUNT)).scalar()
+    overall = F.sum(COUNT).over(Window.partitionBy())
     return counts.withColumn("specialisation", (F.col(COUNT) / in_country) / (in_field / overall))
 
 

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from patentloom.model.corpus import Corpus
 from patentloom.operators.communities import propagate_labels
-from patentloom.operators.components import connected_components
+from patentloom.operators.components import connected_components, named_groups
 from patentloom.operators.frames import complete
-from patentloom.operators.joins import skew_join
 from patentloom.operators.pagerank import pagerank
 from patentloom.operators.pairs import shared_groups
 from patentloom.operators.ranking import COUNT, leaders
@@ -31,14 +30,14 @@ def inventor_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inventor's network: all whom chains of partners connect, named by the least id."""
     corpus = Corpus.open(spark, data_dir)
     connected = connected_components(corpus.inventor_links, "patent_id", "inventor_id")
-    return _groups_of_everyone(corpus, connected.withColumnRenamed("component", "label"), "component")
+    return named_groups(_everyone(corpus), connected, "inventor_id", "component")
 
 
 def inventor_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inventor's research team: a closely knit part of the network, named by the least id."""
     corpus = Corpus.open(spark, data_dir)
     labels = propagate_labels(corpus.inventor_links.distinct(), "patent_id", "inventor_id")
-    return _groups_of_everyone(corpus, labels, "community")
+    return named_groups(_everyone(corpus), labels, "inventor_id", "community")
 
 
 def inventor_influence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,19 +57,3 @@ def collaboration_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _everyone(corpus: Corpus) -> DataFrame:
     return complete(corpus.inventor_records, "inventor_id").distinct()
-
-
-def _groups_of_everyone(corpus: Corpus, labels: DataFrame, noun: str) -> DataFrame:
-    """(inventor_id, <noun>_id, <noun>_size). An inventor without a label is a group of one."""
-    groups = labels.groupBy("label").agg(
-        F.min("inventor_id").alias("least"), F.count("*").alias("size")
-    )
-    return (
-        _everyone(corpus)
-        .join(skew_join(labels, groups, "label"), "inventor_id", "left")
-        .select(
-            "inventor_id",
-            F.coalesce("least", "inventor_id").alias(f"{noun}_id"),
-            F.coalesce("size", F.lit(1)).alias(f"{noun}_size"),
-        )
-    )

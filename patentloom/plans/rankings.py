@@ -1,7 +1,5 @@
 """Leaderboards of inventors, companies and countries, by distinct linked patents."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,13 +7,13 @@ from patentloom.functions.dates import FIRST_REPORT_YEAR, LAST_REPORT_YEAR, is_r
 from patentloom.functions.ratios import percent, rounded_percent
 from patentloom.model.base import PatentModel, count_patents, yearly_counts
 from patentloom.model.corpus import Corpus
-from patentloom.operators.frames import stack_labelled
+from patentloom.operators.frames import stack, stack_labelled
 from patentloom.operators.joins import skew_join
 from patentloom.operators.ranking import (
     COUNT,
     LEADERBOARD_ROWS,
-    leaderboard_order,
     leaders,
+    leaders_within,
     numbered_leaders,
     with_rank_and_total,
 )
@@ -39,8 +37,11 @@ def top_countries(spark: SparkSession, data_dir: str, n: int = LEADERBOARD_ROWS)
 
 def share_of_all(counts: DataFrame, label: str, n: int = LEADERBOARD_ROWS) -> DataFrame:
     """The leaders with their `percentage` of the counts of all labels; halves go up."""
-    total = counts.agg(F.sum(COUNT)).scalar()
-    return leaders(counts, label, n).withColumn("percentage", rounded_percent(F.col(COUNT), total))
+    # The grand total is one more row, without a label, that sorts ahead of every leader.
+    with_total = counts.rollup(label).agg(F.sum(COUNT).alias(COUNT))
+    top = with_total.orderBy(F.desc(COUNT), F.desc_nulls_first(label)).limit(n + 1)
+    share = rounded_percent(F.col(COUNT), F.max(COUNT).over(Window.partitionBy()))
+    return top.withColumn("percentage", share).where(F.col(label).isNotNull())
 
 
 def share_of_leaders(counts: DataFrame, label: str, n: int = LEADERBOARD_ROWS) -> DataFrame:
@@ -75,18 +76,9 @@ def leaderboard_share_and_position(spark: SparkSession, data_dir: str) -> DataFr
     return share_of_leaders(Corpus.open(spark, data_dir).inventor_counts(), "name")
 
 
-def labelled_counts(model: PatentModel) -> dict[str, DataFrame]:
-    """(label, patent_count) for each kind of entity."""
-    return {
-        "inventor": model.inventor_counts().toDF("label", COUNT),
-        "company": model.company_counts().toDF("label", COUNT),
-        "country": model.country_counts().toDF("label", COUNT),
-    }
-
-
 def full_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, rank and share of every inventor name, company name and country."""
-    counts = stack_labelled("entity", labelled_counts(Corpus.open(spark, data_dir)))
+    counts = materialize(Corpus.open(spark, data_dir).entity_counts())
     return with_rank_and_total(counts, ["entity"]).select(
         "entity", "label", COUNT, "rank", percent(F.col(COUNT), F.col("total")).alias("percentage")
     )
@@ -105,10 +97,7 @@ def top_companies_per_year(
     dated = skew_join(corpus.linked("company_id"), years, "patent_id")
     named = skew_join(dated, corpus.companies, "company_id")
     counts = materialize(count_patents(named, "year", "name"))
-
-    in_year = Window.partitionBy("year").orderBy(*leaderboard_order("name"))
-    numbered = counts.where(is_report_year()).withColumn("position", F.row_number().over(in_year))
-    top = numbered.where(F.col("position") <= n)
+    top = leaders_within(counts.where(is_report_year()), "year", "name", n)
 
     # Each broadcast side has at most n rows per report year.
     last_year = counts.select(
@@ -126,28 +115,21 @@ def top_companies_per_year(
     )
 
 
-def summarize(
-    tables: Mapping[str, DataFrame], counts: Mapping[str, DataFrame], recent_years: int = 5
-) -> DataFrame:
-    """(section, label, value): the `tables`' sizes, each entity's leader and the latest years."""
-    totals = {name: rows.agg(F.count("*")) for name, rows in tables.items()}
-    years = yearly_counts(tables["patents"], through=LAST_REPORT_YEAR).orderBy(F.desc("year"))
-    sections = {
-        "total": stack_labelled("label", totals),
-        **{f"top_{entity}": leaders(rows, rows.columns[0], 1) for entity, rows in counts.items()},
-        "year": years.limit(recent_years).select(F.col("year").cast("string"), COUNT),
-    }
-    return stack_labelled(
-        "section", {name: rows.toDF("label", "value") for name, rows in sections.items()}
-    )
+def summarize(model: PatentModel, entity_counts: DataFrame, recent_years: int = 5) -> DataFrame:
+    """(section, label, value): three totals, each entity's leader and the latest years."""
+    totals = {name: rows.agg(F.count("*")) for name, rows in model.entities().items()}
+    years = yearly_counts(model.patents, through=LAST_REPORT_YEAR).orderBy(F.desc("year"))
+    sections = [
+        stack_labelled("label", totals).select(F.lit("total"), "*"),
+        leaders_within(entity_counts, "entity", "label", 1).select(
+            F.concat(F.lit("top_"), "entity"), "label", COUNT
+        ),
+        years.limit(recent_years).select(F.lit("year"), F.col("year").cast("string"), COUNT),
+    ]
+    return stack(rows.toDF("section", "label", "value") for rows in sections)
 
 
 def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closing summary of a run: totals, leaders and the last five years."""
     corpus = Corpus.open(spark, data_dir)
-    tables = {
-        "patents": corpus.patents,
-        "inventors": corpus.inventor_names,
-        "companies": corpus.companies,
-    }
-    return summarize(tables, labelled_counts(corpus))
+    return summarize(corpus, corpus.entity_counts())

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from patentloom.model.base import PatentModel
 from patentloom.model.cleaning import with_place
 from patentloom.model.corpus import TRIAL_ROWS, Corpus
+from patentloom.model.stored import StoredModel
 from patentloom.operators.frames import stack_labelled
 from patentloom.operators.joins import having_key, skew_join
 from patentloom.operators.ordering import head
+from patentloom.sources.scratch import materialize, new_folder
 
 DETAIL_COLUMNS = ("patent_id", "title", "inventor_name", "company_name")
 
@@ -66,31 +68,43 @@ def head_of_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_labelled("source", heads)
 
 
-def with_names(model: PatentModel, relationships: DataFrame) -> DataFrame:
-    """Add `inventor_name` and `company_name` to relationships."""
-    inventors = model.inventor_names.withColumnRenamed("name", "inventor_name")
-    companies = model.companies.withColumnRenamed("name", "company_name")
-    return skew_join(skew_join(relationships, inventors, "inventor_id"), companies, "company_id")
+def combine(
+    relationships: DataFrame, patents: DataFrame, inventors: DataFrame, companies: DataFrame
+) -> DataFrame:
+    """The relationships of listed patents, with their title, inventor name and company name."""
+    named = skew_join(relationships, inventors.toDF("inventor_id", "inventor_name"), "inventor_id")
+    named = skew_join(named, companies.toDF("company_id", "company_name"), "company_id")
+    # Titles are the widest column, so they join last and pass through no further shuffle.
+    return skew_join(named, patents, "patent_id").select(
+        "patent_id", "inventor_id", "company_id", "title", "inventor_name", "company_name"
+    )
 
 
 def patent_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed patent with each of its inventors and companies by name."""
-    corpus = Corpus.open(spark, data_dir)
-    # Titles are the widest column, so they join last and pass through no further shuffle.
-    titled = skew_join(with_names(corpus, corpus.patent_relationships), corpus.patents, "patent_id")
-    return titled.select(
-        "patent_id", "inventor_id", "company_id", "title", "inventor_name", "company_name"
-    )
+    model = Corpus.open(spark, data_dir)
+    return combine(model.patent_relationships, model.patents, model.inventor_names, model.companies)
 
 
 def first_details(model: PatentModel, n: int = 10) -> DataFrame:
     """The first `n` rows of the four tables combined, ascending by all of `DETAIL_COLUMNS`.
 
-    Every linked patent gives at least one row, so only the first `n` such patents are joined.
+    Every linked patent gives at least one row, so the first `n` such patents are picked first. Only
+    they, and their inventors and companies, are then read from the tables.
     """
-    linked = having_key(model.patents, model.linked("company_id"), "patent_id")
-    first = linked.select("patent_id", "title").orderBy("patent_id").limit(n)
-    details = with_names(model, model.patent_relationships.join(F.broadcast(first), "patent_id"))
+    linked = having_key(model.patents.select("patent_id"), model.linked("company_id"), "patent_id")
+    is_first = F.col("patent_id").isin([row.patent_id for row in linked.orderBy("patent_id").take(n)])
+    relationships = materialize(model.patent_relationships.where(is_first))
+
+    def involved(parties: DataFrame, key: str) -> DataFrame:
+        return parties.join(relationships.select(key).distinct(), key, "left_semi")
+
+    details = combine(
+        relationships,
+        model.patents.where(is_first),
+        involved(model.inventor_names, "inventor_id"),
+        involved(model.companies, "company_id"),
+    )
     return details.select(*DETAIL_COLUMNS).orderBy(*DETAIL_COLUMNS).limit(n)
 
 
@@ -109,5 +123,10 @@ def run_sql(spark: SparkSession, model: PatentModel, statement: str) -> DataFram
 def sql_on_tables(
     spark: SparkSession, data_dir: str, statement: str = YEAR_BY_COUNTRY
 ) -> DataFrame:
-    """The caller's SQL over the four tables; by default, activity per year and country."""
-    return run_sql(spark, Corpus.open(spark, data_dir), statement)
+    """The caller's SQL over the four tables; by default, activity per year and country.
+
+    The tables are stored first, so that Spark knows their sizes and can split any hot key that the
+    statement joins on. To ask more than one question, load the model once and use `run_sql`.
+    """
+    model = StoredModel(spark, new_folder(spark, "tables")).load(Corpus.open(spark, data_dir))
+    return run_sql(spark, model, statement)

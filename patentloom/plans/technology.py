@@ -8,6 +8,7 @@ from patentloom.operators.frames import complete, stack
 from patentloom.operators.joins import skew_join
 from patentloom.operators.pairs import shared_groups
 from patentloom.operators.ranking import COUNT, LEADERBOARD_ROWS, labels_in_top, leaders
+from patentloom.sources.scratch import materialize
 
 CPC_LEVELS = ("cpc_section", "cpc_class", "cpc_subclass")
 FIELD = "wipo_field_title"
@@ -68,7 +69,7 @@ def field_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subclass_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subclasses that share patents, with their `lift`: how much more often than by chance."""
-    codes = Corpus.open(spark, data_dir).cpc_codes("cpc_subclass")
+    codes = materialize(Corpus.open(spark, data_dir).cpc_codes("cpc_subclass"))
     patents = codes.agg(F.count_distinct("patent_id")).scalar()
     lift = F.col("shared") / F.col("low_groups") * patents / F.col("high_groups")
     return shared_groups(codes, "patent_id", "cpc_subclass").select(

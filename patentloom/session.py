@@ -15,8 +15,9 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Partitions that were measured as small are joined by hashing, which spares two sorts.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The reports of one run share most of their steps, and so their generated code.
+    # Reports, iterations and stream batches repeat most steps, and can share their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column would double the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from patentloom.functions.fields import split_fields
 from patentloom.operators.dedup import first_rows
 from patentloom.operators.joins import skew_join
+from patentloom.sources.scratch import materialize
 
 HEADER = "header"
 EMPTY = "empty"
@@ -40,7 +41,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.size("fields") > F.size("header"), SURPLUS_FIELDS)
         .otherwise(LOADABLE)
     )
-    with_header = skew_join(split, file_headers(lines), "file_name", "left")
+    # Once stored, the headers have a known size; if it is small, no line is shuffled at all.
+    with_header = skew_join(split, materialize(file_headers(lines)), "file_name", "left")
     return with_header.withColumn("status", status).drop("header_line_no")
 
 

@@ -1,5 +1,6 @@
 """The few file system questions that Spark's readers and writers do not answer."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # Spark creates this file in an output folder once every part of a write is in place.
@@ -9,14 +10,15 @@ COMMIT_MARKER = "_SUCCESS"
 MARK_COMMIT = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop `FileSystem` and `Path` of a path, under the session's configuration."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
@@ -27,18 +29,18 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
 
 def committed_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the committed folders in `folder`; none if it is missing."""
-    file_system, pattern = _resolve(spark, f"{folder}/*/{COMMIT_MARKER}")
+    file_system, pattern = resolve(spark, f"{folder}/*/{COMMIT_MARKER}")
     markers = file_system.globStatus(pattern) or []
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
 def largest_file(spark: SparkSession, path: str) -> int:
     """The size in bytes of a file, or of the largest file in a folder."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return max((entry.getLen() for entry in file_system.listStatus(location)), default=0)
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it exists."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.createNewFile(location)

@@ -3,12 +3,19 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from patentloom.sources import folders
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_tables_in_scope: ContextVar[list[str]] = ContextVar("tables_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -28,6 +35,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/patentloom-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, delete the tables that `materialize` has written during it.
+
+    Results are lazy and may read those tables, so they have to be saved within the block.
+    """
+    written: list[str] = []
+    token = _tables_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        for path in written:
+            file_system, location = folders.resolve(spark, path)
+            file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a scratch table, and return that table.
 
@@ -37,6 +61,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.parquet(path)
+    _tables_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patentloom.sources.deliveries import HEADER, LOADABLE, parse_lines
+from patentloom.sources.scratch import scratch_scope
 from patentloom.sources.tsv import place_in_file
 from patentloom.sources.versioned import VersionedTable
 from patentloom.streaming.base import FILES_PER_BATCH, LiveTable, landing_reader
@@ -54,14 +55,12 @@ class LiveDeliveries(LiveTable):
         numbered = batch.select(
             place_in_file(origin).alias("line_no"), file_name.alias("file_name"), "line_text"
         )
-        parsed = parse_lines(numbered).drop("line_text").persist()
         loaded = F.col("status") == LOADABLE
-        entries = parsed.groupBy("file_name").agg(
-            F.count_if(loaded).alias("loaded_lines"),
-            F.count_if(~loaded & (F.col("status") != HEADER)).alias("skipped_lines"),
-        )
-        try:
+        with scratch_scope(self._spark):
+            parsed = parse_lines(numbered).drop("line_text")
+            entries = parsed.groupBy("file_name").agg(
+                F.count_if(loaded).alias("loaded_lines"),
+                F.count_if(~loaded & (F.col("status") != HEADER)).alias("skipped_lines"),
+            )
             self._lines.upsert(parsed.where(loaded).drop("status"), batch_id)
             self._ledger.upsert(entries, batch_id)
-        finally:
-            parsed.unpersist()

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from patentloom import Corpus
-from patentloom.operators.components import connected_components
+from patentloom.operators.components import connected_components, named_groups
 from patentloom.operators.pagerank import pagerank
 from patentloom.operators.traversal import hops_from
 from patentloom.plans.network import inventor_communities, inventor_influence
@@ -58,12 +58,15 @@ def assert_solves_pagerank(result, seats) -> None:
     assert max(abs(score / scores[index[member]] - 1) for member, _, score in rows) < 0.01
 
 
-def test_components_of_a_tangle_and_a_long_chain(spark, many_tasks):
+@pytest.mark.parametrize("edges_at_once", [3, 10_000])
+def test_components_of_a_tangle_and_a_long_chain(spark, settings, many_tasks, edges_at_once):
     chain = [(f"link{step}", f"c{step + end:04d}") for step in range(300) for end in (0, 1)]
     seats = tangle() + chain + tangle()[:20]
     partners = partners_of(seats)
     expected = [(member, min(distances(partners, member))) for member in partners]
-    assert_same_rows(connected_components(frame(spark, seats, SEATS), "team", "id"), expected)
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_at_once)}):
+        labels = connected_components(frame(spark, seats, SEATS), "team", "id", batches_at_once=1)
+    assert_same_rows(named_groups(labels.select("id"), labels, "id", "part").drop("part_size"), expected)
 
 
 def test_hops_are_shortest_distances(spark, many_tasks):

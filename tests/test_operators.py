@@ -3,12 +3,14 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from patentloom.operators.dedup import first_rows, last_rows
 from patentloom.operators.joins import skew_join, tiled_join
+from patentloom.operators.neighbours import nearest_neighbours
 from patentloom.operators.ordering import OrderedRows, head
 from patentloom.operators.pairs import member_pairs
 from patentloom.operators.ranking import numbered_leaders, with_rank_and_total
@@ -130,3 +132,18 @@ def test_one_edit_pairs_misses_none_and_invents_none(spark):
     ]
     pairs = one_edit_pairs(frame(spark, entries, "text string, id string"), "text", "id")
     assert_same_rows(pairs, expected)
+
+
+def test_the_neighbour_search_widens_until_it_has_its_recall(spark):
+    weights = np.random.default_rng(7).poisson(0.7, (150, 12))
+    weights[:50] = weights[0]
+    weights[-1] = 0
+    weights = np.column_stack([weights, np.arange(150) == 149])
+    entries = [(str(item), f"f{at}", weights[item, at]) for item, at in np.argwhere(weights)]
+    found = nearest_neighbours(
+        frame(spark, entries, "item string, feature string, weight long"), 3, recall=1, tile_rows=16
+    )
+    units = weights / np.linalg.norm(weights, axis=1, keepdims=True)
+    nearest = np.sort(units @ units.T * (1 - np.eye(150)))[:, -3:]
+    expected = [(str(item), float(cosine)) for item in range(149) for cosine in nearest[item]]
+    assert_same_rows(found.orderBy("similarity").drop("neighbour"), expected)
