@@ -92,7 +92,9 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
     def follow(name: str) -> DataFrame:
         folder = f"{options.landing_dir}/{name}"
-        return landed_lines(spark, folder) if name == DELIVERIES else landed_records(spark, folder, name)
+        if name == DELIVERIES:
+            return landed_lines(spark, folder)
+        return landed_records(spark, folder, name)
 
     live = live_table(spark, f"{options.output_dir}/{options.name}", options.interval)
     tables = [read_input(spark, options.data_dir, table) for table in at_rest]
@@ -110,7 +112,8 @@ def _corpus(spark: SparkSession, options: argparse.Namespace) -> Corpus:
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.save:
-        WRITERS[options.format](result, f"{options.save}/{getattr(options, 'name', options.command)}")
+        name = getattr(options, "name", options.command)
+        WRITERS[options.format](result, f"{options.save}/{name}")
     else:
         result.show(options.rows, truncate=60)
 
@@ -138,7 +141,7 @@ def build_parser() -> argparse.ArgumentParser:
     inputs = argparse.ArgumentParser(add_help=False)
     inputs.add_argument("data_dir", help="folder with the tab-separated files or raw tables")
     inputs.add_argument("output_dir")
-    inputs.add_argument("--trial", action="store_true", help="use only the first rows of each input")
+    inputs.add_argument("--trial", action="store_true", help="use only the first rows of inputs")
     inputs.add_argument("--null-token", action="append", default=[], help="text to read as missing")
     inputs.add_argument("--date-pattern", default=ISO_DATE, help="default: %(default)s")
     inputs.add_argument("--company-name-column", help="default: found by its header")
@@ -148,14 +151,17 @@ def build_parser() -> argparse.ArgumentParser:
 
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--rows", type=int, default=20, help="rows to show; default: %(default)s")
-    result.add_argument("--save", metavar="FOLDER", help="write all rows to a subfolder of this one")
+    result.add_argument("--save", metavar="FOLDER", help="write all rows to a subfolder here")
     result.add_argument("--format", choices=WRITERS, default="csv", help="default: %(default)s")
 
     parser = argparse.ArgumentParser(prog="patentloom", description="Patent analytics on Spark.")
-    parser.add_argument("--master", help="Spark master URL; default: that of spark-submit, or local")
+    parser.add_argument("--master", help="default: that of spark-submit, or local")
+    parser.add_argument("--log-level", default="ERROR", help="of Spark; default: %(default)s")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(run: Callable, *parents: argparse.ArgumentParser, **extra) -> argparse.ArgumentParser:
+    def command(
+        run: Callable, *parents: argparse.ArgumentParser, **extra
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(
             run.__name__, help=run.__doc__, description=run.__doc__, parents=parents, **extra
         )
@@ -192,6 +198,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = parser.parse_args(arguments)
     spark = build_session(options.master)
+    spark.sparkContext.setLogLevel(options.log_level)
     try:
         with scratch_scope(spark):
             options.run(spark, options)

@@ -67,7 +67,7 @@ def chart_panels(outputs: Outputs) -> DataFrame:
 def dashboard_key_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the clean files and the country leaderboard, and read the headline figures off them."""
+    """Publish the clean files and the country leaderboard, and derive the headline figures."""
     corpus = Corpus.open(spark, data_dir)
     files = {**clean_files(corpus), "country_trends": leaders(corpus.country_counts(), "country")}
     return key_metrics(Outputs.at(spark, output_dir).publish(files))

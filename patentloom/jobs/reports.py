@@ -90,7 +90,8 @@ def read_rankings(outputs: Outputs, names: list[str]) -> DataFrame:
 def published_summary(model: PatentModel, outputs: Outputs) -> DataFrame:
     """The closing summary of a batch, with the leaders read off its published leaderboards."""
     reports = {
-        entity: outputs.read(name).toDF("label", COUNT) for name, (entity, _) in LEADERBOARDS.items()
+        entity: outputs.read(name).toDF("label", COUNT)
+        for name, (entity, _) in LEADERBOARDS.items()
     }
     return summarize(model, stack_labelled("entity", reports))
 
@@ -106,7 +107,7 @@ def publish_leaderboards(
 def publish_json_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the JSON report of totals, leaderboards and yearly trend, and return it as read back."""
+    """Publish the JSON report of totals, leaderboards and years, and return it as read back."""
     corpus = Corpus.open(spark, data_dir)
     document = report_document(spark, corpus, leaderboard_files(corpus))
     return _publish_one(document, "patent_report", output_dir)

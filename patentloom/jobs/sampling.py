@@ -55,5 +55,7 @@ def linked_patent_sample(
 
     sample = Corpus.open(spark, folder)
     mentions = {table: sample.raw(table).select("patent_id") for table in SAMPLED_TABLES}
-    counts = [F.count_if(F.col("table") == table).alias(name) for table, name in SAMPLED_TABLES.items()]
+    counts = [
+        F.count_if(F.col("table") == table).alias(name) for table, name in SAMPLED_TABLES.items()
+    ]
     return stack_labelled("table", mentions).groupBy("patent_id").agg(*counts)

@@ -12,7 +12,8 @@ UNION ALL
 SELECT entity || '_donut', 'rest', coalesce(sum(patent_count) FILTER (position > 5), 0)
 FROM listed WHERE entity <> 'country' GROUP BY entity
 UNION ALL
-SELECT 'sunburst', 'Countries', sum(patent_count) FROM listed WHERE entity = 'country' GROUP BY entity
+SELECT 'sunburst', 'Countries', sum(patent_count)
+FROM listed WHERE entity = 'country' GROUP BY entity
 UNION ALL
 SELECT 'concentration', label,
        100 * sum(patent_count) OVER (ORDER BY position DESC) / sum(patent_count) OVER ()

@@ -137,7 +137,7 @@ def version_history(patents: DataFrame, notices: DataFrame) -> DataFrame:
 def patent_version_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store every version of each patent, so that past reports can be reproduced, and return them."""
+    """Store and return every version of each patent, so that past reports can be reproduced."""
     path = f"{output_dir or new_folder(spark, 'history')}/patent_history"
     corpus = Corpus.open(spark, data_dir)
     return write_parquet(version_history(corpus.patents, corpus.raw("patent_updates")), path)

@@ -2,16 +2,19 @@
 
 A *profile* is all records of one id, or a single record without an id. Its *clues* are its places,
 companies and partners. Two profiles with compatible names are weighed as by Fellegi and Sunter
-(1969): a shared clue counts for more the rarer it is, and a kind of clue that both have but do not
-share counts against. How often one person's records agree is learned from the ids already given.
+(1969): a shared name or clue counts for more the rarer it is, and a kind of clue that both have but
+do not share counts against. How often one person's records agree is learned from the given ids.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patentloom.functions.text import folded
 from patentloom.model.cleaning import FIRST_NAME, LAST_NAME
 from patentloom.model.corpus import Corpus
+from patentloom.operators.dedup import last_rows
 from patentloom.operators.frames import complete, stack_labelled
 from patentloom.operators.joins import skew_join
 from patentloom.sources.scratch import materialize, materialize_counted, materialize_measured
@@ -30,25 +33,28 @@ LINK_ODDS = 9.0
 SAME_PATENT = "patent"
 
 _ID, _RECORD = "id:", "record:"
+_NAME = ("first", "last")
 
 
 def resolve_inventor_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(line_no, patent_id, inventor_id, person_id, resolution) for every inventor record.
+    """The person behind every inventor record, with split ids merged and missing ones filled.
 
-    `person_id` is the id under which the person has the most records. `resolution` is 'kept' if
-    that is the record's own id, 'merged' if it had another, 'filled' if it had none, and
-    'unresolved', with a null `person_id`, if it had none and matches nobody.
+    The result is (line_no, patent_id, inventor_id, person_id, resolution). `person_id` is the id
+    under which the person has the most records. `resolution` is 'kept' if that is the record's own
+    id, 'merged' if it had another, 'filled' if it had none, and 'unresolved', with a null
+    `person_id`, if it had none and matches nobody.
     """
     corpus = Corpus.open(spark, data_dir)
-    own_record = F.concat(F.lit(_RECORD), F.col("line_no"))
-    records = corpus.raw("raw_inventors").withColumn(
-        "profile", F.coalesce(F.concat(F.lit(_ID), "inventor_id"), own_record)
-    )
-    profiles, size = materialize_counted(_profiles(records))
+    given = F.col("inventor_id")
+    profile = F.coalesce(F.concat(F.lit(_ID), given), F.concat(F.lit(_RECORD), "line_no"))
+    records = corpus.raw("raw_inventors").withColumn("profile", profile)
+
+    profiles, population = materialize_counted(_profiles(records))
     clues = materialize(_clues(corpus, records, profiles))
-    links = _roots(_best_links(_candidates(profiles, clues, size), clues, size))
+    candidates = _with_name_odds(_candidates(profiles, clues), profiles, population)
+    evidence = _compare(candidates, clues).join(F.broadcast(_agreement(profiles, clues)), "kind")
+    links = _follow(_best_links(evidence, population))
 
-    given = F.col("inventor_id")
     person = F.coalesce(F.substr("anchor", F.lit(len(_ID) + 1)), given)
     resolution = (
         F.when(person.isNull(), "unresolved")
@@ -62,132 +68,135 @@ def resolve_inventor_identities(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _profiles(records: DataFrame) -> DataFrame:
-    """(profile, first, last, standing): its commonest whole name, and a rank by its records."""
+    """(profile, records, first, last), with the commonest of its complete names, folded."""
     spellings = records.groupBy("profile", FIRST_NAME, LAST_NAME).count()
-    whole = F.col(FIRST_NAME).isNotNull() & F.col(LAST_NAME).isNotNull()
-    preference = F.struct(whole, "count", F.length(FIRST_NAME), FIRST_NAME, LAST_NAME)
+    is_complete = F.isnotnull(FIRST_NAME) & F.isnotnull(LAST_NAME)
+    best = F.max(F.struct(is_complete, "count", F.length(FIRST_NAME), FIRST_NAME, LAST_NAME))
     return spellings.groupBy("profile").agg(
-        folded(F.max(preference)[FIRST_NAME]).alias("first"),
-        folded(F.max(preference)[LAST_NAME]).alias("last"),
-        F.struct(F.sum("count").alias("records"), "profile").alias("standing"),
+        F.sum("count").alias("records"),
+        folded(best[FIRST_NAME]).alias("first"),
+        folded(best[LAST_NAME]).alias("last"),
     )
 
 
 def _clues(corpus: Corpus, records: DataFrame, profiles: DataFrame) -> DataFrame:
     """(profile, kind, clue, mentions), where `clue` is a hash of the kind and its value."""
-    seats = complete(records, "patent_id", "profile").distinct()
-    located = skew_join(complete(records, "profile", "location_id"), corpus.places, "location_id", "left")
+    seats = complete(records, "profile", "patent_id").distinct()
+    homes = complete(records, "profile", "location_id")
     town = F.coalesce(F.concat("city", F.lit("/"), "country"), "location_id")
     # A team is known by its two best established members, which spares pairing all its members.
-    seniority = F.row_number().over(Window.partitionBy("patent_id").orderBy(F.desc("standing")))
+    best_first = Window.partitionBy("patent_id").orderBy(F.desc("records"), F.desc("profile"))
     seniors = (
         skew_join(seats, profiles, "profile")
-        .select("patent_id", F.col("profile").alias("senior"), seniority.alias("seniority"))
+        .withColumn("seniority", F.row_number().over(best_first))
         .where(F.col("seniority") <= 2)
+        .select("patent_id", F.col("profile").alias("senior"))
     )
-    partners = skew_join(seats, seniors, "patent_id").where(F.col("senior") != F.col("profile"))
     values = {
-        "place": located.select("profile", town),
+        "place": skew_join(homes, corpus.places, "location_id", "left").select("profile", town),
         "company": skew_join(seats, corpus.company_links.distinct(), "patent_id").drop("patent_id"),
-        "partner": partners.select("profile", "senior"),
-        SAME_PATENT: seats.select("profile", "patent_id"),
+        "partner": skew_join(seats, seniors, "patent_id").drop("patent_id"),
+        SAME_PATENT: seats,
     }
+    uniform = {kind: rows.toDF("profile", "value") for kind, rows in values.items()}
     return (
-        stack_labelled("kind", {kind: rows.toDF("profile", "value") for kind, rows in values.items()})
+        stack_labelled("kind", uniform)
+        .where(F.col("value") != F.col("profile"))
         .groupBy("profile", "kind", F.xxhash64("kind", "value").alias("clue"))
         .agg(F.count("*").alias("mentions"))
     )
 
 
-def _candidates(profiles: DataFrame, clues: DataFrame, size: int) -> DataFrame:
-    """(profile, anchor, name_odds): whom a profile might be, and the log odds from names alone.
+def _agreement(profiles: DataFrame, clues: DataFrame) -> DataFrame:
+    """(kind, agreement), one row per kind: how often a clue recurs on another record of its id."""
+    of_several = skew_join(clues, profiles.where(F.col("records") > 1), "profile", "left_semi")
+    recurring = F.sum(F.when(F.col("mentions") > 1, F.col("mentions")).otherwise(0))
+    smoothed = (recurring + 1) / (F.sum("mentions") + 2)
+    return of_several.groupBy("kind").agg(smoothed.alias("agreement"))
+
+
+def _name_forms(profiles: DataFrame) -> DataFrame:
+    """The names that a profile answers to: its own, and with the first name cut to the initial."""
+    forms = F.array_distinct(F.array("first", F.left("first", F.lit(1))))
+    return (
+        complete(profiles, "profile", "records", *_NAME)
+        .withColumn("form", F.explode(forms))
+        .withColumns({"is_own": F.col("form") == F.col("first"), "first": F.col("form")})
+        .drop("form")
+    )
+
+
+def _candidates(profiles: DataFrame, clues: DataFrame) -> DataFrame:
+    """(profile, anchor, first, last): the better established ids that a profile might belong to.
 
-    Namesakes are never paired with each other. A profile is only compared with the best established
-    id of its name, and with the best established one that shares each of its clues. An id can also
-    be found under its initial, by a profile that has no more than that.
+    Namesakes are never paired with each other. A profile only meets the best established id that
+    answers to its name, and for each of its clues the best established one that also shares it.
     """
-    named = complete(profiles, "profile", "first", "last", "standing")
-    forms = named.select(
-        "profile",
-        "last",
-        "standing",
-        F.posexplode(F.array_distinct(F.array("first", F.left("first", F.lit(1))))).alias(
-            "shortened", "first"
-        ),
+    forms = _name_forms(profiles)
+    contested = (
+        forms.groupBy(*_NAME)
+        .agg(((F.count("*") > 1) & F.bool_or("is_own")).alias("contested"))
+        .where("contested")
     )
-    name = ["first", "last"]
-    contested = forms.groupBy(*name).agg(F.count("*").alias("bearers"), F.min("shortened").alias("own"))
-    contested = contested.where((F.col("bearers") > 1) & (F.col("own") == 0))
-    namesakes = skew_join(forms, contested, name, "left_semi")
+    namesakes = materialize(skew_join(forms, contested, _NAME, "left_semi"))
     hints = clues.where(F.col("kind") != SAME_PATENT).select("profile", "clue")
-    blocks = materialize(
-        skew_join(hints, namesakes, "profile").unionByName(namesakes.withColumn("clue", F.lit(0)))
-    )
-    has_id = F.col("profile").startswith(_ID)
-    anchors = blocks.where(has_id).groupBy(*name, "clue").agg(F.max("standing").alias("best"))
-    pairs = (
-        skew_join(blocks.where(F.col("shortened") == 0), anchors, [*name, "clue"])
-        .where(~has_id | (F.col("best") > F.col("standing")))
-        .select("profile", F.col("best")["profile"].alias("anchor"), *name)
+    by_name_alone = namesakes.withColumn("clue", F.lit(0))
+    blocks = skew_join(hints, namesakes, "profile").unionByName(by_name_alone)
+
+    has_id, standing = F.col("profile").startswith(_ID), F.struct("records", "profile")
+    anchors = blocks.groupBy(*_NAME, "clue").agg(F.max(F.when(has_id, standing)).alias("best"))
+    return (
+        skew_join(blocks.where("is_own"), anchors, [*_NAME, "clue"])
+        .where(F.when(has_id, F.col("best") > standing).otherwise(F.isnotnull("best")))
+        .select("profile", F.col("best.profile").alias("anchor"), *_NAME)
         .distinct()
     )
-    pairs = skew_join(pairs, forms.groupBy("first").agg(F.count("*").alias("firsts")), "first")
-    pairs = skew_join(pairs, named.groupBy("last").agg(F.count("*").alias("lasts")), "last")
-    chance_namesakes = F.col("firsts") / size * F.col("lasts")
-    prior = F.when(has_id, SPLIT_ID_ODDS).otherwise(MISSING_ID_ODDS)
-    return pairs.select("profile", "anchor", F.log(prior / chance_namesakes).alias("name_odds"))
-
-
-def _agreement(clues: DataFrame) -> DataFrame:
-    """(kind, agreement): how often a clue on one record of an id recurs on another of that id."""
-    mentions = F.col("mentions")
-    per_profile = clues.groupBy("profile", "kind").agg(
-        F.sum(mentions).alias("mentions"),
-        F.sum(F.when(mentions > 1, mentions).otherwise(0)).alias("recurring"),
-    )
-    comparable = F.sum(F.when(mentions > 1, mentions).otherwise(0))
-    return per_profile.groupBy("kind").agg(
-        ((F.sum("recurring") + 1) / (comparable + 2)).alias("agreement")
-    )
 
 
-def _best_links(candidates: DataFrame, clues: DataFrame, size: int) -> DataFrame:
-    """(profile, anchor): each profile's likeliest candidate, if it is likely enough."""
-    anchor_clues = clues.select(F.col("profile").alias("anchor"), "kind", "clue")
+def _with_name_odds(candidates: DataFrame, profiles: DataFrame, population: int) -> DataFrame:
+    """(profile, anchor, name_odds): the prior odds over the namesakes expected by chance."""
+    firsts = _name_forms(profiles).groupBy("first").agg(F.count("*").alias("firsts"))
+    lasts = profiles.groupBy("last").agg(F.count("*").alias("lasts"))
+    by_chance = F.col("firsts") / population * F.col("lasts")
+    prior = F.when(F.col("profile").startswith(_ID), SPLIT_ID_ODDS).otherwise(MISSING_ID_ODDS)
+    counted = skew_join(skew_join(candidates, firsts, "first"), lasts, "last")
+    return counted.select("profile", "anchor", (prior / by_chance).alias("name_odds"))
+
+
+def _compare(candidates: DataFrame, clues: DataFrame) -> DataFrame:
+    """Per candidate and kind of clue that both have: the `holders` of the rarest one they share."""
+    theirs = clues.select(F.col("profile").alias("anchor"), "kind", "clue")
+    their_kinds = theirs.select("anchor", "kind").distinct()
     holders = clues.groupBy("clue").agg(F.count("*").alias("holders"))
-    comparable = skew_join(
-        skew_join(clues, candidates, "profile"),
-        anchor_clues.select("anchor", "kind").distinct(),
-        ["anchor", "kind"],
-        "left_semi",
-    )
-    shared = skew_join(anchor_clues.drop("kind"), holders, "clue")
-    per_kind = (
-        skew_join(comparable, shared, ["anchor", "clue"], "left")
-        .groupBy("profile", "anchor", "name_odds", "kind")
-        .agg(F.min("holders").alias("holders"))
-        .join(F.broadcast(_agreement(clues)), "kind")
-    )
-    agrees = F.col("holders").isNotNull()
-    weight = F.log(
-        F.when(agrees, F.col("agreement") * size / F.col("holders")).otherwise(1 - F.col("agreement"))
+
+    ours = skew_join(clues, candidates, "profile")
+    comparable = skew_join(ours, their_kinds, ["anchor", "kind"], "left_semi")
+    marked = theirs.select("anchor", "clue", F.lit(True).alias("shared"))
+    matched = skew_join(comparable, marked, ["anchor", "clue"], "left")
+    return (
+        skew_join(matched, holders, "clue")
+        .groupBy(*candidates.columns, "kind")
+        .agg(F.min(F.when(F.col("shared"), F.col("holders"))).alias("holders"))
     )
+
+
+def _best_links(evidence: DataFrame, population: int) -> DataFrame:
+    """(profile, anchor): each profile's likeliest candidate, if it is likely enough."""
+    agrees, agreement = F.isnotnull("holders"), F.col("agreement")
     is_veto = F.col("kind") == SAME_PATENT
-    scored = per_kind.groupBy("profile", "anchor").agg(
-        (F.max("name_odds") + _combined(F.when(~is_veto, weight))).alias("log_odds"),
+    ratio = F.when(agrees, agreement * population / F.col("holders")).otherwise(1 - agreement)
+    weight = F.when(~is_veto, F.log(ratio))
+    combined = F.max(weight) + FURTHER_CLUE_WEIGHT * (F.sum(weight) - F.max(weight))
+    scored = evidence.groupBy("profile", "anchor").agg(
+        (F.log(F.max("name_odds")) + F.coalesce(combined, F.lit(0.0))).alias("log_odds"),
         F.bool_or(is_veto & agrees).alias("vetoed"),
     )
-    likely = scored.where(~F.col("vetoed") & (F.col("log_odds") >= F.log(F.lit(LINK_ODDS))))
-    return likely.groupBy("profile").agg(F.max(F.struct("log_odds", "anchor"))["anchor"].alias("anchor"))
-
-
-def _combined(weight: Column) -> Column:
-    best = F.max(weight)
-    return F.coalesce(best + FURTHER_CLUE_WEIGHT * (F.sum(weight) - best), F.lit(0.0))
+    likely = scored.where(~F.col("vetoed") & (F.col("log_odds") >= math.log(LINK_ODDS)))
+    return last_rows(likely, "profile", ["log_odds", "anchor"]).select("profile", "anchor")
 
 
-def _roots(links: DataFrame) -> DataFrame:
-    """Follow links to their end by pointer doubling. They lead to better standing, so never loop."""
+def _follow(links: DataFrame) -> DataFrame:
+    """Follow links to their end by pointer doubling. They lead to better standing, never back."""
     links, moved = materialize_counted(links)
     while moved:
         jumped = skew_join(links, links.toDF("anchor", "next"), "anchor", "left")

@@ -16,7 +16,7 @@ MAIN_CODE = "0"
 
 
 def _points(log_value: Column) -> Column:
-    """Logarithms as whole millionths, which add up alike in any order: equal titles score equally."""
+    """Logarithms as whole millionths, which add up alike in any order, for equal titles."""
     return F.floor(log_value * 1e6)
 
 
@@ -25,7 +25,7 @@ class TitleClassifier:
     """Multinomial naive Bayes held in tables, so that the vocabulary may be of any size.
 
     Attributes:
-        labels: (label, prior, per_term), where `per_term` is the score of a term never seen with it.
+        labels: (label, prior, per_term), where `per_term` scores a term never seen with it.
         terms: (term, label, bonus), what a term that was seen with the label scores beyond that.
     """
 

@@ -81,13 +81,14 @@ class TopicModel:
             yield pa.record_batch([seen, *counts[seen].T], ["term", *topics])
 
         schema = ", ".join(["term long", *[f"{topic} double" for topic in topics]])
-        sums = titles.select("terms").mapInArrow(tally, schema).groupBy("term").sum(*topics).toArrow()
+        tallies = titles.select("terms").mapInArrow(tally, schema)
+        sums = tallies.groupBy("term").sum(*topics).toArrow()
         counts = np.zeros(shape)
         counts[sums["term"].to_numpy()] = np.column_stack(sums.columns[1:])
         return counts
 
     def _inference(self) -> Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """A closure for tasks: a batch's known words as (row, term), and its rows' topic chances."""
+        """For tasks: the rows and terms of known words, and each row's topic chances."""
         vocabulary, smoothed = self.vocabulary, self.counts + 1
         log_chances = np.log(smoothed / smoothed.sum(axis=0))
 
@@ -107,15 +108,17 @@ def theme_vocabulary(titles: DataFrame, max_titles: float) -> pa.Array:
     """The commonest terms that occur in at least two titles and in at most `max_titles`."""
     counts = titles.select(F.explode("terms").alias("term")).groupBy("term").count()
     telling = counts.where(F.col("count").between(2, max_titles))
-    return telling.orderBy(F.desc("count"), "term").limit(MAX_TERMS).toArrow()["term"].combine_chunks()
+    commonest = telling.orderBy(F.desc("count"), "term").limit(MAX_TERMS)
+    return commonest.toArrow()["term"].combine_chunks()
 
 
 def title_topics(
     spark: SparkSession, data_dir: str, topics: int = 20, passes: int = 20, seed: int = 0
 ) -> DataFrame:
-    """(topic, top_terms, year, patent_count, percentage): each theme's share of a year's patents.
+    """Themes discovered in the titles, each with its share of every year's patents.
 
-    Titles without a telling word count as topic -1, so that every year adds up to 100.
+    The result is (topic, top_terms, year, patent_count, percentage). Titles without a telling word
+    count as topic -1, so that every year adds up to 100.
     """
     patents = Corpus.open(spark, data_dir).patent_titles.where(F.col("year") != YEAR_OF_BAD_DATE)
     titles, size = materialize_counted(patents.select("year", title_terms("title").alias("terms")))

@@ -59,7 +59,11 @@ class PatentModel(ABC):
 
     def entities(self) -> dict[str, DataFrame]:
         """What the totals count: one row per patent, inventor and company, linked or not."""
-        return {"patents": self.patents, "inventors": self.inventor_names, "companies": self.companies}
+        return {
+            "patents": self.patents,
+            "inventors": self.inventor_names,
+            "companies": self.companies,
+        }
 
     @property
     def inventor_names(self) -> DataFrame:
@@ -88,7 +92,7 @@ class PatentModel(ABC):
         return self._linked_counts(self.known_countries, "inventor_id", "country")
 
     def entity_counts(self) -> DataFrame:
-        """(entity, label, patent_count): the three counts above, with one pass over the inventors."""
+        """(entity, label, patent_count): the three counts above, which share their joins."""
         invented = skew_join(self.linked("inventor_id"), self.inventors, "inventor_id").select(
             "patent_id",
             F.col("name").alias("inventor"),
@@ -97,7 +101,9 @@ class PatentModel(ABC):
         owned = skew_join(self.linked("company_id"), self.companies, "company_id").select(
             "patent_id", F.col("name").alias("company")
         )
-        credits = stack(rows.unpivot("patent_id", None, "entity", "label") for rows in (invented, owned))
+        credits = stack(
+            rows.unpivot("patent_id", None, "entity", "label") for rows in (invented, owned)
+        )
         return count_patents(credits.where(F.isnotnull("label")), "entity", "label")
 
     def _linked_counts(self, labels: DataFrame, party: str, label: str) -> DataFrame:

@@ -70,7 +70,7 @@ def inventor_records(records: DataFrame, layout: Layout | None = None) -> DataFr
 
 
 def assignee_records(records: DataFrame, layout: Layout | None = None) -> DataFrame:
-    """(line_no, patent_id, company_id, name) of every assignee record; a private owner has no name."""
+    """(line_no, patent_id, company_id, name) of every assignee record; a person has no name."""
     if layout is None:
         layout = TableLayout(records)
         if not layout.find(*COMPANY_NAME_HEADERS) and (guess := layout.find(COMPANY_NAME_PLACE)):

@@ -69,8 +69,8 @@ class Corpus(PatentModel):
 
     def with_company_names_from(self, column: str) -> Corpus:
         """This corpus with companies named by a column that no header marks as their name."""
-        header = cleaning.COMPANY_NAME_HEADERS[0]
-        return self.with_raw(raw_assignees=self.raw("raw_assignees").withColumn(header, named(column)))
+        header, assignees = cleaning.COMPANY_NAME_HEADERS[0], self.raw("raw_assignees")
+        return self.with_raw(raw_assignees=assignees.withColumn(header, named(column)))
 
     def heads(self, rows: Mapping[str, int]) -> Corpus:
         """This corpus with the named tables cut to their first rows, for a trial run."""
@@ -141,7 +141,7 @@ class Corpus(PatentModel):
 
     @cached_property
     def patent_titles(self) -> DataFrame:
-        """(patent_id, year, title) with the title as filed: null, not 'Unknown', if there is none."""
+        """(patent_id, year, title) as filed: a missing title is null, not 'Unknown'."""
         return first_rows(self.patent_records, "patent_id").select("patent_id", "year", "title")
 
     @cached_property

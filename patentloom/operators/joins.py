@@ -36,7 +36,7 @@ def having_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 
 
 def oversized_groups(rows: DataFrame, key: str, tile_rows: int) -> DataFrame:
-    """(key, tiles) of the largest keys with over `tile_rows` rows: the tiles it takes to hold one."""
+    """(key, tiles) of the largest keys that take more than one tile of `tile_rows` rows."""
     sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("tiles"))
     return sizes.where(F.col("tiles") > 1).orderBy(F.desc("tiles"), key).limit(MAX_TILED_KEYS)
 

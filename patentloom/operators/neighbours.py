@@ -19,7 +19,12 @@ _FOUND = "is_probe boolean, item string, neighbour string, similarity double"
 
 
 def nearest_neighbours(
-    entries: DataFrame, k: int, *, recall: float = 0.95, tile_rows: int = 1024, coverage: float = 0.7
+    entries: DataFrame,
+    k: int,
+    *,
+    recall: float = 0.95,
+    tile_rows: int = 1024,
+    coverage: float = 0.7,
 ) -> DataFrame:
     """(item, neighbour, similarity) for up to `k` neighbours of each item; similarities are exact.
 
@@ -69,8 +74,9 @@ def _listings(entries: DataFrame, coverage: float) -> DataFrame:
 def _meet(tiled: DataFrame, distances: range, k: int, probes: pa.Table) -> DataFrame:
     """Compare every tile with itself, with the probes and with the tiles at these distances."""
     tile, distance = F.col("tile"), F.col("distance")
+    every_distance = F.sequence(F.lit(distances[0]), F.lit(distances[-1]))
     return (
-        tiled.withColumn("distance", F.explode(F.sequence(F.lit(distances[0]), F.lit(distances[-1]))))
+        tiled.withColumn("distance", F.explode(every_distance))
         .withColumn("lower_tile", F.explode(F.array(tile, tile - distance)))
         .where(F.col("lower_tile") >= 0)
         .groupBy("lower_tile", "distance")
@@ -111,7 +117,8 @@ def _best(candidates: DataFrame, k: int) -> DataFrame:
     distinct = candidates.groupBy("is_probe", "item", "neighbour").agg(
         F.max("similarity").alias("similarity")
     )
-    closest_first = Window.partitionBy("is_probe", "item").orderBy(F.desc("similarity"), "neighbour")
+    seeker = Window.partitionBy("is_probe", "item")
+    closest_first = seeker.orderBy(F.desc("similarity"), "neighbour")
     ranked = distinct.withColumn("rank", F.row_number().over(closest_first))
     return materialize(ranked.where(F.col("rank") <= k).drop("rank"))
 

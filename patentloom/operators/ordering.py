@@ -32,7 +32,8 @@ class OrderedRows:
     ) -> OrderedRows:
         """Slice `rows`. Ties in `order` come in any sequence, and are never split."""
         ranges = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-        ordered = cls.presliced(ranges, F.spark_partition_id(), F.monotonically_increasing_id(), group)
+        slice_no, place = F.spark_partition_id(), F.monotonically_increasing_id()
+        ordered = cls.presliced(ranges, slice_no, place, group)
         # The cuts come from a sample, so they are stored for all later steps to agree on them.
         return replace(ordered, sliced=materialize(ordered.sliced))
 
@@ -111,9 +112,11 @@ class OrderedRows:
             ],
             *[F.sum(value).alias(name) for name, value in running_sum.items()],
         )
+        passed_back = F.struct("_group", *following)
+        passed_on = F.struct("_group", *previous, *latest, *running_sum)
         ends = pieces.groupBy("_slice").agg(
-            F.min_by(F.struct("_group", *following), "_first_place").alias("head"),
-            F.max_by(F.struct("_group", *previous, *latest, *running_sum), "_last_place").alias("tail"),
+            F.min_by(passed_back, "_first_place").alias("head"),
+            F.max_by(passed_on, "_last_place").alias("tail"),
             F.min("_first_place").alias("_first_place"),
             F.max("_last_place").alias("_last_place"),
         )

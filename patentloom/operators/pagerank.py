@@ -65,8 +65,8 @@ def pagerank(
     while error > tolerance:
         for weight in islice(weights, STEPS_PER_CHECK):
             improved = weight * implied + (1 - weight) * F.col("older")
-            stepped = _gather(scores, routes).select("node", "partners", improved, "score", residual)
-            scores = stepped.toDF("node", *_STATE, "residual")
+            step = {"score": improved, "older": F.col("score"), "residual": residual}
+            scores = _gather(scores, routes).withColumns(step).drop("received")
         scores, error = materialize_measured(scores, _error_of_older(damping, tolerance * 0.8))
 
     return numbers.join(scores, "node").select(
@@ -109,11 +109,11 @@ def _gather(scores: DataFrame, routes: _Routes) -> DataFrame:
 def _routes(seats: DataFrame, group: str, large_group: int) -> _Routes:
     """Pair the members of small groups, and connect those of large groups through relays."""
     large, large_count = materialize_counted(oversized_groups(seats, group, large_group))
-    pairs = member_pairs(seats.join(large, group, "left_anti"), group, "node").drop(group)
+    pairs = member_pairs(seats.join(F.broadcast(large), group, "left_anti"), group, "node")
     if not large_count:
         return _Routes(materialize(_both_ways_with_loops(pairs)))
 
-    relays, adjacent = _relays(seats.join(large, group, "left_semi"), group)
+    relays, adjacent = _relays(seats.join(F.broadcast(large), group, "left_semi"), group)
     for side in ("low", "high"):
         pairs = skew_join(pairs, relays.toDF(side, f"{side}_relay"), side, "left")
     unrelayed = skew_join(pairs, adjacent, ["low_relay", "high_relay"], "left_anti")

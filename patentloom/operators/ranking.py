@@ -35,7 +35,7 @@ def numbered_leaders(counts: DataFrame, label: str, n: int = LEADERBOARD_ROWS) -
 def leaders_within(
     counts: DataFrame, group: str, label: str, n: int = LEADERBOARD_ROWS
 ) -> DataFrame:
-    """Each group's first `n` rows with their `position`. Spark cuts the groups before the shuffle."""
+    """Each group's first `n` rows with their `position`. Groups are cut before the shuffle."""
     position = F.row_number().over(Window.partitionBy(group).orderBy(*leaderboard_order(label)))
     return counts.withColumn("position", position).where(F.col("position") <= n)
 

@@ -35,7 +35,7 @@ def one_edit_pairs(entries: DataFrame, text: str, owner: str) -> DataFrame:
 
     pairs = candidates.select("one", "other").distinct()
     for side in ("one", "other"):
-        entry = entries.select(F.col(owner).alias(side), F.struct(text, owner).alias(f"{side}_entry"))
+        entry = entries.select(owner, F.struct(text, owner)).toDF(side, f"{side}_entry")
         pairs = skew_join(pairs, entry, side)
     a, b = F.least("one_entry", "other_entry"), F.greatest("one_entry", "other_entry")
     return pairs.where(F.levenshtein(a[text], b[text], 1) == 1).select(

@@ -119,7 +119,7 @@ def audit_conflicting_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per year, the patents that drop out of the leaderboards for lack of an inventor or company."""
+    """Per year, the patents that leaderboards miss for lack of an inventor or a company."""
     corpus = Corpus.open(spark, data_dir)
 
     def flagged(links: DataFrame, flag: str) -> DataFrame:

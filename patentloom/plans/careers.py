@@ -19,19 +19,19 @@ def inventor_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     career = Window.partitionBy("inventor_id").orderBy("granted")
     year = F.year("granted")
-    years_passed = F.coalesce(year - F.year("previous"), F.lit(2))
-    streak_start = F.max(F.when(years_passed > 1, year)).over(career)
+    is_debut, years_passed = F.isnull("previous"), year - F.year("previous")
+    streak_start = F.max(F.when(is_debut | (years_passed > 1), year)).over(career)
     steps = days.withColumn("previous", F.lag("granted").over(career)).withColumn(
         "streak", year - streak_start + 1
     )
-    same_day_gap = F.when(F.col("patents") > 1, 0)
+    gap = F.coalesce(F.datediff("granted", "previous"), F.when(F.col("patents") > 1, 0))
     return steps.groupBy("inventor_id").agg(
         F.sum("patents").alias("patent_count"),
         F.min("granted").alias("first_date"),
         F.max("granted").alias("last_date"),
-        F.count_if(years_passed > 0).cast("int").alias("active_years"),
+        F.count_if(is_debut | (years_passed > 0)).cast("int").alias("active_years"),
         F.max("streak").alias("longest_streak"),
-        F.max(F.coalesce(F.datediff("granted", "previous"), same_day_gap)).alias("longest_gap_days"),
+        F.max(gap).alias("longest_gap_days"),
     )
 
 

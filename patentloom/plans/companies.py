@@ -72,9 +72,8 @@ def company_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     names = complete(corpus.assignee_records, "company_id", "name").distinct()
     keys = names.select("company_id", spelling_key("name").alias("key")).where(F.col("key") != "")
     everyone = complete(corpus.assignee_records, "company_id").distinct()
-    groups = materialize(
-        named_groups(everyone, connected_components(keys, "key", "company_id"), "company_id", "group")
-    )
+    labels = connected_components(keys, "key", "company_id")
+    groups = materialize(named_groups(everyone, labels, "company_id", "group"))
     patents = count_patents(skew_join(corpus.company_links, groups, "company_id"), "group_id")
     firms = skew_join(groups, patents.toDF("group_id", "group_patents"), "group_id", "left")
     return firms.fillna(0, "group_patents")

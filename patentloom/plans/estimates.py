@@ -92,7 +92,8 @@ def approx_count_quantiles(
     return (
         stack_labelled("entity", counts)
         .groupBy("entity")
-        .agg(F.count("*").alias("n"), F.lit(list(percents)).alias("percent"), quantiles.alias(COUNT))
+        .agg(F.count("*").alias("n"), quantiles.alias(COUNT))
+        .withColumn("percent", F.lit(list(percents)))
         .select("entity", "n", F.inline(F.arrays_zip("percent", COUNT)))
         .select("entity", "percent", "n", COUNT)
     )

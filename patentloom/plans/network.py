@@ -15,7 +15,7 @@ from patentloom.sources.scratch import materialize
 
 
 def co_inventor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every two partners, with their shared patents and those as a part of the patents of either."""
+    """Every two partners, with the number of their shared patents and their Jaccard overlap."""
     teams = Corpus.open(spark, data_dir).inventor_links.distinct()
     either = F.col("low_groups") + F.col("high_groups") - F.col("shared")
     return shared_groups(teams, "patent_id", "inventor_id").select(

@@ -72,7 +72,7 @@ def inventor_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leaderboard_share_and_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inventor leaderboard with shares within the top ten and positions that ties don't share."""
+    """The ten leading inventor names with their shares among themselves and unique positions."""
     return share_of_leaders(Corpus.open(spark, data_dir).inventor_counts(), "name")
 
 
@@ -93,8 +93,8 @@ def top_companies_per_year(
     were ahead, which is counted against the few leaders.
     """
     corpus = Corpus.open(spark, data_dir)
-    years = corpus.patent_years.where(F.col("year").between(FIRST_REPORT_YEAR - 1, LAST_REPORT_YEAR))
-    dated = skew_join(corpus.linked("company_id"), years, "patent_id")
+    needed = F.col("year").between(FIRST_REPORT_YEAR - 1, LAST_REPORT_YEAR)
+    dated = skew_join(corpus.linked("company_id"), corpus.patent_years.where(needed), "patent_id")
     named = skew_join(dated, corpus.companies, "company_id")
     counts = materialize(count_patents(named, "year", "name"))
     top = leaders_within(counts.where(is_report_year()), "year", "name", n)

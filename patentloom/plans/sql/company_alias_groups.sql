@@ -1,7 +1,8 @@
 WITH RECURSIVE keys AS (
     SELECT DISTINCT assignee_id AS company_id,
-           nullif(translate(regexp_replace(raw_assignee_organization, '[\x00-/:-@\[-`{-\x7f]', '', 'g'),
-                            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS key
+           nullif(translate(
+               regexp_replace(raw_assignee_organization, '[\x00-/:-@\[-`{-\x7f]', '', 'g'),
+               'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS key
     FROM raw_assignees WHERE assignee_id IS NOT NULL
 ),
 labels(company_id, group_id) USING KEY (company_id) AS (

@@ -6,7 +6,8 @@ shape AS (
 ),
 curve AS (
     SELECT point::INT AS point, lo + (point - 1) * (hi - lo) / 49 AS x,
-           avg(exp(-pow((lo + (point - 1) * (hi - lo) / 49 - v) / h, 2) / 2) / h / sqrt(2 * pi())) AS y
+           avg(exp(-pow((lo + (point - 1) * (hi - lo) / 49 - v) / h, 2) / 2)
+               / (h * sqrt(2 * pi()))) AS y
     FROM counts, shape, range(1, 51) t(point)
     GROUP BY ALL
 )

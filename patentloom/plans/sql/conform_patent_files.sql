@@ -2,7 +2,8 @@ WITH records AS (
     SELECT *,
            fields[list_position(header, 'patent_id')] AS patent_id,
            fields[list_position(header, 'patent_date')] AS patent_date,
-           coalesce(list_position(header, 'patent_title'), list_position(header, 'title')) AS title_at
+           coalesce(list_position(header, 'patent_title'), list_position(header, 'title'))
+               AS title_at
     FROM loadable_lines
     WHERE starts_with(file_name, 'patent_')
 )

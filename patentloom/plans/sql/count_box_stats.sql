@@ -1,5 +1,6 @@
 WITH quartiles AS (
-    SELECT entity, quantile_cont(patent_count, 0.25) AS q1, quantile_cont(patent_count, 0.5) AS median,
+    SELECT entity, quantile_cont(patent_count, 0.25) AS q1,
+           quantile_cont(patent_count, 0.5) AS median,
            quantile_cont(patent_count, 0.75) AS q3
     FROM label_counts WHERE entity <> 'country' GROUP BY entity
 ),

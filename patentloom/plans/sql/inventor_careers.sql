@@ -1,7 +1,8 @@
 WITH dated AS (
     SELECT inventor_id, granted,
            granted - lag(granted) OVER (PARTITION BY inventor_id ORDER BY granted) AS gap,
-           year(granted) - dense_rank() OVER (PARTITION BY inventor_id ORDER BY year(granted)) AS run
+           year(granted) - dense_rank() OVER (PARTITION BY inventor_id ORDER BY year(granted))
+               AS run
     FROM inventor_links JOIN first_patents USING (patent_id)
     WHERE granted IS NOT NULL
 )

@@ -1,6 +1,7 @@
 WITH placed AS (
     SELECT year, name, count(DISTINCT patent_id) AS patent_count,
-           row_number() OVER (PARTITION BY year ORDER BY patent_count DESC, name DESC)::INT AS position
+           row_number() OVER (PARTITION BY year ORDER BY patent_count DESC, name DESC)::INT
+               AS position
     FROM patent_relationships JOIN patents USING (patent_id) JOIN companies USING (company_id)
     GROUP BY year, name
 )

@@ -93,7 +93,8 @@ def first_details(model: PatentModel, n: int = 10) -> DataFrame:
     they, and their inventors and companies, are then read from the tables.
     """
     linked = having_key(model.patents.select("patent_id"), model.linked("company_id"), "patent_id")
-    is_first = F.col("patent_id").isin([row.patent_id for row in linked.orderBy("patent_id").take(n)])
+    first_ids = [row.patent_id for row in linked.orderBy("patent_id").take(n)]
+    is_first = F.col("patent_id").isin(first_ids)
     relationships = materialize(model.patent_relationships.where(is_first))
 
     def involved(parties: DataFrame, key: str) -> DataFrame:

@@ -44,7 +44,7 @@ def cpc_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def field_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far a few companies dominate each field: its leader, top-five share and Herfindahl index."""
+    """How far a few companies dominate each field: leader, top-five share, Herfindahl index."""
     corpus = Corpus.open(spark, data_dir)
     holdings = (
         skew_join(corpus.company_links.distinct(), corpus.wipo_fields, "patent_id")

@@ -114,15 +114,18 @@ def _parsed(texts: DataFrame, schema: StructType) -> DataFrame:
 def _record_texts(scanned: DataFrame, header: str) -> DataFrame:
     """(line_no, value) with the whole text of each data record, from a scan of lines."""
     text = F.col("value")
-    marked = _numbered(scanned).withColumns({"opens": opens_quote(text), "closes": closes_quote(text)})
-    lines, broken = materialize_measured(marked, F.count_if("opens"))
+    marks = {"opens": opens_quote(text), "closes": closes_quote(text)}
+    lines, broken = materialize_measured(_numbered(scanned).withColumns(marks), F.count_if("opens"))
     records = _rejoined(lines) if broken else lines.select("line_no", "value")
 
-    bare = F.regexp_replace("value", r"\r\z", "")
-    headers = lines.groupBy("_file").agg(F.min("line_no").alias("line_no"))
+    first_lines = lines.groupBy("_file").agg(F.min("line_no").alias("line_no"))
     foreign = F.raise_error(F.concat("_file", F.lit(" has another header than the other parts.")))
-    is_data = F.when(F.col("_file").isNull(), bare != "").when(bare == header, False).otherwise(foreign)
-    return records.join(headers, "line_no", "left").where(is_data).withColumn("value", bare)
+    is_data = F.when(F.isnull("_file"), text != "").when(text == header, False).otherwise(foreign)
+    return (
+        records.withColumn("value", F.regexp_replace(text, r"\r\z", ""))
+        .join(materialize(first_lines), "line_no", "left")
+        .where(is_data)
+    )
 
 
 def _rejoined(lines: DataFrame) -> DataFrame:
@@ -134,8 +137,9 @@ def _rejoined(lines: DataFrame) -> DataFrame:
     """
     opens, closes, flips = F.col("opens"), F.col("closes"), F.col("flips")
     inside = F.pmod(F.coalesce("settled", F.lit(0)) + flips, 2) == 1
+    split = F.shiftright("line_no", _ROW_BITS)
     states = (
-        OrderedRows.presliced(lines, F.shiftright("line_no", _ROW_BITS), F.col("line_no"), ["_file"])
+        OrderedRows.presliced(lines, split, F.col("line_no"), ["_file"])
         .annotate(running_sum={"flips": (opens & closes).cast("int")})
         .annotate(latest={"settled": F.when(opens != closes, opens.cast("int") - flips)})
         .annotate(previous={"continues": inside}, running_sum={"ended": (~inside).cast("int")})

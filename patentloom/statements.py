@@ -21,4 +21,4 @@ def statement(package: str, name: str) -> str:
 
 def stated(package: str) -> list[str]:
     """The names of a package's statements."""
-    return sorted(entry.name.removesuffix(".sql") for entry in files(package).joinpath("sql").iterdir())
+    return sorted(entry.name.removesuffix(".sql") for entry in (files(package) / "sql").iterdir())

@@ -19,7 +19,8 @@ def landed_lines(
     """The lines of the text files that land in `folder`. Files must appear whole, by a rename."""
     lines = landing_reader(spark, files_per_batch).option("lineSep", "\n").text(folder)
     return lines.select(
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"), F.col("_metadata").alias("origin")
+        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+        F.col("_metadata").alias("origin"),
     )
 
 

@@ -54,7 +54,7 @@ class LiveCompanyLeaderboard(LiveTable):
         return self._leaderboard.read()
 
     def _absorb(self, invented: DataFrame, records: DataFrame, batch_id: int) -> None:
-        """Every step reads fixed versions and writes its own, so a replay ends in the same place."""
+        """Every step reads fixed versions and writes its own, so a replay changes nothing."""
         known = self._companies.read(batch_id - 1).select(
             "company_id", F.col("line_no").alias("known_line_no")
         )
@@ -80,7 +80,7 @@ class LiveCompanyLeaderboard(LiveTable):
         before = batch_id - 1
         names_before = self._companies.read(before)
         new_names = self._companies.changed(before, batch_id).withColumnRenamed("name", "new_name")
-        renamed = new_names.join(names_before, "company_id").where(F.col("name") != F.col("new_name"))
+        renamed = new_names.join(names_before, "company_id").where("name != new_name")
         old_links, new_links = self._links.read(before), self._links.changed(before, batch_id)
         affected = stack([new_links, having_key(old_links, renamed, "company_id")])
         old_links = having_key(old_links, affected, "patent_id")
@@ -91,9 +91,12 @@ class LiveCompanyLeaderboard(LiveTable):
 
         lost = credits(old_links, names_before, -1)
         gained = credits(stack([old_links, new_links]), self._companies.read(batch_id), 1)
-        changes = stack([lost, gained]).distinct().groupBy("name").agg(F.sum("sign").alias("change"))
         return (
-            changes.where(F.col("change") != 0)
+            stack([lost, gained])
+            .distinct()
+            .groupBy("name")
+            .agg(F.sum("sign").alias("change"))
+            .where(F.col("change") != 0)
             .join(self._counts.read(before), "name", "left")
             .select("name", (F.coalesce(COUNT, F.lit(0)) + F.col("change")).alias(COUNT))
         )

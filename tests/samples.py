@@ -45,7 +45,8 @@ def raw_table(table: str, rows: list[tuple]) -> pa.Table:
     columns = [column.split() for column in RAW_SCHEMAS[table].split(", ")]
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
     records = [
-        dict(zip(GIVEN_COLUMNS[table], row), line_no=3 * index + 1) for index, row in enumerate(rows)
+        dict(zip(GIVEN_COLUMNS[table], row), line_no=3 * index + 1)
+        for index, row in enumerate(rows)
     ]
     return pa.Table.from_pylist(records, schema)
 
@@ -81,7 +82,7 @@ ODD_TABLES = {
         ("007", "NA", "2000-12-26"),
         ("7", "null", "2001-01-02"),
         ("P5", "", "2026-01-06"),
-        ("P6", "Kelvin cafés İstanbul 3Dprint", "2020-02-29"),
+        ("P6", "\u212aelvin cafés \u0130stanbul 3Dprint", "2020-02-29"),
         ("P7", "Unknown", "2019-05-07"),
         ("P8", "Solar valve", "2018-06-19"),
         (None, "No id", "2018-06-19"),
@@ -98,16 +99,16 @@ ODD_TABLES = {
     "raw_inventors": [
         ("P1", "i1", "Ann", "Lee", "l1"),
         ("P2", "i1", "Anne", "Lee", "l2"),
-        ("P1", "i2", " Ann", "Lee\t　", "l2"),
-        ("P1", "i2", " Ann", "Lee\t　", "l2"),
+        ("P1", "i2", "\u00a0Ann", "Lee\t\u3000", "l2"),
+        ("P1", "i2", "\u00a0Ann", "Lee\t\u3000", "l2"),
         ("P3", "i3", None, "Öst", "l9"),
         ("P4", "i4", None, None, None),
         ("P5", "i5", "Bo", "Kim", "l1"),
-        ("P9", "i3", None, "Öst", "l1"),
+        ("P9", "i3", None, "O\u0308st", "l1"),
         ("P2", None, "No", "Id", "l1"),
         (None, "i6", "\U0001d400", "Astral", "l3"),
         ("P4", "i6", "Other", "Name", "l1"),
-        ("P4", "i7", "Ａ", "Wide", "l5"),
+        ("P4", "i7", "\uff21", "Wide", "l5"),
         ("P4", "i1", "Ann", "Lee", "l1"),
         ("P6", "i1", "Ann", "Lee", "l4"),
         ("P7", "i1", "Ann", "Lee", "l1"),
@@ -216,8 +217,11 @@ ODD_TABLES = {
         ("patent_f", ""),
         ("patent_f", '"11'),
         ("patent_g", "patent_id"),
-        ("inventor_a", "key\tdisambig_inventor_name_last\tdisambig_inventor_name_first\tlocation_id"),
-        ("inventor_a", "i1\tLee　\t Ann\tl3"),
+        (
+            "inventor_a",
+            "key\tdisambig_inventor_name_last\tdisambig_inventor_name_first\tlocation_id",
+        ),
+        ("inventor_a", "i1\tLee\u3000\t Ann\tl3"),
         ("inventor_a", "i2"),
         ("inventor_b", "disambig_inventor_name_last\tinventor_id"),
         ("inventor_b", "Kim\ti3 "),

@@ -109,7 +109,8 @@ def test_every_output_is_replaced_and_counted(finished):
         ("wipo_analysis", "wipo_field_title|patent_count;Engines, pumps|2;Optics|1"),
         (
             "join_results",
-            "patent_id|title|inventor_name|company_name;P1|Alpha|Ann Lee|Acme;P1|Alpha|Ann Lee|Acme;"
+            "patent_id|title|inventor_name|company_name;"
+            "P1|Alpha|Ann Lee|Acme;P1|Alpha|Ann Lee|Acme;"
             "P1|Alpha|Ann Lee|Birch;P1|Alpha|Ann Lee|Birch;P2|Unknown|Ann Lee|Acme;"
             "P3|Gamma|Öst|Unknown;P4|Delta||Birch",
         ),

@@ -52,7 +52,8 @@ def test_quantiles_are_values_of_the_right_rank(spark, folder):
         exact(
             folder,
             """SELECT entity, list(n) FROM (
-                   SELECT 'inventor' AS entity, count(*) AS n FROM inventor_links GROUP BY inventor_id
+                   SELECT 'inventor' AS entity, count(*) AS n
+                   FROM inventor_links GROUP BY inventor_id
                    UNION ALL SELECT 'company', count(*) FROM company_links GROUP BY company_id
                ) GROUP BY entity""",
         )
@@ -66,7 +67,8 @@ def test_quantiles_are_values_of_the_right_rank(spark, folder):
 
 
 def assert_finds_the_prolific(spark, folder: str, share: float) -> None:
-    true = dict(exact(folder, "SELECT inventor_id, count(inventor_id) FROM raw_inventors GROUP BY 1"))
+    counts = "SELECT inventor_id, count(inventor_id) FROM raw_inventors GROUP BY 1"
+    true = dict(exact(folder, counts))
     total = sum(true.values())
     rows = in_order(estimates.approx_prolific_inventors(spark, folder, share))
     assert {row[0] for row in rows} >= {name for name in true if true[name] > share * total}
@@ -91,12 +93,14 @@ def test_prolific_inventors_named_only_at_the_start_or_end(spark, tmp_path):
 
 
 def test_the_sample_is_a_tenth_with_all_related_rows(spark, folder, tmp_path):
-    drawn = {row[0]: row[1:] for row in in_order(linked_patent_sample(spark, folder, str(tmp_path)))}
+    sample = linked_patent_sample(spark, folder, str(tmp_path))
+    drawn = {row[0]: row[1:] for row in in_order(sample)}
     listed = {row[0] for row in exact(folder, "SELECT patent_id FROM patents")}
     assert drawn.keys() <= listed
     assert abs(len(drawn) - 0.1 * len(listed)) <= 4 * math.sqrt(0.09 * len(listed)) + 1
     for column, table in enumerate(SAMPLED_TABLES):
-        related = [row for row in exact(folder, f"SELECT patent_id, * FROM {table}") if row[0] in drawn]
+        whole = exact(folder, f"SELECT patent_id, * FROM {table}")
+        related = [row for row in whole if row[0] in drawn]
         written = spark.read.parquet(str(tmp_path / "sample" / f"{table}.parquet"))
         assert_same_rows(written, [row[1:] for row in related])
         counts = Counter(row[0] for row in related)

@@ -9,16 +9,24 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from patentloom.sources import published
+from patentloom.concurrency import run_together
+from patentloom.sources import folders, published
 from patentloom.sources.inputs import MissingInputError, read_input
-from patentloom.sources.scratch import materialize, materialize_counted, shared_folder
+from patentloom.sources.scratch import (
+    materialize,
+    materialize_counted,
+    scratch_scope,
+    shared_folder,
+)
 from patentloom.sources.tsv import TsvFormat, read_tsv
 from tests.comparison import assert_same_rows, in_order
 from tests.samples import frame
 
+SIGNS = 'a",\t\\\r\n '
 AWKWARD_TEXTS = [
-    *("".join(text) for size in (1, 2, 3) for text in itertools.product('a",\t\\\r\n ', repeat=size)),
-    *("NA", "null", "007", "#hash", "﻿mark", "nul\x00", "\x00", " \x85", "\U0001d400", "text"),
+    *("".join(text) for size in (1, 2, 3) for text in itertools.product(SIGNS, repeat=size)),
+    *("NA", "null", "007", "#hash", "text"),
+    *("\ufeffmark", "nul\x00", "\x00", "\u2028\x85", "\U0001d400"),
     "long " * 300_000,
 ]
 
@@ -38,7 +46,8 @@ def in_file_order(records) -> list[tuple]:
 
 @pytest.fixture
 def small_splits(settings):
-    with settings({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"}):
+    sizes = {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"}
+    with settings(sizes):
         yield
 
 
@@ -47,7 +56,8 @@ def small_splits(settings):
 def test_tsv_values_arrive_unchanged(spark, tmp_path, quoting, line_end):
     rows = [(text, None, text) for text in AWKWARD_TEXTS] + [(None, None, None)]
     header = ["text", "a.b", "c`d"]
-    path = write_tsv(tmp_path / "in put+%.tsv", header, rows, quoting=quoting, lineterminator=line_end)
+    dialect = {"quoting": quoting, "lineterminator": line_end}
+    path = write_tsv(tmp_path / "in put+%.tsv", header, rows, **dialect)
     records = read_tsv(spark, path)
     assert records.columns == ["line_no", *header]
     assert in_file_order(records) == rows
@@ -57,7 +67,8 @@ def test_tsv_values_arrive_unchanged(spark, tmp_path, quoting, line_end):
 def test_sloppy_tsv(spark, tmp_path, tsv_format):
     path = tmp_path / "patents.tsv"
     header = "\ufeff\tid\ttitle\tID\tline_no\n"
-    path.write_text(header + '0\t1\t5" pipe\n\n1\t2\tbore 5"\n2\t3\t"\n"\t\t9\tsurplus\n3\t4', "utf-8")
+    lines = '0\t1\t5" pipe\n\n1\t2\tbore 5"\n2\t3\t"\n"\t\t9\tsurplus\n3\t4'
+    path.write_text(header + lines, "utf-8")
     records = read_tsv(spark, str(path), tsv_format)
     assert records.columns == ["line_no", "_c0", "id", "title", "_c3", "_c4"]
     assert [row[1:3] for row in in_file_order(records)] == [
@@ -81,7 +92,7 @@ def test_compressed_tsv(spark, tmp_path):
 
 
 @pytest.mark.parametrize("tsv_format", WHOLE_AND_SPLIT)
-def test_records_and_their_order_survive_parts_and_splits(spark, small_splits, tmp_path, tsv_format):
+def test_records_keep_their_order_over_parts_and_splits(spark, small_splits, tmp_path, tsv_format):
     texts = ["plain", "two\nlines", "\n", '"\n"', "id\ttext", "\n\t\n"]
     rows = [(str(number), texts[number % len(texts)]) for number in range(3000)]
     rows[1000] = ("1000", "longer than a split\n" * 700)
@@ -144,6 +155,15 @@ def test_scratch_tables_are_counted_while_written(spark, rows):
     assert materialize_counted(spark.range(9).where(F.col("id") < rows).distinct())[1] == rows
 
 
+def test_a_scope_deletes_its_own_scratch_tables_and_no_others(spark):
+    earlier = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inner,) = run_together(spark, [lambda: materialize(spark.range(3))])
+        assert inner.count() == 3
+    assert not any(folders.exists(spark, file) for file in inner.inputFiles())
+    assert earlier.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

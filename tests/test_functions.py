@@ -48,7 +48,7 @@ def fields_by_hand(line: str) -> list[str | None] | None:
 
 def test_every_short_line_is_split_as_by_hand(apply):
     lines = ["".join(line) for size in range(8) for line in itertools.product('a"\t', repeat=size)]
-    lines += ['"a"\n', '"a\n"', "\\\t\\", '"\U0001d400"\t ', " "]
+    lines += ['"a"\n', '"a\n"', "\\\t\\", '"\U0001d400"\t\u2028', " "]
     assert apply(split_fields, lines) == [fields_by_hand(line) for line in lines]
 
 
@@ -79,23 +79,24 @@ def test_white_space_is_what_unicode_calls_so():
 
 
 def test_full_names_lose_only_outer_white_space(spark):
-    parts = [(WHITE_SPACE + "Ann ", " Lee" + WHITE_SPACE), (None, "Lee"), ("Ann", None), (None, None)]
+    padded = (WHITE_SPACE + "Ann ", " Lee" + WHITE_SPACE)
+    parts = [padded, (None, "Lee"), ("Ann", None), (None, None)]
     names = frame(spark, parts, "first string, last string").select(full_name("first", "last"))
     assert [row[0] for row in names.collect()] == ["Ann   Lee", "Lee", "Ann", ""]
 
 
 def test_spelling_keys_change_only_ascii(apply):
-    names = ["A-1_b, Inc.\t", "Ä  B", "...", None]
-    assert apply(spelling_key, names) == ["a1binc", "Ä b", "", None]
+    names = ["A-1_b, Inc.\t", "Ä \u00a0B", "...", None]
+    assert apply(spelling_key, names) == ["a1binc", "Ä\u00a0b", "", None]
 
 
 def test_folded_names_ignore_case_accents_and_unicode_form(apply):
-    names = ["van Öst", " VAN ÖST　", "J.", "Й", "й", "-", None]
-    assert apply(folded, names) == ["vanost", "vanost", "j", "и", "и", None, None]
+    names = ["van Öst", " VAN O\u0308ST\u3000", "J.", "\u0419", "\u0438\u0306", "-", None]
+    assert apply(folded, names) == ["vanost", "vanost", "j", "\u0438", "\u0438", None, None]
 
 
 def test_title_terms_are_distinct_ascii_runs(apply):
-    titles = ["Two-stage PUMP, a pump in 3Dprint", "Kelvin cafés", None]
+    titles = ["Two-stage PUMP, a pump in 3Dprint", "\u212aelvin cafés", None]
     expected = [["two", "stage", "pump", "dprint"], ["elvin", "caf"], []]
     assert apply(title_terms, titles) == expected
 
@@ -104,7 +105,8 @@ def test_title_terms_are_distinct_ascii_runs(apply):
 def test_percentages_are_rounded_exactly(spark, to_even, mode):
     cases = [(part, total) for total in (3, 32, 160, 20_000) for part in range(min(total, 300) + 1)]
     share = rounded_percent(F.col("part"), F.col("total"), halves_to_even=to_even)
-    actual = [row[0] for row in frame(spark, cases, "part long, total long").select(share).collect()]
+    shares = frame(spark, cases, "part long, total long").select(share)
+    actual = [row[0] for row in shares.collect()]
     exact = [Decimal(100 * part) / total for part, total in cases]
     assert actual == [float(value.quantize(Decimal("0.01"), mode)) for value in exact]
 

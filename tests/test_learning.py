@@ -37,7 +37,8 @@ def company_matrix(folder: str, level: str, having: str = "true") -> pd.DataFram
     counts = exact(
         folder,
         f"""WITH codes AS (
-                SELECT * FROM company_links JOIN raw_cpc USING (patent_id) WHERE {level} IS NOT NULL)
+                SELECT * FROM company_links JOIN raw_cpc USING (patent_id)
+                WHERE {level} IS NOT NULL)
             SELECT company_id, {level}, count(DISTINCT patent_id) FROM codes
             WHERE company_id IN (SELECT company_id FROM codes GROUP BY 1 HAVING {having})
             GROUP BY ALL""",
@@ -122,7 +123,10 @@ def test_recommendations_are_new_and_beat_the_most_popular(spark, request, folde
     future = subclasses_by_company(folder, "> 2020")
     holders = Counter(subclass for held in history.values() for subclass in held)
     ranking = sorted(holders, key=lambda subclass: (-holders[subclass], subclass))
-    popular = {company: [s for s in ranking if s not in held][:5] for company, held in history.items()}
+    popular = {
+        company: [subclass for subclass in ranking if subclass not in held][:5]
+        for company, held in history.items()
+    }
 
     offered = defaultdict(list)
     for company, position, subclass in sorted(in_order(recommend_subclasses(spark, folder))):

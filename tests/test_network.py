@@ -66,7 +66,8 @@ def test_components_of_a_tangle_and_a_long_chain(spark, settings, many_tasks, ed
     expected = [(member, min(distances(partners, member))) for member in partners]
     with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_at_once)}):
         labels = connected_components(frame(spark, seats, SEATS), "team", "id", batches_at_once=1)
-    assert_same_rows(named_groups(labels.select("id"), labels, "id", "part").drop("part_size"), expected)
+    parts = named_groups(labels.select("id"), labels, "id", "part")
+    assert_same_rows(parts.drop("part_size"), expected)
 
 
 def test_hops_are_shortest_distances(spark, many_tasks):
@@ -91,17 +92,19 @@ def test_influence_is_within_one_percent(spark, request, folder):
 def test_communities_are_the_planted_teams(spark, tmp_path):
     draw = random.Random(2)
     teams = [[f"{letter}{number}" for number in range(6)] for letter in "abcde"]
-    patents = [trio for team in teams for trio in draw.sample(list(itertools.combinations(team, 3)), 12)]
+    trios = [list(itertools.combinations(team, 3)) for team in teams]
+    patents = [trio for possible in trios for trio in draw.sample(possible, 12)]
     patents += [[one[0], other[1]] for one, other in itertools.pairwise(teams)]
     seats = [(f"P{number}", member) for number, team in enumerate(patents) for member in team]
     odd_rows = [("P0", None), (None, "idle"), ("alone", "solo"), *seats[:5]]
-    communities = inventor_communities(spark, write_tables(tmp_path, raw_inventors=seats + odd_rows))
+    folder = write_tables(tmp_path, raw_inventors=seats + odd_rows)
+    communities = inventor_communities(spark, folder)
     expected = [(member, team[0], 6) for team in teams for member in team]
     assert_same_rows(communities, [*expected, ("idle", "idle", 1), ("solo", "solo", 1)])
 
 
 def test_communities_keep_most_ties_inside_and_stay_small(spark, data_dir):
-    community = {member: label for member, label, _ in in_order(inventor_communities(spark, data_dir))}
+    community = dict(in_order(inventor_communities(spark, data_dir).drop("community_size")))
     partners = partners_of(in_order(Corpus.open(spark, data_dir).inventor_links))
     inside = [community[one] == community[other] for one in partners for other in partners[one]]
     assert sum(inside) / len(inside) > 0.8

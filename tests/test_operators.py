@@ -39,7 +39,8 @@ def test_first_and_last_rows_are_taken_whole(spark):
 def test_skew_join_returns_what_a_plain_join_does(spark, how):
     keys = [("a", 1), ("a", 1), ("a", 2), ("A", 1), ("", 1), (None, 1), ("b", None)]
     left = frame(spark, keys, "text string, number int")
-    right = frame(spark, [(*key, "found") for key in keys[1::2]], "text string, number long, v string")
+    found = [(*key, "found") for key in keys[1::2]]
+    right = frame(spark, found, "text string, number long, value string")
     on = ["text", "number"]
     assert_same_rows(skew_join(left, right, on, how), left.join(right, on, how))
 
@@ -64,9 +65,9 @@ def test_every_pair_of_a_group_is_made_once(spark, tile_rows):
 
 
 def test_ties_go_to_the_greater_label_in_byte_order(spark):
-    counts = [("Zed", 2), ("\U0001d400", 2), ("Ａ", 2), ("ann", 2), ("", 3), ("Last", 1)]
+    counts = [("Zed", 2), ("\U0001d400", 2), ("\uff21", 2), ("ann", 2), ("", 3), ("Last", 1)]
     top = numbered_leaders(frame(spark, counts, "name string, patent_count long"), "name", 4)
-    assert in_order(top) == [(1, "", 3), (2, "\U0001d400", 2), (3, "Ａ", 2), (4, "ann", 2)]
+    assert in_order(top) == [(1, "", 3), (2, "\U0001d400", 2), (3, "\uff21", 2), (4, "ann", 2)]
 
 
 def test_ranks_from_the_frequency_table_equal_those_of_a_window(spark):
@@ -89,17 +90,20 @@ def test_sliced_windows_equal_plain_ones(spark, group):
     events = frame(spark, rows, "team string, step int, state string, amount long")
     # The condition empties whole slices, which later neighbours and sums have to bridge.
     kept = ~F.col("step").between(75, 100) & (F.col("amount") > 1)
+    rare = F.when(F.col("step") % 17 == 0, F.col("step"))
     ordered = OrderedRows.of(events, [F.desc("step")], group)
     actual = (
         ordered.annotate(previous={"before": F.col("state")})
         .where(kept)
         .annotate(following={"after": F.col("state")}, running_sum={"sum": F.col("amount")})
+        .annotate(latest={"last_rare": rare})
     )
     window = Window.partitionBy(*group).orderBy(F.desc("step"))
     expected = (
         events.withColumn("before", F.lag("state").over(window))
         .where(kept)
         .select("*", F.lead("state").over(window), F.sum("amount").over(window))
+        .withColumn("last_rare", F.last(rare, ignorenulls=True).over(window))
     )
     assert_same_rows(actual.rows, expected)
     assert ordered.sliced.where("team = 'hot'").select("_slice").distinct().count() > 1

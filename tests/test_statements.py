@@ -15,7 +15,7 @@ PACKAGE_OF = {
 
 @pytest.fixture(scope="module", params=["odd_dir", "empty_dir", "data_dir"])
 def comparisons(request, spark):
-    """The selected comparisons on one folder, run side by side, since each leaves most cores idle."""
+    """The selected comparisons on one folder, side by side, as each leaves most cores idle."""
     folder = request.getfixturevalue(request.param)
     tests = [item for item in request.session.items if item.module is request.module]
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)

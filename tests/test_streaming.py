@@ -1,6 +1,6 @@
 """Live tables end where the batch rules do, despite late rows, restarts and replayed batches."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 from pathlib import Path
 
@@ -127,7 +127,8 @@ def test_resent_notices_count_once_in_their_week_of_issue(spark, tmp_path, crash
 
 
 def test_an_older_notice_never_overwrites_a_newer(spark, tmp_path, corpus, crashes):
-    live = replay(spark, tmp_path, LivePatentState, {"patent_updates": ODD_TABLES["patent_updates"]})
+    notices = {"patent_updates": ODD_TABLES["patent_updates"]}
+    live = replay(spark, tmp_path, LivePatentState, notices)
     assert_same_rows(live, latest_notices(corpus.raw("patent_updates")))
 
 
@@ -140,13 +141,13 @@ def test_each_delivered_file_is_loaded_once(spark, settings, tmp_path, corpus, c
     with settings({"spark.sql.files.maxPartitionBytes": "64"}):
         for wave in range(WAVES):
             for name in list(files)[wave::WAVES]:
-                (landing / name).write_bytes("".join(f"{line}\r\n" for line in files[name]).encode())
+                (landing / name).write_bytes("\r\n".join([*files[name], ""]).encode())
             run_to_end(lambda: live.start(landed_lines(spark, str(landing))))
 
     expected = loadable_lines(corpus.raw("delivery_lines")).select("file_name", "header", "fields")
     assert_same_rows(live.lines().drop("line_no"), expected)
-    loaded = [row.file_name for row in expected.collect()]
-    ledger = [(name, loaded.count(name), len(files[name]) - 1 - loaded.count(name)) for name in files]
+    loaded = Counter(row.file_name for row in expected.collect())
+    ledger = [(name, loaded[name], len(lines) - 1 - loaded[name]) for name, lines in files.items()]
     assert_same_rows(live.read(), ledger)
 
 
