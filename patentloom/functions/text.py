@@ -28,8 +28,7 @@ def full_name(first: Column | str, last: Column | str) -> Column:
 
 def spelling_key(name: Column | str) -> Column:
     """A name without ASCII case, spaces and punctuation. Other scripts stay as they are."""
-    bare = F.regexp_replace(name, r"[\p{ASCII}&&[^A-Za-z0-9]]+", "")
-    return F.translate(bare, string.ascii_uppercase, string.ascii_lowercase)
+    return _ascii_lower(F.regexp_replace(name, r"[\p{ASCII}&&[^A-Za-z0-9]]+", ""))
 
 
 def folded(name: Column | str) -> Column:
@@ -56,6 +55,9 @@ def _accented_and_plain_letters() -> tuple[str, str]:
 
 def title_terms(title: Column | str) -> Column:
     """The distinct runs of three or more ASCII letters in a title, lower-cased; [] for null."""
-    # Other letters go first, because a few of them, such as the Kelvin sign, lower-case to ASCII.
-    ascii_only = F.regexp_replace(F.coalesce(title, F.lit("")), r"\P{ASCII}+", " ")
-    return F.array_distinct(F.regexp_extract_all(F.lower(ascii_only), F.lit("[a-z]{3,}"), 0))
+    lowered = _ascii_lower(F.coalesce(title, F.lit("")))
+    return F.array_distinct(F.regexp_extract_all(lowered, F.lit("[a-z]{3,}"), 0))
+
+
+def _ascii_lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -1,5 +1,7 @@
 """Keep the patents current from update notices, instead of loading everything again."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from patentloom.model.notices import NOTICE_ORDER, is_usable, latest_notices, no
 from patentloom.operators.frames import stack
 from patentloom.operators.ordering import OrderedRows
 from patentloom.sources.published import write_parquet
-from patentloom.sources.scratch import materialize_counted, new_folder
+from patentloom.sources.scratch import materialize, new_folder
 from patentloom.sources.versioned import NO_VERSION, VersionedTable
 
 _REGISTER_SCHEMA = (
@@ -50,18 +52,16 @@ class PatentRegister:
         """
         notices.where(~is_usable()).write.mode("append").parquet(self._ignored)
 
-        stored = self._patents.read().select("patent_id", F.struct(*NOTICE_ORDER).alias("stored"))
-        news = (
-            latest_notices(notices)
-            .join(stored, "patent_id", "left")
-            .where(F.col("stored").isNull() | (F.struct(*NOTICE_ORDER) > F.col("stored")))
-        )
+        latest, order = materialize(latest_notices(notices)), F.struct(*NOTICE_ORDER)
+        stored = self._patents.matching(latest).select("patent_id", order.alias("stored"))
         year = F.coalesce(F.year(F.col("filing_date").cast("date")), F.lit(YEAR_OF_BAD_DATE))
-        changes = news.drop("stored").withColumns(
-            {"abstract": F.lit(ABSTRACT), "year": F.when(~F.col("withdrawn"), year)}
+        changes = (
+            latest.join(stored, "patent_id", "left")
+            .where(F.isnull("stored") | (order > F.col("stored")))
+            .withColumns({"abstract": F.lit(ABSTRACT), "year": F.when(~F.col("withdrawn"), year)})
+            .drop("stored")
         )
-        changes, changed = materialize_counted(changes)
-        if changed:
+        if not changes.isEmpty():
             self._patents.upsert(changes, self._patents.latest_version() + 1)
 
     def ignored_notices(self) -> DataFrame:
@@ -134,6 +134,14 @@ def version_history(patents: DataFrame, notices: DataFrame) -> DataFrame:
     )
 
 
+def patents_as_of(history: DataFrame, moment: datetime) -> DataFrame:
+    """The versions in a `version_history` that were in force at a wall-clock time."""
+    then = F.lit(moment.isoformat()).cast("timestamp_ntz")
+    had_begun = F.isnull("valid_from") | (F.col("valid_from") <= then)
+    had_not_ended = F.isnull("valid_to") | (F.col("valid_to") > then)
+    return history.where(had_begun & had_not_ended & ~F.col("withdrawn"))
+
+
 def patent_version_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

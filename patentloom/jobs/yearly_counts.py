@@ -24,7 +24,7 @@ def refresh_counts(counts: VersionedTable, patents: VersionedTable) -> None:
     if counted == latest:
         return
     changed = patents.read(latest) if counted == NO_VERSION else patents.changed(counted, latest)
-    former = patents.read(counted).select("patent_id", F.col("year").alias("former_year"))
+    former = patents.matching(changed, counted).selectExpr("patent_id", "year AS former_year")
     counts.replace(_moved(counts.read(counted), changed.join(former, "patent_id", "left")), latest)
 
 

@@ -76,7 +76,8 @@ class TopicModel:
             counts = np.zeros(shape)
             for batch in batches:
                 rows, terms, chances = infer(batch)
-                np.add.at(counts, terms, chances[rows])
+                for topic, of_rows in enumerate(chances.T):
+                    counts[:, topic] += np.bincount(terms, of_rows[rows], len(counts))
             seen = np.flatnonzero(counts.any(axis=1))
             yield pa.record_batch([seen, *counts[seen].T], ["term", *topics])
 
@@ -96,8 +97,9 @@ class TopicModel:
             found = pc.index_in(batch["terms"].flatten(), vocabulary)
             rows = pc.list_parent_indices(batch["terms"]).filter(found.is_valid()).to_numpy()
             terms = found.drop_null().to_numpy()
-            scores = np.zeros((batch.num_rows, log_chances.shape[1]))
-            np.add.at(scores, rows, log_chances[terms])
+            scores = np.column_stack(
+                [np.bincount(rows, of_terms[terms], batch.num_rows) for of_terms in log_chances.T]
+            )
             chances = np.exp(scores - scores.max(axis=1, keepdims=True))
             return rows, terms, chances / chances.sum(axis=1, keepdims=True)
 

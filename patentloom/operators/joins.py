@@ -1,6 +1,6 @@
 """Equi-joins for keys of which one may hold a large share of all rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.operators.frames import Names, as_names
@@ -9,6 +9,9 @@ from patentloom.operators.frames import Names, as_names
 # Any further key is processed whole, and holds less than one part in this many of the rows.
 MAX_TILED_KEYS = 50_000
 
+# For each type of key, a cheap one-to-one function of it.
+_STAND_INS = {"string": "binary(`{}`)", "int": "~bigint(`{}`)", "bigint": "~bigint(`{}`)"}
+
 
 def skew_join(left: DataFrame, right: DataFrame, on: Names, how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join whose hot keys adaptive execution is able to split.
@@ -20,16 +23,11 @@ def skew_join(left: DataFrame, right: DataFrame, on: Names, how: str = "inner")
     shuffles of its own. A side that Spark measures as small is still broadcast instead.
     """
     keys, types = as_names(on), dict(right.dtypes)
-    stand_ins = {f"_on_{key}": _stand_in(key, types[key]) for key in keys}
+    stand_ins = {f"_on_{key}": F.expr(_STAND_INS[types[key]].format(key)) for key in keys}
     other = right.withColumns(stand_ins).drop(*keys)
     return left.withColumns(stand_ins).join(other, list(stand_ins), how).drop(*stand_ins)
 
 
-def _stand_in(key: str, kind: str) -> Column:
-    """A cheap one-to-one function of a text or whole-number key."""
-    return F.expr({"string": "binary({})", "int": "~bigint({})", "bigint": "~{}"}[kind].format(key))
-
-
 def having_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` occurs in `others`, however often it is repeated there."""
     return skew_join(rows, others.select(key).distinct(), key, "left_semi")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patentloom.functions.dates import strict_date
 from patentloom.functions.fields import named
 from patentloom.model.corpus import Corpus
 from patentloom.operators.frames import stack, stack_labelled
@@ -118,6 +119,29 @@ def audit_conflicting_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_id.where(F.col("variants") > 1)
 
 
+def audit_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why patents have no year: their first date's shape, with digits as 9 and letter runs as a.
+
+    `recoverable` counts those that a later record gives a valid date. A shape that dominates tells
+    which date pattern the input really has.
+    """
+    records = Corpus.open(spark, data_dir).raw("raw_patents").where(F.isnotnull("patent_id"))
+    is_valid = strict_date(F.col("patent_date")).isNotNull()
+    patents = records.groupBy("patent_id").agg(
+        F.min_by("patent_date", "line_no").alias("text"), F.bool_or(is_valid).alias("recoverable")
+    )
+    shape = F.regexp_replace(F.regexp_replace("text", "[0-9]", "9"), "[A-Za-z]+", "a")
+    return (
+        patents.where(strict_date(F.col("text")).isNull())
+        .groupBy(shape.alias("shape"))
+        .agg(
+            F.count("*").alias("patent_count"),
+            F.count_if("recoverable").alias("recoverable"),
+            F.min("text").alias("example"),
+        )
+    )
+
+
 def audit_link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the patents that leaderboards miss for lack of an inventor or a company."""
     corpus = Corpus.open(spark, data_dir)

@@ -1,9 +1,12 @@
 """Inventors over time, by id, on the patents that have a valid date."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patentloom.functions.text import UNKNOWN
+from patentloom.model.cleaning import with_place
 from patentloom.model.corpus import Corpus
+from patentloom.operators.frames import complete
 from patentloom.operators.joins import skew_join
 from patentloom.operators.ordering import OrderedRows
 
@@ -43,8 +46,8 @@ def inventor_company_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = Corpus.open(spark, data_dir)
     sole_owners = (
         corpus.company_links.groupBy("patent_id")
-        .agg(F.min("company_id").alias("to_company_id"), F.max("company_id").alias("last_owner"))
-        .where(F.col("to_company_id") == F.col("last_owner"))
+        .agg(_only("company_id").alias("to_company_id"))
+        .where(F.isnotnull("to_company_id"))
     )
     patents = sole_owners.join(corpus.patent_dates, "patent_id").select(
         "patent_id", F.col("granted").alias("moved_on"), "to_company_id"
@@ -56,3 +59,32 @@ def inventor_company_moves(spark: SparkSession, data_dir: str) -> DataFrame:
         .rows.where(F.col("from_company_id") != F.col("to_company_id"))
         .select("inventor_id", "patent_id", "moved_on", "from_company_id", "to_company_id")
     )
+
+
+def inventor_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flows of inventors between countries, read off where they lived at each of their patents.
+
+    A move is a day with another known country than the inventor's previous such day. A day on which
+    the records name several countries is skipped, since it has no order.
+    """
+    corpus = Corpus.open(spark, data_dir)
+    records = complete(corpus.inventor_records, "patent_id", "inventor_id", "location_id")
+    located = with_place(records, corpus.places).where(F.col("country") != UNKNOWN)
+    days = (
+        skew_join(located, corpus.patent_dates, "patent_id")
+        .groupBy("inventor_id", "granted")
+        .agg(_only("country").alias("to_country"))
+        .where(F.isnotnull("to_country"))
+    )
+    career = Window.partitionBy("inventor_id").orderBy("granted")
+    return (
+        days.withColumn("from_country", F.lag("to_country").over(career))
+        .where(F.col("from_country") != F.col("to_country"))
+        .groupBy("from_country", "to_country")
+        .agg(F.count("*").alias("moves"), F.count_distinct("inventor_id").alias("inventors"))
+    )
+
+
+def _only(column: str) -> Column:
+    """A group's one value, or null if it has several. Cheaper than counting distinct values."""
+    return F.when(F.min(column) == F.max(column), F.min(column))

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patentloom.functions.dates import is_report_year
+from patentloom.functions.ratios import percent
+from patentloom.functions.text import UNKNOWN
 from patentloom.model.cleaning import with_place
 from patentloom.model.corpus import Corpus
+from patentloom.operators.frames import complete
 from patentloom.operators.joins import skew_join
 from patentloom.operators.pairs import member_pairs
 from patentloom.operators.ranking import COUNT, with_rank_and_total
@@ -46,6 +49,29 @@ def country_collaboration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cross_border_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who owns each country's inventions: its patents by the country where an owner is seated.
+
+    A seat is the location on the owner's record of that very patent. `percentage` is the owner
+    country's part of the inventor country's counts; unknown countries are left out on both sides.
+    """
+    corpus = Corpus.open(spark, data_dir)
+    owners = complete(corpus.raw("raw_assignees"), "patent_id", "assignee_id", "location_id")
+    seats = (
+        with_place(owners, corpus.places)
+        .where(F.col("country") != UNKNOWN)
+        .select("patent_id", F.col("country").alias("owner_country"))
+        .distinct()
+    )
+    counts = (
+        skew_join(patent_countries(corpus), seats, "patent_id")
+        .groupBy(F.col("country").alias("inventor_country"), "owner_country")
+        .agg(F.count("*").alias(COUNT))
+    )
+    invented = F.sum(COUNT).over(Window.partitionBy("inventor_country"))
+    return counts.withColumn("percentage", percent(F.col(COUNT), invented))
+
+
 def country_specialisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A field's share of a country's patents over its share everywhere; above 1 is a speciality."""
     corpus = Corpus.open(spark, data_dir)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.dates import LAST_REPORT_YEAR, is_report_year
 from patentloom.functions.ratios import growth_percent, percent
-from patentloom.functions.text import title_terms
+from patentloom.functions.text import or_unknown, title_terms
 from patentloom.model.base import count_patents, yearly_counts
 from patentloom.model.corpus import Corpus
+from patentloom.operators.dedup import first_rows
 from patentloom.operators.joins import skew_join
 from patentloom.operators.ranking import COUNT
 
@@ -52,6 +53,56 @@ def country_yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_growth(count_patents(dated, "country", "year"), ["country"])
 
 
+def team_size_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How inventor teams grow: their size per year, and the shares that are solo or international.
+
+    Every patent with an inventor counts. A team is international if it has two known countries.
+    """
+    corpus = Corpus.open(spark, data_dir)
+    teams = (
+        skew_join(corpus.inventor_links.distinct(), corpus.known_countries, "inventor_id", "left")
+        .groupBy("patent_id")
+        .agg(F.count("*").alias("size"), (F.min("country") < F.max("country")).alias("is_mixed"))
+    )
+    patents = F.count("*")
+    return (
+        teams.join(corpus.patent_years.where(is_report_year()), "patent_id")
+        .groupBy("year")
+        .agg(
+            patents.alias(COUNT),
+            F.avg("size").alias("mean_team_size"),
+            F.max("size").alias("largest_team"),
+            percent(F.count_if(F.col("size") == 1), patents).alias("solo_percent"),
+            percent(F.count_if("is_mixed"), patents).alias("international_percent"),
+        )
+    )
+
+
+def claim_count_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How broad patents are: the mean, median and most claims per year and patent type.
+
+    A claim count that is not a whole number of up to four digits is reported as `uncounted`. That
+    also bounds the distinct values which the exact median has to hold.
+    """
+    corpus = Corpus.open(spark, data_dir)
+    claims = F.when(F.col("num_claims").rlike(r"\A\d{1,4}\z"), F.col("num_claims").try_cast("int"))
+    records = corpus.raw("raw_patents").select(
+        "line_no", "patent_id", "patent_type", claims.alias("claims")
+    )
+    return (
+        first_rows(records, "patent_id")
+        .join(corpus.patent_years.where(is_report_year()), "patent_id")
+        .groupBy("year", or_unknown("patent_type").alias("patent_type"))
+        .agg(
+            F.count("*").alias(COUNT),
+            F.count_if(F.isnull("claims")).alias("uncounted"),
+            F.avg("claims").alias("mean_claims"),
+            F.median("claims").alias("median_claims"),
+            F.max("claims").alias("max_claims"),
+        )
+    )
+
+
 def cpc_section_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each section's share of a year's classified patents; a patent counts in all its sections."""
     corpus = Corpus.open(spark, data_dir)

@@ -27,11 +27,12 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{COMMIT_MARKER}")
 
 
-def committed_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the committed folders in `folder`; none if it is missing."""
-    file_system, pattern = resolve(spark, f"{folder}/*/{COMMIT_MARKER}")
-    markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """What follows `prefix` in the names of a folder's entries; nothing if it is missing."""
+    file_system, location = resolve(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    names = [entry.getPath().getName() for entry in entries]
+    return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
 
 def largest_file(spark: SparkSession, path: str) -> int:

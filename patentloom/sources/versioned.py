@@ -1,14 +1,14 @@
 """A keyed Parquet table that takes upserts at the cost of the change, not of the table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from patentloom.operators.dedup import last_rows
-from patentloom.operators.frames import stack
 from patentloom.sources import folders
+from patentloom.sources.published import write_parquet
 
 _SNAPSHOTS = "snapshots"
 _CHANGES = "changes"
@@ -26,19 +26,20 @@ class VersionedTable:
     previous version in force. Writing a committed version again does nothing, which makes a
     stream's replayed batch harmless when the batch id is the version. One writer at a time.
 
-    Every `snapshot_every` upserts a new snapshot is added, so that reads stay short. Nothing is
-    ever deleted here; versions before the newest snapshot can be left to a retention policy.
+    Changes are folded into a new snapshot after `snapshot_after` upserts, and from then on whenever
+    the number of versions has doubled, so the table is rewritten ever more rarely as it grows.
+    Nothing is deleted here; versions before the newest snapshot can be left to a retention policy.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     key: Sequence[str] = ()
-    snapshot_every: int = 16
+    snapshot_after: int = 16
 
     def latest_version(self) -> int:
         """The newest committed version, or `NO_VERSION`."""
-        return max(self._versions(_SNAPSHOTS) + self._versions(_CHANGES), default=NO_VERSION)
+        return max(self._newest(_SNAPSHOTS), self._newest(_CHANGES))
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make `rows` the whole table."""
@@ -47,43 +48,57 @@ class VersionedTable:
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert `rows`, one per key, in place of the stored rows with their keys."""
         self._commit(rows, _CHANGES, version)
-        if version - max(self._versions(_SNAPSHOTS), default=NO_VERSION) >= self.snapshot_every:
+        base = self._newest(_SNAPSHOTS)
+        if version - base >= max(self.snapshot_after, base):
             self._commit(self.read(version), _SNAPSHOTS, version)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of `version`, by default the newest. It is empty before the first."""
         if version is None:
             version = self.latest_version()
-        base = max((v for v in self._versions(_SNAPSHOTS) if v <= version), default=NO_VERSION)
+        base = self._newest(_SNAPSHOTS, version)
         if base == NO_VERSION:
             return self.changed(NO_VERSION, version)
-        snapshot = self._open(_SNAPSHOTS, base)
+        snapshot = self._open(_SNAPSHOTS, [base]).drop("version")
         if base == version:
             return snapshot
         changed = self.changed(base, version)
         kept = snapshot.join(changed, list(self.key), "left_anti") if self.key else snapshot
         return changed.unionByName(kept)
 
+    def matching(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """The stored rows with the keys of `rows`. For a small stored `rows`, this only scans."""
+        return self.read(version).join(rows, list(self.key), "left_semi")
+
     def changed(self, after: int, through: int) -> DataFrame:
         """The newest row of each key that was upserted in this range of versions."""
-        versions = [v for v in self._versions(_CHANGES) if after < v <= through]
+        versions = list(self._committed(_CHANGES, after, through))
         if not versions:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        if len(versions) == 1 or not self.key:
-            return self._open(_CHANGES, *versions)
-        log = stack(self._open(_CHANGES, v).withColumn("_version", F.lit(v)) for v in versions)
-        return last_rows(log, self.key, ["_version"]).select(log.columns).drop("_version")
+        log = self._open(_CHANGES, versions)
+        if self.key and len(versions) > 1:
+            log = last_rows(log, self.key, "version").select(log.columns)
+        return log.drop("version")
 
     def _path(self, kind: str, version: int) -> str:
-        return f"{self.folder}/{kind}/{version:010d}"
+        return f"{self.folder}/{kind}/version={version}"
+
+    def _committed(self, kind: str, after: int, through: float) -> Iterator[int]:
+        """The committed versions in a range, newest first."""
+        numbers = folders.names_in(self.spark, f"{self.folder}/{kind}", "version=")
+        for version in sorted(map(int, numbers), reverse=True):
+            in_range = after < version <= through
+            if in_range and folders.is_committed(self.spark, self._path(kind, version)):
+                yield version
 
-    def _versions(self, kind: str) -> list[int]:
-        return [int(name) for name in folders.committed_in(self.spark, f"{self.folder}/{kind}")]
+    def _newest(self, kind: str, through: float = inf) -> int:
+        return next(self._committed(kind, NO_VERSION, through), NO_VERSION)
 
-    def _open(self, kind: str, *versions: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*[self._path(kind, v) for v in versions])
+    def _open(self, kind: str, versions: list[int]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, version bigint")
+        paths = [self._path(kind, version) for version in versions]
+        return reader.option("basePath", f"{self.folder}/{kind}").parquet(*paths)
 
     def _commit(self, rows: DataFrame, kind: str, version: int) -> None:
-        path = self._path(kind, version)
-        if not folders.is_committed(self.spark, path):
-            rows.write.mode("overwrite").options(**folders.MARK_COMMIT).parquet(path)
+        if not folders.is_committed(self.spark, self._path(kind, version)):
+            write_parquet(rows, self._path(kind, version))

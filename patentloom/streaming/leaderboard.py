@@ -13,7 +13,7 @@ from patentloom.operators.dedup import first_rows
 from patentloom.operators.frames import stack
 from patentloom.operators.joins import having_key, skew_join
 from patentloom.operators.ranking import COUNT, numbered_leaders
-from patentloom.sources.scratch import materialize
+from patentloom.sources.scratch import materialize, scratch_scope
 from patentloom.sources.versioned import VersionedTable
 from patentloom.streaming.base import LiveTable
 
@@ -28,7 +28,7 @@ class LiveCompanyLeaderboard(LiveTable):
 
     @cached_property
     def _companies(self) -> VersionedTable:
-        schema = "company_id string, name string, line_no bigint"
+        schema = "company_id string, name string, line_no bigint, renamed boolean"
         return self._table("companies", schema, ["company_id"])
 
     @cached_property
@@ -53,44 +53,49 @@ class LiveCompanyLeaderboard(LiveTable):
     def read(self) -> DataFrame:
         return self._leaderboard.read()
 
-    def _absorb(self, invented: DataFrame, records: DataFrame, batch_id: int) -> None:
-        """Every step reads fixed versions and writes its own, so a replay changes nothing."""
-        known = self._companies.read(batch_id - 1).select(
-            "company_id", F.col("line_no").alias("known_line_no")
-        )
-        earlier_names = (
-            first_rows(records.drop("patent_id"), "company_id")
-            .join(known, "company_id", "left")
-            .where(F.col("known_line_no").isNull() | (F.col("line_no") < F.col("known_line_no")))
-            .drop("known_line_no")
-        )
-        links = cleaning.patent_links(records, "company_id").distinct()
-        run_together(
-            self._spark,
-            [
-                partial(self._companies.upsert, earlier_names, batch_id),
-                partial(self._links.upsert, having_key(links, invented, "patent_id"), batch_id),
-            ],
-        )
-        self._counts.upsert(self._changed_counts(batch_id), batch_id)
+    def _absorb(self, invented: DataFrame, batch: DataFrame, batch_id: int) -> None:
+        """Every step reads fixed versions and writes its own, so a replay changes nothing.
+
+        What is joined to a stored table is materialized first. Spark then knows when it is small,
+        and only scans the stored table instead of shuffling it.
+        """
+        with scratch_scope(self._spark):
+            records = materialize(batch)
+            links = cleaning.patent_links(records, "company_id").distinct()
+            upserts = [
+                partial(self._companies.upsert, self._earlier_names(records, batch_id), batch_id),
+                partial(self._links.upsert, skew_join(links, invented, "patent_id"), batch_id),
+            ]
+            run_together(self._spark, upserts)
+            self._counts.upsert(self._changed_counts(batch_id), batch_id)
         counts = self._counts.read(batch_id).where(F.col(COUNT) > 0)
         self._leaderboard.replace(numbered_leaders(counts, "name"), batch_id)
 
+    def _earlier_names(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """The companies that are new, or have a record here that precedes their stored one."""
+        stored = self._companies.matching(records.select("company_id").distinct(), batch_id - 1)
+        return (
+            first_rows(records.drop("patent_id"), "company_id")
+            .join(stored.select("company_id", F.struct("*").alias("stored")), "company_id", "left")
+            .where("stored IS NULL OR line_no < stored.line_no")
+            .withColumn("renamed", F.col("name") != F.col("stored.name"))
+            .drop("stored")
+        )
+
     def _changed_counts(self, batch_id: int) -> DataFrame:
+        """The new counts of the names whose credit for an affected patent comes or goes."""
         before = batch_id - 1
-        names_before = self._companies.read(before)
-        new_names = self._companies.changed(before, batch_id).withColumnRenamed("name", "new_name")
-        renamed = new_names.join(names_before, "company_id").where("name != new_name")
-        old_links, new_links = self._links.read(before), self._links.changed(before, batch_id)
-        affected = stack([new_links, having_key(old_links, renamed, "company_id")])
-        old_links = having_key(old_links, affected, "patent_id")
-
-        def credits(links: DataFrame, names: DataFrame, sign: int) -> DataFrame:
-            named = skew_join(links, names, "company_id")
+        renamed = self._companies.changed(before, batch_id).where("renamed")
+        stored_links, new_links = self._links.read(before), self._links.changed(before, batch_id)
+        moved_links = materialize(having_key(stored_links, renamed, "company_id"))
+        old_links = having_key(stored_links, stack([new_links, moved_links]), "patent_id")
+
+        def credits(links: DataFrame, version: int, sign: int) -> DataFrame:
+            named = skew_join(links, self._companies.read(version), "company_id")
             return named.select("name", "patent_id", F.lit(sign).alias("sign"))
 
-        lost = credits(old_links, names_before, -1)
-        gained = credits(stack([old_links, new_links]), self._companies.read(batch_id), 1)
+        lost = credits(old_links, before, -1)
+        gained = credits(stack([old_links, new_links]), batch_id, 1)
         return (
             stack([lost, gained])
             .distinct()

@@ -13,7 +13,7 @@ from patentloom.sources.inputs import RAW_SCHEMAS
 
 # The columns that a sample row gives, in order. `line_no` follows the list and all others are null.
 GIVEN_COLUMNS = {
-    "raw_patents": ("patent_id", "patent_title", "patent_date"),
+    "raw_patents": ("patent_id", "patent_title", "patent_date", "patent_type", "num_claims"),
     "raw_inventors": (
         "patent_id",
         "inventor_id",
@@ -21,7 +21,7 @@ GIVEN_COLUMNS = {
         "disambig_inventor_name_last",
         "location_id",
     ),
-    "raw_assignees": ("patent_id", "assignee_id", "raw_assignee_organization"),
+    "raw_assignees": ("patent_id", "assignee_id", "raw_assignee_organization", "location_id"),
     "raw_locations": ("location_id", "disambig_country", "disambig_city"),
     "raw_cpc": ("patent_id", "cpc_sequence", "cpc_section", "cpc_class", "cpc_subclass"),
     "raw_wipo": ("patent_id", "wipo_field_title"),
@@ -73,9 +73,9 @@ def march(day: int, hour: int = 0, microsecond: int = 0) -> datetime:
 
 ODD_TABLES = {
     "raw_patents": [
-        ("P1", "Solar valve", "2018-06-19"),
-        ("P2", None, "2018-07-03"),
-        ("P1", "Later copy", "2019-01-01"),
+        ("P1", "Solar valve", "2018-06-19", "utility", "012"),
+        ("P2", None, "2018-07-03", "utility", "3"),
+        ("P1", "Later copy", "2019-01-01", "design", "1"),
         ("P3", "Wind pump", "pending"),
         ("P3", "Wind pump", "2020-01-07"),
         ("P4", ' A "solar"\tPUMP, pump\\\r\nand more\n', "2021-03-02"),
@@ -83,8 +83,8 @@ ODD_TABLES = {
         ("7", "null", "2001-01-02"),
         ("P5", "", "2026-01-06"),
         ("P6", "\u212aelvin cafés \u0130stanbul 3Dprint", "2020-02-29"),
-        ("P7", "Unknown", "2019-05-07"),
-        ("P8", "Solar valve", "2018-06-19"),
+        ("P7", "Unknown", "2019-05-07", None, "n/a"),
+        ("P8", "Solar valve", "2018-06-19", "utility", "99999999999"),
         (None, "No id", "2018-06-19"),
         ("", "Empty id", "2025-12-30"),
         ("B1", "Impossible day", "2018-02-30"),
@@ -112,6 +112,7 @@ ODD_TABLES = {
         ("P4", "i1", "Ann", "Lee", "l1"),
         ("P6", "i1", "Ann", "Lee", "l4"),
         ("P7", "i1", "Ann", "Lee", "l1"),
+        ("P7", "i1", "Ann", "Lee", "l3"),
         ("P8", "i1", "Ann", "Lee", "l1"),
         ("P8", "i2", "Ann", "Lee", "l2"),
         ("007", "i1", "Ann", "Lee", "l1"),
@@ -122,14 +123,14 @@ ODD_TABLES = {
         (None, None, None, None, "l8"),
     ],
     "raw_assignees": [
-        ("P1", "c1", "Acme Works"),
+        ("P1", "c1", "Acme Works", "l1"),
         ("P1", "c2", "Birch Labs"),
         ("P1", "c2", "Birch Labs"),
-        ("P2", "c1", "Acme Inc"),
+        ("P2", "c1", "Acme Inc", "l2"),
         ("P3", "c3", None),
-        ("P4", "c2", "BIRCH-LABS."),
+        ("P4", "c2", "BIRCH-LABS.", "l3"),
         ("P9", "c1", "Acme Works"),
-        ("P6", "c3", "Named later"),
+        ("P6", "c3", "Named later", "l6"),
         (None, "c4", "acme, inc."),
         ("P7", "c5", "Acme Works"),
         ("P7", "c1", "Acme Works"),
@@ -138,7 +139,7 @@ ODD_TABLES = {
         ("7", "c7", "---"),
         ("7", "c8", "Birch Lbas"),
         ("E1", "c8", "..."),
-        ("P5", None, "No id"),
+        ("P5", None, "No id", "l1"),
         ("", "", ' "Quoted", Ltd. '),
     ],
     "raw_locations": [

@@ -4,17 +4,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from patentloom import Corpus
-from patentloom.jobs.updates import PatentRegister, refresh_yearly_counts
+from patentloom.jobs.updates import (
+    PatentRegister,
+    patent_version_history,
+    patents_as_of,
+    refresh_yearly_counts,
+)
 from patentloom.sources.versioned import VersionedTable
 from patentloom.statements import statement
 from tests.comparison import assert_matches_sql, assert_same_rows, in_order
-from tests.samples import frame
+from tests.samples import frame, march
 
 SCHEMA = "id string, value int"
 
 
 def test_upserts_replace_by_key_across_snapshots(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["id"], snapshot_every=3)
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["id"], snapshot_after=3)
     assert table.read().count() == 0
     expected, states = {}, []
     for version, keys in enumerate(["ab", "bc", "", "ad", "d"]):
@@ -24,7 +29,7 @@ def test_upserts_replace_by_key_across_snapshots(spark, tmp_path):
         states.append(list(expected.items()))
     for version, state in enumerate(states):
         assert_same_rows(table.read(version), state)
-    assert [folder.name for folder in (tmp_path / "snapshots").iterdir()] == ["0000000002"]
+    assert [folder.name for folder in (tmp_path / "snapshots").iterdir()] == ["version=2"]
 
 
 def test_a_version_is_written_once(spark, tmp_path):
@@ -39,7 +44,7 @@ def test_a_stopped_write_leaves_the_old_table(spark, tmp_path):
     table.replace(frame(spark, [("a", 0), ("b", 0)], SCHEMA), 0)
     half_written = frame(spark, [("a", 1)], SCHEMA).write
     half_written.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    half_written.parquet(str(tmp_path / "changes/0000000001"))
+    half_written.parquet(str(tmp_path / "changes/version=1"))
     assert_same_rows(table.read(), [("a", 0), ("b", 0)])
 
     table.upsert(frame(spark, [("a", 1), ("b", 1)], SCHEMA), table.latest_version() + 1)
@@ -80,3 +85,11 @@ def test_unusable_notices_of_every_merge_are_set_aside(spark, odd_dir, register)
 def test_a_repeated_refresh_changes_nothing(spark, odd_dir, tmp_path):
     first = in_order(refresh_yearly_counts(spark, odd_dir, str(tmp_path)))
     assert_same_rows(refresh_yearly_counts(spark, odd_dir, str(tmp_path)), first)
+
+
+def test_the_history_reproduces_the_table_of_a_past_moment(spark, odd_dir, register):
+    notices = Corpus.open(spark, odd_dir).raw("patent_updates")
+    register.merge(notices.where("issued_at <= TIMESTAMP_NTZ '2026-03-05'"))
+    past = patents_as_of(patent_version_history(spark, odd_dir), march(5))
+    columns = ["patent_id", "title", "filing_date"]
+    assert_same_rows(past.select(columns), register.patents().select(columns))
