@@ -14,7 +14,7 @@ from patentloom.jobs.outputs import Outputs
 from patentloom.jobs.panels import chart_panels, key_metrics
 from patentloom.jobs.reports import published_summary
 from patentloom.model.corpus import TRIAL_ROWS, Corpus
-from patentloom.model.stored import IncompleteTableError
+from patentloom.model.stored import IncompleteLoadError
 from patentloom.plans.tables import run_sql
 from patentloom.session import build_session
 from patentloom.sources import published
@@ -91,12 +91,13 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
         raise MissingInputError(f"{options.name} needs --data-dir, for {', '.join(at_rest)}")
 
     def follow(name: str) -> DataFrame:
-        folder = f"{options.landing_dir}/{name}"
+        landing = f"{options.landing_dir}/{name}"
         if name == DELIVERIES:
-            return landed_lines(spark, folder)
-        return landed_records(spark, folder, name)
+            return landed_lines(spark, landing)
+        return landed_records(spark, landing, name)
 
-    live = live_table(spark, f"{options.output_dir}/{options.name}", options.interval)
+    folder = f"{options.output_dir}/{options.name}"
+    live = live_table(spark, folder, options.interval, options.state_partitions)
     tables = [read_input(spark, options.data_dir, table) for table in at_rest]
     live.start(*map(follow, followed), *tables).awaitTermination()
     _deliver(live.read(), options)
@@ -190,6 +191,7 @@ def build_parser() -> argparse.ArgumentParser:
     added.add_argument("output_dir")
     added.add_argument("--data-dir", help="folder with the tables that are read at rest")
     added.add_argument("--interval", help="keep running at this pace, such as '5 minutes'")
+    added.add_argument("--state-partitions", type=int, help="fixed by the first start")
     return parser
 
 
@@ -202,5 +204,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         with scratch_scope(spark):
             options.run(spark, options)
-    except (MissingInputError, IncompleteTableError) as error:
+    except (MissingInputError, IncompleteLoadError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

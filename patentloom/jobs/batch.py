@@ -16,10 +16,12 @@ from patentloom.operators.frames import stack_labelled
 from patentloom.plans.tables import first_details
 from patentloom.sources.inputs import REQUIRED_INPUTS
 
+TABLES = "tables"
+
 
 def model_in(spark: SparkSession, output_dir: str) -> StoredModel:
     """The four tables of an output folder."""
-    return StoredModel(spark, f"{output_dir}/tables")
+    return StoredModel(spark, f"{output_dir}/{TABLES}")
 
 
 def load_model(
@@ -29,7 +31,7 @@ def load_model(
     corpus = _corpus(spark, source)
     # Opening a large text file is a job of its own, so the four are opened side by side.
     run_together(spark, [partial(corpus.raw, table) for table in REQUIRED_INPUTS])
-    return model_in(spark, output_dir).load(corpus, load_id)
+    return StoredModel.load(spark, f"{output_dir}/{TABLES}", corpus, load_id)
 
 
 def run_batch(

@@ -2,68 +2,71 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patentloom.concurrency import run_together
 from patentloom.model.base import TABLE_SCHEMAS, PatentModel
 from patentloom.sources import folders
+from patentloom.sources.published import write_parquet
 
+# A finished table holds an empty file of this name, followed by the id of the load that wrote it.
+_RECEIPT = "_LOADED_"
 
-class IncompleteTableError(RuntimeError):
-    """A stored table is missing, or the load that wrote it stopped halfway."""
 
+class IncompleteLoadError(RuntimeError):
+    """The four tables are not all there, whole, and from the same load."""
 
-@dataclass(frozen=True)
-class StoredModel(PatentModel):
-    """The tables under `folder`, each a plain Parquet folder with the table's name."""
-
-    spark: SparkSession
-    folder: str
 
-    def load(self, source: PatentModel, load_id: str | None = None) -> StoredModel:
-        """Create or replace the four tables from `source`.
+class StoredModel(PatentModel):
+    """The tables under a folder, each a plain Parquet folder with the table's name."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        """Open the tables. What a stopped load has left, a mix of old and new, is refused."""
+        paths = {name: f"{folder}/{name}" for name in TABLE_SCHEMAS}
+        loads = {tuple(folders.names_in(spark, path, _RECEIPT)) for path in paths.values()}
+        if len(loads) > 1 or () in loads:
+            raise IncompleteLoadError(f"{folder} holds no finished load; run the load again.")
+        self._tables = {
+            name: spark.read.schema(schema).parquet(paths[name])
+            for name, schema in TABLE_SCHEMAS.items()
+        }
+
+    @classmethod
+    def load(
+        cls, spark: SparkSession, folder: str, source: PatentModel, load_id: str | None = None
+    ) -> StoredModel:
+        """Create or replace the four tables from `source`, and open them.
 
         All four plans are built first, so a missing input fails the load before anything is
         replaced. A stopped load needs no cleanup: run it again. If it runs under the same
         `load_id`, the tables which that load had finished are kept and only the rest is written.
         """
-        tables = source.tables()
-        run_together(
-            self.spark, [partial(self._store, name, rows, load_id) for name, rows in tables.items()]
-        )
-        return self
-
-    def table(self, name: str) -> DataFrame:
-        """A stored table. One that is only partly written is refused."""
-        path = f"{self.folder}/{name}"
-        if not folders.is_committed(self.spark, path):
-            raise IncompleteTableError(f"{path} is missing or incomplete; run the load again.")
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+        receipt = _RECEIPT + quote(load_id or uuid.uuid4().hex, safe="")
+
+        def store(name: str, rows: DataFrame) -> None:
+            if not folders.exists(spark, f"{folder}/{name}/{receipt}"):
+                write_parquet(rows, f"{folder}/{name}")
+                folders.touch(spark, f"{folder}/{name}/{receipt}")
+
+        run_together(spark, [partial(store, *table) for table in source.tables().items()])
+        return cls(spark, folder)
 
     @property
     def patents(self) -> DataFrame:
-        return self.table("patents")
+        return self._tables["patents"]
 
     @property
     def inventors(self) -> DataFrame:
-        return self.table("inventors")
+        return self._tables["inventors"]
 
     @property
     def companies(self) -> DataFrame:
-        return self.table("companies")
+        return self._tables["companies"]
 
     @property
     def patent_relationships(self) -> DataFrame:
-        return self.table("patent_relationships")
-
-    def _store(self, name: str, rows: DataFrame, load_id: str | None) -> None:
-        path = f"{self.folder}/{name}"
-        receipt = f"{path}/_LOADED_{load_id}"
-        if load_id and folders.exists(self.spark, receipt):
-            return
-        rows.write.mode("overwrite").options(**folders.MARK_COMMIT).parquet(path)
-        if load_id:
-            folders.touch(self.spark, receipt)
+        return self._tables["patent_relationships"]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from patentloom.model.corpus import Corpus
 from patentloom.operators.communities import propagate_labels
 from patentloom.operators.components import connected_components, named_groups
-from patentloom.operators.frames import complete
+from patentloom.operators.frames import complete, stack
 from patentloom.operators.pagerank import pagerank
 from patentloom.operators.pairs import shared_groups
 from patentloom.operators.ranking import COUNT, leaders
@@ -50,9 +50,10 @@ def collaboration_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest partner steps from the most prolific inventor to each; null if there is no way."""
     corpus = Corpus.open(spark, data_dir)
     teams = materialize(corpus.inventor_links.distinct())
-    source = leaders(teams.groupBy("inventor_id").agg(F.count("*").alias(COUNT)), "inventor_id", 1)
-    reached = hops_from(source, teams, "patent_id", "inventor_id")
-    return _everyone(corpus).join(reached, "inventor_id", "left")
+    everyone = _everyone(corpus)
+    counts = stack([everyone, teams]).groupBy("inventor_id").agg(F.count("patent_id").alias(COUNT))
+    reached = hops_from(leaders(counts, "inventor_id", 1), teams, "patent_id", "inventor_id")
+    return everyone.join(reached, "inventor_id", "left")
 
 
 def _everyone(corpus: Corpus) -> DataFrame:

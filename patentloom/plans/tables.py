@@ -129,5 +129,5 @@ def sql_on_tables(
     The tables are stored first, so that Spark knows their sizes and can split any hot key that the
     statement joins on. To ask more than one question, load the model once and use `run_sql`.
     """
-    model = StoredModel(spark, new_folder(spark, "tables")).load(Corpus.open(spark, data_dir))
+    model = StoredModel.load(spark, new_folder(spark, "tables"), Corpus.open(spark, data_dir))
     return run_sql(spark, model, statement)

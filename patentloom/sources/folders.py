@@ -29,10 +29,9 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
 
 def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """What follows `prefix` in the names of a folder's entries; nothing if it is missing."""
-    file_system, location = resolve(spark, folder)
-    entries = file_system.listStatus(location) if file_system.exists(location) else []
-    names = [entry.getPath().getName() for entry in entries]
-    return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+    file_system, pattern = resolve(spark, f"{folder}/{prefix}*")
+    entries = file_system.globStatus(pattern) or []
+    return [entry.getPath().getName().removeprefix(prefix) for entry in entries]
 
 
 def largest_file(spark: SparkSession, path: str) -> int:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patentloom.concurrency import run_together
 from patentloom.sources import folders
+from patentloom.sources.published import write_parquet
 from patentloom.sources.tsv import DEFAULT_FORMAT, TsvFormat, read_tsv
 
 # The standard columns of each raw table. `line_no` is file order.
@@ -78,7 +79,6 @@ def read_input(
 def write_inputs(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> None:
     """Store raw tables as Parquet, so that `folder` can serve as a data folder."""
     writes = [
-        partial(rows.write.mode("overwrite").parquet, f"{folder}/{table}.parquet")
-        for table, rows in tables.items()
+        partial(write_parquet, rows, f"{folder}/{table}.parquet") for table, rows in tables.items()
     ]
     run_together(spark, writes)

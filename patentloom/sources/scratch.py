@@ -14,7 +14,7 @@ from patentloom.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_tables_in_scope: ContextVar[list[str]] = ContextVar("tables_in_scope")
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,22 +32,24 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing else uses. All of one application's paths share a parent folder."""
     application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/patentloom-{application}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/patentloom-{application}/{purpose}-{uuid.uuid4().hex}"
+    _made_in_scope.get([]).append(path)
+    return path
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """At the end of the block, delete the tables that `materialize` has written during it.
+    """At the end of the block, delete the folders that `new_folder` has made during it.
 
-    Results are lazy and may read those tables, so they have to be saved within the block.
+    Results are lazy and may read those folders, so they have to be saved within the block.
     """
-    written: list[str] = []
-    token = _tables_in_scope.set(written)
+    made: list[str] = []
+    token = _made_in_scope.set(made)
     try:
         yield
     finally:
-        _tables_in_scope.reset(token)
-        for path in written:
+        _made_in_scope.reset(token)
+        for path in made:
             file_system, location = folders.resolve(spark, path)
             file_system.delete(location, True)
 
@@ -61,7 +63,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.parquet(path)
-    _tables_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

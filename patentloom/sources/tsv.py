@@ -91,17 +91,19 @@ def _text_schema(names: list[str]) -> StructType:
 
 def _numbered(scanned: DataFrame) -> DataFrame:
     """The rows of a file scan with their `line_no`, and the `_file` that they come from."""
-    files = sorted(uri.rsplit("/", 1)[1] for uri in scanned.inputFiles())
+    # Where there is no host, the listing says file:///a and the scan says file:/a.
+    files = sorted(uri.replace(":///", ":/", 1) for uri in scanned.inputFiles())
     metadata = F.col("_metadata")
     placed = scanned.withColumns(
-        {"_file": metadata["file_name"], "line_no": place_in_file(metadata, len(files))}
+        {"_file": metadata["file_path"], "line_no": place_in_file(metadata, len(files))}
     )
     if len(files) == 1:
         return placed
     span = (_SPLIT_SLOTS // len(files)) << _ROW_BITS
     starts = pa.table({"_file": files, "_start": [rank * span for rank in range(len(files))]})
     shifted = placed.join(scanned.sparkSession.createDataFrame(starts), "_file", "left")
-    return shifted.withColumn("line_no", F.col("_start") + F.col("line_no")).drop("_start")
+    start = F.coalesce("_start", F.raise_error(F.concat("_file", F.lit(" was not listed."))))
+    return shifted.withColumn("line_no", start + F.col("line_no")).drop("_start")
 
 
 def _parsed(texts: DataFrame, schema: StructType) -> DataFrame:

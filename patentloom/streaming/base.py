@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -12,6 +13,10 @@ from patentloom.sources.versioned import VersionedTable
 # A batch is bounded, and with it the rows that any one key can send to a task at a time.
 FILES_PER_BATCH = 1000
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_starting = Lock()
+
 
 def landing_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A reader that takes each new file of a folder once, however old its timestamp is."""
@@ -38,11 +43,21 @@ class LiveTable(ABC):
 
     With an `interval` such as '5 minutes', a started stream keeps running. Without one it works
     off what has landed and stops. Either way, starting again on the same folder resumes.
+
+    The first start fixes the number of `state_partitions` for good. It defaults to the session's
+    shuffle partitions, but every one costs a commit in every batch, so fewer often do better.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        interval: str | None = None,
+        state_partitions: int | None = None,
+    ):
         self._spark = spark
         self._folder = folder
+        self._state_partitions = state_partitions
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     @abstractmethod
@@ -53,8 +68,15 @@ class LiveTable(ABC):
         return VersionedTable(self._spark, f"{self._folder}/{name}", schema, key)
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
-        checkpoint = f"{self._folder}/checkpoint"
-        return writer.option("checkpointLocation", checkpoint).trigger(**self._trigger).start()
+        writer.option("checkpointLocation", f"{self._folder}/checkpoint").trigger(**self._trigger)
+        # A stream copies the session's settings when it starts, and has no other way to get them.
+        with _starting:
+            usual = self._spark.conf.get(SHUFFLE_PARTITIONS)
+            self._spark.conf.set(SHUFFLE_PARTITIONS, self._state_partitions or usual)
+            try:
+                return writer.start()
+            finally:
+                self._spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
     def _for_each_batch(
         self, stream: DataFrame, mode: str, absorb: Callable[[DataFrame, int], None]

@@ -12,7 +12,7 @@ from patentloom import Corpus, StoredModel
 from patentloom.cli import main
 from patentloom.jobs.batch import model_in, run_batch
 from patentloom.jobs.reports import technology_files
-from patentloom.model.stored import IncompleteTableError
+from patentloom.model.stored import IncompleteLoadError
 from patentloom.plans.tables import run_sql
 from patentloom.sources.inputs import REQUIRED_INPUTS, TSV_FILES, MissingInputError
 from tests.comparison import assert_same_rows, in_order
@@ -180,23 +180,21 @@ def test_a_trial_run_cuts_files_before_cleaning(spark, inputs):
     assert_same_rows(trial.patents.select("title"), [("Alpha",), ("Unknown",)])
 
 
-def test_a_stopped_load_is_finished_by_running_it_again(spark, inputs, tmp_path):
-    corpus, model = Corpus.open(spark, inputs), StoredModel(spark, str(tmp_path))
+def test_a_stopped_load_is_refused_until_it_is_run_again(spark, inputs, odd_dir, tmp_path):
+    corpus, folder = Corpus.open(spark, inputs), str(tmp_path)
+    StoredModel.load(spark, folder, Corpus.open(spark, odd_dir))
     failing = F.raise_error("made-up failure").cast("string")
     broken = corpus.raw("raw_assignees").withColumn("raw_assignee_organization", failing)
     with pytest.raises(Exception, match="made-up failure"):
-        model.load(corpus.with_raw(raw_assignees=broken), "monday")
-    with pytest.raises(IncompleteTableError):
-        model.table("companies")
+        StoredModel.load(spark, folder, corpus.with_raw(raw_assignees=broken), "Monday 03:00")
+    with pytest.raises(IncompleteLoadError):
+        StoredModel(spark, folder)
 
     finished_files = set((tmp_path / "patents").iterdir())
-    model.load(corpus, "monday")
+    model = StoredModel.load(spark, folder, corpus, "Monday 03:00")
     assert set((tmp_path / "patents").iterdir()) == finished_files
     for name, table in corpus.tables().items():
-        assert_same_rows(model.table(name), table)
-
-    model.load(corpus, "tuesday")
-    assert set((tmp_path / "patents").iterdir()) != finished_files
+        assert_same_rows(model.tables()[name], table)
 
 
 def test_sql_reads_the_stored_tables_by_name(spark, finished):

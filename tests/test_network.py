@@ -11,7 +11,11 @@ from patentloom import Corpus
 from patentloom.operators.components import connected_components, named_groups
 from patentloom.operators.pagerank import pagerank
 from patentloom.operators.traversal import hops_from
-from patentloom.plans.network import inventor_communities, inventor_influence
+from patentloom.plans.network import (
+    collaboration_distance,
+    inventor_communities,
+    inventor_influence,
+)
 from tests.comparison import assert_same_rows, in_order
 from tests.samples import frame, write_tables
 
@@ -76,6 +80,11 @@ def test_hops_are_shortest_distances(spark, many_tasks):
     assert_same_rows(hops, distances(partners_of(tangle()), "i7").items())
 
 
+def test_without_any_patent_the_greatest_id_is_the_source(spark, tmp_path):
+    folder = write_tables(tmp_path, raw_inventors=[(None, "a"), (None, "b"), ("P1", None)])
+    assert_same_rows(collaboration_distance(spark, folder), [("a", None), ("b", 0)])
+
+
 @pytest.mark.parametrize("large_group", [2, 9])
 def test_relays_for_large_teams_leave_pagerank_unchanged(spark, large_group):
     scores = pagerank(frame(spark, tangle(), SEATS), "team", "id", large_group=large_group)

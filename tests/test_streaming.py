@@ -153,13 +153,15 @@ def test_each_delivered_file_is_loaded_once(spark, settings, tmp_path, corpus, c
 
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, corpus):
     (tmp_path / "patent_updates").mkdir()
-    live = LivePatentState(spark, str(tmp_path / "live"), interval="1 second")
+    live = LivePatentState(spark, str(tmp_path / "live"), "1 second", state_partitions=3)
     for wave in range(WAVES):
         land(tmp_path, "patent_updates", ODD_TABLES["patent_updates"], wave)
     query = live.start(landed_records(spark, str(tmp_path / "patent_updates"), "patent_updates", 2))
     try:
         query.processAllAvailable()
         assert query.isActive
+        assert query.recentProgress[0].stateOperators[0].numShufflePartitions == 3
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
     finally:
         query.stop()
     assert_same_rows(live.read(), latest_notices(corpus.raw("patent_updates")))
