@@ -9,7 +9,7 @@ from patentloom.functions.dates import FIRST_REPORT_YEAR
 from patentloom.functions.text import UNKNOWN
 from patentloom.model.cleaning import patent_links
 from patentloom.operators.frames import stack
-from patentloom.operators.joins import skew_join
+from patentloom.operators.joins import common_keys, skew_join
 
 TABLE_SCHEMAS = {
     "patents": "patent_id string, title string, abstract string, filing_date string, year int",
@@ -79,6 +79,10 @@ class PatentModel(ABC):
         """(patent_id, party) of linked patents, for 'inventor_id' or 'company_id'. May repeat."""
         return patent_links(self.patent_relationships, party)
 
+    def complete_patents(self) -> DataFrame:
+        """The `patent_id` of each patent that is both listed and linked."""
+        return common_keys([self.patents, self.patent_relationships], "patent_id")
+
     def inventor_counts(self) -> DataFrame:
         """(name, patent_count) of every inventor name with a linked patent."""
         return self._linked_counts(self.inventor_names, "inventor_id", "name")

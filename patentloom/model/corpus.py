@@ -13,7 +13,7 @@ from patentloom.model import cleaning
 from patentloom.model.base import PatentModel
 from patentloom.operators.dedup import first_rows
 from patentloom.operators.frames import complete
-from patentloom.operators.joins import having_key
+from patentloom.operators.joins import common_keys, having_key
 from patentloom.operators.ordering import head
 from patentloom.sources.inputs import MissingInputError, read_input
 from patentloom.sources.tsv import DEFAULT_FORMAT, TsvFormat
@@ -166,5 +166,9 @@ class Corpus(PatentModel):
             return having_key(self.inventor_links, self.company_links, "patent_id")
         return having_key(self.company_links, self.inventor_links, "patent_id")
 
+    def complete_patents(self) -> DataFrame:
+        tables = [self.patent_records, self.inventor_links, self.company_links]
+        return common_keys(tables, "patent_id")
+
     def _names_patents(self, table: str) -> bool:
         return "patent_id" in self.raw(table).columns

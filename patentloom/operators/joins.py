@@ -1,9 +1,11 @@
 """Equi-joins for keys of which one may hold a large share of all rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.operators.frames import Names, as_names
+from patentloom.operators.frames import Names, as_names, complete, stack
 
 # The most keys that are cut into tiles, which bounds their broadcast list at a few megabytes.
 # Any further key is processed whole, and holds less than one part in this many of the rows.
@@ -33,6 +35,15 @@ def having_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return skew_join(rows, others.select(key).distinct(), key, "left_semi")
 
 
+def common_keys(tables: Sequence[DataFrame], key: str) -> DataFrame:
+    """The distinct non-null keys that occur in every table, from one aggregation and no join."""
+    marked = stack(
+        complete(rows, key).withColumn("seen", F.lit(1 << bit)) for bit, rows in enumerate(tables)
+    )
+    sightings = marked.groupBy(key).agg(F.bit_or("seen").alias("seen"))
+    return sightings.where(F.bit_count("seen") == len(tables)).select(key)
+
+
 def oversized_groups(rows: DataFrame, key: str, tile_rows: int) -> DataFrame:
     """(key, tiles) of the largest keys that take more than one tile of `tile_rows` rows."""
     sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("tiles"))

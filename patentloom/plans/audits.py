@@ -167,7 +167,9 @@ def audit_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = Corpus.open(spark, data_dir)
 
     def credits(party: str, names: DataFrame) -> DataFrame:
-        return skew_join(corpus.linked(party), names, party).withColumnRenamed(party, "id")
+        shared = names.groupBy("name").count().where(F.col("count") > 1)
+        namesakes = skew_join(names, shared, "name", "left_semi")
+        return skew_join(corpus.linked(party), namesakes, party).withColumnRenamed(party, "id")
 
     entities = {
         "inventor": credits("inventor_id", corpus.inventor_names),

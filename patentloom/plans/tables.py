@@ -8,7 +8,7 @@ from patentloom.model.cleaning import with_place
 from patentloom.model.corpus import TRIAL_ROWS, Corpus
 from patentloom.model.stored import StoredModel
 from patentloom.operators.frames import stack_labelled
-from patentloom.operators.joins import having_key, skew_join
+from patentloom.operators.joins import skew_join
 from patentloom.operators.ordering import head
 from patentloom.sources.scratch import materialize, new_folder
 
@@ -89,11 +89,10 @@ def patent_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_details(model: PatentModel, n: int = 10) -> DataFrame:
     """The first `n` rows of the four tables combined, ascending by all of `DETAIL_COLUMNS`.
 
-    Every linked patent gives at least one row, so the first `n` such patents are picked first. Only
-    they, and their inventors and companies, are then read from the tables.
+    Every patent that is listed and linked gives at least one row, so `n` of them are enough. Only
+    they, and their inventors and companies, are read from the tables.
     """
-    linked = having_key(model.patents.select("patent_id"), model.linked("company_id"), "patent_id")
-    first_ids = [row.patent_id for row in linked.orderBy("patent_id").take(n)]
+    first_ids = [row.patent_id for row in model.complete_patents().orderBy("patent_id").take(n)]
     is_first = F.col("patent_id").isin(first_ids)
     relationships = materialize(model.patent_relationships.where(is_first))
 

@@ -110,7 +110,8 @@ def _parsed(texts: DataFrame, schema: StructType) -> DataFrame:
     # The parser takes a NUL in the last field for the end of its input, so a spare field follows.
     padded = _text_schema([*schema.names, ""])
     fields = F.from_csv(F.concat("value", F.lit("\t")), F.lit(padded.json()), _DIALECT)
-    return texts.select("line_no", fields.alias("fields")).select("line_no", "fields.*")
+    # Behind a generator, a record is parsed once and not again for every filter that follows.
+    return texts.select("line_no", F.inline(F.array(fields)))
 
 
 def _record_texts(scanned: DataFrame, header: str) -> DataFrame:
