@@ -13,6 +13,7 @@ from patentloom.jobs.batch import load_model, model_in, run_batch
 from patentloom.jobs.outputs import Outputs
 from patentloom.jobs.panels import chart_panels, key_metrics
 from patentloom.jobs.reports import published_summary
+from patentloom.jobs.updates import current_model, update_model
 from patentloom.model.corpus import TRIAL_ROWS, Corpus
 from patentloom.model.stored import IncompleteLoadError
 from patentloom.plans.tables import run_sql
@@ -66,9 +67,14 @@ def convert(spark: SparkSession, options: argparse.Namespace) -> None:
     write_inputs(spark, options.output_dir, present)
 
 
+def update(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge update notices into the stored patents, and show how the yearly counts moved."""
+    _deliver(update_model(spark, options.output_dir, spark.read.parquet(options.notices)), options)
+
+
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Answer a SQL query over the four stored tables."""
-    _deliver(run_sql(spark, model_in(spark, options.output_dir), options.statement), options)
+    """Answer a SQL query over the four stored tables, updates included."""
+    _deliver(run_sql(spark, current_model(spark, options.output_dir), options.statement), options)
 
 
 def dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -174,6 +180,10 @@ def build_parser() -> argparse.ArgumentParser:
     command(convert, inputs)
     command(dashboard, result).add_argument("output_dir", help="output folder of a batch")
 
+    added = command(update, result)
+    added.add_argument("notices", help="Parquet table of notices")
+    added.add_argument("output_dir", help="output folder of a batch or a load")
+
     added = command(sql, result)
     added.add_argument("output_dir", help="output folder of a batch or a load")
     added.add_argument("statement")

@@ -1,19 +1,16 @@
 """Keep the patents current from update notices, instead of loading everything again."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.functions.dates import is_report_year
+from patentloom.jobs.batch import model_in
 from patentloom.jobs.yearly_counts import refresh_counts, yearly_counts_table
 from patentloom.model.base import TABLE_SCHEMAS
 from patentloom.model.cleaning import ABSTRACT, YEAR_OF_BAD_DATE
 from patentloom.model.corpus import Corpus
-from patentloom.model.notices import NOTICE_ORDER, is_usable, latest_notices, notice_records
-from patentloom.operators.frames import stack
-from patentloom.operators.ordering import OrderedRows
-from patentloom.sources.published import write_parquet
+from patentloom.model.notices import NOTICE_ORDER, is_usable, latest_notices
+from patentloom.model.stored import StoredModel
 from patentloom.sources.scratch import materialize, new_folder
 from patentloom.sources.versioned import NO_VERSION, VersionedTable
 
@@ -35,6 +32,10 @@ class PatentRegister:
         self._patents = VersionedTable(spark, f"{folder}/patents", _REGISTER_SCHEMA, ["patent_id"])
         self._counts = yearly_counts_table(spark, f"{folder}/yearly_counts")
 
+    def is_seeded(self) -> bool:
+        """Whether the register has a first version."""
+        return self._patents.latest_version() != NO_VERSION
+
     def seed(self, patents: DataFrame) -> None:
         """Store the clean patents as the first version, unless the register already has one."""
         bookkeeping = {
@@ -42,7 +43,7 @@ class PatentRegister:
             "issued_at": F.lit(None).cast("timestamp_ntz"),
             "withdrawn": F.lit(False),
         }
-        if self._patents.latest_version() == NO_VERSION:
+        if not self.is_seeded():
             self._patents.replace(patents.withColumns(bookkeeping), 0)
 
     def merge(self, notices: DataFrame) -> None:
@@ -81,12 +82,38 @@ class PatentRegister:
         return self._counts.read().where(is_report_year())
 
 
+def apply_notices(register: PatentRegister, patents: DataFrame, notices: DataFrame) -> DataFrame:
+    """Merge notices into a register that began with `patents`; return how yearly counts moved."""
+    register.seed(patents)
+    register.refresh_yearly_counts()
+    register.merge(notices)
+    return register.refresh_yearly_counts()
+
+
+def update_model(spark: SparkSession, output_dir: str, notices: DataFrame) -> DataFrame:
+    """`apply_notices` for the tables of an output folder. The next load starts afresh."""
+    model = model_in(spark, output_dir)
+    return apply_notices(_register_of(spark, output_dir, model), model.patents, notices)
+
+
+def current_model(spark: SparkSession, output_dir: str) -> StoredModel:
+    """The tables of an output folder, with all notices that `update_model` has applied to them."""
+    model = model_in(spark, output_dir)
+    register = _register_of(spark, output_dir, model)
+    return model.with_patents(register.patents()) if register.is_seeded() else model
+
+
+def _register_of(spark: SparkSession, output_dir: str, model: StoredModel) -> PatentRegister:
+    return PatentRegister(spark, f"{output_dir}/updates/{model.load_id}")
+
+
 def upsert_patent_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge new, corrected and withdrawn patents into the stored table, and return that table."""
     corpus = Corpus.open(spark, data_dir)
-    register = _seeded_register(spark, corpus, output_dir)
+    register = _register_in(spark, output_dir)
+    register.seed(corpus.patents)
     register.merge(corpus.raw("patent_updates"))
     return register.patents()
 
@@ -96,56 +123,9 @@ def refresh_yearly_counts(
 ) -> DataFrame:
     """Update the stored yearly counts from the notices, and show what moved in each year."""
     corpus = Corpus.open(spark, data_dir)
-    register = _seeded_register(spark, corpus, output_dir)
-    register.refresh_yearly_counts()
-    register.merge(corpus.raw("patent_updates"))
-    return register.refresh_yearly_counts()
-
-
-def _seeded_register(spark: SparkSession, corpus: Corpus, output_dir: str | None) -> PatentRegister:
-    register = PatentRegister(spark, f"{output_dir or new_folder(spark, 'updates')}/register")
-    register.seed(corpus.patents)
-    return register
-
+    register = _register_in(spark, output_dir)
+    return apply_notices(register, corpus.patents, corpus.raw("patent_updates"))
 
-def version_history(patents: DataFrame, notices: DataFrame) -> DataFrame:
-    """Each distinct state that a patent went through, numbered, with its period of validity.
 
-    The clean patent is valid from the beginning (null) and the last version to the end (null). A
-    notice that changes nothing starts no version.
-    """
-    originals = patents.select("patent_id", "title", "filing_date", F.lit(False).alias("withdrawn"))
-    records = stack([originals, notice_records(notices).distinct()])
-    state = F.struct("title", "filing_date", "withdrawn")
-    versions = (
-        OrderedRows.of(records, NOTICE_ORDER, group=["patent_id"])
-        .annotate(previous={"former_state": state})
-        .where(~state.eqNullSafe(F.col("former_state")))
-        .annotate(running_sum={"version": F.lit(1)}, following={"valid_to": F.col("issued_at")})
-    )
-    return versions.rows.select(
-        "patent_id",
-        F.col("version").cast("int"),
-        "title",
-        "filing_date",
-        "withdrawn",
-        F.col("issued_at").alias("valid_from"),
-        "valid_to",
-    )
-
-
-def patents_as_of(history: DataFrame, moment: datetime) -> DataFrame:
-    """The versions in a `version_history` that were in force at a wall-clock time."""
-    then = F.lit(moment.isoformat()).cast("timestamp_ntz")
-    had_begun = F.isnull("valid_from") | (F.col("valid_from") <= then)
-    had_not_ended = F.isnull("valid_to") | (F.col("valid_to") > then)
-    return history.where(had_begun & had_not_ended & ~F.col("withdrawn"))
-
-
-def patent_version_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Store and return every version of each patent, so that past reports can be reproduced."""
-    path = f"{output_dir or new_folder(spark, 'history')}/patent_history"
-    corpus = Corpus.open(spark, data_dir)
-    return write_parquet(version_history(corpus.patents, corpus.raw("patent_updates")), path)
+def _register_in(spark: SparkSession, output_dir: str | None) -> PatentRegister:
+    return PatentRegister(spark, f"{output_dir or new_folder(spark, 'updates')}/register")

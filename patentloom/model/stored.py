@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from copy import copy
 from functools import partial
 from urllib.parse import quote
 
@@ -30,6 +31,7 @@ class StoredModel(PatentModel):
         loads = {tuple(folders.names_in(spark, path, _RECEIPT)) for path in paths.values()}
         if len(loads) > 1 or () in loads:
             raise IncompleteLoadError(f"{folder} holds no finished load; run the load again.")
+        self.load_id = loads.pop()[0]
         self._tables = {
             name: spark.read.schema(schema).parquet(paths[name])
             for name, schema in TABLE_SCHEMAS.items()
@@ -55,6 +57,12 @@ class StoredModel(PatentModel):
         run_together(spark, [partial(store, *table) for table in source.tables().items()])
         return cls(spark, folder)
 
+    def with_patents(self, patents: DataFrame) -> StoredModel:
+        """This model with newer patents in place of the loaded ones. Nothing is written."""
+        updated = copy(self)
+        updated._tables = self._tables | {"patents": patents.select(self.patents.columns)}
+        return updated
+
     @property
     def patents(self) -> DataFrame:
         return self._tables["patents"]

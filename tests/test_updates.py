@@ -4,12 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from patentloom import Corpus
-from patentloom.jobs.updates import (
-    PatentRegister,
-    patent_version_history,
-    patents_as_of,
-    refresh_yearly_counts,
-)
+from patentloom.cli import main
+from patentloom.jobs.history import patent_version_history, patents_as_of
+from patentloom.jobs.updates import PatentRegister, refresh_yearly_counts
 from patentloom.sources.versioned import VersionedTable
 from patentloom.statements import statement
 from tests.comparison import assert_matches_sql, assert_same_rows, in_order
@@ -93,3 +90,17 @@ def test_the_history_reproduces_the_table_of_a_past_moment(spark, odd_dir, regis
     past = patents_as_of(patent_version_history(spark, odd_dir), march(5))
     columns = ["patent_id", "title", "filing_date"]
     assert_same_rows(past.select(columns), register.patents().select(columns))
+
+
+def test_sql_sees_updates_until_the_next_load(spark, odd_dir, tmp_path, capsys):
+    out = str(tmp_path)
+
+    def answer() -> str:
+        main(["sql", out, "SELECT title FROM patents WHERE patent_id = 'P1'"])
+        return capsys.readouterr().out
+
+    main(["load", odd_dir, out])
+    main(["update", f"{odd_dir}/patent_updates.parquet", out])
+    assert "Newest" in answer()
+    main(["load", odd_dir, out])
+    assert "Solar valve" in answer()
