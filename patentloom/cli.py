@@ -11,7 +11,7 @@ from patentloom import catalog
 from patentloom.functions.dates import ISO_DATE
 from patentloom.jobs.batch import load_model, model_in, run_batch
 from patentloom.jobs.outputs import Outputs
-from patentloom.jobs.panels import chart_panels, key_metrics
+from patentloom.jobs.panels import dashboard_tables
 from patentloom.jobs.reports import published_summary
 from patentloom.jobs.updates import current_model, update_model
 from patentloom.model.corpus import TRIAL_ROWS, Corpus
@@ -69,25 +69,26 @@ def convert(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def update(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge update notices into the stored patents, and show how the yearly counts moved."""
-    _deliver(update_model(spark, options.output_dir, spark.read.parquet(options.notices)), options)
+    moved = update_model(spark, options.output_dir, spark.read.parquet(options.notices))
+    _deliver("yearly_counts", moved.orderBy("year", ascending=False), options)
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer a SQL query over the four stored tables, updates included."""
-    _deliver(run_sql(spark, current_model(spark, options.output_dir), options.statement), options)
+    model = current_model(spark, options.output_dir)
+    _deliver("answer", run_sql(spark, model, options.statement), options)
 
 
 def dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Show the headline figures, and show or save the data of the charts."""
-    outputs = Outputs(spark, options.output_dir)
-    key_metrics(outputs).show()
-    _deliver(chart_panels(outputs), options)
+    """Derive the headline figures and the data of every chart from the published files."""
+    for name, table in dashboard_tables(Outputs(spark, options.output_dir)).items():
+        _deliver(name, table, options)
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one query or job by name."""
-    parameters = dict(options.set)
-    _deliver(catalog.queries()[options.name](spark, options.data_dir, **parameters), options)
+    result = catalog.queries()[options.name](spark, options.data_dir, **dict(options.set))
+    _deliver(options.name, result, options)
 
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -106,7 +107,7 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     live = live_table(spark, folder, options.interval, options.state_partitions)
     tables = [read_input(spark, options.data_dir, table) for table in at_rest]
     live.start(*map(follow, followed), *tables).awaitTermination()
-    _deliver(live.read(), options)
+    _deliver(options.name, live.read(), options)
 
 
 def _corpus(spark: SparkSession, options: argparse.Namespace) -> Corpus:
@@ -117,11 +118,11 @@ def _corpus(spark: SparkSession, options: argparse.Namespace) -> Corpus:
     return corpus.heads(TRIAL_ROWS) if options.trial else corpus
 
 
-def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+def _deliver(name: str, result: DataFrame, options: argparse.Namespace) -> None:
     if options.save:
-        name = getattr(options, "name", options.command)
         WRITERS[options.format](result, f"{options.save}/{name}")
     else:
+        print(name)
         result.show(options.rows, truncate=60)
 
 

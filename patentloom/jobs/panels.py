@@ -11,7 +11,14 @@ from patentloom.model.base import yearly_counts
 from patentloom.model.corpus import Corpus
 from patentloom.operators.frames import row_count, stack, stack_labelled
 from patentloom.operators.ranking import COUNT, leaders
-from patentloom.plans.distributions import country_hierarchy, top_and_rest
+from patentloom.plans.distributions import (
+    box_stats,
+    country_hierarchy,
+    density,
+    histogram,
+    top_and_rest,
+)
+from patentloom.plans.rankings import share_of_leaders
 from patentloom.plans.trends import latest_growth, with_growth
 
 
@@ -64,6 +71,20 @@ def chart_panels(outputs: Outputs) -> DataFrame:
     )
 
 
+def dashboard_tables(outputs: Outputs) -> dict[str, DataFrame]:
+    """Everything that the dashboard shows, by name. Its distributions are those of the top tens."""
+    inventors, companies = outputs.read("top_inventors"), outputs.read("top_companies")
+    both = stack_labelled("entity", {"inventor": inventors, "company": companies})
+    return {
+        "key_metrics": key_metrics(outputs),
+        "chart_panels": chart_panels(outputs),
+        "leader_shares": share_of_leaders(inventors, "name"),
+        "leader_histogram": histogram(inventors),
+        "leader_boxes": box_stats(both, ["entity"]),
+        "leader_density": density(companies),
+    }
+
+
 def dashboard_key_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

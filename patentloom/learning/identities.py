@@ -1,14 +1,16 @@
 """Decide which inventor records are one person, by probabilistic record linkage.
 
 A *profile* is all records of one id, or a single record without an id. Its *clues* are its places,
-companies and partners. Two profiles with compatible names are weighed as by Fellegi and Sunter
-(1969): a shared name or clue counts for more the rarer it is, and a kind of clue that both have but
-do not share counts against. How often one person's records agree is learned from the given ids.
+its companies and its lead partners: on each patent, the other inventor with the most records.
+
+Two profiles with compatible names are weighed as by Fellegi and Sunter (1969): a shared name or
+clue counts for more the rarer it is, and a kind of clue that both have but do not share counts
+against. How often one person's records agree is learned from the given ids.
 """
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.functions.text import folded
@@ -17,6 +19,7 @@ from patentloom.model.corpus import Corpus
 from patentloom.operators.dedup import last_rows
 from patentloom.operators.frames import complete, stack_labelled
 from patentloom.operators.joins import skew_join
+from patentloom.operators.ranking import best_two
 from patentloom.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # Before any evidence: the odds that a profile belongs to a person who is known under another.
@@ -84,24 +87,18 @@ def _clues(corpus: Corpus, records: DataFrame, profiles: DataFrame) -> DataFrame
     seats = complete(records, "profile", "patent_id").distinct()
     homes = complete(records, "profile", "location_id")
     town = F.coalesce(F.concat("city", F.lit("/"), "country"), "location_id")
-    # A team is known by its two best established members, which spares pairing all its members.
-    best_first = Window.partitionBy("patent_id").orderBy(F.desc("records"), F.desc("profile"))
-    seniors = (
-        skew_join(seats, profiles, "profile")
-        .withColumn("seniority", F.row_number().over(best_first))
-        .where(F.col("seniority") <= 2)
-        .select("patent_id", F.col("profile").alias("senior"))
-    )
+    seniors = best_two(skew_join(seats, profiles, "profile"), "patent_id", "records", "profile")
+    lead_partner = F.coalesce(F.nullif("best.profile", "profile"), "runner_up.profile")
     values = {
         "place": skew_join(homes, corpus.places, "location_id", "left").select("profile", town),
         "company": skew_join(seats, corpus.company_links.distinct(), "patent_id").drop("patent_id"),
-        "partner": skew_join(seats, seniors, "patent_id").drop("patent_id"),
+        "partner": skew_join(seats, seniors, "patent_id").select("profile", lead_partner),
         SAME_PATENT: seats,
     }
     uniform = {kind: rows.toDF("profile", "value") for kind, rows in values.items()}
     return (
         stack_labelled("kind", uniform)
-        .where(F.col("value") != F.col("profile"))
+        .where(F.isnotnull("value"))
         .groupBy("profile", "kind", F.xxhash64("kind", "value").alias("clue"))
         .agg(F.count("*").alias("mentions"))
     )

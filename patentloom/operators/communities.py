@@ -1,10 +1,11 @@
 """Label propagation among members that share groups, without ever pairing the members."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.functions.ratios import whole_quotient
 from patentloom.operators.joins import skew_join
+from patentloom.operators.ranking import best_two
 from patentloom.sources.scratch import materialize, materialize_measured
 
 # A group's vote is divided in whole numbers, so that sums do not depend on the order of the rows.
@@ -16,10 +17,10 @@ def propagate_labels(
 ) -> DataFrame:
     """(member, label) for each member that shares a group, from distinct memberships.
 
-    Everyone starts with a label of their own. In each pass a group votes for its two commonest
-    labels, by their part among a member's partners there, and the member takes the label with the
-    most votes (after Raghavan, Albert and Kumara, 2007). Passes end once less than the fraction
-    `settled` of the members moves.
+    Everyone starts with a label of their own. In each pass, each of a member's groups votes for the
+    commonest label among the member's partners there, by its share of them, and the member takes
+    the label with the most votes (after Raghavan, Albert and Kumara, 2007). Passes end once less
+    than the fraction `settled` of the members moves.
 
     All move at once, so two partners could swap labels forever. To prevent that, every other pass
     allows only moves to a senior label: that of a member with more groups.
@@ -39,19 +40,19 @@ def propagate_labels(
 
 def _vote(seats: DataFrame, group: str, member: str, seniors_only: bool) -> DataFrame:
     """(member, former, label) after one pass over seats that carry their member's label."""
-    commonest_first = Window.partitionBy(group).orderBy(F.desc("count"), F.desc("offer"))
-    offers = (
-        seats.groupBy(group, F.col("label").alias("offer"))
-        .count()
-        .withColumn("place", F.row_number().over(commonest_first))
-        .where(F.col("place") <= 2)
-    )
-    offer, own = F.col("offer"), F.col("label")
-    backers = F.col("count") - (offer == own).cast("int")
+    own, offer = F.col("label"), F.col("offer")
+
+    def among_partners(entry: Column) -> Column:
+        backers = entry["count"] - (entry["label"] == own).cast("int")
+        return F.struct(backers.alias("backers"), entry["label"].alias("offer"))
+
+    commonest = best_two(seats.groupBy(group, "label").count(), group, "count", "label")
+    ballot = F.greatest(among_partners(F.col("best")), among_partners(F.col("runner_up")))
+    votes = whole_quotient(ballot["backers"] * _FULL_VOTE, F.col("partners"))
     tallies = (
-        skew_join(seats, offers, group)
-        .groupBy(member, "label", "offer")
-        .agg(F.sum(whole_quotient(backers * _FULL_VOTE, F.col("partners"))).alias("votes"))
+        skew_join(seats, commonest, group)
+        .groupBy(member, "label", ballot["offer"].alias("offer"))
+        .agg(F.sum(votes).alias("votes"))
     )
     allowed = offer >= own if seniors_only else F.lit(True)
     winner = F.max(F.when(allowed, F.struct("votes", "offer")))["offer"]

@@ -40,6 +40,17 @@ def leaders_within(
     return counts.withColumn("position", position).where(F.col("position") <= n)
 
 
+def best_two(rows: DataFrame, group: str, *order: str) -> DataFrame:
+    """(group, best, runner_up): each group's two greatest rows, as structs of the `order` columns.
+
+    That is all it takes to tell every member of a group the best among the *others*.
+    """
+    place = F.row_number().over(Window.partitionBy(group).orderBy(*map(F.desc, order)))
+    placed = rows.withColumn("place", place).where(F.col("place") <= 2)
+    podium = [F.max(F.when(F.col("place") == number, F.struct(*order))) for number in (1, 2)]
+    return placed.groupBy(group).agg(*podium).toDF(group, "best", "runner_up")
+
+
 def frequencies(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The frequency table: how many `labels` have each count, in each `within` group."""
     return counts.groupBy(*within, COUNT).agg(F.count("*").alias("labels"))

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from patentloom import build_session
-from tests.samples import ODD_TABLES, write_tables
+from tests.samples import ODD_TABLES, crowded_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -71,6 +71,12 @@ def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **ODD_TABLES)
 
 
+@pytest.fixture(scope="session")
+def crowded_dir(tmp_path_factory) -> str:
+    """Some hundred random records with a hot value in every column."""
+    return write_tables(tmp_path_factory.mktemp("crowded"), **crowded_tables(seed=0))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """All tables, without a row."""

@@ -1,5 +1,6 @@
 """Small raw tables. All people, firms and corrupted lines in them are made up for the tests."""
 
+import random
 from datetime import datetime
 from pathlib import Path
 
@@ -67,6 +68,42 @@ def frame(spark: SparkSession, rows, schema: str) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def crowded_tables(seed: int, rows: int = 300) -> dict[str, list[tuple]]:
+    """Random tables full of ties and repeats: in every column one value has a third of the rows."""
+    draw = random.Random(seed)
+
+    def table(*columns: list) -> list[tuple]:
+        def pick(values: list):
+            return draw.choices([values[0], None, draw.choice(values)], [5, 1, 9])[0]
+
+        return [tuple(map(pick, columns)) for _ in range(rows)]
+
+    def ids(prefix: str, count: int) -> list[str]:
+        return [f"{prefix}{number}" for number in range(count)]
+
+    patents, places = ids("P", rows // 2), ids("l", rows // 2)
+    dates = [f"{year}-0{month}-30" for year in range(2026, 1998, -1) for month in (1, 2, 3, 4)]
+    titles = ["Solar pump", "Wind PUMP", "Steel valve, solar", "x"]
+    firms = [f"Firm{gap}number {number}" for number in range(rows) for gap in (" ", "-")]
+    moments = [march(day, hour) for day in range(1, 32, 3) for hour in (0, 23)]
+    notices = table(patents, ["correct", "new", "withdraw"], titles, dates, moments)
+    lines = [line for _, line in ODD_TABLES["delivery_lines"]]
+    files = [kind + letter for kind in ("patent_", "inventor_", "assignee_") for letter in "abcxyz"]
+    return {
+        "raw_patents": table(patents, titles, dates, ["utility", "design"], ["1", "20", "x"]),
+        "raw_inventors": table(patents, ids("i", rows // 3), ids("A", 6), ids("B", 6), places),
+        "raw_assignees": table(patents, ids("c", rows // 6), firms, places),
+        "raw_locations": table(places, ids("C", 45), ids("Town", 9)),
+        "raw_cpc": table(patents, ["0", "1"], list("GAHYg"), ids("K", 3), ids("S", 12)),
+        "raw_wipo": table(patents, ids("Field ", 14)),
+        "patent_updates": draw.choices(
+            [(number, *notice, march(20)) for number, notice in enumerate(notices)], k=rows
+        ),
+        "delivery_lines": ODD_TABLES["delivery_lines"]
+        + [row for row in table(files, lines) if None not in row],
+    }
+
+
 def march(day: int, hour: int = 0, microsecond: int = 0) -> datetime:
     return datetime(2026, 3, day, hour, microsecond=microsecond)
 

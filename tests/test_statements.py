@@ -13,7 +13,7 @@ PACKAGE_OF = {
 }
 
 
-@pytest.fixture(scope="module", params=["odd_dir", "empty_dir", "data_dir"])
+@pytest.fixture(scope="module", params=["odd_dir", "crowded_dir", "empty_dir", "data_dir"])
 def comparisons(request, spark):
     """The selected comparisons on one folder, side by side, as each leaves most cores idle."""
     folder = request.getfixturevalue(request.param)
