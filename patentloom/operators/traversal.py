@@ -1,28 +1,37 @@
 """Breadth-first search among members that share groups, without ever pairing the members."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.operators.frames import stack
 from patentloom.operators.joins import having_key, skew_join
-from patentloom.sources.scratch import materialize, materialize_counted
+from patentloom.sources.scratch import materialize, materialize_measured
 
 
-def hops_from(sources: DataFrame, members: DataFrame, group: str, member: str) -> DataFrame:
+def hops_from(
+    sources: DataFrame, members: DataFrame, group: str, member: str, broadcast_rows: int = 200_000
+) -> DataFrame:
     """(member, hops) for all that a chain of shared groups connects to the distinct `sources`.
 
     A step goes from the frontier to its groups and on to their members, so a group costs its size
-    and not its square. `members` is scanned in every step and should be a stored table.
+    and not its square. Each level is stored with the number of its memberships. Up to
+    `broadcast_rows` of them, the next step is broadcast and only scans; beyond that it shuffles.
     """
-    levels = [materialize(sources.select(member, F.lit(0).alias("hops")))]
-    for hops in count(1):
-        entered = skew_join(members, levels[-1], member, "left_semi")
-        met = having_key(members, entered, group).select(member).distinct()
+    sizes = members.groupBy(member).agg(F.count("*").alias("groups"))
+    seats = materialize(skew_join(members, sizes, member))
+
+    levels: list[DataFrame] = []
+    new = sources.select(member).join(sizes, member, "left")
+    while True:
+        level, memberships = materialize_measured(new, F.sum("groups"))
+        levels.append(level.select(member, F.lit(len(levels)).alias("hops")))
+        if not memberships:
+            return stack(levels)
+        having = _having_broadcast_key if memberships <= broadcast_rows else having_key
+        met = having(seats, having(seats, level, member), group).drop(group).distinct()
         # Ties go both ways, so whoever was met before is on one of the last two levels.
         new = met.join(stack(levels[-2:]), member, "left_anti")
-        level, found = materialize_counted(new.withColumn("hops", F.lit(hops)))
-        if not found:
-            return stack(levels)
-        levels.append(level)
+
+
+def _having_broadcast_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    return rows.join(F.broadcast(others), key, "left_semi")

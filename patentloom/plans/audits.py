@@ -24,6 +24,16 @@ KEYED_INPUTS = {
     "locations": ("raw_locations", "location_id", ("disambig_country",)),
 }
 
+# The first three belong to the relationships table.
+FOREIGN_KEYS = (
+    "patent_id",
+    "inventor_id",
+    "company_id",
+    "inventor_location_id",
+    "cpc_patent_id",
+    "wipo_patent_id",
+)
+
 
 def _sum_if(condition: Column, value: Column) -> Column:
     return F.sum(F.when(condition, value).otherwise(0))
@@ -56,33 +66,34 @@ def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relationship, inventor and classification rows that point to a missing parent.
 
-    Children and parents meet in one aggregation by key, so there is no join for a hot key to skew.
+    The relationships are counted without being built: a link stands for as many of them as its
+    patent has links on the other side. Children and parents then meet in one aggregation by key.
     """
     corpus = Corpus.open(spark, data_dir)
+    inventors, companies = corpus.inventor_links.distinct(), corpus.company_links.distinct()
+
+    def related(links: DataFrame, others: DataFrame) -> DataFrame:
+        return skew_join(links, others.groupBy("patent_id").count(), "patent_id")
+
+    def keys(rows: DataFrame, weight: Column, **columns: str) -> DataFrame:
+        renamed = rows.select(weight, *columns.values()).toDF("weight", *columns)
+        return renamed.unpivot("weight", None, "foreign_key", "key").where(F.isnotnull("key"))
 
-    def keys(rows: DataFrame, **columns: str) -> DataFrame:
-        renamed = rows.select(*[F.col(column).alias(name) for name, column in columns.items()])
-        return renamed.unpivot([], None, "foreign_key", "key").where(F.col("key").isNotNull())
-
-    relationships = corpus.patent_relationships
-    children = [
-        (relationships, {column: column for column in relationships.columns}),
-        (corpus.inventor_records, {"inventor_location_id": "location_id"}),
-        (corpus.raw("raw_cpc"), {"cpc_patent_id": "patent_id"}),
-        (corpus.raw("raw_wipo"), {"wipo_patent_id": "patent_id"}),
-    ]
+    several, child, parent = F.col("count"), F.lit(1), F.lit(0)
     to_patents = dict.fromkeys(["patent_id", "cpc_patent_id", "wipo_patent_id"], "patent_id")
-    parents = [
-        keys(corpus.patent_records, **to_patents),
-        keys(corpus.inventor_records, inventor_id="inventor_id"),
-        keys(corpus.assignee_records, company_id="company_id"),
-        keys(corpus.raw("raw_locations"), inventor_location_id="location_id"),
-    ]
+    by_inventor, by_company = related(inventors, companies), related(companies, inventors)
     mentions = stack(
         [
-            stack(keys(rows, **names) for rows, names in children).withColumn("weight", F.lit(1)),
-            stack(parents).withColumn("weight", F.lit(0)),
-            _placeholders(spark, foreign_key=[name for _, names in children for name in names]),
+            keys(by_inventor, several, patent_id="patent_id", inventor_id="inventor_id"),
+            keys(by_company, several, company_id="company_id"),
+            keys(corpus.inventor_records, child, inventor_location_id="location_id"),
+            keys(corpus.raw("raw_cpc"), child, cpc_patent_id="patent_id"),
+            keys(corpus.raw("raw_wipo"), child, wipo_patent_id="patent_id"),
+            keys(corpus.patent_records, parent, **to_patents),
+            keys(corpus.inventor_records, parent, inventor_id="inventor_id"),
+            keys(corpus.assignee_records, parent, company_id="company_id"),
+            keys(corpus.raw("raw_locations"), parent, inventor_location_id="location_id"),
+            _placeholders(spark, foreign_key=FOREIGN_KEYS),
         ]
     )
     per_key = mentions.groupBy("foreign_key", "key").agg(

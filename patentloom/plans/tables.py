@@ -68,44 +68,43 @@ def head_of_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_labelled("source", heads)
 
 
-def combine(
-    relationships: DataFrame, patents: DataFrame, inventors: DataFrame, companies: DataFrame
-) -> DataFrame:
-    """The relationships of listed patents, with their title, inventor name and company name."""
-    named = skew_join(relationships, inventors.toDF("inventor_id", "inventor_name"), "inventor_id")
-    named = skew_join(named, companies.toDF("company_id", "company_name"), "company_id")
+def patent_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listed patent with each of its inventors and companies by name."""
+    corpus = Corpus.open(spark, data_dir)
+    inventors = corpus.inventor_names.withColumnRenamed("name", "inventor_name")
+    companies = corpus.companies.withColumnRenamed("name", "company_name")
+    named = skew_join(corpus.patent_relationships, inventors, "inventor_id")
+    named = skew_join(named, companies, "company_id")
     # Titles are the widest column, so they join last and pass through no further shuffle.
-    return skew_join(named, patents, "patent_id").select(
+    return skew_join(named, corpus.patents, "patent_id").select(
         "patent_id", "inventor_id", "company_id", "title", "inventor_name", "company_name"
     )
 
 
-def patent_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listed patent with each of its inventors and companies by name."""
-    model = Corpus.open(spark, data_dir)
-    return combine(model.patent_relationships, model.patents, model.inventor_names, model.companies)
-
-
 def first_details(model: PatentModel, n: int = 10) -> DataFrame:
     """The first `n` rows of the four tables combined, ascending by all of `DETAIL_COLUMNS`.
 
-    Every patent that is listed and linked gives at least one row, so `n` of them are enough. Only
-    they, and their inventors and companies, are read from the tables.
+    They can only come from the first `n` patents that are listed and linked, and from the first `n`
+    inventors and companies of those. So nothing else is combined, however large a patent is.
     """
     first_ids = [row.patent_id for row in model.complete_patents().orderBy("patent_id").take(n)]
     is_first = F.col("patent_id").isin(first_ids)
-    relationships = materialize(model.patent_relationships.where(is_first))
-
-    def involved(parties: DataFrame, key: str) -> DataFrame:
-        return parties.join(relationships.select(key).distinct(), key, "left_semi")
 
-    details = combine(
-        relationships,
-        model.patents.where(is_first),
-        involved(model.inventor_names, "inventor_id"),
-        involved(model.companies, "company_id"),
+    def first_names(party: str, names: DataFrame, column: str) -> DataFrame:
+        links = materialize(model.linked(party).where(is_first).distinct())
+        # Spark pushes the semi-join down to the scan, so only these parties are cleaned.
+        named = links.join(names.join(links, party, "left_semi"), party)
+        rows = named.select("patent_id", F.col("name").alias(column))
+        return F.broadcast(rows.orderBy("patent_id", column).limit(n))
+
+    return (
+        model.patents.where(is_first)
+        .join(first_names("inventor_id", model.inventor_names, "inventor_name"), "patent_id")
+        .join(first_names("company_id", model.companies, "company_name"), "patent_id")
+        .select(*DETAIL_COLUMNS)
+        .orderBy(*DETAIL_COLUMNS)
+        .limit(n)
     )
-    return details.select(*DETAIL_COLUMNS).orderBy(*DETAIL_COLUMNS).limit(n)
 
 
 def run_sql(spark: SparkSession, model: PatentModel, statement: str) -> DataFrame:

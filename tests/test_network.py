@@ -74,9 +74,10 @@ def test_components_of_a_tangle_and_a_long_chain(spark, settings, many_tasks, ed
     assert_same_rows(parts.drop("part_size"), expected)
 
 
-def test_hops_are_shortest_distances(spark, many_tasks):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_hops_are_shortest_distances(spark, many_tasks, broadcast_rows):
     source = frame(spark, [("i7",)], "id string")
-    hops = hops_from(source, frame(spark, tangle(), SEATS), "team", "id")
+    hops = hops_from(source, frame(spark, tangle(), SEATS), "team", "id", broadcast_rows)
     assert_same_rows(hops, distances(partners_of(tangle()), "i7").items())
 
 
