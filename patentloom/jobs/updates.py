@@ -110,7 +110,11 @@ def _register_of(spark: SparkSession, output_dir: str, model: StoredModel) -> Pa
 def upsert_patent_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge new, corrected and withdrawn patents into the stored table, and return that table."""
+    """Merge new, corrected and withdrawn patents into the stored table, and return that table.
+
+    A patent's last notice decides: a withdrawal removes it, and any other replaces it whole. The
+    first run into `output_dir` stores the clean patents; later runs only merge.
+    """
     corpus = Corpus.open(spark, data_dir)
     register = _register_in(spark, output_dir)
     register.seed(corpus.patents)
@@ -121,7 +125,11 @@ def upsert_patent_updates(
 def refresh_yearly_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Update the stored yearly counts from the notices, and show what moved in each year."""
+    """Update the stored yearly counts from the notices, and show what moved in each year.
+
+    `added` and `removed` count the patents that entered and left a year. A repeated run finds
+    nothing to apply and returns the same rows.
+    """
     corpus = Corpus.open(spark, data_dir)
     register = _register_in(spark, output_dir)
     return apply_notices(register, corpus.patents, corpus.raw("patent_updates"))

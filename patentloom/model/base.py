@@ -18,13 +18,6 @@ TABLE_SCHEMAS = {
     "patent_relationships": "patent_id string, inventor_id string, company_id string",
 }
 
-TABLE_KEYS = {
-    "patents": ("patent_id",),
-    "inventors": ("inventor_id",),
-    "companies": ("company_id",),
-    "patent_relationships": ("patent_id", "inventor_id", "company_id"),
-}
-
 
 class PatentModel(ABC):
     """The four clean tables, and the counts that every leaderboard and chart starts from.

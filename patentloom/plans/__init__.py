@@ -1 +1 @@
-"""Analyses that only read. Each query takes a session and a data folder and returns a DataFrame."""
+"""Analyses. Each query takes a session and a data folder, and returns a DataFrame."""

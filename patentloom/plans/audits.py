@@ -46,7 +46,11 @@ def _placeholders(spark: SparkSession, **labels: Sequence[str]) -> DataFrame:
 
 
 def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null and repeated keys per input: the rows that cleaning must drop for the keys to hold."""
+    """Null and repeated keys per input: the rows that cleaning must drop for the keys to hold.
+
+    `duplicate_keys` counts the keys that are on several rows, and `surplus_rows` their rows beyond
+    the first.
+    """
     corpus = Corpus.open(spark, data_dir)
     keys = {
         name: corpus.raw(table).select(F.col(key).alias("key"), F.lit(1).alias("weight"))
@@ -107,7 +111,11 @@ def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_conflicting_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids whose repeated rows disagree, so that keeping the first row discards information."""
+    """Ids whose repeated rows disagree, so that keeping the first row discards information.
+
+    Only the columns that cleaning uses are compared, as they were filed. `variants` counts an id's
+    distinct contents, and `differing_rows` the rows unlike the one at `kept_line_no`.
+    """
     corpus = Corpus.open(spark, data_dir)
     contents = {
         name: corpus.raw(table).select(
@@ -174,7 +182,11 @@ def audit_link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leaderboard names that merge several ids, beside the count of the largest single id."""
+    """Leaderboard names that merge several ids, beside the count of the largest single id.
+
+    Only ids with a linked patent count. The gap between `patent_count` and `largest_single_count`
+    is what the name gains on the leaderboard from merging.
+    """
     corpus = Corpus.open(spark, data_dir)
 
     def credits(party: str, names: DataFrame) -> DataFrame:

@@ -21,7 +21,11 @@ def company_codes(corpus: Corpus, level: str) -> DataFrame:
 
 
 def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One profile per company: its patents, inventors, active years and commonest section."""
+    """One profile per company: its patents, inventors, active years and commonest section.
+
+    All patents on its records count, with or without an inventor; the years span the dated ones. Of
+    equally common sections, the smallest is the main one.
+    """
     corpus = Corpus.open(spark, data_dir)
     portfolios = (
         skew_join(corpus.company_links.distinct(), corpus.patent_dates, "patent_id", "left")
@@ -67,7 +71,11 @@ def company_name_near_matches(spark: SparkSession, data_dir: str, min_length: in
 
 
 def company_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Company ids merged along chains of shared spellings, with each merged firm's patents."""
+    """Company ids merged along chains of shared spellings, with each merged firm's patents.
+
+    Two ids are connected if any of their records have the same name apart from ASCII case, spaces
+    and punctuation. A group is named by its least id.
+    """
     corpus = Corpus.open(spark, data_dir)
     names = complete(corpus.assignee_records, "company_id", "name").distinct()
     keys = names.select("company_id", spelling_key("name").alias("key")).where(F.col("key") != "")

@@ -15,7 +15,11 @@ log = logging.getLogger(__name__)
 
 
 def scan_tsv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per loadable line and header field, with the value as untouched text."""
+    """One row per loadable line and header field, with the value as untouched text.
+
+    A file's first line is its header. A short line is padded with nulls. Lines that are empty,
+    badly quoted or have surplus fields are skipped, and so is a file with an unreadable header.
+    """
     lines = loadable_lines(read_input(spark, data_dir, "delivery_lines"))
     return lines.select("*", F.posexplode("header").alias("index", "column_name")).select(
         "line_no",
@@ -27,20 +31,31 @@ def scan_tsv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_patent_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean patents from delivered files, whether their title or date is renamed or absent."""
+    """Clean patents from delivered files, whether their title or date is renamed or absent.
+
+    The files named `patent_*` are used. Without a title column a patent is titled by its id, and
+    without a date column its year is taken to be 2020.
+    """
     lines = loadable_lines(_lines_of(spark, data_dir, "patent_"))
     return cleaning.patent_table(cleaning.patent_records(lines, LineLayout()))
 
 
 def conform_inventor_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean inventors from delivered files, whether or not they name an id, name or location."""
+    """Clean inventors from delivered files, whether or not they name an id, name or location.
+
+    The files named `inventor_*` are used. The first column stands in for a missing id column, and
+    an inventor is named by their id unless the file has both name columns.
+    """
     lines = loadable_lines(_lines_of(spark, data_dir, "inventor_"))
     records = cleaning.inventor_records(lines, LineLayout())
     return cleaning.inventor_table(records, Corpus.open(spark, data_dir).places)
 
 
 def conform_assignee_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean companies from delivered files, finding id and name by header and then by position."""
+    """Clean companies from delivered files, finding id and name by header and then by position.
+
+    The files named `assignee_*` are used. A warning is logged if a name is taken by position.
+    """
     lines = _lines_of(spark, data_dir, "assignee_")
     _warn_of_names_by_position(lines)
     records = cleaning.assignee_records(loadable_lines(lines), LineLayout())

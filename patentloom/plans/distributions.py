@@ -143,7 +143,11 @@ def top_five_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_distribution(
     spark: SparkSession, data_dir: str, sizes: Sequence[int] = (15, 20, 30)
 ) -> DataFrame:
-    """The leading 15, 20 and 30 countries, each with its share among those shown."""
+    """The leading 15, 20 and 30 countries, each with its share among those shown.
+
+    `top_n` tells the three charts apart. `max_count` fixes their colour scale, and `countries` is
+    the number of all countries with a patent.
+    """
     # The window has one row per country.
     counts = Corpus.open(spark, data_dir).country_counts()
     counts = counts.withColumn("countries", F.count("*").over(Window.partitionBy()))

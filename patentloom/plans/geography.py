@@ -22,7 +22,11 @@ def patent_countries(corpus: Corpus) -> DataFrame:
 
 
 def country_fractional_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each patent split evenly among its inventors, so that countries add up to all patents."""
+    """Each patent split evenly among its inventors, so that countries add up to all patents.
+
+    `patent_count` counts a country's patents whole, and `sole_count` those without an inventor from
+    elsewhere. No company is needed, and 'Unknown' gets its part like any country.
+    """
     corpus = Corpus.open(spark, data_dir)
     located = skew_join(corpus.inventor_links.distinct(), corpus.inventors, "inventor_id")
     # However large a team is, the window sees one row for each of its countries.
@@ -39,7 +43,11 @@ def country_fractional_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_collaboration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per year and two countries, the patents on which their inventors work together."""
+    """Per year and two countries, the patents on which their inventors work together.
+
+    Only known countries and report years count. A patent with three countries counts for three
+    pairs.
+    """
     corpus = Corpus.open(spark, data_dir)
     pairs = member_pairs(patent_countries(corpus), "patent_id", "country")
     return (
@@ -88,7 +96,10 @@ def country_specialisation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Patents and inventors per place, with the place's rank within its country."""
+    """Patents and inventors per place, with the place's rank within its country.
+
+    Every record counts at its own location, so an inventor who moved is seen in both places.
+    """
     corpus = Corpus.open(spark, data_dir)
     activity = (
         corpus.inventor_records.where(F.col("location_id").isNotNull())

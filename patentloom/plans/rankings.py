@@ -77,7 +77,10 @@ def leaderboard_share_and_position(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def full_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, rank and share of every inventor name, company name and country."""
+    """Count, rank and share of every inventor name, company name and country.
+
+    Ties share a `rank`. `percentage` is a label's part of the sum of its entity's counts.
+    """
     counts = materialize(Corpus.open(spark, data_dir).entity_counts())
     return with_rank_and_total(counts, ["entity"]).select(
         "entity", "label", COUNT, "rank", percent(F.col(COUNT), F.col("total")).alias("percentage")

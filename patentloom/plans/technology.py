@@ -26,7 +26,11 @@ def leading_fields(wipo: DataFrame, n: int = LEADERBOARD_ROWS) -> DataFrame:
 
 
 def cpc_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and distinct patents per subclass, class and section, and in total at depth 0."""
+    """Rows and distinct patents per subclass, class and section, and in total at depth 0.
+
+    Rows that lack one of the three codes are left out. A patent has several codes, so its counts do
+    not add up from one level to the next.
+    """
     coded = Corpus.open(spark, data_dir).raw("raw_cpc").dropna(subset=CPC_LEVELS)
     depth = sum(F.col(level).isNotNull().cast("int") for level in CPC_LEVELS)
     levels = coded.rollup(*CPC_LEVELS).agg(
@@ -44,7 +48,11 @@ def cpc_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def field_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far a few companies dominate each field: leader, top-five share, Herfindahl index."""
+    """How far a few companies dominate each field: leader, top-five share, Herfindahl index.
+
+    A company's holding is its distinct patents in the field; a co-owned patent counts for each
+    owner. `concentration` sums the squared shares of all holdings and is 1 for a monopoly.
+    """
     corpus = Corpus.open(spark, data_dir)
     holdings = (
         skew_join(corpus.company_links.distinct(), corpus.wipo_fields, "patent_id")
