@@ -1 +1 @@
-"""Models learned from the records. Every result is reproducible: all randomness is seeded."""
+"""Models learned from the records. All randomness in them is seeded."""

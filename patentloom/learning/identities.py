@@ -106,9 +106,13 @@ def _clues(corpus: Corpus, records: DataFrame, profiles: DataFrame) -> DataFrame
 
 def _agreement(profiles: DataFrame, clues: DataFrame) -> DataFrame:
     """(kind, agreement), one row per kind: how often a clue recurs on another record of its id."""
-    of_several = skew_join(clues, profiles.where(F.col("records") > 1), "profile", "left_semi")
-    recurring = F.sum(F.when(F.col("mentions") > 1, F.col("mentions")).otherwise(0))
-    smoothed = (recurring + 1) / (F.sum("mentions") + 2)
+    mentions = F.col("mentions")
+    per_profile = clues.groupBy("profile", "kind").agg(
+        F.sum(mentions).alias("mentions"),
+        F.sum(F.when(mentions > 1, mentions).otherwise(0)).alias("recurring"),
+    )
+    of_several = per_profile.join(profiles.where(F.col("records") > 1), "profile", "left_semi")
+    smoothed = (F.sum("recurring") + 1) / (F.sum(mentions) + 2)
     return of_several.groupBy("kind").agg(smoothed.alias("agreement"))
 
 
