@@ -15,6 +15,13 @@ def as_names(names: Names) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
+def unused_name(rows: DataFrame, wish: str) -> str:
+    """A name for a working column that is no part of any name in `rows`."""
+    while any(wish in name.lower() for name in rows.columns):
+        wish += "_"
+    return wish
+
+
 def all_present(names: Sequence[str]) -> Column:
     """Whether none of the columns is null. Unlike `dropna`, Parquet scans can evaluate this."""
     return reduce(operator.and_, map(F.isnotnull, names))

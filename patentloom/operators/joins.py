@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.operators.frames import Names, as_names, complete, stack
+from patentloom.sources.scratch import materialize_counted
+
+# The most rows of a narrow table that are broadcast, which is some tens of megabytes.
+BROADCAST_ROWS = 500_000
 
 # The most keys that are cut into tiles, which bounds their broadcast list at a few megabytes.
 # Any further key is processed whole, and holds less than one part in this many of the rows.
@@ -30,6 +34,18 @@ def skew_join(left: DataFrame, right: DataFrame, on: Names, how: str = "inner")
     return left.withColumns(stand_ins).join(other, list(stand_ins), how).drop(*stand_ins)
 
 
+def narrow_join(rows: DataFrame, narrow: DataFrame, on: Names, how: str = "inner") -> DataFrame:
+    """Join wide rows to a table of a few short columns, without moving the wide rows if possible.
+
+    The narrow table is stored and counted. Up to `BROADCAST_ROWS` it is broadcast, and beyond that
+    both sides are shuffled by `skew_join`. The result is the same either way.
+    """
+    table, count = materialize_counted(narrow)
+    if count > BROADCAST_ROWS:
+        return skew_join(rows, table, on, how)
+    return skew_join(rows, F.broadcast(table), on, how)
+
+
 def having_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` occurs in `others`, however often it is repeated there."""
     return skew_join(rows, others.select(key).distinct(), key, "left_semi")

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from patentloom.sources import folders
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+_folder_of_table: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,8 +52,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for path in made:
-            file_system, location = folders.resolve(spark, path)
-            file_system.delete(location, True)
+            _delete(spark, path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -63,7 +64,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _folder_of_table[table] = path
+    return table
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
@@ -77,3 +80,18 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """`materialize`, and the number of rows."""
     table, count = materialize_measured(rows, F.count("*"))
     return table, int(count)
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete scratch tables that nothing will read again, such as a loop's superseded passes.
+
+    Only the very objects that `materialize` returned are deleted; any other frame is ignored.
+    """
+    for table in tables:
+        if path := _folder_of_table.pop(table, None):
+            _delete(table.sparkSession, path)
+
+
+def _delete(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = folders.resolve(spark, own_folder)
+    file_system.delete(location, True)
