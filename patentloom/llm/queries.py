@@ -12,10 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.llm.byte_pairs import BytePairCodec
+from patentloom.llm.decontamination import find_contamination
+from patentloom.llm.language_id import LanguageProfiles, declared_language, identify_languages
 from patentloom.llm.language_model import BloomLanguageModel
+from patentloom.llm.main_text import extract_main_text
 from patentloom.llm.minhash import MinHash
 from patentloom.llm.near_duplicates import near_duplicate_groups
+from patentloom.llm.personal_data import find_personal_data
+from patentloom.llm.private_patterns import PATTERN_KINDS
 from patentloom.llm.token_store import TokenStore
+from patentloom.llm.toxicity import ToxicityModel
 from patentloom.llm.vector_search import nearest_neighbours
 from patentloom.sources.scratch import new_folder
 
@@ -69,6 +75,42 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without menus, adverts, comments and other clutter."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, with the labels of one fifth held out for evaluation."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", _held_out(0), "text")
+    labels = read_table(spark, data_dir, "labels").where(~_held_out(0))
+    scores = ToxicityModel.fit(documents, labels).score(documents)
+    return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document and of each page; a row has a `doc_id` or a `page_id`.
+
+    The profiles are learned from the documents' tags. A document's evidence is its text and source,
+    and a page's is its main text, its address and the language that its markup declares.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    pages = read_table(spark, data_dir, "pages").select(
+        "page_id", "url", "html", declared_language(F.col("html")).alias("declared")
+    )
+    texts = documents.select("doc_id", F.col("source").alias("url"), "text").unionByName(
+        extract_main_text(pages), allowMissingColumns=True
+    )
+    return identify_languages(
+        texts,
+        LanguageProfiles.fit(documents),
+        keep=["doc_id", "page_id"],
+        address_column="url",
+        declared_column="declared",
+    )
+
+
 def byte_pair_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -92,6 +134,33 @@ def nearest_embeddings(
     return nearest_neighbours(vectors.where(F.col("vec_id") % query_step == 0), vectors, k)
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as kind:start:end, with counts and a digest of the patterns'."""
+    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    by_pattern = F.filter("spans", lambda span: span["by_pattern"])
+
+    def count(kind: str) -> Column:
+        of_kind = F.filter(by_pattern, lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    return find_personal_data(texts).select(
+        "doc_id",
+        *map(count, PATTERN_KINDS),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, verbatim or with other numbers and names."""
+    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return find_contamination(texts, read_table(spark, data_dir, "benchmark"))
+
+
 def _held_out(fold: int) -> Column:
     """Whether a document lies in one of five folds by its id. Without an id it lies in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(fold).alias("held_out")

@@ -38,10 +38,15 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
 
 def find(ordered: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which `keys` occur in a sorted array, and where: two aligned arrays of positions."""
-    places = np.searchsorted(ordered, keys)
-    inside = np.flatnonzero(places < len(ordered))
-    found = inside[ordered[places[inside]] == keys[inside]]
-    return found, places[found]
+    tried = np.arange(len(keys))
+    if len(ordered) < len(keys):
+        # Most keys are ruled out by their low bits, which is far cheaper than a binary search.
+        is_used = np.zeros(2**16, bool)
+        is_used[ordered.astype(np.uint16)] = True
+        tried = np.flatnonzero(is_used[keys.astype(np.uint16)])
+    places = np.searchsorted(ordered, keys[tried]).clip(max=len(ordered) - 1)
+    found = ordered[places] == keys[tried]
+    return tried[found], places[found]
 
 
 @dataclass(frozen=True)
