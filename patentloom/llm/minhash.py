@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from patentloom.llm.batches import matrix_rows
+from patentloom.llm.batches import as_lists, matrix_rows
 from patentloom.llm.words import Characters, Sequences, Words, mix
 
 SKETCH_COLUMNS = "n_shingles bigint, digest binary, buckets array<bigint>, signature array<bigint>"
@@ -83,6 +83,16 @@ class MinHash:
         allowed = int(functions * chance + _SIGNATURE_MARGIN * spread)
         return reduce(operator.add, map(differences, range(words))) <= allowed
 
+    def shingle_hashes(self, texts: pa.Array) -> list[pa.Array]:
+        """Each text's full set, as a list of 64-bit hashes."""
+        sets = self._hashed_sets(texts)
+        return [as_lists(sets.hashes.view(np.int64), sets.offsets)]
+
+    def hashes_agree(self, one: Column, other: Column) -> Column:
+        """`are_similar` for two lists of `shingle_hashes`."""
+        shared, sizes = F.size(F.array_intersect(one, other)), F.size(one) + F.size(other)
+        return (100.0 + self.min_percent) * shared >= float(self.min_percent) * sizes
+
     @property
     def _plane_words(self) -> int:
         return math.ceil(self.bands * self.band_rows / 64)

@@ -7,7 +7,8 @@ could still join two groups are looked at, in three sweeps:
 2. Where a bucket still holds several groups, each member outside the largest group meets a few
    others, and tries the most promising way in.
 3. Where a bucket holds several groups even then, those outsiders meet all its other members, tile
-   by tile. After this sweep no pair that shares a bucket can change the result.
+   by tile. The shingles come to the tile, and only one link per two groups leaves it. After this
+   sweep no pair that shares a bucket can change the result.
 
 A pair is first held to its signatures and then to its full sets of shingles.
 """
@@ -23,8 +24,8 @@ from patentloom.functions.fields import named
 from patentloom.llm.batches import derive, text_of
 from patentloom.llm.minhash import SKETCH_CHUNK, SKETCH_COLUMNS, MinHash
 from patentloom.llm.stars import star_components
-from patentloom.operators.frames import unused_name
-from patentloom.operators.joins import narrow_join, skew_join
+from patentloom.operators.frames import stack_labelled, unused_name
+from patentloom.operators.joins import having_key, narrow_join, skew_join
 from patentloom.sources.scratch import materialize, materialize_counted, release
 
 DEFAULT_MINHASH = MinHash()
@@ -186,14 +187,15 @@ class _SharedBuckets:
     def probing_pairs(self, unsettled: DataFrame) -> DataFrame:
         """The second sweep: each outsider with one member of a small random tile, per band."""
         members = self._signed(unsettled).withColumn("tile", _own_tile("size", _PROBE_TILE))
-        met = self._meet(members.where("group != main"), members, ["bucket", "tile"])
+        guests = members.where("group != main").alias("guest")
+        met = guests.join(members.alias("host"), self._promising("tile"))
         differing = F.zip_with("guest.signature", "host.signature", lambda a, b: a.bitwiseXOR(b))
         distance = F.aggregate(differing, F.lit(0), lambda total, bits: total + F.bit_count(bits))
         nearest = F.min(F.struct(distance, F.col("host.doc")))["doc"].alias("other")
         return met.groupBy("guest.doc", "guest.band").agg(nearest).drop("band").distinct()
 
     def remaining_pairs(self, unsettled: DataFrame) -> DataFrame:
-        """The third sweep: each outsider with every member of another group, in their first band."""
+        """The third sweep: one similar pair for every two groups that have any in a bucket."""
         members = self._signed(unsettled)
         guests = members.where("group != main").select(
             "*",
@@ -205,13 +207,28 @@ class _SharedBuckets:
             _every_tile("outsiders", _FULL_TILE).alias("guest_tile"),
             _own_tile("size", _FULL_TILE).alias("host_tile"),
         )
-        earlier = F.slice("guest.buckets", 1, F.col("guest.band"))
-        return (
-            self._meet(guests, hosts, ["bucket", "guest_tile", "host_tile"])
-            .where("host.group = host.main OR host.doc < guest.doc")
-            .where(~F.arrays_overlap(earlier, "host.buckets"))
-            .select("guest.doc", F.col("host.doc").alias("other"))
+        guests, hosts = guests.alias("guest"), hosts.alias("host")
+        # Two documents meet once: in one order, and in the first band that they share.
+        promising = (
+            F.expr("host.group = host.main OR host.doc < guest.doc")
+            & self._promising("guest_tile", "host_tile")
+            & ~F.arrays_overlap(F.slice("guest.buckets", 1, F.col("guest.band")), "host.buckets")
         )
+        sides = {
+            "guest": guests.join(hosts, promising, "left_semi"),
+            "host": hosts.join(guests, promising, "left_semi"),
+        }
+        hopeful = materialize(stack_labelled("side", sides))
+        texts, hashed = having_key(self.texts, hopeful, "doc"), self.minhash.shingle_hashes
+        sets = materialize(derive(texts, ["text"], "shingles array<bigint>", hashed, ["doc"]))
+        guests, hosts = (
+            skew_join(hopeful.where(F.col("side") == side), sets, "doc").alias(side)
+            for side in sides
+        )
+        similar = self.minhash.hashes_agree(F.col("guest.shingles"), F.col("host.shingles"))
+        pair = F.min(F.struct("guest.doc", F.col("host.doc").alias("other"))).alias("pair")
+        linked = guests.join(hosts, promising & similar).groupBy("guest.group", "host.group")
+        return linked.agg(pair).select("pair.*")
 
     def confirmed(self, pairs: DataFrame) -> DataFrame:
         """The pairs (doc, other) whose full sets are similar."""
@@ -229,10 +246,13 @@ class _SharedBuckets:
     def _signed(self, members: DataFrame) -> DataFrame:
         return skew_join(members, self.sketches.select("doc", "buckets", "signature"), "doc")
 
-    def _meet(self, guests: DataFrame, hosts: DataFrame, tile: list[str]) -> DataFrame:
-        agree = self.minhash.signatures_agree(F.col("guest.signature"), F.col("host.signature"))
-        met = guests.alias("guest").join(hosts.alias("host"), tile)
-        return met.where((F.col("guest.group") != F.col("host.group")) & agree)
+    def _promising(self, *tile: str) -> Column:
+        """Whether a guest and a host share a tile and have close signatures, but no group yet."""
+        condition = F.col("guest.group") != F.col("host.group")
+        for name in ("bucket", *tile):
+            condition &= F.col(f"guest.{name}") == F.col(f"host.{name}")
+        signatures = F.col("guest.signature"), F.col("host.signature")
+        return condition & self.minhash.signatures_agree(*signatures)
 
 
 def _on_both_ends(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
