@@ -110,7 +110,7 @@ class _Layout:
                 above.in_story or element is story,
             )
         self._declares_content = any(
-            ancestry.in_content and not ancestry.in_clutter for ancestry in self._ancestries.values()
+            above.in_content and not above.in_clutter for above in self._ancestries.values()
         )
 
     def features(self, place: int, block: Block) -> list[str]:

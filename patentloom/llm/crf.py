@@ -136,7 +136,8 @@ class _Lattices:
 
 def _spread(rows: np.ndarray, sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
     """Add row `sources[i]` of a matrix to row `targets[i]` of a new one, for all i."""
-    return np.column_stack([np.bincount(targets, values[sources], size) for values in rows.T.copy()])
+    columns = [np.bincount(targets, values[sources], size) for values in rows.T.copy()]
+    return np.column_stack(columns)
 
 
 def _schedule(sources: np.ndarray, targets: np.ndarray, depth: np.ndarray) -> list[tuple]:

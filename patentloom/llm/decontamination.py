@@ -101,7 +101,7 @@ def without_contamination(
 ) -> DataFrame:
     """The rows, with all their columns, that `find_contamination` finds clean."""
     key = unused_name(documents, "key")
-    tainted = _findings(documents, benchmark, overlap, text_column).select(F.col("owner").alias(key))
+    tainted = _findings(documents, benchmark, overlap, text_column).select("owner").toDF(key)
     keyed = documents.withColumn(key, _text_key(text_column))
     return narrow_join(keyed, tainted, key, "left_anti").drop(key)
 
@@ -124,9 +124,10 @@ def _findings(
     matches = skew_join(placed.distinct(), wanted.withColumnRenamed("owner", "item"), "key")
 
     filled = F.filter(F.arrays_zip("values", "found"), lambda slot: slot["values"] != 0)
-    passages = matches.groupBy(
-        "owner", "item", "n_words", "reading", F.col("at") - F.col("place")
-    ).agg(_union(F.sequence("first_word", "last_word")).alias("words"), _union(filled).alias("slots"))
+    distance = F.col("at") - F.col("place")
+    passages = matches.groupBy("owner", "item", "n_words", "reading", distance).agg(
+        _union(F.sequence("first_word", "last_word")).alias("words"), _union(filled).alias("slots")
+    )
     is_consistent = (_consistency(NAME) == 1) & (
         _consistency(NUMBER, UNIT) >= overlap.min_quantity_consistency
     )
@@ -158,7 +159,7 @@ def _union(lists: Column) -> Column:
 
 
 def _consistency(*types: int) -> Column:
-    """1 if the passage fills the item's slots of these types one to one, and less for each clash."""
+    """1 if the passage fills the item's slots of these types one to one; less for each clash."""
     slots = F.filter("slots", lambda slot: slot["values"].bitwiseAND(TYPE_BITS).isin(*types))
     sides = [F.size(F.array_distinct(slots[side])) for side in ("values", "found")]
     return F.coalesce(F.try_divide(F.least(*sides), F.size(slots)), F.lit(1))
@@ -186,7 +187,7 @@ def _windows(
     widths: Sequence[int] | None = None,
     admitted: Broadcast | None = None,
 ) -> DataFrame:
-    """The telling windows of benchmark items, or those of documents that a filter has `admitted`."""
+    """The telling windows of benchmark items, or those of documents that a filter `admitted`."""
     if widths is None:
         widths = range(overlap.min_literals, overlap.window + 1)
 

@@ -41,7 +41,8 @@ class Element:
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         self.tag, self.attributes, self.parent, self.is_open = tag, attributes, parent, True
         self.block: Element = self if tag in _BLOCK or not parent else parent.block
-        self.in_link: bool = bool(parent) and (parent.in_link or tag == "a" and "href" in attributes)
+        is_link = tag == "a" and "href" in attributes.lower()
+        self.in_link: bool = bool(parent) and (parent.in_link or is_link)
         self.is_unseen: bool = bool(parent) and (parent.is_unseen or tag in _UNSEEN)
 
 

@@ -21,7 +21,9 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def minimise(objective: Objective, size: int, penalty: float, tolerance: float = 1e-3) -> np.ndarray:
+def minimise(
+    objective: Objective, size: int, penalty: float, tolerance: float = 1e-3
+) -> np.ndarray:
     """The minimum of a convex loss plus `penalty` / 2 times the squared weights, by L-BFGS.
 
     It stops once five steps together have lowered the value by less than the share `tolerance`.

@@ -1,6 +1,6 @@
 """The language of documents, by Bayesian fusion of four kinds of evidence.
 
-    posterior ∝ P(language | host) · P(text | language) · P(declared | language) · P(suffix | language)
+    P(L | evidence) ∝ P(L | host) · P(text | L) · P(declared tag | L) · P(address suffix | L)
 
 The text model is trained on labelled documents. All else is estimated from the rows at hand, by
 aggregating what their texts alone say: how often declarations and country suffixes are right, and
@@ -166,7 +166,8 @@ def in_known_languages(
     """The rows that `identify_languages` accepts, with what it found in `language_column`."""
     key, found = unused_name(documents, "key"), unused_name(documents, "found")
     keyed = documents.withColumn(key, F.xxhash64(text_of(text_column), named(address_column)))
-    verdicts = identify_languages(keyed, profiles, [key, language_column], text_column, address_column)
+    keep = [key, language_column]
+    verdicts = identify_languages(keyed, profiles, keep, text_column, address_column)
     outcome = F.when(F.col("accepted"), F.col("language")).otherwise(UNKNOWN)
     # Most rows stay as they are, so only the others are joined back to the texts.
     stated = named(language_column) if language_column.lower() != "language" else F.lit(None)
@@ -276,13 +277,13 @@ def _reliability(hint: str, languages: Sequence[str]) -> Column:
 
 def _hint_likelihood(hint: str, reliability: float, languages: Sequence[str]) -> Column:
     """Per language, the probability of the hint; without a hint it is the same for all."""
-    mistaken, hinted = (1 - reliability) / max(len(languages) - 1, 1), _hinted_place(hint, languages)
-    places = range(len(languages))
+    mistaken = (1 - reliability) / max(len(languages) - 1, 1)
+    hinted, places = _hinted_place(hint, languages), range(len(languages))
     return F.array(*[F.when(hinted == place, reliability).otherwise(mistaken) for place in places])
 
 
 def _host_prior(corpus: list[float]) -> Column:
-    """The corpus's shares, updated by the domain's other hosts and then by the host's other rows."""
+    """The corpus's shares, updated by the domain's other hosts, then by the host's other rows."""
     nothing = F.lit([0.0] * len(corpus))
     own = F.when(F.col("has_letters") & F.isnotnull("host"), F.col("belief")).otherwise(nothing)
     host, domain = F.coalesce("in_host", nothing), F.coalesce("in_domain", nothing)

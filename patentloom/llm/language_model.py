@@ -105,7 +105,8 @@ class BloomLanguageModel:
         """
         if self.stored_bytes > max_broadcast_bytes:
             return self._score_at_shards(documents, text_column)
-        context, smoothing, count = documents.sparkSession.sparkContext, self.smoothing, self.shard_count
+        context = documents.sparkSession.sparkContext
+        smoothing, count = self.smoothing, self.shard_count
         stored = self.shards.select("shard", "bits", "words", "counts").toLocalIterator()
         shards = {number: context.broadcast(parts) for number, *parts in stored}
 

@@ -109,7 +109,7 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _originals(sketches: DataFrame) -> DataFrame:
-    """The least document of each distinct set of shingles. Its exact copies take no further part."""
+    """The least document of each distinct set of shingles. Its copies take no further part."""
     columns = ("doc", "version", "buckets", "signature")
     filled = sketches.where(F.isnotnull("digest"))
     return filled.groupBy("digest").agg(*[F.min_by(name, "doc").alias(name) for name in columns])
@@ -168,7 +168,8 @@ class _SharedBuckets:
     @classmethod
     def of(cls, originals: DataFrame, texts: DataFrame, minhash: MinHash) -> "_SharedBuckets":
         placed = originals.select("doc", F.posexplode("buckets").alias("band", "bucket"))
-        ranges = placed.groupBy("bucket").agg(F.min("doc").alias("least"), F.max("doc").alias("top"))
+        extremes = F.min("doc").alias("least"), F.max("doc").alias("top")
+        ranges = placed.groupBy("bucket").agg(*extremes)
         shared = ranges.where(F.col("least") < F.col("top")).drop("top")
         members = materialize(narrow_join(placed, shared, "bucket"))
         involved = members.select("doc").distinct()

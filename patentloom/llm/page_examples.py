@@ -47,7 +47,8 @@ class _PageWriter:
             body = f'<div class="{filler.pick("container|row|wrap|has-sidebar")}">{body}</div>'
         top = some(0.55, self._notice, self._header, self._menu, self._advert)
         bottom = some(0.3, self._form, self._notice, self._advert) + some(0.9, self._footer)
-        title = filler.choice([self._headline, f"{self._headline} - {filler.word()}", filler.word()])
+        site = filler.word()
+        title = filler.choice([self._headline, f"{self._headline} - {site}", filler.word()])
         return f"<html><head><title>{title}</title></head><body>{top}{body}{bottom}</body></html>"
 
     def _some(self, probability: float, *parts) -> str:

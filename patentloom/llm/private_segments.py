@@ -36,7 +36,8 @@ _WORD_CLASSES = {
     "given": " ".join(GIVEN_NAMES),
     "title": "dr frau herr madame miss mme monsieur mr mrs ms prof señor señora",
     "street": "ave avenida avenue blvd boulevard calle court drive lane rd road rue st street way",
-    "month": "january february march april may june july august september october november december",
+    "month": """january february march april may june july august september october november
+        december""",
     "at": "at",
     "dot": "dot",
     "tld": "com edu gov io net org",
@@ -103,7 +104,7 @@ class Line:
         return word == "dot" or word == "at" and self._around(place - 1)[-1] in "[("
 
     def _possible_edges(self) -> list[bool]:
-        """A lower-case word borders an entity only if joined to an anchor, or near "at" or "dot"."""
+        """A lower-case word borders an entity only if joined to an anchor or by "at" or "dot"."""
         chunks = list(accumulate(map(len, self._gaps)))
         live = {chunk for chunk, anchored in zip(chunks, self._anchored) if anchored}
         for chunk, shape in zip(chunks, self._shapes):

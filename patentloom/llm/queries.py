@@ -135,7 +135,7 @@ def nearest_embeddings(
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's personal data as kind:start:end, with counts and a digest of the patterns'."""
+    """Each document's personal data as kind:start:end, with the patterns' counts and digest."""
     texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
     by_pattern = F.filter("spans", lambda span: span["by_pattern"])
 

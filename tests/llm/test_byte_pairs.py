@@ -18,8 +18,8 @@ from tests.llm.texts import ODD_TEXTS, tricky_texts
 def library_ids():
     entries = map(bytes.split, Path(tokenizer_file(RANK_FILE)).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    coder = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return coder.encode_ordinary
 
 
 @pytest.fixture(scope="module")

@@ -28,7 +28,8 @@ LAYOUTS = {
         <div id="topMenu">{MENU}</div><div class="content-sidebar-wrap"><div class="post">
         <h2>{TITLE}</h2><div class="entry-content"><p>{FIRST}</p><div class="ad-slot">Cheap flights
         to the sun, this week only.</div><p>{SECOND}</p></div></div><div class="sidebar">
-        <p>{REMARK}</div></div><ol class="comment-list"><li><div class="content"><p>{REMARK}</ol>""",
+        <p>{REMARK}</div></div><ol class="comment-list"><li>
+        <div class="content"><p>{REMARK}</ol>""",
     "opaque": f"""<div class="a1">{MENU}</div><div class="b2"><h1>{TITLE}</h1><p>{FIRST}</p>
         <p>{SECOND}</p></div><div class="c3">All rights reserved.</div>""",
     "table": f"""<form><table><tr><td>{MENU}<td><h1>{TITLE}</h1><p>{FIRST}<p>{SECOND}
@@ -61,7 +62,8 @@ def test_accuracy_on_held_out_layouts():
     verdicts = []
     for markup, text in labelled_pages(200, seed=1):
         found, truth = main_text(markup, standard_extractor()).split("\n"), text.split("\n")
-        verdicts += [(block.text in found) == (block.text in truth) for block in Page(markup).blocks]
+        blocks = [block.text for block in Page(markup).blocks]
+        verdicts += [(block in found) == (block in truth) for block in blocks]
     assert sum(verdicts) > 0.98 * len(verdicts)
 
 

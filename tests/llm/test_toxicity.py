@@ -15,7 +15,8 @@ LABELS = "doc_id bigint, toxic int"
 def test_accuracies_and_correlations_are_recovered_without_labels():
     random = np.random.default_rng(0)
     truth = random.random(200_000) < 0.3
-    rates = np.where(truth[:, None], [0.9, 0.8, 0.7, 0.7, 0.6, 0.5], [0.1, 0.1, 0.05, 0.2, 0.3, 0.5])
+    if_toxic, if_clean = [0.9, 0.8, 0.7, 0.7, 0.6, 0.5], [0.1, 0.1, 0.05, 0.2, 0.3, 0.5]
+    rates = np.where(truth[:, None], if_toxic, if_clean)
     votes = random.random(rates.shape) < rates
     echo = votes[:, 4] ^ (random.random(len(truth)) < 0.02)
     votes = np.column_stack([votes, echo]).astype(int)
@@ -43,13 +44,15 @@ def flagged(model: ToxicityModel, table, texts: list[str]) -> list[bool]:
 def test_the_fixed_voters_suffice_without_any_label(table):
     insults = ["you are a stupid idiot", "shut up, worthless moron", "what pathetic crap, you fool"]
     texts = [f"{prose(20, n)} {insults[n % 3] * (n % 5 == 0)}" for n in range(600)]
-    model = ToxicityModel.fit(table("doc_id long, text string", enumerate(texts)), table(LABELS, []))
+    documents = table("doc_id long, text string", enumerate(texts))
+    model = ToxicityModel.fit(documents, table(LABELS, []))
     assert flagged(model, table, ["get lost, you useless loser", prose(20, -1)]) == [True, False]
 
 
 def test_copies_of_a_toxic_text_do_not_taint_its_other_words(table):
     harmless = prose(150, seed=-2)
-    labelled = [(f"{prose(30, n)} {'blarg ' * 2 * (n % 8 == 0)}", int(n % 8 == 0)) for n in range(400)]
+    labels = [int(n % 8 == 0) for n in range(400)]
+    labelled = [(prose(30, n) + " blarg blarg" * label, label) for n, label in enumerate(labels)]
     labelled += [(f"{harmless} blarg blarg {prose(1, n)}", 1) for n in range(200)]
     rows = table(f"text string, {LABELS}", [(text, n, y) for n, (text, y) in enumerate(labelled)])
     model = ToxicityModel.fit(rows, rows)
