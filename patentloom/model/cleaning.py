@@ -148,5 +148,5 @@ def relationship_table(
     elif company_links is None:
         triples = inventor_links.distinct().withColumn("company_id", no_id)
     else:
-        triples = tiled_join(inventor_links.distinct(), company_links.distinct(), "patent_id")
+        triples = tiled_join(inventor_links, company_links, "patent_id")
     return triples.select("patent_id", "inventor_id", "company_id")

@@ -11,10 +11,6 @@ from patentloom.sources.scratch import materialize_counted
 # The most rows of a narrow table that are broadcast, which is some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
-# The most keys that are cut into tiles, which bounds their broadcast list at a few megabytes.
-# Any further key is processed whole, and holds less than one part in this many of the rows.
-MAX_TILED_KEYS = 50_000
-
 # For each type of key, a cheap one-to-one function of it.
 _STAND_INS = {"string": "binary(`{}`)", "int": "~bigint(`{}`)", "bigint": "~bigint(`{}`)"}
 
@@ -34,16 +30,15 @@ def skew_join(left: DataFrame, right: DataFrame, on: Names, how: str = "inner")
     return left.withColumns(stand_ins).join(other, list(stand_ins), how).drop(*stand_ins)
 
 
-def narrow_join(rows: DataFrame, narrow: DataFrame, on: Names, how: str = "inner") -> DataFrame:
-    """Join wide rows to a table of a few short columns, without moving the wide rows if possible.
-
-    The narrow table is stored and counted. Up to `BROADCAST_ROWS` it is broadcast, and beyond that
-    both sides are shuffled by `skew_join`. The result is the same either way.
-    """
+def sized_for_join(narrow: DataFrame) -> tuple[DataFrame, int]:
+    """Store and count a table of a few short columns. Up to `BROADCAST_ROWS` it is broadcast."""
     table, count = materialize_counted(narrow)
-    if count > BROADCAST_ROWS:
-        return skew_join(rows, table, on, how)
-    return skew_join(rows, F.broadcast(table), on, how)
+    return (F.broadcast(table) if count <= BROADCAST_ROWS else table), count
+
+
+def narrow_join(rows: DataFrame, narrow: DataFrame, on: Names, how: str = "inner") -> DataFrame:
+    """A `skew_join` that does not shuffle the wide `rows` if `narrow` turns out to be small."""
+    return skew_join(rows, sized_for_join(narrow)[0], on, how)
 
 
 def having_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -60,29 +55,41 @@ def common_keys(tables: Sequence[DataFrame], key: str) -> DataFrame:
     return sightings.where(F.bit_count("seen") == len(tables)).select(key)
 
 
-def oversized_groups(rows: DataFrame, key: str, tile_rows: int) -> DataFrame:
-    """(key, tiles) of the largest keys that take more than one tile of `tile_rows` rows."""
+def oversized_groups(rows: DataFrame, key: str, tile_rows: int) -> tuple[DataFrame, int]:
+    """(key, tiles) of all keys with more than one tile of `tile_rows` rows, and their number."""
     sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("tiles"))
-    return sizes.where(F.col("tiles") > 1).orderBy(F.desc("tiles"), key).limit(MAX_TILED_KEYS)
+    return sized_for_join(sizes.where(F.col("tiles") > 1))
 
 
-def with_tiles(rows: DataFrame, oversized: DataFrame, key: str) -> DataFrame:
-    """Add each key's number of `tiles`, which is 1 unless `oversized_groups` lists the key."""
-    return rows.join(F.broadcast(oversized), key, "left").fillna(1, "tiles")
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are few but make much work, in a way that Spark will not merge again."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 1024) -> DataFrame:
-    """A many-to-many inner join that spreads the product of a large key over many tasks.
+def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 512) -> DataFrame:
+    """The distinct rows of two tables, joined so that a key's large product is made by many tasks.
 
     Adaptive execution judges a partition by its input, so it overlooks a key whose rows are few but
-    whose product is huge. Here the distinct left rows of a large key are salted into tiles of about
-    `tile_rows`, and its right rows are copied to each tile. Other keys are not copied at all.
+    whose product is huge. Here both sides of such a key are hashed into tiles of about `tile_rows`
+    rows, and every left tile meets every right tile in a cell of its own. No other row is copied.
     """
-    oversized, tiles = oversized_groups(left, key, tile_rows), F.col("tiles")
-    salted = with_tiles(left, oversized, key).select(
-        *left.columns, F.pmod(F.xxhash64(*left.columns), tiles).alias("tile")
-    )
-    copied = with_tiles(right, oversized, key).select(
-        *right.columns, F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
-    )
-    return salted.join(copied, [key, "tile"]).drop("tile")
+    sides = {"left_tile": left, "right_tile": right}
+    marked = stack(rows.select(key, F.lit(1).alias(side)) for side, rows in sides.items())
+    sizes = marked.groupBy(key).agg(*[(F.count(side) / tile_rows).alias(side) for side in sides])
+    large = sizes.where(F.col("left_tile") * F.col("right_tile") > 1)
+    tiles, count = sized_for_join(large.select(key, *[F.ceil(s).alias(s) for s in sides]))
+    if not count:
+        return left.distinct().join(right.distinct(), key)
+
+    def in_cells(own: str, other: str) -> DataFrame:
+        rows = sides[own]
+        cells = (
+            skew_join(rows.distinct(), tiles, key, "left")
+            .fillna(1, list(sides))
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        )
+        return spread(cells, key, *sides)
+
+    lefts, rights = in_cells("left_tile", "right_tile"), in_cells("right_tile", "left_tile")
+    return lefts.join(rights, [key, *sides]).drop(*sides)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from patentloom.operators.joins import oversized_groups, skew_join
 from patentloom.operators.pairs import member_pairs
-from patentloom.sources.scratch import materialize, materialize_counted, materialize_measured
+from patentloom.sources.scratch import materialize, materialize_measured, release
 
 # The steps that run as one query, which shuffles the routes once, before the error is checked.
 STEPS_PER_CHECK = 4
@@ -24,8 +24,8 @@ class _Routes:
     Attributes:
         direct: (node, to, weight). A loop on each member carries its own state through the step,
             so that a step reads the scores only once.
-        relayed: (node, to). A relay sums the shares sent to it and passes the sum on. None if no
-            group is large.
+        relayed: (node, to, weight). A relay sums the shares sent to it and passes the sum on. None
+            if no group is large.
     """
 
     direct: DataFrame
@@ -63,11 +63,13 @@ def pagerank(
     weights = _chebyshev_weights(damping)
     error = float("inf")
     while error > tolerance:
+        superseded = scores
         for weight in islice(weights, STEPS_PER_CHECK):
             improved = weight * implied + (1 - weight) * F.col("older")
             step = {"score": improved, "older": F.col("score"), "residual": residual}
             scores = _gather(scores, routes).withColumns(step).drop("received")
         scores, error = materialize_measured(scores, _error_of_older(damping, tolerance * 0.8))
+        release(superseded)
 
     return numbers.join(scores, "node").select(
         member, F.col("partners").cast("long"), F.col("older").alias("score")
@@ -103,46 +105,70 @@ def _gather(scores: DataFrame, routes: _Routes) -> DataFrame:
         return sums.toDF("node", *_STATE, "received")
 
     gathered = deliver(routes.direct, scores, "weight * score / partners")
-    return gathered if routes.relayed is None else deliver(routes.relayed, gathered, "received")
+    if routes.relayed is None:
+        return gathered
+    return deliver(routes.relayed, gathered, "weight * received")
 
 
 def _routes(seats: DataFrame, group: str, large_group: int) -> _Routes:
-    """Pair the members of small groups, and connect those of large groups through relays."""
-    large, large_count = materialize_counted(oversized_groups(seats, group, large_group))
-    pairs = member_pairs(seats.join(F.broadcast(large), group, "left_anti"), group, "node")
+    """Pair the members of small groups, and give every large group a relay.
+
+    Partners count once however many groups they share. So a pair that also shares a large group
+    has no direct route, and `_surplus` takes off what arrives through several relays.
+    """
+    large, large_count = oversized_groups(seats, group, large_group)
+    pairs = member_pairs(skew_join(seats, large, group, "left_anti"), group, "node").drop(group)
     if not large_count:
         return _Routes(materialize(_both_ways_with_loops(pairs)))
 
-    relays, adjacent = _relays(seats.join(F.broadcast(large), group, "left_semi"), group)
-    for side in ("low", "high"):
-        pairs = skew_join(pairs, relays.toDF(side, f"{side}_relay"), side, "left")
-    unrelayed = skew_join(pairs, adjacent, ["low_relay", "high_relay"], "left_anti")
-    # A member gets its own share back from its relay, which a loop of weight -1 takes off again.
+    in_large = skew_join(seats, large, group, "left_semi")
+    relays = materialize(in_large.select("node", _relay_number(F.xxhash64(group))))
+    through = skew_join(pairs, relays.toDF("low", "relay"), "low")
+    relayed = skew_join(through, relays.toDF("high", "relay"), ["high", "relay"], "left_semi")
+    circles, surplus = _surplus(relays)
+    # A member gets its own share back once, which a loop of weight -1 takes off again.
     direct = materialize(
-        _both_ways_with_loops(unrelayed)
-        .union(relays.select("node", "relay", F.lit(1)))
-        .union(relays.select("node", "node", F.lit(-1)))
+        _both_ways_with_loops(pairs.subtract(relayed.select("low", "high")))
+        .union(relays.union(circles).withColumn("weight", F.lit(1)))
+        .union(relays.select("node", F.col("node").alias("to"), F.lit(-1)).distinct())
         .groupBy("node", "to")
         .agg(F.sum("weight").alias("weight"))
     )
-    passed_on = skew_join(relays.toDF("to", "high_relay"), adjacent, "high_relay")
     kept = direct.where(F.col("node") == F.col("to")).select("node", "to")
-    return _Routes(direct, materialize(kept.union(passed_on.select("low_relay", "to"))))
+    passed_on = kept.union(relays.select("relay", "node")).withColumn("weight", F.lit(1))
+    taken_off = skew_join(circles, surplus, "relay").select("other", "node", -F.col("extra"))
+    return _Routes(direct, materialize(passed_on.union(taken_off)))
+
+
+def _relay_number(fingerprint: Column) -> Column:
+    return F.bitwise_not(F.shiftrightunsigned(fingerprint, 1)).alias("relay")
 
 
-def _relays(seats: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
-    """(node, relay) and the adjacent (low_relay, high_relay), both ways, for the large groups.
+def _surplus(relays: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(node, relay) of the circles, and (relay, other, extra) where two share several groups.
 
-    Members of exactly the same large groups share a relay. Two relays with a group in common make
-    all their members partners, so one huge group costs its size and not its square.
+    A circle is all members of the same two or more large groups, and has a relay of its own. Two
+    circles are found through a pair of groups that they have in common, so those that share just
+    one group never meet, unless pairing circles within groups is measured to be less work.
     """
-    fingerprint = F.bit_xor(F.xxhash64(group))
-    below_zero = F.bitwise_not(F.shiftrightunsigned(fingerprint, 1))
-    relays = materialize(seats.groupBy("node").agg(below_zero.alias("relay")))
-    relay_seats = skew_join(seats, relays, "node").select(group, "relay").distinct()
-    touching = member_pairs(relay_seats, group, "relay").drop(group)
-    adjacent = touching.union(touching.select("high", "low")).union(relays.select("relay", "relay"))
-    return relays, materialize(adjacent.distinct().toDF("low_relay", "high_relay"))
+    fingerprint = _relay_number(F.bit_xor(F.xxhash64("relay")))
+    sized = relays.groupBy("node").agg(fingerprint, (F.count("*") - 1).alias("extra"))
+    circles = materialize(sized.where(F.col("extra") > 0))
+    joined = skew_join(relays.toDF("node", "group"), circles, "node")
+    seats = materialize(joined.select("group", "relay").distinct())
+
+    def pairs_within(column: str) -> float:
+        return seats.groupBy(column).count().agg(F.sum(F.col("count") ** 2)).first()[0] or 0
+
+    meetings, extra = seats, F.col("count") - 1
+    if pairs_within("relay") < pairs_within("group"):
+        group_pairs = member_pairs(seats, "relay", "group")
+        meetings = group_pairs.select(F.xxhash64("low", "high").alias("group"), "relay")
+        extra = ((F.sqrt(8 * F.col("count") + 1) - 1) / 2).cast("bigint")
+    met = member_pairs(meetings, "group", "relay").groupBy("low", "high").count()
+    within = circles.select("relay", F.col("relay").alias("other"), "extra").distinct()
+    between = met.select("low", "high", extra).union(met.select("high", "low", extra))
+    return circles.drop("extra"), within.union(between)
 
 
 def _both_ways_with_loops(pairs: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.operators.joins import oversized_groups, skew_join, with_tiles
+from patentloom.operators.joins import oversized_groups, skew_join, spread
 
 
 def member_pairs(members: DataFrame, group: str, member: str, tile_rows: int = 256) -> DataFrame:
@@ -13,17 +13,20 @@ def member_pairs(members: DataFrame, group: str, member: str, tile_rows: int = 2
     cell of their own. No task holds more than two tiles of a group, and the pairs of one huge group
     are made all over the cluster. A group of ordinary size is a single cell.
     """
-    tiles = F.col("tiles")
-    visits = with_tiles(members, oversized_groups(members, group, tile_rows), group).select(
+    oversized, count = oversized_groups(members, group, tile_rows)
+    tiles, home, away = F.col("tiles"), F.col("home"), F.col("away")
+    sized = members.withColumn("tiles", F.lit(1))
+    if count:
+        sized = skew_join(members, oversized, group, "left").fillna(1, "tiles")
+    visits = sized.select(
         group,
         F.col(member).alias("member"),
         F.pmod(F.xxhash64(member), tiles).alias("home"),
         F.explode(F.sequence(F.lit(0), tiles - 1)).alias("away"),
-    )
-    home, away = F.col("home"), F.col("away")
-    cells = visits.groupBy(
-        group, F.least(home, away).alias("row"), F.greatest(home, away).alias("column")
-    ).agg(
+    ).withColumns({"row": F.least(home, away), "column": F.greatest(home, away)})
+    if count:
+        visits = spread(visits, group, "row", "column")
+    cells = visits.groupBy(group, "row", "column").agg(
         F.collect_list(F.when(home <= away, F.col("member"))).alias("ones"),
         F.collect_list(F.when(home >= away, F.col("member"))).alias("others"),
     )

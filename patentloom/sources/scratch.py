@@ -69,11 +69,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
-    """`materialize`, and one aggregate of the rows taken during the same pass; 0 if it is null."""
+def materialize_observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, float]]:
+    """`materialize`, and named aggregates of the rows taken during the same pass; 0 for null."""
     observation = Observation()
-    table = materialize(rows.observe(observation, measure.alias("value")))
-    return table, observation.get.get("value") or 0
+    named = [measure.alias(name) for name, measure in measures.items()]
+    table = materialize(rows.observe(observation, *named))
+    observed = observation.get
+    return table, {name: observed.get(name) or 0 for name in measures}
+
+
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
+    """`materialize_observed` with a single aggregate."""
+    table, measures = materialize_observed(rows, value=measure)
+    return table, measures["value"]
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
