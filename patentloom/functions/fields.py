@@ -15,23 +15,24 @@ _FIELD = f"(?:{_QUOTED}|{_LITERAL})"
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of one line, empty ones as null; null if the line is empty or badly quoted.
+    """The fields of one line, empty ones as null; null if the line is empty or badly quoted."""
+    return F.transform(F.when(line != "", field_tokens(line)), unquote)
+
+
+def field_tokens(record: Column) -> Column:
+    """The fields of a record as they are written; null if it is badly quoted.
 
     A field that starts with a double quote must end with one, doubles its inner quotes and may
-    hold tabs. Any other field is literal, quotes included.
+    hold tabs and line breaks. Any other field is literal, quotes included.
     """
-    tokens = (
-        F.when(line == "", None)
-        .when(~line.contains('"'), F.split(line, "\t"))
-        .when(
-            line.rlike(rf"\A{_FIELD}(?:\t{_FIELD})*+\z"),
-            F.regexp_extract_all(F.concat(line, F.lit("\t")), F.lit(rf"\G({_FIELD})\t"), 1),
-        )
+    return F.when(~record.contains('"'), F.split(record, "\t")).when(
+        record.rlike(rf"\A{_FIELD}(?:\t{_FIELD})*+\z"),
+        F.regexp_extract_all(F.concat(record, F.lit("\t")), F.lit(rf"\G({_FIELD})\t"), 1),
     )
-    return F.transform(tokens, _unquote)
 
 
-def _unquote(token: Column) -> Column:
+def unquote(token: Column) -> Column:
+    """The value of one of the `field_tokens`; null if it is empty."""
     inner = token.substr(F.lit(2), F.length(token) - 2)
     return (
         F.when(token.isin("", '""'), None)
@@ -50,6 +51,12 @@ def closes_quote(line: Column) -> Column:
     return line.contains('"') & line.rlike(rf'\A{_INSIDE_QUOTES}"(?:\t{_FIELD})*+\r?\z')
 
 
+def stays_in_quote(line: Column) -> Column:
+    """Whether a line that starts inside a quoted field is well formed and ends inside one."""
+    reopening = rf'"(?:\t{_FIELD}(?=\t))*+\t"{_INSIDE_QUOTES}'
+    return ~line.contains('"') | line.rlike(rf"\A{_INSIDE_QUOTES}(?:{reopening})?\z")
+
+
 def named(column: str) -> Column:
     """The column with exactly this name, even if a file's header put dots or backticks in it."""
     return F.expr("`" + column.replace("`", "``") + "`")

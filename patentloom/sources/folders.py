@@ -1,5 +1,8 @@
 """The few file system questions that Spark's readers and writers do not answer."""
 
+from collections.abc import Iterable
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -34,10 +37,12 @@ def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return [entry.getPath().getName().removeprefix(prefix) for entry in entries]
 
 
-def largest_file(spark: SparkSession, path: str) -> int:
-    """The size in bytes of a file, or of the largest file in a folder."""
+def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
+    """Create or replace one small UTF-8 file."""
+    content = "".join(f"{line}\n" for line in lines).encode()
     file_system, location = resolve(spark, path)
-    return max((entry.getLen() for entry in file_system.listStatus(location)), default=0)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(content)
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -2,22 +2,35 @@
 
 import csv
 from dataclasses import dataclass
+from typing import NoReturn
+from urllib import parse
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
-from patentloom.functions.fields import closes_quote, named, opens_quote
-from patentloom.operators.ordering import OrderedRows
-from patentloom.sources import folders
-from patentloom.sources.scratch import materialize, materialize_measured
+from patentloom.functions.fields import (
+    closes_quote,
+    field_tokens,
+    opens_quote,
+    stays_in_quote,
+    unquote,
+)
+from patentloom.operators.joins import narrow_join, sized_for_join
+from patentloom.sources.line_breaks import record_pieces
+from patentloom.sources.scratch import materialize_measured, materialize_observed
 
 # A line number has 30 bits for the file split and 33 for Spark's row counter within a task.
 _SPLIT_SLOTS = 2**30
 _ROW_BITS = 33
 
-_DIALECT = {"sep": "\t", "escape": '"'}
+
+class MalformedInputError(ValueError):
+    """A line of an input file cannot be read. Lines are counted from 1, the header included."""
+
+    def __init__(self, file: str, line: int, reason: str):
+        super().__init__(f"{file}, line {line}: {reason}")
+        self.file, self.line, self.reason = file, line, reason
 
 
 @dataclass(frozen=True)
@@ -27,11 +40,9 @@ class TsvFormat:
     Attributes:
         null_tokens: Texts to read as missing, besides the empty field. None by default, because
             'NA' is a country and 'Null' a surname.
-        task_bytes: The largest file that is left to a single task.
     """
 
     null_tokens: tuple[str, ...] = ()
-    task_bytes: int = 128 * 2**20
 
 
 DEFAULT_FORMAT = TsvFormat()
@@ -40,29 +51,36 @@ DEFAULT_FORMAT = TsvFormat()
 def read_tsv(spark: SparkSession, path: str, tsv_format: TsvFormat = DEFAULT_FORMAT) -> DataFrame:
     """Read a file, or a folder of parts with the same header, with every column as text.
 
-    The added `line_no` is unique and rises in file order, with parts taken in name order. It has
-    gaps, which is what lets every task number its rows without a shuffle.
+    One rule holds at every size. A record ends at the first line feed outside quotes, with or
+    without a carriage return before it. Empty lines are skipped and missing fields are null. Bad
+    quoting, a quote that is never closed, surplus fields and a part with another header raise
+    `MalformedInputError` at once, so no record is ever lost in silence.
 
-    Quoted fields may hold line breaks. Spark's CSV reader then gives each file to one task, and in
-    a file with Windows line ends it alters the breaks inside fields. Large files and such files
-    are therefore read as lines, by many tasks, and the few broken records are joined up again.
+    The added `line_no` is unique and rises in file order, with parts taken in name order. It has
+    gaps, which is what lets every task number its rows without a shuffle. The text is parsed once,
+    by many tasks, into a scratch table. Only the lines of records that span several are shuffled.
     """
-    lines = spark.read.text(path, lineSep="\n")
-    first = lines.first()
+    scanned = spark.read.text(path, lineSep="\n")
+    first = scanned.first()
     if first is None:
         return spark.range(0).toDF("line_no")
     header = first.value.removesuffix("\r")
-    names = next(csv.reader([header], delimiter="\t"))
-    schema = _text_schema(names or [""])
-    is_regular = header == first.value and names == schema.names
-    if is_regular and folders.largest_file(spark, path) <= tsv_format.task_bytes:
-        reader = spark.read.schema(schema).options(**_DIALECT)
-        records = _numbered(reader.csv(path, header=True, enforceSchema=False, multiLine=True))
-    else:
-        records = _parsed(_record_texts(lines, header), schema)
-    missing = ("", *tsv_format.null_tokens)
-    values = [F.when(~named(name).isin(*missing), named(name)) for name in schema.names]
-    return records.select("line_no", *values).toDF("line_no", *schema.names)
+    names = _column_names(next(csv.reader([header], delimiter="\t")) or [""])
+    fields = [f"field_{place}" for place in range(len(names))]
+
+    lines, found = materialize_observed(
+        _parsed_lines(numbered_lines(scanned), header, fields),
+        openings=F.count_if("opens"),
+        faults=F.count("fault"),
+    )
+    records = _without_headers(lines)
+    if found["openings"]:
+        records = _with_lines_rejoined(records, lines, fields)
+    elif found["faults"]:
+        _refuse_faults(records, lines)
+    missing = tsv_format.null_tokens
+    values = [F.when(~F.col(name).isin(*missing), F.col(name)) for name in fields]
+    return records.where(~F.col("is_empty")).select("line_no", *values).toDF("line_no", *names)
 
 
 def place_in_file(metadata: Column, file_count: int = 1) -> Column:
@@ -80,24 +98,15 @@ def place_in_file(metadata: Column, file_count: int = 1) -> Column:
     return F.shiftleft(own_slot, _ROW_BITS) + F.monotonically_increasing_id() % 2**_ROW_BITS
 
 
-def _text_schema(names: list[str]) -> StructType:
-    """Text columns with these names. One that is empty or already taken becomes `_c<place>`."""
-    schema, taken = StructType(), {"", "line_no"}
-    for place, name in enumerate(names):
-        schema.add(f"_c{place}" if name.lower() in taken else name, StringType())
-        taken.add(name.lower())
-    return schema
-
-
-def _numbered(scanned: DataFrame) -> DataFrame:
+def numbered_lines(scanned: DataFrame) -> DataFrame:
     """The rows of a file scan with their `line_no`, and the `_file` that they come from."""
     # Where there is no host, the listing says file:///a and the scan says file:/a.
     files = sorted(uri.replace(":///", ":/", 1) for uri in scanned.inputFiles())
     metadata = F.col("_metadata")
     placed = scanned.withColumns(
-        {"_file": metadata["file_path"], "line_no": place_in_file(metadata, len(files))}
+        {"_file": metadata["file_path"], "line_no": place_in_file(metadata, len(files) or 1)}
     )
-    if len(files) == 1:
+    if len(files) <= 1:
         return placed
     span = (_SPLIT_SLOTS // len(files)) << _ROW_BITS
     starts = pa.table({"_file": files, "_start": [rank * span for rank in range(len(files))]})
@@ -106,57 +115,109 @@ def _numbered(scanned: DataFrame) -> DataFrame:
     return shifted.withColumn("line_no", start + F.col("line_no")).drop("_start")
 
 
-def _parsed(texts: DataFrame, schema: StructType) -> DataFrame:
-    # The parser takes a NUL in the last field for the end of its input, so a spare field follows.
-    padded = _text_schema([*schema.names, ""])
-    fields = F.from_csv(F.concat("value", F.lit("\t")), F.lit(padded.json()), _DIALECT)
-    # Behind a generator, a record is parsed once and not again for every filter that follows.
-    return texts.select("line_no", F.inline(F.array(fields)))
-
+def _column_names(headers: list[str]) -> list[str]:
+    """The headers, except that one that is empty or already taken becomes `_c<place>`."""
+    names, taken = [], {"", "line_no"}
+    for place, header in enumerate(headers):
+        names.append(f"_c{place}" if header.lower() in taken else header)
+        taken.add(header.lower())
+    return names
 
-def _record_texts(scanned: DataFrame, header: str) -> DataFrame:
-    """(line_no, value) with the whole text of each data record, from a scan of lines."""
-    text = F.col("value")
-    marks = {"opens": opens_quote(text), "closes": closes_quote(text)}
-    lines, broken = materialize_measured(_numbered(scanned).withColumns(marks), F.count_if("opens"))
-    records = _rejoined(lines) if broken else lines.select("line_no", "value")
 
-    first_lines = lines.groupBy("_file").agg(F.min("line_no").alias("line_no"))
-    foreign = F.raise_error(F.concat("_file", F.lit(" has another header than the other parts.")))
-    is_data = F.when(F.isnull("_file"), text != "").when(text == header, False).otherwise(foreign)
+def _parsed(texts: DataFrame, fields: list[str]) -> DataFrame:
+    """Read each `value` as a whole record: add its fields, `is_empty` and its `fault`, if any."""
+    value, tokens = F.col("value"), F.col("tokens")
+    record = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    has_surplus = F.size(tokens) > len(fields)
+    fault = F.when(tokens.isNull(), "bad quoting").when(has_surplus, "surplus fields")
     return (
-        records.withColumn("value", F.regexp_replace(text, r"\r\z", ""))
-        .join(materialize(first_lines), "line_no", "left")
-        .where(is_data)
+        texts.withColumn("record", record)
+        .withColumn("tokens", field_tokens(F.col("record")))
+        .select(
+            "*",
+            (F.col("record") == "").alias("is_empty"),
+            fault.alias("fault"),
+            *[unquote(F.get(tokens, place)).alias(name) for place, name in enumerate(fields)],
+        )
     )
 
 
-def _rejoined(lines: DataFrame) -> DataFrame:
-    """(line_no, value), where the lines of each broken record have become one.
+def _parsed_lines(lines: DataFrame, header: str, fields: list[str]) -> DataFrame:
+    """Each line read as a record, and what is needed should it prove to be a piece of one.
 
-    Whether a line ends inside quotes depends on all lines before it. A line that can only open or
-    only close a field settles the matter, one that could do either reverses it, and any other
-    changes nothing. So it is the last settled state, reversed once for each line since.
+    Its `text` is kept only if it could be such a piece and its fields do not spell it out.
     """
-    opens, closes, flips = F.col("opens"), F.col("closes"), F.col("flips")
-    inside = F.pmod(F.coalesce("settled", F.lit(0)) + flips, 2) == 1
-    split = F.shiftright("line_no", _ROW_BITS)
-    states = (
-        OrderedRows.presliced(lines, split, F.col("line_no"), ["_file"])
-        .annotate(running_sum={"flips": (opens & closes).cast("int")})
-        .annotate(latest={"settled": F.when(opens != closes, opens.cast("int") - flips)})
-        .annotate(previous={"continues": inside}, running_sum={"ended": (~inside).cast("int")})
-    )
-    pieces = materialize(
-        states.rows.where(inside | F.col("continues")).select(
-            "line_no", (F.col("ended") + inside.cast("int")).alias("record")
-        )
+    value, opens, closes, stays = map(F.col, ("value", "opens", "closes", "stays"))
+    marks = {
+        "opens": opens_quote(value),
+        "closes": closes_quote(value),
+        "stays": stays_in_quote(value),
+    }
+    is_plain = ~value.contains('"') & (F.size("tokens") == len(fields))
+    return _parsed(lines.withColumns(marks), fields).select(
+        "line_no",
+        "_file",
+        "is_empty",
+        "fault",
+        *fields,
+        *marks,
+        (F.col("record") == header).alias("is_header"),
+        value.endswith("\r").alias("has_return"),
+        F.when(~is_plain & (opens | closes | stays), value).alias("text"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
-    mended = (
-        lines.join(pieces, "line_no")
-        .groupBy("_file", "record")
-        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("value"))
+
+
+def _without_headers(lines: DataFrame) -> DataFrame:
+    """All lines but the first of each part, which must be the header."""
+    line_no, is_header = F.col("line_no"), F.col("is_header")
+    firsts = lines.groupBy("_file").agg(
+        F.min(line_no).alias("line_no"),
+        F.min(F.when(is_header, line_no)).alias("first_header"),
+        F.count_if(is_header).alias("headers"),
     )
-    unbroken = lines.join(pieces, "line_no", "left_anti")
-    return unbroken.select("line_no", "value").union(mended.select("line_no", "value"))
+    foreign = F.when(~line_no.eqNullSafe(F.col("first_header")), line_no)
+    first_foreign, most_headers = firsts.agg(F.min(foreign), F.max("headers")).first()
+    if first_foreign is not None:
+        _refuse(lines, first_foreign, "another header than in the other parts")
+    if most_headers == 1:
+        return lines.where(~is_header)
+    return narrow_join(lines, firsts.select(line_no), "line_no", "left_anti")
+
+
+def _with_lines_rejoined(records: DataFrame, lines: DataFrame, fields: list[str]) -> DataFrame:
+    """Replace the pieces of each record that spans lines by the whole.
+
+    A record's pieces are gathered only after a count has shown that its quotes close properly. So
+    a stray quote gives one fault, and does not draw the rest of the file into one task.
+    """
+    places, _ = sized_for_join(record_pieces(lines, F.shiftright("line_no", _ROW_BITS)))
+    pieces = lines.join(places, "line_no")
+    fits = (F.col("line_no") == F.col("start")) | F.col("stays") | F.col("closes")
+    ends = (F.col("line_no") != F.col("start")) & F.col("closes")
+    verdicts = pieces.groupBy("start").agg((F.bool_and(fits) & F.bool_or(ends)).alias("is_sound"))
+    singles = records.join(places, "line_no", "left_anti")
+    unsound = verdicts.where(~F.col("is_sound")).select("start", F.lit("a quote is left open"))
+    _refuse_faults(singles.select("line_no", "fault").union(unsound), lines)
+
+    spelled = F.concat_ws("\t", *[F.coalesce(name, F.lit("")) for name in fields])
+    text = F.coalesce("text", F.concat(spelled, F.when(F.col("has_return"), "\r").otherwise("")))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", text.alias("text"))))["text"]
+    joined = pieces.groupBy("start").agg(F.array_join(in_order, "\n")).toDF("line_no", "value")
+    columns = ["line_no", "is_empty", "fault", *fields]
+    mended, faults = materialize_measured(_parsed(joined, fields).select(columns), F.count("fault"))
+    if faults:
+        _refuse_faults(mended, lines)
+    return singles.select(columns).union(mended)
+
+
+def _refuse_faults(records: DataFrame, lines: DataFrame) -> None:
+    """Raise for the first of the records that has a `fault`."""
+    faults = records.where(F.isnotnull("fault")).select("line_no", "fault")
+    if first := faults.orderBy("line_no").first():
+        _refuse(lines, *first)
+
+
+def _refuse(lines: DataFrame, line_no: int, reason: str) -> NoReturn:
+    so_far = lines.where(F.col("line_no") <= line_no).groupBy("_file")
+    file, line, _ = so_far.agg(F.count("*"), F.max("line_no")).orderBy(-3).first()
+    raise MalformedInputError(parse.unquote(file), line, reason)

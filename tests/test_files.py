@@ -15,10 +15,11 @@ from patentloom.sources.inputs import MissingInputError, read_input
 from patentloom.sources.scratch import (
     materialize,
     materialize_counted,
+    release,
     scratch_scope,
     shared_folder,
 )
-from patentloom.sources.tsv import TsvFormat, read_tsv
+from patentloom.sources.tsv import MalformedInputError, TsvFormat, read_tsv
 from tests.comparison import assert_same_rows, in_order
 from tests.samples import frame
 
@@ -30,8 +31,6 @@ AWKWARD_TEXTS = [
     "long " * 300_000,
 ]
 
-WHOLE_AND_SPLIT = [TsvFormat(), TsvFormat(task_bytes=0)]
-
 
 def write_tsv(path, header, rows, **dialect) -> str:
     with open(path, "w", newline="", encoding="utf-8") as file:
@@ -63,13 +62,12 @@ def test_tsv_values_arrive_unchanged(spark, tmp_path, quoting, line_end):
     assert in_file_order(records) == rows
 
 
-@pytest.mark.parametrize("tsv_format", WHOLE_AND_SPLIT)
-def test_sloppy_tsv(spark, tmp_path, tsv_format):
+def test_sloppy_tsv(spark, tmp_path):
     path = tmp_path / "patents.tsv"
     header = "\ufeff\tid\ttitle\tID\tline_no\n"
-    lines = '0\t1\t5" pipe\n\n1\t2\tbore 5"\n2\t3\t"\n"\t\t9\tsurplus\n3\t4'
+    lines = '0\t1\t5" pipe\n\n1\t2\tbore 5"\n2\t3\t"\n"\t\t9\n3\t4'
     path.write_text(header + lines, "utf-8")
-    records = read_tsv(spark, str(path), tsv_format)
+    records = read_tsv(spark, str(path))
     assert records.columns == ["line_no", "_c0", "id", "title", "_c3", "_c4"]
     assert [row[1:3] for row in in_file_order(records)] == [
         ("1", '5" pipe'),
@@ -91,22 +89,57 @@ def test_compressed_tsv(spark, tmp_path):
     assert in_file_order(read_tsv(spark, str(path))) == [("1", "Two\nlines"), ("2", None)]
 
 
-@pytest.mark.parametrize("tsv_format", WHOLE_AND_SPLIT)
-def test_records_keep_their_order_over_parts_and_splits(spark, small_splits, tmp_path, tsv_format):
+def test_records_keep_their_order_over_parts_and_splits(spark, small_splits, tmp_path):
     texts = ["plain", "two\nlines", "\n", '"\n"', "id\ttext", "\n\t\n"]
     rows = [(str(number), texts[number % len(texts)]) for number in range(3000)]
     rows[1000] = ("1000", "longer than a split\n" * 700)
     for name, part in [("a 1+.tsv", rows[:50]), ("b%.tsv", rows[50:2900]), ("c.tsv", rows[2900:])]:
         write_tsv(tmp_path / name, ["id", "text"], part, lineterminator="\n")
-    assert in_file_order(read_tsv(spark, str(tmp_path), tsv_format)) == rows
+    assert in_file_order(read_tsv(spark, str(tmp_path))) == rows
 
 
-@pytest.mark.parametrize("tsv_format", WHOLE_AND_SPLIT)
-def test_parts_with_different_headers_are_refused(spark, tmp_path, tsv_format):
+def test_parts_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "a.tsv").write_text("id\ttitle\n1\tValve\n")
     (tmp_path / "b.tsv").write_text("title\tid\nPump\t2\n")
-    with pytest.raises(Exception, match="header"):
-        read_tsv(spark, str(tmp_path), tsv_format).collect()
+    with pytest.raises(MalformedInputError, match="b.tsv, line 1: another header"):
+        read_tsv(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("quote", ['"', ""])
+@pytest.mark.parametrize(
+    "bad_line, later_break, reason",
+    [
+        ('"1500"\t"Cut sho', False, "a quote is left open"),
+        ('"1500"\t"Cut sho', True, "a quote is left open"),
+        ('1500\t"Closed" early', False, "bad quoting"),
+        ("1500\tValve\tone too many", True, "surplus fields"),
+        ('1500\t"Two\nlines"\tone too many', False, "surplus fields"),
+    ],
+)
+def test_a_malformed_line_is_named(
+    spark, small_splits, tmp_path, quote, bad_line, later_break, reason
+):
+    lines = [f"{quote}{number}{quote}\t{quote}Valve{quote}" for number in range(2000)]
+    lines[1500] = bad_line
+    if later_break:
+        lines[1900] = '1900\t"A proper\nline break"'
+    (tmp_path / "a.tsv").write_text("id\ttitle\n0\tPump\n")
+    (tmp_path / "b c.tsv").write_text("\n".join(["id\ttitle", *lines]))
+    with pytest.raises(MalformedInputError, match=f"/b c.tsv, line 1502: {reason}"):
+        read_tsv(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("header_end", ["\n", "\r\n"])
+def test_line_ends_may_be_mixed(spark, small_splits, tmp_path, header_end):
+    rows = [(str(number), "2018-06-19") for number in range(1500)]
+    lines = [f"{number}\t{day}" + ("\r\n" if int(number) % 3 else "\n") for number, day in rows]
+    (tmp_path / "days.tsv").write_bytes("".join([f"id\tday{header_end}", *lines]).encode())
+    assert in_file_order(read_tsv(spark, str(tmp_path))) == rows
+
+
+def test_a_record_that_equals_the_header_is_a_record(spark, tmp_path):
+    path = write_tsv(tmp_path / "words.tsv", ["word"], [("a",), ("word",)])
+    assert in_file_order(read_tsv(spark, path)) == [("a",), ("word",)]
 
 
 def test_a_missing_input_names_what_was_looked_for(spark, tmp_path):
@@ -164,6 +197,16 @@ def test_a_scope_deletes_its_own_scratch_tables_and_no_others(spark):
     assert earlier.count() == 3
 
 
+def test_only_a_scratch_table_itself_can_be_released(spark, tmp_path):
+    foreign = published.write_parquet(spark.range(3), str(tmp_path))
+    scratch = materialize(foreign)
+    files = scratch.inputFiles()
+    release(foreign, scratch.select("id"))
+    assert foreign.count() == scratch.count() == 3
+    release(scratch)
+    assert not any(folders.exists(spark, file) for file in files)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
