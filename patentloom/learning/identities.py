@@ -18,7 +18,7 @@ from patentloom.model.cleaning import FIRST_NAME, LAST_NAME
 from patentloom.model.corpus import Corpus
 from patentloom.operators.dedup import last_rows
 from patentloom.operators.frames import complete, stack_labelled
-from patentloom.operators.joins import skew_join
+from patentloom.operators.joins import skew_join, tiled_join
 from patentloom.operators.ranking import best_two
 from patentloom.sources.scratch import materialize, materialize_counted, materialize_measured
 
@@ -56,7 +56,7 @@ def resolve_inventor_identities(spark: SparkSession, data_dir: str) -> DataFrame
     clues = materialize(_clues(corpus, records, profiles))
     candidates = _with_name_odds(_candidates(profiles, clues), profiles, population)
     evidence = _compare(candidates, clues).join(F.broadcast(_agreement(profiles, clues)), "kind")
-    links = _follow(_best_links(evidence, population))
+    links = _people(_best_links(evidence, population), clues)
 
     person = F.coalesce(F.substr("anchor", F.lit(len(_ID) + 1)), given)
     resolution = (
@@ -91,7 +91,7 @@ def _clues(corpus: Corpus, records: DataFrame, profiles: DataFrame) -> DataFrame
     lead_partner = F.coalesce(F.nullif("best.profile", "profile"), "runner_up.profile")
     values = {
         "place": skew_join(homes, corpus.places, "location_id", "left").select("profile", town),
-        "company": skew_join(seats, corpus.company_links.distinct(), "patent_id").drop("patent_id"),
+        "company": tiled_join(seats, corpus.company_links, "patent_id").drop("patent_id"),
         "partner": skew_join(seats, seniors, "patent_id").select("profile", lead_partner),
         SAME_PATENT: seats,
     }
@@ -182,7 +182,7 @@ def _compare(candidates: DataFrame, clues: DataFrame) -> DataFrame:
 
 
 def _best_links(evidence: DataFrame, population: int) -> DataFrame:
-    """(profile, anchor): each profile's likeliest candidate, if it is likely enough."""
+    """(profile, anchor, log_odds): each profile's likeliest candidate, if it is likely enough."""
     agrees, agreement = F.isnotnull("holders"), F.col("agreement")
     is_veto = F.col("kind") == SAME_PATENT
     ratio = F.when(agrees, agreement * population / F.col("holders")).otherwise(1 - agreement)
@@ -193,14 +193,39 @@ def _best_links(evidence: DataFrame, population: int) -> DataFrame:
         F.bool_or(is_veto & agrees).alias("vetoed"),
     )
     likely = scored.where(~F.col("vetoed") & (F.col("log_odds") >= math.log(LINK_ODDS)))
-    return last_rows(likely, "profile", ["log_odds", "anchor"]).select("profile", "anchor")
+    return last_rows(likely, "profile", ["log_odds", "anchor"]).drop("vetoed")
+
+
+def _people(links: DataFrame, clues: DataFrame) -> DataFrame:
+    """(profile, anchor): the links followed to their ends, less those that merge co-inventors.
+
+    Two ids of one patent may reach the same person by different ways. The one with the likelier
+    link stays, the links of the others are cut, and the rest are followed again until none clash.
+    """
+    has_id = F.col("profile").startswith(_ID)
+    seats = clues.where((F.col("kind") == SAME_PATENT) & has_id).select("profile", "clue")
+    claim = F.struct(F.coalesce("log_odds", F.lit(math.inf)), "profile")
+    while True:
+        links = materialize(links)
+        ends = _follow(links)
+        claims = skew_join(seats, ends, "profile", "left").select(
+            "profile", "clue", F.coalesce("anchor", "profile").alias("person"), claim.alias("claim")
+        )
+        best, rivals = F.max("claim").alias("best"), F.count("*").alias("rivals")
+        contested = claims.groupBy("clue", "person").agg(best, rivals).where("rivals > 1")
+        beaten = skew_join(claims, contested, ["clue", "person"]).where("claim < best")
+        losers, count = materialize_counted(beaten.select("profile").distinct())
+        if not count:
+            return ends.drop("log_odds")
+        links = links.join(losers, "profile", "left_anti")
 
 
 def _follow(links: DataFrame) -> DataFrame:
     """Follow links to their end by pointer doubling. They lead to better standing, never back."""
     links, moved = materialize_counted(links)
     while moved:
-        jumped = skew_join(links, links.toDF("anchor", "next"), "anchor", "left")
+        onward = links.select("profile", "anchor").toDF("anchor", "next")
+        jumped = skew_join(links, onward, "anchor", "left")
         jumped, moved = materialize_measured(jumped, F.count("next"))
-        links = jumped.select("profile", F.coalesce("next", "anchor").alias("anchor"))
+        links = jumped.select("profile", "log_odds", F.coalesce("next", "anchor").alias("anchor"))
     return links

@@ -43,6 +43,8 @@ def cluster_companies(
     k = mixes.select("mix").distinct().limit(segments).count()
     if k < 2:
         return mixes.select("company_id", "patent_count", F.lit(0).alias("cluster"))
-    kmeans = KMeans(k=k, initSteps=k, maxIter=50, tol=1e-3, seed=seed, predictionCol="cluster")
+    # Lloyd's iteration always settles, so only the tolerance ends it.
+    kmeans = KMeans(k=k, initSteps=k, maxIter=2**31 - 1, tol=1e-3, seed=seed)
+    kmeans.setPredictionCol("cluster")
     points = mixes.withColumn("features", array_to_vector(F.col("mix")))
     return kmeans.fit(points).transform(points).select("company_id", "patent_count", "cluster")

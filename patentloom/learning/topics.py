@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patentloom.functions.ratios import percent
 from patentloom.functions.text import title_terms
 from patentloom.model.cleaning import YEAR_OF_BAD_DATE
 from patentloom.model.corpus import Corpus
-from patentloom.sources.scratch import materialize_counted
-
-# The model has this many terms at most, which bounds it at 0.5 MB per topic. Every title is used.
-MAX_TERMS = 2**16
+from patentloom.operators.joins import skew_join
+from patentloom.sources.scratch import materialize_counted, materialize_observed, release
 
 # A word in more than this share of titles is boilerplate, such as 'method' or 'for'.
 BOILERPLATE_SHARE = 0.05
@@ -30,110 +25,107 @@ NO_TOPIC = -1
 class TopicModel:
     """A mixture of unigrams (Nigam et al., 2000): a title is short, so it has a single topic.
 
+    The model is a table that is joined to the titles' words, so the vocabulary has no limit.
+
     Attributes:
-        vocabulary: The terms, commonest first.
-        counts: The expected occurrences of each term (rows) under each topic (columns).
+        counts: (term, topic_0, topic_1, ...): each term's expected occurrences under each topic.
+        totals: Per topic column, its sum after adding one for every term.
+        likelihood: The log likelihood of the titles under the model before this one.
     """
 
-    vocabulary: pa.Array
-    counts: np.ndarray
+    counts: DataFrame
+    totals: dict[str, float]
+    likelihood: float
 
     @classmethod
     def fit(
-        cls, titles: DataFrame, vocabulary: pa.Array, topics: int, passes: int, seed: int
+        cls, words: DataFrame, vocabulary: DataFrame, topics: int, tolerance: float, seed: int
     ) -> TopicModel:
-        """Expectation maximisation over the `terms` of all titles, one Spark job per pass."""
-        noise = np.random.default_rng(seed).gamma(20.0, size=(len(vocabulary), topics))
-        model = cls(vocabulary, noise)
-        for _ in range(passes if len(vocabulary) else 0):
-            model = cls(vocabulary, model._expected_counts(titles))
-        return model
-
-    def top_terms(self, n: int = 8) -> list[str]:
-        """For each topic, its `n` commonest terms in one text."""
-        commonest = np.argsort(-self.counts, axis=0, kind="stable")[:n].T
-        return [" ".join(self.vocabulary.take(rows).to_pylist()) for rows in commonest]
-
-    def assign(self, titles: DataFrame) -> DataFrame:
-        """Replace `terms` by the likeliest `topic`, or by `NO_TOPIC` if no term is known."""
-        infer = self._inference()
-
-        def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows, _, chances = infer(batch)
-                topic = np.full(batch.num_rows, NO_TOPIC, np.int32)
-                topic[rows] = chances.argmax(axis=1)[rows]
-                yield batch.drop_columns("terms").append_column("topic", pa.array(topic))
-
-        schema = titles.drop("terms").withColumn("topic", F.lit(None).cast("int")).schema
-        return titles.mapInArrow(label, schema)
-
-    def _expected_counts(self, titles: DataFrame) -> np.ndarray:
-        infer, shape = self._inference(), self.counts.shape
-        topics = [f"topic_{topic}" for topic in range(shape[1])]
-
-        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros(shape)
-            for batch in batches:
-                rows, terms, chances = infer(batch)
-                for topic, of_rows in enumerate(chances.T):
-                    counts[:, topic] += np.bincount(terms, of_rows[rows], len(counts))
-            seen = np.flatnonzero(counts.any(axis=1))
-            yield pa.record_batch([seen, *counts[seen].T], ["term", *topics])
-
-        schema = ", ".join(["term long", *[f"{topic} double" for topic in topics]])
-        tallies = titles.select("terms").mapInArrow(tally, schema)
-        sums = tallies.groupBy("term").sum(*topics).toArrow()
-        counts = np.zeros(shape)
-        counts[sums["term"].to_numpy()] = np.column_stack(sums.columns[1:])
-        return counts
-
-    def _inference(self) -> Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For tasks: the rows and terms of known words, and each row's topic chances."""
-        vocabulary, smoothed = self.vocabulary, self.counts + 1
-        log_chances = np.log(smoothed / smoothed.sum(axis=0))
-
-        def infer(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            found = pc.index_in(batch["terms"].flatten(), vocabulary)
-            rows = pc.list_parent_indices(batch["terms"]).filter(found.is_valid()).to_numpy()
-            terms = found.drop_null().to_numpy()
-            scores = np.column_stack(
-                [np.bincount(rows, of_terms[terms], batch.num_rows) for of_terms in log_chances.T]
-            )
-            chances = np.exp(scores - scores.max(axis=1, keepdims=True))
-            return rows, terms, chances / chances.sum(axis=1, keepdims=True)
-
-        return infer
-
-
-def theme_vocabulary(titles: DataFrame, max_titles: float) -> pa.Array:
-    """The commonest terms that occur in at least two titles and in at most `max_titles`."""
-    counts = titles.select(F.explode("terms").alias("term")).groupBy("term").count()
-    telling = counts.where(F.col("count").between(2, max_titles))
-    commonest = telling.orderBy(F.desc("count"), "term").limit(MAX_TERMS)
-    return commonest.toArrow()["term"].combine_chunks()
+        """Expectation maximisation over all (title, term) `words` that are in the vocabulary.
+
+        It ends when the gain in likelihood is both shrinking and below the share `tolerance`.
+        """
+        names = [f"topic_{topic}" for topic in range(topics)]
+        noise = [F.pmod(F.xxhash64("term", F.lit(f"{name}/{seed}")), 1000) / 50 for name in names]
+        guessed = vocabulary.select("term", F.lit(0.0), *[10 + drawn for drawn in noise])
+        model = cls._stored(guessed.toDF("term", "likelihood", *names))._improved(words)
+        gain = -math.inf
+        while True:
+            former, former_gain = model.likelihood, gain
+            model = model._improved(words)
+            gain = model.likelihood - former
+            if gain <= max(0, min(former_gain, tolerance * abs(former))):
+                return model
+
+    def top_terms(self, n: int = 8) -> DataFrame:
+        """(topic, top_terms): each topic's `n` commonest terms in one text."""
+        counts = self.counts.select("term", F.posexplode(F.array(*self.totals)).alias("topic", "n"))
+        rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("n"), "term"))
+        in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
+        leading = counts.withColumn("rank", rank).where(F.col("rank") <= n)
+        return leading.groupBy("topic").agg(F.array_join(in_order, " ").alias("top_terms"))
+
+    def assign(self, words: DataFrame) -> DataFrame:
+        """(title, topic): the likeliest topic of each title that has a known term."""
+        topic = F.array_position(F.array(*self.totals), F.col("peak")).cast("int") - 1
+        return self._scored(words).select("title", topic.alias("topic"))
+
+    @classmethod
+    def _stored(cls, counts: DataFrame) -> TopicModel:
+        sums = {name: F.sum(F.col(name) + 1) for name in counts.columns[2:]}
+        table, totals = materialize_observed(counts, likelihood=F.sum("likelihood"), **sums)
+        likelihood = totals.pop("likelihood")
+        return cls(table, totals, likelihood)
+
+    def _scored(self, words: DataFrame, *more: Column) -> DataFrame:
+        """Per title, its log probability under each topic and the `peak` of these."""
+        scores = [
+            F.expr(f"sum(log1p({name})) - count(*) * {math.log(total or 1)}D AS {name}")
+            for name, total in self.totals.items()
+        ]
+        titles = skew_join(words, self.counts, "term").groupBy("title").agg(*scores, *more)
+        return titles.withColumn("peak", F.array_max(F.array(*self.totals)))
+
+    def _improved(self, words: DataFrame) -> TopicModel:
+        """The model after one more pass. This one's table is released."""
+        odds = {name: F.expr(f"exp({name} - peak)") for name in self.totals}
+        shares = [F.expr(f"sum({name} / odds) AS {name}") for name in self.totals]
+        improved = self._stored(
+            self._scored(words, F.collect_list("term").alias("terms"))
+            .withColumns(odds)
+            .select("*", F.expr(" + ".join(odds)).alias("odds"), F.explode("terms").alias("term"))
+            .groupBy("term")
+            .agg(F.expr("sum((peak + log(odds)) / size(terms)) AS likelihood"), *shares)
+        )
+        release(self.counts)
+        return improved
 
 
 def title_topics(
-    spark: SparkSession, data_dir: str, topics: int = 20, passes: int = 20, seed: int = 0
+    spark: SparkSession, data_dir: str, topics: int = 20, tolerance: float = 1e-4, seed: int = 0
 ) -> DataFrame:
     """Themes discovered in the titles, each with its share of every year's patents.
 
-    The result is (topic, top_terms, year, patent_count, percentage). Titles without a telling word
-    count as topic -1, so that every year adds up to 100.
+    The result is (topic, top_terms, year, patent_count, percentage). A word is telling if it is in
+    at least two titles and is no boilerplate. Titles without one count as topic -1, so that every
+    year adds up to 100.
     """
     patents = Corpus.open(spark, data_dir).patent_titles.where(F.col("year") != YEAR_OF_BAD_DATE)
-    titles, size = materialize_counted(patents.select("year", title_terms("title").alias("terms")))
-    vocabulary = theme_vocabulary(titles, size * max(BOILERPLATE_SHARE, 1 / topics))
-    model = TopicModel.fit(titles, vocabulary, topics, passes, seed)
+    described = patents.select(F.monotonically_increasing_id(), "year", title_terms("title"))
+    titles, size = materialize_counted(described.toDF("title", "year", "terms"))
+    words = titles.select("title", F.explode("terms").alias("term"))
+    is_telling = F.col("count").between(2, size * max(BOILERPLATE_SHARE, 1 / topics))
+    vocabulary = words.groupBy("term").count().where(is_telling)
+    model = TopicModel.fit(words, vocabulary, topics, tolerance, seed)
     patents_of_year = F.sum("count").over(Window.partitionBy("year"))
     return (
-        model.assign(titles)
-        .groupBy("topic", "year")
+        titles.join(model.assign(words), "title", "left")
+        .groupBy(F.coalesce("topic", F.lit(NO_TOPIC)).alias("topic"), "year")
         .count()
+        .join(model.top_terms(), "topic", "left")
         .select(
             "topic",
-            F.get(F.lit(model.top_terms()), "topic").alias("top_terms"),
+            "top_terms",
             "year",
             F.col("count").alias("patent_count"),
             percent(F.col("count"), patents_of_year).alias("percentage"),

@@ -1,45 +1,55 @@
 """Label propagation among members that share groups, without ever pairing the members."""
 
+from collections.abc import Iterator
+from itertools import cycle, pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.functions.ratios import whole_quotient
 from patentloom.operators.joins import skew_join
 from patentloom.operators.ranking import best_two
-from patentloom.sources.scratch import materialize, materialize_measured
+from patentloom.sources.scratch import materialize, materialize_measured, release
 
 # A group's vote is divided in whole numbers, so that sums do not depend on the order of the rows.
 _FULL_VOTE = 720_720
 
+_STATE = ("label", "hurdle", "moved")
+
 
-def propagate_labels(
-    members: DataFrame, group: str, member: str, *, max_passes: int = 12, settled: float = 0.01
-) -> DataFrame:
+def propagate_labels(members: DataFrame, group: str, member: str) -> DataFrame:
     """(member, label) for each member that shares a group, from distinct memberships.
 
+    The `label_passes` run until two in a row, one of each kind, have moved nobody.
+    """
+    steps = pairwise(label_passes(members, group, member))
+    return next(labels for (_, before), (labels, moved) in steps if not before and not moved)
+
+
+def label_passes(members: DataFrame, group: str, member: str) -> Iterator[tuple[DataFrame, int]]:
+    """Pass after pass: the labels, which last until the next pass, and how many members moved.
+
     Everyone starts with a label of their own. In each pass, each of a member's groups votes for the
     commonest label among the member's partners there, by its share of them, and the member takes
-    the label with the most votes (after Raghavan, Albert and Kumara, 2007). Passes end once less
-    than the fraction `settled` of the members moves.
+    the label with the most votes (after Raghavan, Albert and Kumara, 2007).
 
-    All move at once, so two partners could swap labels forever. To prevent that, every other pass
-    allows only moves to a senior label: that of a member with more groups.
+    All move at once, so partners could swap labels forever. But a move to a junior label, that of a
+    member with fewer groups, is allowed only in every other pass, and only with more votes than the
+    member's last such move had. Votes and seniority are both bounded, so all movement must end.
     """
     sizes = members.groupBy(group).agg((F.count("*") - 1).alias("partners"))
     seats = materialize(skew_join(members, sizes.where(F.col("partners") > 0), group))
-    labels = seats.groupBy(member).agg(F.struct(F.count("*"), member).alias("label"))
-    for number in range(max_passes):
-        voted = _vote(skew_join(seats, labels, member), group, member, seniors_only=number % 2 == 0)
-        moved = (F.col("label") != F.col("former")).cast("int")
-        labels, moving = materialize_measured(voted, F.avg(moved))
-        labels = labels.drop("former")
-        if moving < settled:
-            break
-    return labels.select(member, F.col("label")[member].alias("label"))
+    own_label = F.struct(F.count("*"), member).alias("label")
+    state = seats.groupBy(member).agg(own_label, F.lit(-1).cast("bigint").alias("hurdle"))
+    for seniors_only in cycle([True, False]):
+        voted = _vote(skew_join(seats, state.drop("moved"), member), group, member, seniors_only)
+        superseded, (state, moved) = state, materialize_measured(voted, F.count_if("moved"))
+        release(superseded)
+        yield state.select(member, F.col("label")[member].alias("label")), moved
 
 
 def _vote(seats: DataFrame, group: str, member: str, seniors_only: bool) -> DataFrame:
-    """(member, former, label) after one pass over seats that carry their member's label."""
+    """(member, label, hurdle, moved) after one pass over seats that carry their member's state."""
     own, offer = F.col("label"), F.col("offer")
 
     def among_partners(entry: Column) -> Column:
@@ -51,10 +61,12 @@ def _vote(seats: DataFrame, group: str, member: str, seniors_only: bool) -> Data
     votes = whole_quotient(ballot["backers"] * _FULL_VOTE, F.col("partners"))
     tallies = (
         skew_join(seats, commonest, group)
-        .groupBy(member, "label", ballot["offer"].alias("offer"))
+        .groupBy(member, "label", "hurdle", ballot["offer"].alias("offer"))
         .agg(F.sum(votes).alias("votes"))
     )
-    allowed = offer >= own if seniors_only else F.lit(True)
-    winner = F.max(F.when(allowed, F.struct("votes", "offer")))["offer"]
-    chosen = tallies.groupBy(member, "label").agg(F.coalesce(winner, own))
-    return chosen.toDF(member, "former", "label")
+    allowed = (offer >= own) | (F.lit(not seniors_only) & (F.col("votes") > F.col("hurdle")))
+    winner = F.max(F.when(allowed, F.struct("votes", "offer"))).alias("winner")
+    chosen = F.coalesce("winner.offer", own)
+    hurdle = F.when(chosen < own, F.col("winner.votes")).otherwise(F.col("hurdle"))
+    decided = tallies.groupBy(member, "label", "hurdle").agg(winner)
+    return decided.select(member, chosen, hurdle, chosen != own).toDF(member, *_STATE)

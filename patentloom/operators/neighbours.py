@@ -1,6 +1,7 @@
 """Nearest neighbours of sparse, non-negative vectors by cosine similarity, to a measured recall."""
 
 from collections.abc import Callable
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -8,12 +9,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patentloom.operators.frames import stack
+from patentloom.operators.joins import skew_join
 from patentloom.operators.ordering import OrderedRows
-from patentloom.sources.scratch import materialize
+from patentloom.sources.scratch import materialize, release
 
 # The items whose true neighbours are searched exhaustively, to measure the recall of the rest.
 PROBES = 256
 
+# So many times the wanted neighbours are remembered, because the near misses lead to better ones.
+_POOL_FACTOR = 3
+
 _VECTOR = ("item", "features", "weights")
 _FOUND = "is_probe boolean, item string, neighbour string, similarity double"
 
@@ -35,21 +40,42 @@ def nearest_neighbours(
     by the items' other heavy features. That order is cut into tiles, however many items share a
     feature, and each tile is compared with the next.
 
-    No fixed limit is put on the search. While it finds less than `recall` of the probes' true
-    neighbours, its reach is doubled, up to the exhaustive search in which all tiles have met.
+    While the search has found less than `recall` of the probes' true neighbours, it goes through
+    further orders: by turns one that brings neighbours of neighbours together, and one by randomly
+    drawn features. Each is linear in the items, and no limit is put on their number.
     """
-    ordered = OrderedRows.of(_listings(entries, coverage), ["anchor", "companions", "item"])
-    listings = ordered.rows.count()
-    placed = ordered.annotate(running_sum={"position": F.lit(1)}).rows
-    tiled = placed.select(*_VECTOR, F.floor((F.col("position") - 1) / tile_rows).alias("tile"))
-    once_each = ordered.rows.where(F.col("anchor") == F.col("features")[0]).select(*_VECTOR)
-    probes = once_each.orderBy(F.xxhash64("item")).limit(PROBES).toArrow()
-
-    found, reach = _best(_meet(tiled, range(1, 2), k, probes), k), 1
-    while (reach + 1) * tile_rows < listings and _recall(found) < recall:
-        further = _meet(tiled, range(reach + 1, 2 * reach + 1), k, probes.slice(0, 0))
-        found, reach = _best(stack([found, further]), k), 2 * reach
-    return found.where(~F.col("is_probe")).drop("is_probe")
+    listed = materialize(_listings(entries, coverage))
+    vectors = listed.where(F.col("anchor") == F.col("features")[0]).select(*_VECTOR)
+    probes = vectors.orderBy(F.xxhash64("item")).limit(PROBES).toArrow()
+    pool, wanted = _POOL_FACTOR * k, F.col("rank") <= k
+    found = _best(_meet(listed, ["anchor", "companions", "item"], tile_rows, pool, probes), pool)
+    for attempt in count():
+        if _recall(found.where(wanted)) >= recall:
+            break
+        relisted = _by_drawn_features(vectors, attempt) if attempt % 2 else _by_hub(vectors, found)
+        order = ["anchor", F.xxhash64("item", F.lit(attempt))]
+        further = _meet(relisted, order, tile_rows, pool, probes.slice(0, 0))
+        superseded, found = found, _best(stack([found, further]), pool)
+        release(superseded)
+    return found.where(wanted & ~F.col("is_probe")).drop("is_probe", "rank")
+
+
+def _by_hub(vectors: DataFrame, found: DataFrame) -> DataFrame:
+    """List together the neighbours of each item so far, and those that have it as a neighbour."""
+    links = found.where(~F.col("is_probe"))
+    around = links.select("item", "neighbour").union(links.select("neighbour", "item")).distinct()
+    return skew_join(around.toDF("item", "anchor"), vectors, "item")
+
+
+def _by_drawn_features(vectors: DataFrame, seed: int) -> DataFrame:
+    """List each item under one to three features, drawn by weight with luck that all items share.
+
+    Any two items with a common feature have a chance to meet, so the search reaches any recall.
+    """
+    luck = F.transform("features", lambda name: F.pmod(F.xxhash64(name, F.lit(seed)), 2**30) + 1)
+    delays = F.zip_with(luck, "weights", lambda drawn, weight: -F.log(drawn / 2**30) / weight**2)
+    race = F.sort_array(F.arrays_zip(delays.alias("delay"), "features"))["features"]
+    return vectors.withColumn("anchor", F.slice(race, 1, 3 - seed // 2 % 3))
 
 
 def _listings(entries: DataFrame, coverage: float) -> DataFrame:
@@ -71,15 +97,14 @@ def _listings(entries: DataFrame, coverage: float) -> DataFrame:
     )
 
 
-def _meet(tiled: DataFrame, distances: range, k: int, probes: pa.Table) -> DataFrame:
-    """Compare every tile with itself, with the probes and with the tiles at these distances."""
-    tile, distance = F.col("tile"), F.col("distance")
-    every_distance = F.sequence(F.lit(distances[0]), F.lit(distances[-1]))
+def _meet(listed: DataFrame, order: list, tile_rows: int, k: int, probes: pa.Table) -> DataFrame:
+    """Cut an order into tiles, and compare each with itself, the next one and the probes."""
+    placed = OrderedRows.of(listed, order).annotate(running_sum={"position": F.lit(1)}).rows
+    tile = F.floor((F.col("position") - 1) / tile_rows)
     return (
-        tiled.withColumn("distance", F.explode(every_distance))
-        .withColumn("lower_tile", F.explode(F.array(tile, tile - distance)))
+        placed.select(*_VECTOR, F.explode(F.array(tile, tile - 1)).alias("lower_tile"))
         .where(F.col("lower_tile") >= 0)
-        .groupBy("lower_tile", "distance")
+        .groupBy("lower_tile")
         .applyInArrow(_best_in_cell(k, probes), _FOUND)
     )
 
@@ -120,7 +145,7 @@ def _best(candidates: DataFrame, k: int) -> DataFrame:
     seeker = Window.partitionBy("is_probe", "item")
     closest_first = seeker.orderBy(F.desc("similarity"), "neighbour")
     ranked = distinct.withColumn("rank", F.row_number().over(closest_first))
-    return materialize(ranked.where(F.col("rank") <= k).drop("rank"))
+    return materialize(ranked.where(F.col("rank") <= k))
 
 
 def _recall(found: DataFrame) -> float:

@@ -1,11 +1,12 @@
 """Breadth-first search among members that share groups, without ever pairing the members."""
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from patentloom.operators.frames import stack
 from patentloom.operators.joins import having_key, skew_join
-from patentloom.sources.scratch import materialize, materialize_measured
+from patentloom.sources.scratch import materialize_counted, new_folder, release
 
 
 def hops_from(
@@ -16,21 +17,34 @@ def hops_from(
     A step goes from the frontier to its groups and on to their members, so a group costs its size
     and not its square. Each level is stored with the number of its memberships. Up to
     `broadcast_rows` of them, the next step is broadcast and only scans; beyond that it shuffles.
+
+    The memberships of those who were reached are dropped whenever they have become the majority,
+    so a step never scans more than twice what is still ahead. There is no limit to the hops.
     """
+    spark = members.sparkSession
     sizes = members.groupBy(member).agg(F.count("*").alias("groups"))
-    seats = materialize(skew_join(members, sizes, member))
-
-    levels: list[DataFrame] = []
-    new = sources.select(member).join(sizes, member, "left")
-    while True:
-        level, memberships = materialize_measured(new, F.sum("groups"))
-        levels.append(level.select(member, F.lit(len(levels)).alias("hops")))
-        if not memberships:
-            return stack(levels)
+    seats, stored = materialize_counted(skew_join(members, sizes, member))
+    new, ahead = sources.select(member).join(sizes, member, "left"), stored
+    folder, reader = new_folder(spark, "levels"), spark.read.schema(new.schema)
+
+    for hops in count():
+        seen = Observation()
+        new.observe(seen, F.sum("groups").alias("seats")).write.parquet(f"{folder}/hops={hops}")
+        if not (memberships := seen.get.get("seats")):
+            break
+        level = reader.parquet(f"{folder}/hops={hops}")
+        if stored > 2 * ahead:
+            passed = reader.parquet(folder).where(F.col("hops") < hops)
+            superseded = seats
+            seats, stored = materialize_counted(skew_join(seats, passed, member, "left_anti"))
+            release(superseded)
         having = _having_broadcast_key if memberships <= broadcast_rows else having_key
         met = having(seats, having(seats, level, member), group).drop(group).distinct()
         # Ties go both ways, so whoever was met before is on one of the last two levels.
-        new = met.join(stack(levels[-2:]), member, "left_anti")
+        recent = reader.parquet(*{f"{folder}/hops={max(hops - back, 0)}" for back in (0, 1)})
+        new, ahead = met.join(recent, member, "left_anti"), ahead - memberships
+    release(seats)
+    return reader.parquet(folder).select(member, F.col("hops").cast("int"))
 
 
 def _having_broadcast_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The learned models against held-out truth and brute force. All people here are made up."""
 
+import itertools
 import random
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -165,6 +166,28 @@ def test_topics_are_the_planted_themes(spark, tmp_path):
     assert_same_rows(found, [*expected, (None, 2021, 2, 100.0)])
 
 
+def test_no_vocabulary_is_too_large_for_the_topics(spark, tmp_path):
+    terms = ["".join(letters) for letters in itertools.product("abcdefghijklmnopq", repeat=4)]
+    titles = [" ".join(terms[start : start + 4]) for start in range(0, len(terms), 4)] * 2
+    patents = [(str(number), title, "2010-06-01") for number, title in enumerate(titles)]
+    themes = title_topics(spark, write_tables(tmp_path, raw_patents=patents), topics=2).collect()
+    assert len(terms) > 2**16 and sum(theme.patent_count for theme in themes) == len(titles)
+    assert NO_TOPIC not in {theme.topic for theme in themes}
+
+
+@pytest.mark.parametrize("through_a_chain", [False, True])
+def test_co_inventors_never_become_one_person(spark, tmp_path, through_a_chain):
+    crowd = [(f"Q{n}", f"x{n}", f"First{n}", f"Last{n}", f"place{n}") for n in range(500)] * 2
+    seats = [*((f"M{n}", "main", "home") for n in range(5)), ("P", "a", "home"), ("P", "b", "home")]
+    if through_a_chain:
+        seats[-1:] = [("P", "b", "away"), ("N1", "middle", "away"), ("N2", "middle", "home")]
+    records = [(patent, person, "Zoë", "Öst", place) for patent, person, place in seats]
+    folder = write_tables(tmp_path, raw_inventors=records + crowd)
+    person = {row[2]: row[3] for row in in_order(resolve_inventor_identities(spark, folder))}
+    assert person["a"] != person["b"] and "main" in (person["a"], person["b"])
+    assert person.get("middle", "main") == "main"
+
+
 def test_split_ids_merge_while_namesakes_stay_apart(spark, tmp_path):
     crowd = [(f"Q{n}", f"x{n}", f"First{n}", f"Last{n}", f"place{n}") for n in range(500)] * 2
     cases = [

@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 
 from patentloom import Corpus
+from patentloom.operators import traversal
+from patentloom.operators.communities import label_passes
 from patentloom.operators.components import connected_components, named_groups
-from patentloom.operators.pagerank import pagerank
+from patentloom.operators.pagerank import _routes, pagerank
 from patentloom.operators.traversal import hops_from
 from patentloom.plans.network import (
     collaboration_distance,
@@ -81,6 +83,23 @@ def test_hops_are_shortest_distances(spark, many_tasks, broadcast_rows):
     assert_same_rows(hops, distances(partners_of(tangle()), "i7").items())
 
 
+def test_a_long_search_sheds_what_it_has_passed(spark, monkeypatch):
+    chain = [(f"link{step}", f"c{step + end}") for step in range(9) for end in (0, 1)]
+    crowd = [("crowd", member) for member in ["c0", *map(str, range(300))]]
+    stored, materialize_counted = [], traversal.materialize_counted
+
+    def recording(rows):
+        stored.append(materialize_counted(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(traversal, "materialize_counted", recording)
+    source = frame(spark, [("0",)], "id string")
+    hops = hops_from(source, frame(spark, chain + crowd, SEATS), "team", "id")
+    assert_same_rows(hops, distances(partners_of(chain + crowd), "0").items())
+    sizes = [size for _, size in stored]
+    assert sizes[0] == 319 and sizes[1] < len(chain) and sum(sizes) < 2 * sizes[0]
+
+
 def test_without_any_patent_the_greatest_id_is_the_source(spark, tmp_path):
     folder = write_tables(tmp_path, raw_inventors=[(None, "a"), (None, "b"), ("P1", None)])
     assert_same_rows(collaboration_distance(spark, folder), [("a", None), ("b", 0)])
@@ -92,6 +111,17 @@ def test_relays_for_large_teams_leave_pagerank_unchanged(spark, large_group):
     assert_solves_pagerank(scores, tangle())
 
 
+def test_many_overlapping_large_teams_need_only_linear_routes(spark):
+    """The rows and columns of a grid: everyone is in two large teams, and no two in the same."""
+    cells = itertools.product(range(30), repeat=2)
+    seats = [(team, 30 * row + column) for row, column in cells for team in (row, 100 + column)]
+    seats += [(200, member) for member in range(15)]
+    routes = _routes(frame(spark, seats, "team long, node long"), "team", large_group=10)
+    assert routes.direct.count() + routes.relayed.count() < 5 * len(seats)
+    scores = pagerank(frame(spark, seats, "team long, id long"), "team", "id", large_group=10)
+    assert_solves_pagerank(scores, seats)
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "data_dir"])
 def test_influence_is_within_one_percent(spark, request, folder):
     folder = request.getfixturevalue(folder)
@@ -113,6 +143,19 @@ def test_communities_are_the_planted_teams(spark, tmp_path):
     assert_same_rows(communities, [*expected, ("idle", "idle", 1), ("solo", "solo", 1)])
 
 
+@pytest.mark.parametrize("graph", ["chain", "generated"])
+def test_labels_come_to_rest_for_good(spark, settings, data_dir, graph):
+    chain = [(f"link{step}", f"c{step + end:02}") for step in range(15) for end in (0, 1)]
+    generated = Corpus.open(spark, data_dir).inventor_links.distinct().toDF("team", "id")
+    seats = frame(spark, chain, SEATS) if graph == "chain" else generated
+    passes, moves = label_passes(seats, "team", "id"), []
+    with settings({"spark.sql.shuffle.partitions": "2"}):
+        while moves[-2:] != [0, 0]:
+            moves.append(next(passes)[1])
+        assert [moved for _, moved in itertools.islice(passes, 2)] == [0, 0]
+    assert graph == "generated" or moves[12] > 0
+
+
 def test_communities_keep_most_ties_inside_and_stay_small(spark, data_dir):
     community = dict(in_order(inventor_communities(spark, data_dir).drop("community_size")))
     partners = partners_of(in_order(Corpus.open(spark, data_dir).inventor_links))

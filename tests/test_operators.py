@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from patentloom.operators import neighbours
 from patentloom.operators.dedup import first_rows, last_rows
 from patentloom.operators.joins import skew_join, tiled_join
 from patentloom.operators.neighbours import nearest_neighbours
@@ -151,3 +152,18 @@ def test_the_neighbour_search_widens_until_it_has_its_recall(spark):
     nearest = np.sort(units @ units.T * (1 - np.eye(150)))[:, -3:]
     expected = [(str(item), float(cosine)) for item in range(149) for cosine in nearest[item]]
     assert_same_rows(found.orderBy("similarity").drop("neighbour"), expected)
+
+
+def test_poorly_separated_vectors_need_only_a_few_linear_passes(spark, monkeypatch):
+    weights = np.random.default_rng(8).poisson(0.6, (1500, 16))
+    entries = [(str(item), f"f{at}", weights[item, at]) for item, at in np.argwhere(weights)]
+    listings, meet = [], neighbours._meet
+
+    def counting(listed, *settings):
+        listings.append(listed.count())
+        return meet(listed, *settings)
+
+    monkeypatch.setattr(neighbours, "_meet", counting)
+    table = frame(spark, entries, "item string, feature string, weight long")
+    nearest_neighbours(table, 5, recall=0.9, tile_rows=16)
+    assert len(listings) == 2 and max(listings) <= 30 * len(weights)
