@@ -1,12 +1,13 @@
 """Delivered lines: tab-separated files of any mix of layouts, each read by its own header."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.functions.fields import split_fields
 from patentloom.operators.dedup import first_rows
 from patentloom.operators.joins import skew_join
 from patentloom.sources.scratch import materialize
+from patentloom.sources.tsv import place_in_file
 
 HEADER = "header"
 EMPTY = "empty"
@@ -17,6 +18,20 @@ SURPLUS_FIELDS = "surplus_fields"
 FAULTS = (BAD_HEADER, BAD_QUOTING, SURPLUS_FIELDS)
 
 
+def delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(line_no, file_name, line_text) of a folder's text files; `line_no` orders those of one."""
+    scanned = spark.read.text(folder, lineSep="\n")
+    return materialize(located_lines(scanned, F.col("value"), F.col("_metadata")))
+
+
+def located_lines(scanned: DataFrame, text: Column, origin: Column) -> DataFrame:
+    """`delivered_lines` from a scan of lines, given its text and its file metadata."""
+    # Spark gives names as in a URI path, where a plus sign stands for itself.
+    file_name = F.url_decode(F.replace(origin["file_name"], F.lit("+"), F.lit("%2B")))
+    located = scanned.select(place_in_file(origin), file_name, F.regexp_replace(text, r"\r\z", ""))
+    return located.toDF("line_no", "file_name", "line_text")
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """(file_name, header_line_no, header) from each file's first line; null if it is unreadable."""
     return first_rows(lines, "file_name").select(

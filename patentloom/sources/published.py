@@ -1,13 +1,16 @@
 """Published CSV, JSON and Parquet files, written so that every value reads back unchanged.
 
-Each output is a folder of part files, as is usual with Spark. Writing replaces that folder.
+A table is a folder of part files, as is usual with Spark, and a short report is a single file.
+Writing replaces either.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patentloom.sources.folders import MARK_COMMIT
+from patentloom.sources.folders import MARK_COMMIT, write_lines
 
 _CSV_DIALECT = {
     "header": True,
@@ -28,6 +31,19 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
 
 
+def write_csv_file(report: DataFrame, path: str) -> None:
+    """Write a report of a few rows as one file, in the format of `write_csv`."""
+    options = {name: str(value) for name, value in _CSV_DIALECT.items()}
+    records = report.select(F.to_csv(F.struct(*report.columns), options)).collect()
+    write_lines(report.sparkSession, path, [",".join(report.columns), *(r[0] for r in records)])
+
+
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of a published CSV file or folder."""
+    first = spark.read.text(path).first()
+    return first.value.split(",") if first else []
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what `write_csv` wrote, failing on a record that does not fit the schema."""
     reader = spark.read.schema(schema).options(**_CSV_DIALECT)
@@ -42,17 +58,34 @@ def with_file_position(report: DataFrame) -> DataFrame:
     return located.withColumn("position", F.row_number().over(Window.orderBy("position")))
 
 
+def csv_records(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """(position, fields) of a short CSV file, as plain text. The header has position 0."""
+    names = [f"field_{place}" for place in range(width)]
+    reader = spark.read.schema(", ".join(f"{name} string" for name in names))
+    options = _CSV_DIALECT | {"header": False, "multiLine": True}
+    records = with_file_position(reader.options(**options).csv(path))
+    fields = F.array(*[F.coalesce(name, F.lit("")) for name in names])
+    return records.select(F.col("position") - 1, fields).toDF("position", "fields")
+
+
 def write_json(rows: DataFrame, path: str) -> None:
     """Write one JSON object per row and line, with all keys, in column order."""
     rows.write.mode("overwrite").option("ignoreNullFields", False).json(path)
 
 
+def write_json_file(document: DataFrame, path: str) -> None:
+    """Write a table of one row as one file that holds one JSON object."""
+    text = F.to_json(F.struct(*document.columns), {"ignoreNullFields": "false"})
+    write_lines(document.sparkSession, path, document.select(text).first())
+
+
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what `write_json` wrote, failing on a record that does not fit the schema."""
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table, and return it as read back."""
-    rows.write.mode("overwrite").options(**MARK_COMMIT).parquet(path)
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **MARK_COMMIT)
+    writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -36,6 +36,7 @@ class VersionedTable:
     schema: str
     key: Sequence[str] = ()
     snapshot_after: int = 16
+    partition_by: Sequence[str] = ()
 
     def latest_version(self) -> int:
         """The newest committed version, or `NO_VERSION`."""
@@ -101,4 +102,4 @@ class VersionedTable:
 
     def _commit(self, rows: DataFrame, kind: str, version: int) -> None:
         if not folders.is_committed(self.spark, self._path(kind, version)):
-            write_parquet(rows, self._path(kind, version))
+            write_parquet(rows, self._path(kind, version), self.partition_by)

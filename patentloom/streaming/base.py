@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from patentloom.sources.inputs import RAW_SCHEMAS
 from patentloom.sources.versioned import VersionedTable
+from patentloom.streaming.links import DEFAULT_BUCKETS, LinkStore
 
 # A batch is bounded, and with it the rows that any one key can send to a task at a time.
 FILES_PER_BATCH = 1000
@@ -46,6 +47,7 @@ class LiveTable(ABC):
 
     The first start fixes the number of `state_partitions` for good. It defaults to the session's
     shuffle partitions, but every one costs a commit in every batch, so fewer often do better.
+    It also fixes `link_buckets`, for the tables that store links; the more, the less a batch reads.
     """
 
     def __init__(
@@ -54,10 +56,12 @@ class LiveTable(ABC):
         folder: str,
         interval: str | None = None,
         state_partitions: int | None = None,
+        link_buckets: int = DEFAULT_BUCKETS,
     ):
         self._spark = spark
         self._folder = folder
         self._state_partitions = state_partitions
+        self._link_buckets = link_buckets
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     @abstractmethod
@@ -67,6 +71,10 @@ class LiveTable(ABC):
     def _table(self, name: str, schema: str, key: Sequence[str] = ()) -> VersionedTable:
         return VersionedTable(self._spark, f"{self._folder}/{name}", schema, key)
 
+    def _links(self, key: str, other: str) -> LinkStore:
+        folder = f"{self._folder}/{other}_by_{key}"
+        return LinkStore(self._spark, folder, key, other, self._link_buckets)
+
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         writer.option("checkpointLocation", f"{self._folder}/checkpoint").trigger(**self._trigger)
         # A stream copies the session's settings when it starts, and has no other way to get them.

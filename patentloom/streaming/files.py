@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from patentloom.sources.deliveries import HEADER, LOADABLE, parse_lines
+from patentloom.sources.deliveries import HEADER, LOADABLE, located_lines, parse_lines
 from patentloom.sources.scratch import scratch_scope
-from patentloom.sources.tsv import place_in_file
 from patentloom.sources.versioned import VersionedTable
 from patentloom.streaming.base import FILES_PER_BATCH, LiveTable, landing_reader
 
@@ -18,10 +17,7 @@ def landed_lines(
 ) -> DataFrame:
     """The lines of the text files that land in `folder`. Files must appear whole, by a rename."""
     lines = landing_reader(spark, files_per_batch).option("lineSep", "\n").text(folder)
-    return lines.select(
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-        F.col("_metadata").alias("origin"),
-    )
+    return lines.select("value", F.col("_metadata").alias("origin"))
 
 
 class LiveDeliveries(LiveTable):
@@ -50,12 +46,7 @@ class LiveDeliveries(LiveTable):
         return self._lines.read(self._ledger.latest_version())
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
-        origin = F.col("origin")
-        # Spark gives names as in a URI path, where a plus sign stands for itself.
-        file_name = F.url_decode(F.replace(origin["file_name"], F.lit("+"), F.lit("%2B")))
-        numbered = batch.select(
-            place_in_file(origin).alias("line_no"), file_name.alias("file_name"), "line_text"
-        )
+        numbered = located_lines(batch, F.col("value"), F.col("origin"))
         loaded = F.col("status") == LOADABLE
         with scratch_scope(self._spark):
             parsed = parse_lines(numbered).drop("line_text")

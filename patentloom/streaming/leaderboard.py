@@ -11,11 +11,12 @@ from patentloom.functions.text import or_unknown
 from patentloom.model import cleaning
 from patentloom.operators.dedup import first_rows
 from patentloom.operators.frames import stack
-from patentloom.operators.joins import having_key, skew_join
+from patentloom.operators.joins import skew_join
 from patentloom.operators.ranking import COUNT, numbered_leaders
 from patentloom.sources.scratch import materialize, scratch_scope
 from patentloom.sources.versioned import VersionedTable
 from patentloom.streaming.base import LiveTable
+from patentloom.streaming.links import LinkStore
 
 
 class LiveCompanyLeaderboard(LiveTable):
@@ -23,7 +24,8 @@ class LiveCompanyLeaderboard(LiveTable):
 
     A late record can rename a company, which moves all its patents to a name that may hold some of
     them already. So the links are stored, and each batch recounts just the patents that it affects:
-    those with a new link and those of a renamed company.
+    those with a new link and those of a renamed company. The links are kept both by patent and by
+    company, so that either question opens only the buckets concerned.
     """
 
     @cached_property
@@ -32,8 +34,12 @@ class LiveCompanyLeaderboard(LiveTable):
         return self._table("companies", schema, ["company_id"])
 
     @cached_property
-    def _links(self) -> VersionedTable:
-        return self._table("links", "patent_id string, company_id string")
+    def _by_patent(self) -> LinkStore:
+        return self._links("patent_id", "company_id")
+
+    @cached_property
+    def _by_company(self) -> LinkStore:
+        return self._links("company_id", "patent_id")
 
     @cached_property
     def _counts(self) -> VersionedTable:
@@ -61,13 +67,16 @@ class LiveCompanyLeaderboard(LiveTable):
         """
         with scratch_scope(self._spark):
             records = materialize(batch)
-            links = cleaning.patent_links(records, "company_id").distinct()
+            links = skew_join(cleaning.patent_links(records, "company_id"), invented, "patent_id")
+            known = self._by_patent.sharing_key(records, batch_id - 1)
+            new_links = materialize(links.distinct().subtract(known))
             upserts = [
                 partial(self._companies.upsert, self._earlier_names(records, batch_id), batch_id),
-                partial(self._links.upsert, skew_join(links, invented, "patent_id"), batch_id),
+                partial(self._by_patent.add, new_links, batch_id),
+                partial(self._by_company.add, new_links, batch_id),
             ]
             run_together(self._spark, upserts)
-            self._counts.upsert(self._changed_counts(batch_id), batch_id)
+            self._counts.upsert(self._changed_counts(new_links, batch_id), batch_id)
         counts = self._counts.read(batch_id).where(F.col(COUNT) > 0)
         self._leaderboard.replace(numbered_leaders(counts, "name"), batch_id)
 
@@ -82,13 +91,12 @@ class LiveCompanyLeaderboard(LiveTable):
             .drop("stored")
         )
 
-    def _changed_counts(self, batch_id: int) -> DataFrame:
+    def _changed_counts(self, new_links: DataFrame, batch_id: int) -> DataFrame:
         """The new counts of the names whose credit for an affected patent comes or goes."""
         before = batch_id - 1
         renamed = self._companies.changed(before, batch_id).where("renamed")
-        stored_links, new_links = self._links.read(before), self._links.changed(before, batch_id)
-        moved_links = materialize(having_key(stored_links, renamed, "company_id"))
-        old_links = having_key(stored_links, stack([new_links, moved_links]), "patent_id")
+        moved_links = materialize(self._by_company.sharing_key(renamed, before))
+        old_links = self._by_patent.sharing_key(stack([new_links, moved_links]), before)
 
         def credits(links: DataFrame, version: int, sign: int) -> DataFrame:
             named = skew_join(links, self._companies.read(version), "company_id")

@@ -1,16 +1,20 @@
 """Clean tables and yearly counts from streams of raw records."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from patentloom.concurrency import run_together
 from patentloom.functions.dates import FIRST_REPORT_YEAR
 from patentloom.jobs.yearly_counts import refresh_counts, yearly_counts_table
 from patentloom.model import cleaning
 from patentloom.model.base import TABLE_SCHEMAS
 from patentloom.operators.dedup import first_rows
+from patentloom.operators.frames import stack
+from patentloom.operators.joins import tiled_join
+from patentloom.sources.scratch import materialize, scratch_scope
 from patentloom.sources.versioned import VersionedTable
 from patentloom.streaming.base import LiveTable, store_state
 
@@ -67,27 +71,40 @@ class LiveInventors(LiveTable):
 
 
 class LiveRelationships(LiveTable):
-    """The relationships table, grown from two streams whichever side of a patent comes first."""
+    """The relationships table, grown from two streams whichever side of a patent comes first.
 
-    def start(
-        self, raw_inventors: DataFrame, raw_assignees: DataFrame, salts: int = 4
-    ) -> StreamingQuery:
-        """Follow both streams.
+    Both kinds of link are stored. A batch reads those of the patents that it names, and joins only
+    what is new on one side to the other, in tiles. So no triple is made twice.
+    """
+
+    @cached_property
+    def _triples(self) -> VersionedTable:
+        return self._table("patent_relationships", TABLE_SCHEMAS["patent_relationships"])
 
-        Each link enters the join once, so no triple can be made twice. A patent's inventors are
-        spread over `salts` state keys and its companies are copied to each, which splits a hot
-        patent. `salts` is part of the state and must stay the same over restarts.
-        """
+    def start(self, raw_inventors: DataFrame, raw_assignees: DataFrame) -> StreamingQuery:
+        """Follow both streams."""
         inventors = cleaning.patent_links(cleaning.inventor_records(raw_inventors), "inventor_id")
         companies = cleaning.patent_links(cleaning.assignee_records(raw_assignees), "company_id")
-        spread = inventors.dropDuplicates().withColumn("salt", F.pmod(F.hash("inventor_id"), salts))
-        copied = companies.dropDuplicates().withColumn("salt", F.explode(F.lit(list(range(salts)))))
-        triples = spread.join(copied, ["patent_id", "salt"]).drop("salt")
-        return self._launch(triples.writeStream.format("parquet").option("path", self._path))
+        return self._for_each_batch(stack([inventors, companies]), "append", self._absorb)
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(TABLE_SCHEMAS["patent_relationships"]).parquet(self._path)
-
-    @property
-    def _path(self) -> str:
-        return f"{self._folder}/patent_relationships"
+        return self._triples.read()
+
+    def _absorb(self, batch: DataFrame, batch_id: int) -> None:
+        def old_and_new(arrived: DataFrame, party: str) -> tuple[DataFrame, DataFrame]:
+            store = self._links("patent_id", party)
+            old = store.sharing_key(arrived, batch_id - 1)
+            new = materialize(cleaning.patent_links(arrived, party).subtract(old))
+            store.add(new, batch_id)
+            return old, new
+
+        with scratch_scope(self._spark):
+            arrived = materialize(batch.distinct())
+            parties = "inventor_id", "company_id"
+            sides = [partial(old_and_new, arrived, party) for party in parties]
+            (old_team, new_team), (old_owners, new_owners) = run_together(self._spark, sides)
+            triples = [
+                tiled_join(new_team, old_owners.union(new_owners), "patent_id"),
+                tiled_join(old_team, new_owners, "patent_id"),
+            ]
+            self._triples.upsert(stack(triples), batch_id)

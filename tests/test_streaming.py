@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from patentloom import Corpus
 from patentloom.cli import main
@@ -18,10 +19,11 @@ from patentloom.sources.versioned import VersionedTable
 from patentloom.streaming.base import landed_records
 from patentloom.streaming.files import LiveDeliveries, landed_lines
 from patentloom.streaming.leaderboard import LiveCompanyLeaderboard
+from patentloom.streaming.links import LinkStore
 from patentloom.streaming.notices import LivePatentState, LiveWeeklyNotices
 from patentloom.streaming.records import LiveInventors, LiveRelationships, LiveYearlyTrends
 from tests.comparison import assert_same_rows
-from tests.samples import ODD_TABLES, raw_table, write_tables
+from tests.samples import ODD_TABLES, frame, raw_table, write_tables
 
 WAVES = 3
 
@@ -96,11 +98,36 @@ def test_inventors_keep_their_first_record(spark, tmp_path, corpus, crashes):
     assert_same_rows(live, corpus.inventors)
 
 
-def test_relationships_match_across_batches_and_never_repeat(spark, tmp_path, corpus):
+def test_relationships_match_across_batches_and_never_repeat(spark, tmp_path, corpus, crashes):
     live = replay(spark, tmp_path, LiveRelationships, odd("raw_inventors", "raw_assignees"))
     assert_same_rows(live, corpus.patent_relationships)
 
 
+def test_a_hot_patent_is_joined_by_many_tasks(spark, settings, tmp_path):
+    followed = {
+        "raw_inventors": [("P1", f"i{number}") for number in range(2400)],
+        "raw_assignees": [("P1", f"c{number}") for number in range(600)],
+    }
+    with settings({"spark.sql.shuffle.partitions": "8"}):
+        live = replay(spark, tmp_path, LiveRelationships, followed)
+        assert live.count() == live.distinct().count() == 2400 * 600
+    per_task = [row["count"] for row in live.groupBy(F.input_file_name()).count().collect()]
+    assert max(per_task) < 2400 * 600 / 4
+
+
+def test_a_small_batch_opens_only_its_own_buckets(spark, tmp_path):
+    store = LinkStore(spark, str(tmp_path), "patent_id", "company_id", buckets=16)
+    links = [(str(number), "c1") for number in range(10_000, 14_000)]
+    store.add(frame(spark, links, "patent_id string, company_id string"), 0)
+    parts = list(tmp_path.rglob("part-*.parquet"))
+    others = [part for part in parts if "12345" not in pq.read_table(part)["patent_id"].to_pylist()]
+    for part in others:
+        part.write_text("Made up for the test: reading this part would fail.")
+    batch = frame(spark, [("12345",), ("12346",)], "patent_id string")
+    assert_same_rows(store.sharing_key(batch, 0), [("12345", "c1"), ("12346", "c1")])
+    assert len(others) > 10
+
+
 def test_renamed_companies_take_their_patents_along(spark, tmp_path, crashes):
     # c5 and c1 both own P7, and only their first records give them one name.
     late_names = [("P7", "c5", "Birch Labs"), ("P7", "c1", "Old"), ("P1", "c2", "Old")]
