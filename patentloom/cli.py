@@ -10,18 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from patentloom import catalog
 from patentloom.functions.dates import ISO_DATE
 from patentloom.jobs.batch import load_model, model_in, run_batch
+from patentloom.jobs.delivered import load_deliveries
 from patentloom.jobs.outputs import Outputs
 from patentloom.jobs.panels import dashboard_tables
-from patentloom.jobs.reports import published_summary
 from patentloom.jobs.updates import current_model, update_model
 from patentloom.model.corpus import TRIAL_ROWS, Corpus
+from patentloom.model.figures import Figures
 from patentloom.model.stored import IncompleteLoadError
+from patentloom.plans.rankings import summarize
 from patentloom.plans.tables import run_sql
 from patentloom.session import build_session
 from patentloom.sources import published
 from patentloom.sources.inputs import TSV_FILES, MissingInputError, read_input, write_inputs
 from patentloom.sources.scratch import scratch_scope
-from patentloom.sources.tsv import TsvFormat
+from patentloom.sources.tsv import MalformedInputError, TsvFormat
 from patentloom.streaming.base import landed_records
 from patentloom.streaming.files import LiveDeliveries, landed_lines
 from patentloom.streaming.leaderboard import LiveCompanyLeaderboard
@@ -52,7 +54,7 @@ def batch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean the inputs, store the four tables and publish every report."""
     folder = options.output_dir
     run_batch(spark, _corpus(spark, options), folder, options.load_id).show(truncate=False)
-    published_summary(model_in(spark, folder), Outputs(spark, folder)).show(truncate=False)
+    summarize(Figures.of(model_in(spark, folder))).show(truncate=False)
 
 
 def load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -60,6 +62,13 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
     load_model(spark, _corpus(spark, options), options.output_dir, options.load_id)
 
 
+def deliveries(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the four tables from delivered files of any layout, setting malformed lines aside."""
+    locations = read_input(spark, options.data_dir, "raw_locations")
+    stored = load_deliveries(spark, options.folder, locations, options.output_dir, options.strict)
+    _deliver("rejected_lines", stored["rejected_lines"], options)
+
+
 def convert(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store the tab-separated inputs, uncleaned, as Parquet, which queries read much faster."""
     corpus = _corpus(spark, options)
@@ -155,7 +164,7 @@ def build_parser() -> argparse.ArgumentParser:
     inputs.add_argument("--company-name-column", help="default: found by its header")
 
     restart = argparse.ArgumentParser(add_help=False)
-    restart.add_argument("--load-id", help="a rerun under the same id keeps the finished tables")
+    restart.add_argument("--load-id", help="resumes a stopped load of the same id")
 
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--rows", type=int, default=20, help="rows to show; default: %(default)s")
@@ -181,6 +190,12 @@ def build_parser() -> argparse.ArgumentParser:
     command(convert, inputs)
     command(dashboard, result).add_argument("output_dir", help="output folder of a batch")
 
+    added = command(deliveries, result)
+    added.add_argument("folder", help="files named patent_*, inventor_* and assignee_*")
+    added.add_argument("data_dir", help="folder with the locations")
+    added.add_argument("output_dir")
+    added.add_argument("--strict", action="store_true", help="stop at a malformed line instead")
+
     added = command(update, result)
     added.add_argument("notices", help="Parquet table of notices")
     added.add_argument("output_dir", help="output folder of a batch or a load")
@@ -215,5 +230,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         with scratch_scope(spark):
             options.run(spark, options)
-    except (MissingInputError, IncompleteLoadError) as error:
+    except (MissingInputError, MalformedInputError, IncompleteLoadError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

@@ -1,6 +1,5 @@
 """The whole batch: from a folder of raw inputs to the model, the clean files and every report."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +8,11 @@ from pyspark.sql import functions as F
 from patentloom.concurrency import run_together
 from patentloom.jobs.exports import clean_files
 from patentloom.jobs.outputs import Outputs
-from patentloom.jobs.reports import leaderboard_files, report_document, technology_files
+from patentloom.jobs.reports import publish_reports
 from patentloom.model.corpus import Corpus
 from patentloom.model.stored import StoredModel
 from patentloom.operators.frames import stack_labelled
-from patentloom.plans.tables import first_details
-from patentloom.sources.inputs import REQUIRED_INPUTS
+from patentloom.sources.inputs import REQUIRED_INPUTS, TSV_FILES
 
 TABLES = "tables"
 
@@ -29,7 +27,7 @@ def load_model(
 ) -> StoredModel:
     """Clean the four required inputs of a corpus or folder, and create or replace the tables."""
     corpus = _corpus(spark, source)
-    # Opening a large text file is a job of its own, so the four are opened side by side.
+    # Opening a text file is a job of its own, so the four are opened side by side.
     run_together(spark, [partial(corpus.raw, table) for table in REQUIRED_INPUTS])
     return StoredModel.load(spark, f"{output_dir}/{TABLES}", corpus, load_id)
 
@@ -39,30 +37,17 @@ def run_batch(
 ) -> DataFrame:
     """Replace every output from a corpus or input folder; return (output, row_count) as read back.
 
-    A missing patent, inventor, assignee or location input fails the run before it writes. A missing
-    classification input only skips its report. The raw text is cleaned once, and all else is made
-    from the stored tables.
+    A malformed input, or a missing patent, inventor, assignee or location input, fails the run
+    before it writes. A missing classification input only skips its report. The raw text is cleaned
+    once, and all else is made from the stored tables.
     """
     corpus, outputs = _corpus(spark, source), Outputs(spark, output_dir)
+    run_together(spark, [partial(corpus.optional, table) for table in TSV_FILES])
     model = load_model(spark, corpus, output_dir, load_id)
-
-    def rankings() -> dict[str, DataFrame]:
-        leaderboards = leaderboard_files(model)
-        return leaderboards | {"patent_report": report_document(spark, model, leaderboards)}
-
-    def publish(make: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
-        files = make()
-        outputs.publish(files)
-        return {name: outputs.read(name) for name in files}
-
-    makers = [
-        lambda: clean_files(model) | technology_files(corpus),
-        lambda: {"join_results": first_details(model)},
-        rankings,
-    ]
-    written = model.tables()
-    for files in run_together(spark, [partial(publish, make) for make in makers]):
-        written |= files
+    exports = clean_files(model)
+    actions = [partial(outputs.publish, exports), partial(publish_reports, model, corpus, outputs)]
+    _, reports = run_together(spark, actions)
+    written = model.tables() | {name: outputs.read(name) for name in [*exports, *reports]}
     counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in written.items()}
     return stack_labelled("output", counts)
 

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patentloom.model.cleaning import ABSTRACT, YEAR_OF_BAD_DATE
 from patentloom.model.corpus import Corpus
 from patentloom.model.notices import NOTICE_ORDER, notice_records
 from patentloom.operators.frames import stack
@@ -39,7 +40,7 @@ def version_history(patents: DataFrame, notices: DataFrame) -> DataFrame:
     )
 
 
-def patents_as_of(history: DataFrame, moment: datetime) -> DataFrame:
+def versions_at(history: DataFrame, moment: datetime) -> DataFrame:
     """The versions in a `version_history` that were in force at a wall-clock time."""
     then = F.lit(moment.isoformat()).cast("timestamp_ntz")
     had_begun = F.isnull("valid_from") | (F.col("valid_from") <= then)
@@ -54,3 +55,17 @@ def patent_version_history(
     path = f"{output_dir or new_folder(spark, 'history')}/patent_history"
     corpus = Corpus.open(spark, data_dir)
     return write_parquet(version_history(corpus.patents, corpus.raw("patent_updates")), path)
+
+
+def patents_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    moment: str = "2026-07-15 00:00:00",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The patents table as it stood at a wall-clock moment, answered from the stored history."""
+    history = patent_version_history(spark, data_dir, output_dir)
+    year = F.coalesce(F.year(F.col("filing_date").cast("date")), F.lit(YEAR_OF_BAD_DATE))
+    return versions_at(history, datetime.fromisoformat(moment)).select(
+        "patent_id", "title", F.lit(ABSTRACT).alias("abstract"), "filing_date", year.alias("year")
+    )

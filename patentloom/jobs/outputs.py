@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patentloom.concurrency import run_together
 from patentloom.model.base import TABLE_SCHEMAS
-from patentloom.sources import published
+from patentloom.sources import folders, published
 from patentloom.sources.scratch import new_folder
 
 CSV_SCHEMAS = {
@@ -39,6 +40,17 @@ JSON_SCHEMAS = {
     """,
 }
 
+# The short reports are single files, which other tools open by name. All else is a folder of parts.
+REPORT_FILES = {
+    "top_inventors": "top_inventors.csv",
+    "top_companies": "top_companies.csv",
+    "country_trends": "country_trends.csv",
+    "join_results": "join_results.csv",
+    "cpc_analysis": "cpc_analysis.csv",
+    "wipo_analysis": "wipo_analysis.csv",
+    "patent_report": "patent_report.json",
+}
+
 
 @dataclass(frozen=True)
 class Outputs:
@@ -57,12 +69,35 @@ class Outputs:
         run_together(self.spark, [partial(self._write, name, rows) for name, rows in files.items()])
         return self
 
+    def blank(self, name: str) -> None:
+        """Cut an earlier run's CSV report to its header, so that it cannot pass for current."""
+        if folders.exists(self.spark, self.path(name)):
+            self._write(name, self.spark.createDataFrame([], CSV_SCHEMAS[name]))
+
+    def path(self, name: str) -> str:
+        """The file or folder of an output."""
+        return f"{self.folder}/{REPORT_FILES.get(name, name)}"
+
     def read(self, name: str) -> DataFrame:
         """Read a published file with its schema."""
         if name in JSON_SCHEMAS:
-            return published.read_json(self.spark, f"{self.folder}/{name}", JSON_SCHEMAS[name])
-        return published.read_csv(self.spark, f"{self.folder}/{name}", CSV_SCHEMAS[name])
+            return published.read_json(self.spark, self.path(name), JSON_SCHEMAS[name])
+        return published.read_csv(self.spark, self.path(name), CSV_SCHEMAS[name])
+
+    def patent_years(self) -> DataFrame:
+        """The `year` of each clean patent, found by the header; null if there is no such column."""
+        path = self.path("clean_patents")
+        header = published.csv_header(self.spark, path) or ["year"]
+        columns = [
+            "year int" if name == "year" else f"other_{place} string"
+            for place, name in enumerate(header)
+        ]
+        year = F.col("year") if "year" in header else F.lit(None).cast("int")
+        return published.read_csv(self.spark, path, ", ".join(columns)).select(year.alias("year"))
 
     def _write(self, name: str, rows: DataFrame) -> None:
-        write = published.write_json if name in JSON_SCHEMAS else published.write_csv
-        write(rows, f"{self.folder}/{name}")
+        if name in REPORT_FILES:
+            write = published.write_json_file if name in JSON_SCHEMAS else published.write_csv_file
+        else:
+            write = published.write_json if name in JSON_SCHEMAS else published.write_csv
+        write(rows, self.path(name))

@@ -1,14 +1,19 @@
 """The figures of the dashboard, taken from published files alone."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patentloom.concurrency import run_together
+from patentloom.functions.dates import FIRST_REPORT_YEAR
 from patentloom.functions.ratios import percent
 from patentloom.jobs.exports import clean_files
 from patentloom.jobs.outputs import Outputs
 from patentloom.jobs.reports import leaderboard_files
 from patentloom.model.base import yearly_counts
 from patentloom.model.corpus import Corpus
+from patentloom.model.figures import top_tens
 from patentloom.operators.frames import row_count, stack, stack_labelled
 from patentloom.operators.ranking import COUNT, leaders
 from patentloom.plans.distributions import (
@@ -20,12 +25,15 @@ from patentloom.plans.distributions import (
 )
 from patentloom.plans.rankings import share_of_leaders
 from patentloom.plans.trends import latest_growth, with_growth
+from patentloom.sources.scratch import materialize, materialize_measured
 
 
 def key_metrics(outputs: Outputs) -> DataFrame:
     """One row of headline figures. `countries` is the length of the country leaderboard."""
-    return latest_growth(yearly_counts(outputs.read("clean_patents"))).select(
-        row_count(outputs.read("clean_patents")).alias("total_patents"),
+    per_year = outputs.patent_years().groupBy("year").agg(F.count("*").alias(COUNT))
+    years, patents = materialize_measured(per_year, F.sum(COUNT))
+    return latest_growth(years.where(F.col("year") >= FIRST_REPORT_YEAR)).select(
+        F.lit(patents).cast("bigint").alias("total_patents"),
         row_count(outputs.read("clean_inventors")).alias("total_inventors"),
         row_count(outputs.read("clean_companies")).alias("total_companies"),
         row_count(outputs.read("country_trends")).alias("countries"),
@@ -44,7 +52,7 @@ def chart_panels(outputs: Outputs) -> DataFrame:
         slices = top_and_rest(leaderboard).where(F.col("top") > 0)
         return points(slices.unpivot([], None, "slice", COUNT), "slice", F.col(COUNT))
 
-    years = with_growth(yearly_counts(outputs.read("clean_patents"))).select(
+    years = with_growth(yearly_counts(outputs.patent_years())).select(
         F.col("year").cast("string").alias("label"),
         F.col(COUNT).alias("trend"),
         "cumulative",
@@ -89,15 +97,28 @@ def dashboard_key_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the clean files and the country leaderboard, and derive the headline figures."""
-    corpus = Corpus.open(spark, data_dir)
-    files = {**clean_files(corpus), "country_trends": leaders(corpus.country_counts(), "country")}
-    return key_metrics(Outputs.at(spark, output_dir).publish(files))
+    corpus, outputs = Corpus.open(spark, data_dir), Outputs.at(spark, output_dir)
+    files = clean_files(corpus)
+
+    def publish_inventors(cleaned: DataFrame) -> None:
+        inventors = materialize(cleaned)
+        countries = leaders(corpus.country_counts(inventors), "country")
+        outputs.publish({"clean_inventors": inventors, "country_trends": countries})
+
+    with_inventors = partial(publish_inventors, files.pop("clean_inventors"))
+    run_together(spark, [with_inventors, partial(outputs.publish, files)])
+    return key_metrics(outputs)
 
 
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the clean patents and the leaderboards, and rebuild every chart's data from them."""
-    corpus = Corpus.open(spark, data_dir)
-    files = {"clean_patents": corpus.patents, **leaderboard_files(corpus)}
-    return chart_panels(Outputs.at(spark, output_dir).publish(files))
+    corpus, outputs = Corpus.open(spark, data_dir), Outputs.at(spark, output_dir)
+
+    def publish_leaders() -> None:
+        outputs.publish(leaderboard_files(top_tens(corpus.entity_counts())))
+
+    publish_patents = partial(outputs.publish, {"clean_patents": corpus.patents})
+    run_together(spark, [publish_patents, publish_leaders])
+    return chart_panels(outputs)

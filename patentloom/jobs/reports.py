@@ -1,22 +1,23 @@
 """The standard reports: ordered CSV files and one JSON document."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom.functions.dates import LAST_REPORT_YEAR
-from patentloom.jobs.outputs import Outputs
-from patentloom.model.base import PatentModel, yearly_counts
+from patentloom.concurrency import run_together
+from patentloom.jobs.outputs import CSV_SCHEMAS, REPORT_FILES, Outputs
+from patentloom.model.base import PatentModel
 from patentloom.model.corpus import Corpus
-from patentloom.operators.frames import as_records, row_count, stack_labelled
-from patentloom.operators.ranking import COUNT, leaders, leaders_within
-from patentloom.plans.rankings import summarize
+from patentloom.model.figures import Figures, top_tens
+from patentloom.operators.frames import as_records, stack_labelled
+from patentloom.operators.ranking import COUNT, leaders
 from patentloom.plans.tables import first_details
 from patentloom.plans.technology import leading_fields, section_counts
-from patentloom.sources.published import with_file_position
-from patentloom.sources.scratch import materialize
+from patentloom.sources.published import csv_records, with_file_position
 
 log = logging.getLogger(__name__)
 
@@ -34,9 +35,8 @@ TECHNOLOGY_REPORTS = {
 }
 
 
-def leaderboard_files(model: PatentModel) -> dict[str, DataFrame]:
-    """The three top-ten reports by name, counted together and at once."""
-    top = materialize(leaders_within(model.entity_counts(), "entity", "label"))
+def leaderboard_files(top: DataFrame) -> dict[str, DataFrame]:
+    """The three top-ten reports by name, from the `top_tens` of all entities."""
 
     def report(entity: str, label: str) -> DataFrame:
         listed = top.where(F.col("entity") == entity).select("label", COUNT)
@@ -59,22 +59,20 @@ def technology_files(corpus: Corpus) -> dict[str, DataFrame]:
     return files
 
 
-def report_document(
-    spark: SparkSession, model: PatentModel, leaderboards: Mapping[str, DataFrame]
-) -> DataFrame:
-    """The one row of `patent_report`: totals, the given `leaderboard_files` and the years."""
+def report_document(figures: Figures) -> DataFrame:
+    """The one row of `patent_report`: the totals, the three leaderboards and the years."""
+    leaderboards = leaderboard_files(figures.leaders)
 
     def ranking(name: str) -> Column:
         _, label = LEADERBOARDS[name]
         return as_records(leaderboards[name], [COUNT, label], ascending=False)
 
-    years = yearly_counts(model.patents, through=LAST_REPORT_YEAR)
-    return spark.range(1, numPartitions=1).select(
-        *[row_count(rows).alias(f"total_{name}") for name, rows in model.entities().items()],
+    return figures.years.sparkSession.range(1, numPartitions=1).select(
+        *[F.lit(n).cast("bigint").alias(f"total_{name}") for name, n in figures.totals.items()],
         ranking("top_inventors").alias("top_inventors"),
         ranking("top_companies").alias("top_companies"),
         ranking("country_trends").alias("top_countries"),
-        as_records(years, "year").alias("yearly_trends"),
+        as_records(figures.years, "year").alias("yearly_trends"),
     )
 
 
@@ -87,20 +85,56 @@ def read_rankings(outputs: Outputs, names: list[str]) -> DataFrame:
     return stack_labelled("report", reports)
 
 
-def published_summary(model: PatentModel, outputs: Outputs) -> DataFrame:
-    """The closing summary of a batch, with the leaders read off its published leaderboards."""
-    reports = {
-        entity: outputs.read(name).toDF("label", COUNT)
-        for name, (entity, _) in LEADERBOARDS.items()
-    }
-    return summarize(model, stack_labelled("entity", reports))
+def publish_reports(model: PatentModel, corpus: Corpus, outputs: Outputs) -> list[str]:
+    """Replace all short reports, and return their names. The corpus supplies the classifications.
+
+    A technology report whose input is absent is skipped, and an earlier one is emptied.
+    """
+
+    def rankings() -> dict[str, DataFrame]:
+        figures = Figures.of(model)
+        return leaderboard_files(figures.leaders) | {"patent_report": report_document(figures)}
+
+    def publish(make: Callable[[], dict[str, DataFrame]]) -> list[str]:
+        outputs.publish(files := make())
+        return list(files)
+
+    makers = [
+        rankings,
+        lambda: {"join_results": first_details(model)},
+        partial(technology_files, corpus),
+    ]
+    written = list(chain(*run_together(outputs.spark, [partial(publish, make) for make in makers])))
+    for skipped in TECHNOLOGY_REPORTS.keys() - written:
+        outputs.blank(skipped)
+    return written
+
+
+def publish_report_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Hand over the seven short reports as single files, and return their records as read back.
+
+    The result is (file_name, position, fields), with a CSV header at position 0. Of the JSON report
+    it shows the keys.
+    """
+    corpus, outputs = Corpus.open(spark, data_dir), Outputs.at(spark, output_dir)
+
+    def records(name: str) -> DataFrame:
+        if name in CSV_SCHEMAS:
+            return csv_records(spark, outputs.path(name), len(outputs.read(name).columns))
+        document = spark.read.text(outputs.path(name), wholetext=True)
+        return document.select(F.lit(0), F.json_object_keys("value")).toDF("position", "fields")
+
+    written = publish_reports(corpus, corpus, outputs)
+    return stack_labelled("file_name", {REPORT_FILES[name]: records(name) for name in written})
 
 
 def publish_leaderboards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the inventor, company and country leaderboards, and return them as read back."""
-    files = leaderboard_files(Corpus.open(spark, data_dir))
+    files = leaderboard_files(top_tens(Corpus.open(spark, data_dir).entity_counts()))
     return read_rankings(Outputs.at(spark, output_dir).publish(files), list(files))
 
 
@@ -108,8 +142,7 @@ def publish_json_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the JSON report of totals, leaderboards and years, and return it as read back."""
-    corpus = Corpus.open(spark, data_dir)
-    document = report_document(spark, corpus, leaderboard_files(corpus))
+    document = report_document(Figures.of(Corpus.open(spark, data_dir)))
     return _publish_one(document, "patent_report", output_dir)
 
 

@@ -11,6 +11,7 @@ from patentloom.model.cleaning import ABSTRACT, YEAR_OF_BAD_DATE
 from patentloom.model.corpus import Corpus
 from patentloom.model.notices import NOTICE_ORDER, is_usable, latest_notices
 from patentloom.model.stored import StoredModel
+from patentloom.sources import folders
 from patentloom.sources.scratch import materialize, new_folder
 from patentloom.sources.versioned import NO_VERSION, VersionedTable
 
@@ -51,8 +52,7 @@ class PatentRegister:
 
         Notices without a patent or a time of issue are set aside in `ignored_notices`.
         """
-        notices.where(~is_usable()).write.mode("append").parquet(self._ignored)
-
+        self._set_aside(notices.where(~is_usable()).distinct())
         latest, order = materialize(latest_notices(notices)), F.struct(*NOTICE_ORDER)
         stored = self._patents.matching(latest).select("patent_id", order.alias("stored"))
         year = F.coalesce(F.year(F.col("filing_date").cast("date")), F.lit(YEAR_OF_BAD_DATE))
@@ -67,7 +67,14 @@ class PatentRegister:
 
     def ignored_notices(self) -> DataFrame:
         """The notices that merges have set aside, each once."""
-        return self._spark.read.parquet(self._ignored).distinct()
+        return self._spark.read.parquet(self._ignored)
+
+    def _set_aside(self, notices: DataFrame) -> None:
+        if folders.is_committed(self._spark, self._ignored):
+            notices = notices.subtract(self.ignored_notices().select(notices.columns))
+            if notices.isEmpty():
+                return
+        notices.write.mode("append").options(**folders.MARK_COMMIT).parquet(self._ignored)
 
     def patents(self, version: int | None = None) -> DataFrame:
         """The patents in force, now or at an earlier version, each with its `last_update_id`."""

@@ -26,6 +26,9 @@ class PatentModel(ABC):
     the patents table lists them. They go by name, so namesakes merge and share a patent once.
     """
 
+    # Whether the tables are at rest, so that reading one twice costs no cleaning.
+    is_stored = False
+
     @property
     @abstractmethod
     def patents(self) -> DataFrame:
@@ -50,14 +53,6 @@ class PatentModel(ABC):
         """The four tables by name."""
         return {name: getattr(self, name) for name in TABLE_SCHEMAS}
 
-    def entities(self) -> dict[str, DataFrame]:
-        """What the totals count: one row per patent, inventor and company, linked or not."""
-        return {
-            "patents": self.patents,
-            "inventors": self.inventor_names,
-            "companies": self.companies,
-        }
-
     @property
     def inventor_names(self) -> DataFrame:
         """(inventor_id, name)."""
@@ -66,7 +61,7 @@ class PatentModel(ABC):
     @property
     def known_countries(self) -> DataFrame:
         """(inventor_id, country) of the inventors whose country is known."""
-        return self.inventors.select("inventor_id", "country").where(F.col("country") != UNKNOWN)
+        return _with_known_country(self.inventors)
 
     def linked(self, party: str) -> DataFrame:
         """(patent_id, party) of linked patents, for 'inventor_id' or 'company_id'. May repeat."""
@@ -84,29 +79,50 @@ class PatentModel(ABC):
         """(name, patent_count) of every company name with a linked patent."""
         return self._linked_counts(self.companies, "company_id", "name")
 
-    def country_counts(self) -> DataFrame:
+    def country_counts(self, inventors: DataFrame | None = None) -> DataFrame:
         """(country, patent_count); a patent counts once in each known country of its inventors."""
-        return self._linked_counts(self.known_countries, "inventor_id", "country")
-
-    def entity_counts(self) -> DataFrame:
-        """(entity, label, patent_count): the three counts above, which share their joins."""
-        invented = skew_join(self.linked("inventor_id"), self.inventors, "inventor_id").select(
-            "patent_id",
-            F.col("name").alias("inventor"),
-            F.nullif("country", F.lit(UNKNOWN)).alias("country"),
-        )
-        owned = skew_join(self.linked("company_id"), self.companies, "company_id").select(
-            "patent_id", F.col("name").alias("company")
+        located = _with_known_country(inventors or self.inventors)
+        return self._linked_counts(located, "inventor_id", "country")
+
+    def entity_counts(
+        self, inventors: DataFrame | None = None, companies: DataFrame | None = None
+    ) -> DataFrame:
+        """(entity, label, patent_count): the three counts above, which share their joins.
+
+        Stored copies of the `inventors` and `companies` may be given, to spare cleaning them again.
+        """
+        return count_entities(
+            self.linked("inventor_id"),
+            inventors or self.inventors,
+            self.linked("company_id"),
+            companies or self.companies,
         )
-        credits = stack(
-            rows.unpivot("patent_id", None, "entity", "label") for rows in (invented, owned)
-        )
-        return count_patents(credits.where(F.isnotnull("label")), "entity", "label")
 
     def _linked_counts(self, labels: DataFrame, party: str, label: str) -> DataFrame:
         return count_patents(skew_join(self.linked(party), labels, party), label)
 
 
+def _with_known_country(inventors: DataFrame) -> DataFrame:
+    return inventors.select("inventor_id", "country").where(F.col("country") != UNKNOWN)
+
+
+def count_entities(
+    inventor_links: DataFrame, inventors: DataFrame, company_links: DataFrame, companies: DataFrame
+) -> DataFrame:
+    """(entity, label, patent_count) of every inventor name, known country and company name."""
+    invented = skew_join(inventor_links, inventors, "inventor_id").select(
+        "patent_id",
+        F.col("name").alias("inventor"),
+        F.nullif("country", F.lit(UNKNOWN)).alias("country"),
+    )
+    owned = skew_join(company_links, companies, "company_id").select(
+        "patent_id", F.col("name").alias("company")
+    )
+    sides = invented, owned
+    credits = stack(rows.unpivot("patent_id", None, "entity", "label") for rows in sides)
+    return count_patents(credits.where(F.isnotnull("label")), "entity", "label")
+
+
 def count_patents(rows: DataFrame, *by: str) -> DataFrame:
     """The distinct patents of each group, as `patent_count`."""
     return rows.groupBy(*by).agg(F.count_distinct("patent_id").alias("patent_count"))

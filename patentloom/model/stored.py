@@ -14,8 +14,10 @@ from patentloom.model.base import TABLE_SCHEMAS, PatentModel
 from patentloom.sources import folders
 from patentloom.sources.published import write_parquet
 
-# A finished table holds an empty file of this name, followed by the id of the load that wrote it.
-_RECEIPT = "_LOADED_"
+# Empty files in a table's folder. The receipt, followed by the load's id, says that the table is
+# whole. The seal, followed by a token that no other load has, is added once all four are.
+_RECEIPT = "_WRITTEN_"
+_SEAL = "_LOADED_"
 
 
 class IncompleteLoadError(RuntimeError):
@@ -25,10 +27,12 @@ class IncompleteLoadError(RuntimeError):
 class StoredModel(PatentModel):
     """The tables under a folder, each a plain Parquet folder with the table's name."""
 
+    is_stored = True
+
     def __init__(self, spark: SparkSession, folder: str):
         """Open the tables. What a stopped load has left, a mix of old and new, is refused."""
         paths = {name: f"{folder}/{name}" for name in TABLE_SCHEMAS}
-        loads = {tuple(folders.names_in(spark, path, _RECEIPT)) for path in paths.values()}
+        loads = {tuple(folders.names_in(spark, path, _SEAL)) for path in paths.values()}
         if len(loads) > 1 or () in loads:
             raise IncompleteLoadError(f"{folder} holds no finished load; run the load again.")
         self.load_id = loads.pop()[0]
@@ -46,15 +50,21 @@ class StoredModel(PatentModel):
         All four plans are built first, so a missing input fails the load before anything is
         replaced. A stopped load needs no cleanup: run it again. If it runs under the same
         `load_id`, the tables which that load had finished are kept and only the rest is written.
+        Once a load has finished, its id means nothing more, and the next one replaces everything.
         """
         receipt = _RECEIPT + quote(load_id or uuid.uuid4().hex, safe="")
 
         def store(name: str, rows: DataFrame) -> None:
-            if not folders.exists(spark, f"{folder}/{name}/{receipt}"):
-                write_parquet(rows, f"{folder}/{name}")
-                folders.touch(spark, f"{folder}/{name}/{receipt}")
+            path = f"{folder}/{name}"
+            is_written = folders.exists(spark, f"{path}/{receipt}")
+            if not is_written or folders.names_in(spark, path, _SEAL):
+                write_parquet(rows, path)
+                folders.touch(spark, f"{path}/{receipt}")
 
         run_together(spark, [partial(store, *table) for table in source.tables().items()])
+        seal = _SEAL + uuid.uuid4().hex
+        for name in TABLE_SCHEMAS:
+            folders.touch(spark, f"{folder}/{name}/{seal}")
         return cls(spark, folder)
 
     def with_patents(self, patents: DataFrame) -> StoredModel:

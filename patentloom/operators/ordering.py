@@ -49,6 +49,10 @@ class OrderedRows:
         """The rows with the columns added so far."""
         return self.sliced.drop("_slice", "_place")
 
+    def numbered(self, name: str) -> DataFrame:
+        """The rows with a column that is unique and rises along the whole order, with gaps."""
+        return self.sliced.withColumn(name, F.col("_place")).drop("_slice", "_place")
+
     def where(self, condition: Column) -> OrderedRows:
         """Keep the rows that meet `condition`, in the same order."""
         return replace(self, sliced=self.sliced.where(condition))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.dates import FIRST_REPORT_YEAR, LAST_REPORT_YEAR, is_report_year
 from patentloom.functions.ratios import percent, rounded_percent
-from patentloom.model.base import PatentModel, count_patents, yearly_counts
+from patentloom.model.base import count_patents
 from patentloom.model.corpus import Corpus
-from patentloom.operators.frames import stack, stack_labelled
+from patentloom.model.figures import Figures
+from patentloom.operators.frames import stack
 from patentloom.operators.joins import skew_join
 from patentloom.operators.ranking import (
     COUNT,
@@ -118,21 +119,20 @@ def top_companies_per_year(
     )
 
 
-def summarize(model: PatentModel, entity_counts: DataFrame, recent_years: int = 5) -> DataFrame:
+def summarize(figures: Figures, recent_years: int = 5) -> DataFrame:
     """(section, label, value): three totals, each entity's leader and the latest years."""
-    totals = {name: rows.agg(F.count("*")) for name, rows in model.entities().items()}
-    years = yearly_counts(model.patents, through=LAST_REPORT_YEAR).orderBy(F.desc("year"))
+    totals = [F.struct(F.lit(name), F.lit(n).cast("bigint")) for name, n in figures.totals.items()]
+    one_row = figures.years.sparkSession.range(1, numPartitions=1)
+    years = figures.years.orderBy(F.desc("year")).limit(recent_years)
+    leading = figures.leaders.where(F.col("position") == 1)
     sections = [
-        stack_labelled("label", totals).select(F.lit("total"), "*"),
-        leaders_within(entity_counts, "entity", "label", 1).select(
-            F.concat(F.lit("top_"), "entity"), "label", COUNT
-        ),
-        years.limit(recent_years).select(F.lit("year"), F.col("year").cast("string"), COUNT),
+        one_row.select(F.lit("total"), F.inline(F.array(*totals))),
+        leading.select(F.concat(F.lit("top_"), "entity"), "label", COUNT),
+        years.select(F.lit("year"), F.col("year").cast("string"), COUNT),
     ]
     return stack(rows.toDF("section", "label", "value") for rows in sections)
 
 
 def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closing summary of a run: totals, leaders and the last five years."""
-    corpus = Corpus.open(spark, data_dir)
-    return summarize(corpus, corpus.entity_counts())
+    return summarize(Figures.of(Corpus.open(spark, data_dir)))

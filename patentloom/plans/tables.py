@@ -1,5 +1,7 @@
 """The clean tables of a data folder, singly, combined, and open to the user's own SQL."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,12 @@ from patentloom.operators.joins import skew_join
 from patentloom.operators.ordering import head
 from patentloom.sources.scratch import materialize, new_folder
 
+# The start of a command that only looks, after any comments that neither nest nor continue.
+_INSPECTION = re.compile(
+    r"(?:\s|--[^\r\n\\]*[\r\n]|/\*(?:(?!/\*|\*/).)*\*/)*(?:EXPLAIN|DESC|DESCRIBE|SHOW)\b",
+    re.IGNORECASE | re.DOTALL,
+)
+
 DETAIL_COLUMNS = ("patent_id", "title", "inventor_name", "company_name")
 
 YEAR_BY_COUNTRY = """
@@ -110,12 +118,14 @@ def first_details(model: PatentModel, n: int = 10) -> DataFrame:
 def run_sql(spark: SparkSession, model: PatentModel, statement: str) -> DataFrame:
     """Answer a SQL query over the four tables, which become temporary views of the session.
 
-    A statement that would write or define something raises `ParseException` and does not run.
+    `EXPLAIN`, `DESCRIBE` and `SHOW` are answered too. A statement that would write or define
+    something raises `ParseException` and does not run.
     """
     for name, table in model.tables().items():
         table.createOrReplaceTempView(name)
     # Spark runs commands as soon as it sees them, but it agrees to describe nothing except queries.
-    spark.sql(f"DESCRIBE QUERY {statement}")
+    if not _INSPECTION.match(statement):
+        spark.sql(f"DESCRIBE QUERY {statement}")
     return spark.sql(statement)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patentloom.functions.dates import LAST_REPORT_YEAR, is_report_year
+from patentloom.functions.dates import LAST_REPORT_YEAR, is_report_year, strict_date
 from patentloom.functions.ratios import growth_percent, percent
 from patentloom.functions.text import or_unknown, title_terms
 from patentloom.model.base import count_patents, yearly_counts
@@ -86,12 +86,13 @@ def claim_count_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     corpus = Corpus.open(spark, data_dir)
     claims = F.when(F.col("num_claims").rlike(r"\A\d{1,4}\z"), F.col("num_claims").try_cast("int"))
+    year = F.year(strict_date(F.col("patent_date"))).alias("year")
     records = corpus.raw("raw_patents").select(
-        "line_no", "patent_id", "patent_type", claims.alias("claims")
+        "line_no", "patent_id", "patent_type", year, claims.alias("claims")
     )
     return (
         first_rows(records, "patent_id")
-        .join(corpus.patent_years.where(is_report_year()), "patent_id")
+        .where(is_report_year())
         .groupBy("year", or_unknown("patent_type").alias("patent_type"))
         .agg(
             F.count("*").alias(COUNT),

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import shutil
 from pathlib import Path
 
 import pytest
@@ -11,11 +12,15 @@ from pyspark.sql import functions as F
 from patentloom import Corpus, StoredModel
 from patentloom.cli import main
 from patentloom.jobs.batch import model_in, run_batch
-from patentloom.jobs.reports import technology_files
+from patentloom.jobs.outputs import Outputs
+from patentloom.jobs.panels import chart_panels, key_metrics
+from patentloom.jobs.reports import publish_report_files, technology_files
 from patentloom.model.stored import IncompleteLoadError
 from patentloom.plans.tables import run_sql
 from patentloom.sources.inputs import REQUIRED_INPUTS, TSV_FILES, MissingInputError
+from patentloom.sources.tsv import MalformedInputError
 from tests.comparison import assert_same_rows, in_order
+from tests.samples import write_tables
 
 SAMPLE = {
     "raw_patents": """
@@ -61,8 +66,8 @@ def write_files(folder: Path, **changes: str | None) -> str:
     return str(folder)
 
 
-def csv_rows(folder: Path) -> list[list[str]]:
-    (part,) = folder.glob("part-*.csv")
+def csv_rows(path: Path) -> list[list[str]]:
+    (part,) = path.glob("part-*.csv") if path.is_dir() else [path]
     with open(part, newline="", encoding="utf-8") as file:
         return list(csv.reader(file))
 
@@ -117,11 +122,12 @@ def test_every_output_is_replaced_and_counted(finished):
     ],
 )
 def test_reports_are_ordered_csv_with_a_header(finished, report, expected):
-    assert csv_rows(finished[0] / report) == [row.split("|") for row in expected.split(";")]
+    rows = [row.split("|") for row in expected.split(";")]
+    assert csv_rows(finished[0] / f"{report}.csv") == rows
 
 
 def test_the_json_report_is_one_document(finished):
-    (part,) = (finished[0] / "patent_report").glob("part-*.json")
+    part = finished[0] / "patent_report.json"
 
     def records(label, *entries):
         return [{label: value, "patent_count": count} for value, count in entries]
@@ -144,6 +150,46 @@ def test_a_missing_required_file_fails_before_any_write(spark, tmp_path, table):
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("table", ["raw_patents", "raw_wipo"])
+def test_a_malformed_line_fails_before_any_write(spark, tmp_path, table):
+    cut = {table: SAMPLE[table].replace("P2|", 'P2|"')}
+    with pytest.raises(MalformedInputError, match=f"{TSV_FILES[table]}, line 3: a quote"):
+        run_batch(spark, write_files(tmp_path / "in", **cut), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_run_under_a_finished_id_replaces_everything(spark, inputs, tmp_path):
+    out = tmp_path / "out"
+    run_batch(spark, inputs, str(out), "nightly")
+    fewer = write_files(tmp_path / "in", raw_patents="patent_id\nP1", raw_wipo=None)
+    counts = dict(in_order(run_batch(spark, fewer, str(out), "nightly")))
+    assert counts["patents"] == counts["clean_patents"] == 1 and "wipo_analysis" not in counts
+    assert csv_rows(out / "wipo_analysis.csv") == [["wipo_field_title", "patent_count"]]
+
+
+def test_report_files_are_plain_files_that_keep_awkward_values(spark, tmp_path):
+    name = ' A, "B"\\\r\n007 '
+    links = {"raw_inventors": [("01", "i1")], "raw_assignees": [("01", "c1", name)]}
+    folder = write_tables(tmp_path, raw_patents=[("01", "T")], **links)
+    rows = in_order(publish_report_files(spark, folder, str(tmp_path / "out")))
+    by_place = {(file, position): fields for file, position, fields in rows}
+    assert by_place["join_results.csv", 1] == ("01", "T", "", name)
+    assert by_place["cpc_analysis.csv", 0] == ("cpc_section", "count")
+    assert by_place["patent_report.json", 0][::6] == ("total_patents", "yearly_trends")
+    assert len(rows) == 10
+    assert csv_rows(tmp_path / "out/top_companies.csv") == [["name", "patent_count"], [name, "1"]]
+
+
+def test_clean_patents_without_years_give_an_empty_series(spark, finished, tmp_path):
+    out = tmp_path / "out"
+    shutil.copytree(finished[0], out, ignore=shutil.ignore_patterns("clean_patents"))
+    (out / "clean_patents").mkdir()
+    (out / "clean_patents/part-0.csv").write_text("patent_id,title\nP1,Alpha\nP2,Beta\n")
+    outputs = Outputs(spark, str(out))
+    assert in_order(key_metrics(outputs)) == [(2, 5, 3, 2, None, None)]
+    assert "trend" not in {row.panel for row in chart_panels(outputs).collect()}
+
+
 def test_a_missing_optional_file_or_column_skips_only_its_report(spark, tmp_path):
     no_file = write_files(tmp_path / "a", raw_wipo=None)
     no_column = write_files(tmp_path / "b", raw_cpc="patent_id|cpc_class\nP1|H01")
@@ -190,9 +236,9 @@ def test_a_stopped_load_is_refused_until_it_is_run_again(spark, inputs, odd_dir,
     with pytest.raises(IncompleteLoadError):
         StoredModel(spark, folder)
 
-    finished_files = set((tmp_path / "patents").iterdir())
+    finished_files = set((tmp_path / "patents").glob("part-*"))
     model = StoredModel.load(spark, folder, corpus, "Monday 03:00")
-    assert set((tmp_path / "patents").iterdir()) == finished_files
+    assert set((tmp_path / "patents").glob("part-*")) == finished_files
     for name, table in corpus.tables().items():
         assert_same_rows(model.tables()[name], table)
 
@@ -207,12 +253,27 @@ def test_sql_reads_the_stored_tables_by_name(spark, finished):
     assert in_order(answer) == [("Unknown", 1), ("Birch", 2), ("Acme", 3)]
 
 
+@pytest.mark.parametrize(
+    "statement, mention",
+    [
+        ("EXPLAIN SELECT title FROM patents", "FileScan"),
+        ("-- What is there?\n describe patents", "filing_date"),
+        ("/* all */ SHOW TABLES", "patent_relationships"),
+        ("SHOW COLUMNS IN companies", "company_id"),
+    ],
+)
+def test_sql_may_inspect_the_tables(spark, finished, statement, mention):
+    assert mention in str(run_sql(spark, model_in(spark, str(finished[0])), statement).collect())
+
+
 @pytest.mark.parametrize(
     "statement",
     [
         "DROP VIEW patents",
         "INSERT OVERWRITE companies SELECT 'c', 'n'",
         "WITH t AS (SELECT 'c', 'n') INSERT INTO companies SELECT * FROM t",
+        "SHOW TABLES; DROP VIEW patents",
+        "/* /* */ SHOW */ DROP VIEW patents",
         "SELECT 1; DROP VIEW patents",
     ],
 )
@@ -227,7 +288,8 @@ def test_command_line_from_files_to_answers(spark, inputs, tmp_path, capsys):
     out, raw = str(tmp_path / "out"), str(tmp_path / "raw")
     main(["batch", inputs, out, "--null-token", "NA"])
     assert "Öst" in capsys.readouterr().out
-    assert csv_rows(tmp_path / "out/country_trends") == [["country", "patent_count"], ["US", "2"]]
+    countries = csv_rows(tmp_path / "out/country_trends.csv")
+    assert countries == [["country", "patent_count"], ["US", "2"]]
 
     main(["sql", out, "SELECT max(title) AS last_title FROM patents"])
     assert "Zeta" in capsys.readouterr().out

@@ -1,11 +1,14 @@
 """The physical plans have the shape that large and skewed inputs need."""
 
 import re
+from collections import Counter
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from patentloom.jobs import panels, reports
+from patentloom.operators import joins
 from patentloom.operators.joins import skew_join, tiled_join
 from patentloom.operators.pairs import member_pairs
 from patentloom.operators.ranking import leaders_within
@@ -56,6 +59,50 @@ def test_the_product_of_one_key_is_spread_over_tasks(spark, nothing_is_small):
     assert largest_task_share(tiled_join(team, owners, "key", tile_rows=5)) < 0.15
 
 
+@pytest.mark.parametrize("coalescing", ["true", "false"])
+@pytest.mark.parametrize("sizes", [(1000, 20_000), (20_000, 1000)])
+def test_a_lopsided_product_is_spread_too(
+    spark, nothing_is_small, settings, monkeypatch, sizes, coalescing
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    key = (F.col("id") >= 0).cast("string")
+    team, owners = (spark.range(n).select(key, "id").toDF("key", f"of_{n}") for n in sizes)
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": coalescing}):
+        assert largest_task_share(tiled_join(team, owners, "key")) < 0.12
+
+
+@pytest.mark.parametrize(
+    "query, scans",
+    [
+        (trends.claim_count_trends, {"patents": 1}),
+        (rankings.summary_report, {"patents": 1, "inventors": 3, "assignees": 3}),
+        (reports.publish_json_report, {"patents": 1, "inventors": 3, "assignees": 3}),
+        (panels.dashboard_refresh, {"patents": 1, "inventors": 3, "assignees": 3}),
+        (panels.dashboard_key_metrics, {"patents": 1, "inventors": 2, "assignees": 2}),
+    ],
+)
+def test_each_input_is_cleaned_once(spark, settings, monkeypatch, odd_dir, query, scans):
+    """One scan cleans an input. Any further one reads just the two ids of its links."""
+    plans = []
+
+    def recording(action):
+        def record(subject, *arguments, **options):
+            rows = subject._df if isinstance(subject, DataFrameWriter) else subject
+            plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+            return action(subject, *arguments, **options)
+
+        return record
+
+    actions = {"parquet": DataFrameWriter, "csv": DataFrameWriter, "collect": type(spark.range(0))}
+    for name, owner in actions.items():
+        monkeypatch.setattr(owner, name, recording(getattr(owner, name)))
+    with settings({"spark.sql.maxMetadataStringLength": "1000"}):
+        query(spark, odd_dir).collect()
+    found = re.findall(r"FileScan parquet \[(.*?)\].*/raw_(\w+)\.parquet", "\n".join(plans))
+    assert Counter(table for _, table in found if table != "locations") == scans
+    assert set(Counter(table for columns, table in found if "line_no" in columns).values()) == {1}
+
+
 def test_groups_are_cut_to_their_leaders_before_the_shuffle(spark):
     counts = spark.range(100).select((F.col("id") % 2).alias("year"), "id", F.col("id") % 7)
     plan = executed_plan(leaders_within(counts.toDF("year", "id", "patent_count"), "year", "id"))

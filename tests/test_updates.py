@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from patentloom import Corpus
 from patentloom.cli import main
-from patentloom.jobs.history import patent_version_history, patents_as_of
+from patentloom.jobs.history import patent_version_history, patents_as_of, versions_at
 from patentloom.jobs.updates import PatentRegister, refresh_yearly_counts
+from patentloom.jobs.withdrawals import cascade_withdrawals
 from patentloom.sources.versioned import VersionedTable
 from patentloom.statements import statement
 from tests.comparison import assert_matches_sql, assert_same_rows, in_order
-from tests.samples import frame, march
+from tests.samples import frame, march, write_tables
 
 SCHEMA = "id string, value int"
 
@@ -87,7 +88,7 @@ def test_a_repeated_refresh_changes_nothing(spark, odd_dir, tmp_path):
 def test_the_history_reproduces_the_table_of_a_past_moment(spark, odd_dir, register):
     notices = Corpus.open(spark, odd_dir).raw("patent_updates")
     register.merge(notices.where("issued_at <= TIMESTAMP_NTZ '2026-03-05'"))
-    past = patents_as_of(patent_version_history(spark, odd_dir), march(5))
+    past = versions_at(patent_version_history(spark, odd_dir), march(5))
     columns = ["patent_id", "title", "filing_date"]
     assert_same_rows(past.select(columns), register.patents().select(columns))
 
@@ -104,3 +105,43 @@ def test_sql_sees_updates_until_the_next_load(spark, odd_dir, tmp_path, capsys):
     assert "Newest" in answer()
     main(["load", odd_dir, out])
     assert "Solar valve" in answer()
+
+
+def test_a_repeated_merge_stores_nothing_twice(spark, odd_dir, tmp_path):
+    corpus, register = Corpus.open(spark, odd_dir), PatentRegister(spark, str(tmp_path))
+    register.seed(corpus.patents)
+    register.merge(corpus.raw("patent_updates"))
+    files = set(tmp_path.rglob("*"))
+    register.merge(corpus.raw("patent_updates"))
+    assert set(tmp_path.rglob("*")) == files
+    assert_same_rows(register.ignored_notices().select("update_id"), [(11,), (12,)])
+
+
+def test_a_notice_counts_from_the_very_moment_of_its_issue(spark, odd_dir):
+    then = patents_as_of(spark, odd_dir, "2026-03-03 00:00:00")
+    titles = dict(in_order(then.select("patent_id", "title")))
+    assert titles["P1"] == "Overtaken" and not {"P2", "N1"} & titles.keys()
+    assert all("patent_history" in file for file in then.inputFiles())
+
+
+def test_withdrawals_reach_the_relationships_and_the_leaderboards(spark, tmp_path):
+    changes = [("P1", "withdraw"), ("P2", "withdraw"), ("P3", "withdraw"), ("P3", None)]
+    folder = write_tables(
+        tmp_path,
+        raw_inventors=[(patent, "i1", "Ann", "Lee") for patent in ("P1", "P2", "P3")],
+        raw_assignees=[("P1", "c1", "Acme"), ("P2", "c1", "Acme"), ("P3", "c2", "Birch")],
+        patent_updates=[(n, *c, None, None, march(n), march(9)) for n, c in enumerate(changes, 1)],
+    )
+    out = tmp_path / "out"
+    for _ in range(2):
+        assert_same_rows(
+            cascade_withdrawals(spark, folder, str(out)),
+            [
+                ("top_inventors", "Ann Lee", 3, 1, 1, 1),
+                ("top_companies", "Acme", 2, 0, 1, None),
+                ("top_companies", "Birch", 1, 1, 2, 1),
+            ],
+        )
+    assert (out / "top_companies.csv").read_text() == "name,patent_count\nBirch,1\n"
+    newest = spark.read.parquet(str(out / "relationships_in_force/snapshots/version=3"))
+    assert in_order(newest) == [("P3", "i1", "c2")]
