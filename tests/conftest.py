@@ -53,16 +53,23 @@ def many_tasks(settings):
         yield
 
 
+def generated_folder(name: str) -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return str(Path(root, name))
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """Some thousands of generated patents."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return generated_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """Ten times as many, which is enough for estimates to differ from the truth."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return generated_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
