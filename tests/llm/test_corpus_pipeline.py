@@ -26,6 +26,7 @@ def test_every_stage_takes_effect(spark, table, odd_documents, tmp_path):
     assert sorted(row.doc_id for row in decoded) == [-7, 4, 5, 6, 11, 14, 2**62]
     assert (texts[11], texts[14], texts[2**62]) == (original, f"{prose(9, 5)} [EMAIL]", LONG_TEXT)
     assert all(row.n_chars == len(texts[row.doc_id]) and row.lang == "en" for row in decoded)
+    assert all(row.lossless and row.n_tokens == len(row.token_ids) for row in decoded)
     assert (tmp_path / "documents.parquet").exists()
 
 
