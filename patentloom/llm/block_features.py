@@ -32,6 +32,7 @@ _STOCK_PHRASE = re.compile(
 )
 _WORD_STEPS = (2, 4, 8, 16, 32, 64)
 _SHARE_STEPS = (0.01, 0.3, 0.6, 0.9)
+_LEAD_CHARS, _LEAD_WEIGHT = 200, 10
 
 
 class _Ancestry(NamedTuple):
@@ -41,6 +42,7 @@ class _Ancestry(NamedTuple):
     in_clutter: bool = False
     in_core: bool = False
     in_story: bool = False
+    is_boxed: bool = False
 
 
 def block_features(page: Page) -> list[list[str]]:
@@ -65,8 +67,9 @@ def _own_role(element: Element) -> str:
 class _Layout:
     """How a page's text is spread over its tree.
 
-    The core is the element whose own blocks have the most prose, declared clutter aside. The story
-    is the least element that holds both the core and the headline.
+    The core is the element whose own blocks have the most prose, declared clutter aside. What
+    directly follows the headline counts many times, so that a long comment does not outweigh a
+    short article. The story is the least element that holds both the core and the headline.
     """
 
     def __init__(self, page: Page):
@@ -91,10 +94,13 @@ class _Layout:
             roles[element] = role
             cluttered[element] = cluttered[element.parent] or role not in ("", "content", "header")
 
-        prose = Counter()
-        for block in page.blocks:
+        prose, ahead = Counter(), _LEAD_CHARS
+        for place, block in enumerate(page.blocks):
             if not cluttered[block.holder]:
-                prose[block.holder.block.parent] += len(block.text) - block.link_chars
+                chars = len(block.text) - block.link_chars
+                leads = self._headline is not None and place > self._headline and ahead > 0
+                prose[block.holder.block.parent] += chars + _LEAD_WEIGHT * leads * min(chars, ahead)
+                ahead -= chars * leads
         core = max(prose, key=prose.get, default=None)
         story = next((above for above in _upwards(core) if above in around_headline), core)
 
@@ -108,10 +114,15 @@ class _Layout:
                 cluttered[element],
                 above.in_core or element is core,
                 above.in_story or element is story,
+                above.is_boxed or above.in_core and element.tag == "div",
             )
-        self._declares_content = any(
-            above.in_content and not above.in_clutter for above in self._ancestries.values()
-        )
+        anchors = [core, *around_headline]
+        self._declares_content = any(self._ancestries[anchor].in_content for anchor in anchors)
+        looks = Counter()
+        for block in page.blocks:
+            if block.holder.block.parent is core and not cluttered[block.holder]:
+                looks[_look(block)] += len(block.text) - block.link_chars
+        self._usual_look = max(looks, key=looks.get, default=None)
 
     def features(self, place: int, block: Block) -> list[str]:
         ancestry, text, element = self._ancestries[block.holder], block.text, block.holder.block
@@ -135,6 +146,8 @@ class _Layout:
             f"nearest={ancestry.nearest_role}",
             f"core={zone},{ancestry.in_core},{ancestry.in_story}",
             f"headline={zone},{side}",
+            f"usual={zone},{ancestry.in_story},{_look(block) == self._usual_look}",
+            f"boxed={zone},{ancestry.is_boxed}",
             f"links={links},{tag == 'p'}",
             f"links_around={links_around}",
             f"words={words}",
@@ -150,6 +163,13 @@ class _Layout:
         return 2 * len(opening) * starts_title + (tag == "h1")
 
 
+def _look(block: Block) -> tuple[str, ...]:
+    """What the paragraphs of one article have in common: their markup and that of their parent."""
+    element = block.holder.block
+    parent = element.parent or element
+    return element.tag, element.attributes, parent.tag, parent.attributes
+
+
 def _upwards(element: Element | None) -> list[Element]:
     """An element and its ancestors."""
     chain = []

@@ -80,13 +80,21 @@ class _PageWriter:
             head += self._some(0.25, lambda: self._part("meta", filler.words(2, 6)))
         if filler.chance(0.2):
             head = self._part("header", head)
-        body = self._paragraph()
-        body += "".join(self._article_piece() for _ in range(filler.choice([0, 1, 3, 6, 10, 16])))
+        if filler.chance(0.15):
+            tag = filler.pick("div|section")
+            passages = [self._passage(3) for _ in range(filler.randint(2, 5))]
+            body = "".join(f"<{tag}>{passage}</{tag}>" for passage in passages)
+        else:
+            body = self._passage(16)
         if filler.chance(0.3):
             body = self._part("content", body) if filler.chance(0.5) else f"<div>{body}</div>"
         tail = self._some(0.1, self._social, self._footer, self._comments, self._form)
         return self._part("content", head + body + tail)
 
+    def _passage(self, most_pieces: int) -> str:
+        count = min(self._filler.choice([0, 1, 3, 6, 10, 16]), most_pieces)
+        return self._paragraph() + "".join(self._article_piece() for _ in range(count))
+
     def _paragraph(self) -> str:
         filler = self._filler
         odd = [filler.words(1, 3).capitalize() + ".", filler.words(1, 30), filler.sentences(1, 1)]
