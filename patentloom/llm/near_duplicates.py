@@ -121,7 +121,9 @@ def _linked(originals: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFra
     roots = star_components(buckets.confirmed(buckets.pairs_with_least()))
     members = buckets.members
     for sweep in (buckets.probing_pairs, buckets.remaining_pairs):
-        members = materialize(_unsettled(members, roots))
+        members, remaining = materialize_counted(_unsettled(members, roots))
+        if not remaining:
+            break
         links, found = materialize_counted(buckets.confirmed(sweep(members)))
         if found:
             superseded, roots = roots, star_components(roots.union(links))

@@ -123,7 +123,7 @@ class Line:
         nearby = reversed(shapes[max(start - _CUE_REACH, 0) : start])
         cue = next((shape for shape in map(str.lower, nearby) if shape[:4] in ("cue:", "titl")), "")
         digits = min(sum(map(str.isdigit, text)), 20)
-        checks = ",".join(_checks(text))
+        formats = ",".join(_valid_formats(text))
         return [
             f"shape={''.join(inner)}",
             f"outline={outline}",
@@ -137,7 +137,7 @@ class Line:
             f"ends={shapes[start]},{shapes[end - 1]}",
             f"cue={cue},{outline}",
             f"digits={cue},{digits}",
-            f"checks={checks}",
+            f"formats={formats}",
             *dict.fromkeys(f"pair={one.lstrip()}{other}" for one, other in pairwise(inner)),
         ]
 
@@ -155,7 +155,7 @@ def _shape(word: str) -> str:
     return word
 
 
-def _checks(text: str) -> Iterator[str]:
+def _valid_formats(text: str) -> Iterator[str]:
     """The formats that a whole span is valid in."""
     yield from pattern_kinds(text)
     compact = text.replace(" ", "")
