@@ -43,18 +43,18 @@ class TopicModel:
     ) -> TopicModel:
         """Expectation maximisation over all (title, term) `words` that are in the vocabulary.
 
-        It ends when the gain in likelihood is both shrinking and below the share `tolerance`.
+        It ends when a pass adds less than the share `tolerance` to all the likelihood gained so
+        far. Measured that way, the slow passes before the topics separate cannot end it.
         """
         names = [f"topic_{topic}" for topic in range(topics)]
         noise = [F.pmod(F.xxhash64("term", F.lit(f"{name}/{seed}")), 1000) / 50 for name in names]
         guessed = vocabulary.select("term", F.lit(0.0), *[10 + drawn for drawn in noise])
         model = cls._stored(guessed.toDF("term", "likelihood", *names))._improved(words)
-        gain = -math.inf
+        reached = []
         while True:
-            former, former_gain = model.likelihood, gain
             model = model._improved(words)
-            gain = model.likelihood - former
-            if gain <= max(0, min(former_gain, tolerance * abs(former))):
+            reached.append(now := model.likelihood)
+            if len(reached) > 2 and now - reached[-2] <= tolerance * abs(now - reached[0]):
                 return model
 
     def top_terms(self, n: int = 8) -> DataFrame:
@@ -102,7 +102,7 @@ class TopicModel:
 
 
 def title_topics(
-    spark: SparkSession, data_dir: str, topics: int = 20, tolerance: float = 1e-4, seed: int = 0
+    spark: SparkSession, data_dir: str, topics: int = 20, tolerance: float = 0.005, seed: int = 0
 ) -> DataFrame:
     """Themes discovered in the titles, each with its share of every year's patents.
 
