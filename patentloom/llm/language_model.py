@@ -11,22 +11,17 @@ token. The end token also serves as the context of a text's first word.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import islice, pairwise
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import islice, pairwise, product
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.llm.batches import (
-    Batches,
-    as_lists,
-    chunks,
-    derive,
-    other_columns,
-    text_of,
-)
+from patentloom.llm.batches import Batches, as_lists, chunks, derive, other_columns, text_of
 from patentloom.llm.bloom import contains, insert
 from patentloom.llm.words import GOLDEN, Characters, Sequences, Words, find, mix, run_starts
 from patentloom.operators.frames import unused_name
@@ -41,17 +36,19 @@ _TEXT_CHUNK = 2**20
 # A task adds up the n-grams of this many chunks before it sends them to their shards.
 _CHUNKS_PER_TALLY = 16
 
+# The values of `Smoothing.trust` and `Smoothing.hesitation` that fitting chooses from.
+_SETTINGS = tuple(product((0.02, 0.1, 0.3, 0.6, 0.9), (1.0, 30.0)))
+
 # Takes distinct keys in ascending order; gives their counts by the filter and by the word list.
 Lookup = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+Scorer = Callable[[pa.Array, Lookup], Sequence]
 
 
 @dataclass(frozen=True)
 class BloomLanguageModel:
-    """A fitted model. `shards` is a scratch table, and `smoothing` holds the few totals."""
+    """A fitted model: the counts, and how they are turned into probabilities."""
 
-    shards: DataFrame
-    shard_count: int
-    stored_bytes: int
+    counts: ShardedCounts
     smoothing: Smoothing
 
     @classmethod
@@ -62,15 +59,19 @@ class BloomLanguageModel:
         order: int = 2,
         bits_per_entry: int = 12,
         shard_text_bytes: int = 2**24,
+        max_broadcast_bytes: int = 2**28,
     ) -> BloomLanguageModel:
-        """Count every n-gram of every row, up to `order` tokens long.
+        """Count every n-gram of every row, up to `order` tokens long, and tune the smoothing.
 
+        The smoothing chosen is that under which the texts are likeliest, each left out in turn.
         A null text is empty and gives one end token; a repeated row is counted each time. Without
         rows the model knows nothing and gives every token the probability 1.
 
         Args:
             bits_per_entry: The size of the filter; with 12, about 1% of false probes succeed.
             shard_text_bytes: There is one shard for this much text.
+            max_broadcast_bytes: A model up to this size is broadcast and the texts stay where they
+                are. For a larger one the n-grams travel to its shards, which gives the same scores.
         """
         texts = documents.select(text_of(text_column).alias("text"))
         text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -86,12 +87,20 @@ class BloomLanguageModel:
         )
         sums = F.sum(F.octet_length("bits")), F.sum(F.octet_length("words")), F.sum("tokens")
         filter_bytes, word_bytes, tokens = (total or 0 for total in shards.agg(*sums).first())
-        smoothing = Smoothing(order, tokens, word_bytes // 8)
-        return cls(shards, shard_count, filter_bytes + 2 * word_bytes, smoothing)
-
-    def score(
-        self, documents: DataFrame, text_column: str = "text", max_broadcast_bytes: int = 2**28
-    ) -> DataFrame:
+        broadcasts = None
+        if filter_bytes + 2 * word_bytes <= max_broadcast_bytes:
+            stored = shards.select("shard", "bits", "words", "counts").toLocalIterator()
+            broadcast = documents.sparkSession.sparkContext.broadcast
+            broadcasts = {number: broadcast(parts) for number, *parts in stored}
+        counts = ShardedCounts(shards, shard_count, order, broadcasts)
+
+        untuned = Smoothing(order, tokens, word_bytes // 8, *_SETTINGS[0])
+        trials = counts.apply(texts, "text", "fits array<double>", untuned.left_out_scores)
+        fits = trials.agg(*[F.sum(F.col("fits")[place]) for place in range(len(_SETTINGS))]).first()
+        trust, hesitation = _SETTINGS[np.argmax([round(fit or 0, 3) for fit in fits])]
+        return cls(counts, replace(untuned, trust=trust, hesitation=hesitation))
+
+    def score(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
         """Replace each row's text by (n_tokens, n_known, base_score, score).
 
         `score` is the log10 probability of the whole text under the model. `n_known` and
@@ -99,16 +108,24 @@ class BloomLanguageModel:
 
         A null text is scored as an empty one, and repeated rows each get their score. Other
         columns are passed on, unless they are named like an output.
-
-        A model of up to `max_broadcast_bytes` is broadcast and the texts stay where they are. For
-        a larger one the n-grams travel to its shards instead, which gives the same scores.
         """
-        if self.stored_bytes > max_broadcast_bytes:
-            return self._score_at_shards(documents, text_column)
-        context = documents.sparkSession.sparkContext
-        smoothing, count = self.smoothing, self.shard_count
-        stored = self.shards.select("shard", "bits", "words", "counts").toLocalIterator()
-        shards = {number: context.broadcast(parts) for number, *parts in stored}
+        return self.counts.apply(documents, text_column, _SCORE_COLUMNS, self.smoothing.scores)
+
+
+@dataclass(frozen=True)
+class ShardedCounts:
+    """The filter and the word list as a scratch table of `shards`, and if small, as broadcasts."""
+
+    shards: DataFrame
+    shard_count: int
+    order: int
+    broadcasts: dict[int, Broadcast] | None
+
+    def apply(self, rows: DataFrame, text_column: str, outputs: str, compute: Scorer) -> DataFrame:
+        """Replace the text by `outputs` that are computed from it and from its n-grams' counts."""
+        if self.broadcasts is None:
+            return self._apply_at_shards(rows, text_column, outputs, compute)
+        shards, count = self.broadcasts, self.shard_count
 
         def lookup(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             estimates, exact = np.zeros(len(keys)), np.zeros(len(keys), np.int64)
@@ -117,20 +134,16 @@ class BloomLanguageModel:
                     estimates[own], exact[own] = _probe(shards[number].value, keys[own])
             return estimates, exact
 
-        return derive(
-            documents,
-            [text_of(text_column)],
-            _SCORE_COLUMNS,
-            lambda texts: smoothing.scores(texts, lookup),
-            other_columns(documents, text_column),
-            _TEXT_CHUNK,
-        )
+        inputs, keep = [text_of(text_column)], other_columns(rows, text_column)
+        return derive(rows, inputs, outputs, lambda some: compute(some, lookup), keep, _TEXT_CHUNK)
 
-    def _score_at_shards(self, documents: DataFrame, text_column: str) -> DataFrame:
-        smoothing, text = self.smoothing, text_of(text_column)
+    def _apply_at_shards(
+        self, documents: DataFrame, text_column: str, outputs: str, compute: Scorer
+    ) -> DataFrame:
+        list_keys, text = partial(_distinct_keys, order=self.order), text_of(text_column)
         row, known = unused_name(documents, "row"), unused_name(documents, "known")
         numbered = materialize(documents.withColumn(row, F.monotonically_increasing_id()))
-        listed = derive(numbered, [text], "keys array<bigint>", smoothing.distinct_keys, [row])
+        listed = derive(numbered, [text], "keys array<bigint>", list_keys, [row])
         asked = listed.select(row, F.explode("keys").alias("key"))
         home = F.shiftright(F.shiftrightunsigned("key", 32) * self.shard_count, 32)
         questions = asked.select("key").distinct().withColumn("home", home)
@@ -147,8 +160,8 @@ class BloomLanguageModel:
         return derive(
             numbered.join(gathered, row, "left"),
             [text, known],
-            _SCORE_COLUMNS,
-            lambda texts, found: smoothing.scores(texts, lambda keys: _look_among(found, keys)),
+            outputs,
+            lambda texts, found: compute(texts, lambda keys: _look_among(found, keys)),
             other_columns(documents, text_column),
         )
 
@@ -167,34 +180,45 @@ class Smoothing:
     order: int
     tokens: int
     vocabulary: int
-    trust: float = 0.5
-    hesitation: float = 10.0
+    trust: float
+    hesitation: float
 
     def scores(self, texts: pa.Array, lookup: Lookup) -> tuple:
         """(n_tokens, n_known, base_score, score) of each text."""
         stream, grams = _ngrams(texts, self.order)
         keys, back = np.unique(grams, return_inverse=True)
         estimates, exact = lookup(keys)
-        counts, word_counts, places = estimates[back], exact[back[0]], stream.places
-        probability = self._unigram(counts[0])
+        known = _per_text(stream, exact[back[0]] > 0)
+        base = _per_text(stream, np.log10(self._unigram(exact[back[0]])))
+        (score,) = self._interpolated(stream, estimates[back], [(self.trust, self.hesitation)])
+        return stream.sizes - 1, known, base, score
+
+    def left_out_scores(self, texts: pa.Array, lookup: Lookup) -> list[list[np.ndarray]]:
+        """Per training text, its score under every setting once its own counts are taken off."""
+        stream, grams = _ngrams(texts, self.order)
+        keys, back = np.unique(grams, return_inverse=True)
+        counts, in_text = lookup(keys)[0][back], stream.owners * len(keys) + back
+        _, back, own = np.unique(in_text, return_inverse=True, return_counts=True)
+        others = np.maximum(counts - _typical_count(np.frexp(own)[1])[back], 0)
+        return [list(np.column_stack(self._interpolated(stream, others, _SETTINGS)))]
+
+    def _interpolated(
+        self, stream: Sequences, counts: np.ndarray, settings: Sequence[tuple[float, float]]
+    ) -> list[np.ndarray]:
+        """Per setting, the log10 probability of each text."""
+        unigrams, places, steps = self._unigram(counts[0]), stream.places, []
         for longer in range(1, self.order):
             context = np.roll(counts[longer - 1], 1) * (places >= longer)
             # An n-gram is no more frequent than its parts, which voids most false positives.
             counts[longer] = np.minimum(counts[longer], np.minimum(context, counts[longer - 1]))
-            weight = self.trust / (context + self.hesitation)
-            probability = weight * counts[longer] + (1 - weight * context) * probability
-
-        def per_text(values: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(np.where(places > 0, values, 0), stream.offsets[:-1])
-
-        base, score = np.log10(self._unigram(word_counts)), np.log10(probability)
-        return stream.sizes - 1, per_text(word_counts > 0), per_text(base), per_text(score)
-
-    def distinct_keys(self, texts: pa.Array) -> list[pa.Array]:
-        """The keys that `scores` will ask for, per text."""
-        stream, grams = _ngrams(texts, self.order)
-        sets = Sequences(grams.T.ravel(), stream.offsets * self.order).as_sets()
-        return [as_lists(sets.hashes.view(np.int64), sets.offsets)]
+            steps.append((counts[longer], context))
+        scores = []
+        for trust, hesitation in settings:
+            chances = unigrams
+            for count, context in steps:
+                chances = chances + trust * (count - context * chances) / (context + hesitation)
+            scores.append(_per_text(stream, np.log10(chances)))
+        return scores
 
     def _unigram(self, counts: np.ndarray) -> np.ndarray:
         return (np.minimum(counts, self.tokens) + 0.5) / (self.tokens + 0.5 * (self.vocabulary + 1))
@@ -214,6 +238,24 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[Sequences, np.ndarray]:
     return stream, np.stack(grams)
 
 
+def _distinct_keys(texts: pa.Array, order: int) -> list[pa.Array]:
+    """Per text, the keys that scoring will ask for."""
+    stream, grams = _ngrams(texts, order)
+    sets = Sequences(grams.T.ravel(), stream.offsets * order).as_sets()
+    return [as_lists(sets.hashes.view(np.int64), sets.offsets)]
+
+
+def _per_text(stream: Sequences, values: np.ndarray) -> np.ndarray:
+    """Sum over each text's tokens, but for the end token that only leads it in."""
+    starts = stream.offsets[:-1]
+    return np.add.reduceat(values, starts) - values[starts]
+
+
+def _typical_count(levels: np.ndarray | int) -> np.ndarray:
+    """The geometric mean of the least and the greatest count of a level."""
+    return np.sqrt(np.ldexp(0.5, levels) * (np.ldexp(1.0, levels) - 1))
+
+
 def _by_shard(keys: np.ndarray, shard_count: int) -> Iterator[tuple[int, slice]]:
     """The shards that some ascending keys belong to, each with its stretch of them."""
     shards = (keys >> np.uint64(32)) * np.uint64(shard_count) >> np.uint64(32)
@@ -276,8 +318,7 @@ def _probe(shard: Sequence[bytes], keys: np.ndarray) -> tuple[np.ndarray, np.nda
         alive = alive[contains(bits, keys[alive] + np.uint64(level))]
         if not len(alive):
             break
-        # The geometric mean of the least and the greatest count of this level.
-        estimates[alive] = (2.0 ** (level - 1) * (2.0**level - 1)) ** 0.5
+        estimates[alive] = _typical_count(level)
     found, places = find(words, keys)
     exact[found] = word_counts[places]
     return estimates, exact

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from patentloom.llm import bloom, queries
-from patentloom.llm.language_model import BloomLanguageModel
+from patentloom.llm.language_model import BloomLanguageModel, Smoothing
 from tests.comparison import assert_same_rows
 from tests.llm.texts import ODD_TEXTS, prose
 
@@ -21,8 +21,9 @@ def tokens(text: str | None) -> list[bytes]:
     return [END, *(text or "").encode().lower().split(), END]
 
 
-def brute_force(training: list[str], text: str, order: int) -> float:
+def brute_force(training: list[str], text: str, smoothing: Smoothing) -> float:
     """The smoothing formula on quantised counts, held in a dictionary."""
+    order = smoothing.order
     counts = Counter(
         tuple(stream[start : end + 1])
         for stream in map(tokens, training)
@@ -40,7 +41,7 @@ def brute_force(training: list[str], text: str, order: int) -> float:
         chance = (quantised([stream[end]]) + 0.5) / (sum(words) + 0.5 * (len(words) + 1))
         for start in reversed(range(max(end - order + 1, 0), end)):
             if context := quantised(stream[start:end]):
-                weight = 0.5 * context / (context + 10)
+                weight = smoothing.trust * context / (context + smoothing.hesitation)
                 chance += weight * (quantised(stream[start : end + 1]) / context - chance)
         total += math.log10(chance)
     return total
@@ -74,11 +75,15 @@ def test_probes_give_the_smoothed_quantised_counts(table, max_broadcast_bytes):
     training = [*map(markov_text, range(40)), "", "W0 w0"]
     texts = list(enumerate([*training[-4:], markov_text(99), prose(9, seed=0)]))
     model = BloomLanguageModel.fit(
-        table("text string", zip(training)), order=3, bits_per_entry=2048, shard_text_bytes=2000
+        table("text string", zip(training)),
+        order=3,
+        bits_per_entry=2048,
+        shard_text_bytes=2000,
+        max_broadcast_bytes=max_broadcast_bytes,
     )
-    scores = model.score(table("id int, text string", texts), "text", max_broadcast_bytes)
-    expected = [(number, brute_force(training, text, order=3)) for number, text in texts]
-    assert model.shard_count > 3
+    scores = model.score(table("id int, text string", texts))
+    expected = [(number, brute_force(training, text, model.smoothing)) for number, text in texts]
+    assert model.counts.shard_count > 3
     assert_same_rows(scores.select("id", "score"), expected)
 
 
@@ -89,15 +94,24 @@ def test_held_out_text_beats_its_own_words_shuffled(table):
     texts = table("id int, text string", enumerate(natural + shuffled))
     rows = sorted(model.score(texts).collect())
     assert all(row.score > row.base_score + 30 for row in rows[:20])
+    assert model.smoothing.trust == 0.9
     assert min(row.score for row in rows[:20]) > max(row.score for row in rows[20:])
 
 
+def test_contexts_are_distrusted_where_they_tell_nothing(table):
+    """Each text repeats itself, which must not pass for order that other texts share."""
+    words = [f"w{number} " for number in range(200)]
+    texts = ["".join(random.Random(seed).choices(words, k=20)) * 5 for seed in range(200)]
+    assert BloomLanguageModel.fit(table("text string", zip(texts))).smoothing.trust == 0.02
+
+
 def test_odd_rows_get_the_same_scores_either_way(odd_documents):
     model = BloomLanguageModel.fit(odd_documents)
     scores = model.score(odd_documents)
     lengths = [(doc, len(tokens(text)) - 1, len(tokens(text)) - 1) for doc, text in ODD_TEXTS]
     assert_same_rows(scores.where("score < 0").select("doc_id", "n_tokens", "n_known"), lengths)
-    assert_same_rows(model.score(odd_documents, max_broadcast_bytes=0), scores)
+    at_shards = BloomLanguageModel.fit(odd_documents, max_broadcast_bytes=0)
+    assert_same_rows(at_shards.score(odd_documents), scores)
 
 
 def test_a_model_of_nothing_knows_nothing(no_documents, table):
