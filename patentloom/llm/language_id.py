@@ -120,7 +120,7 @@ def identify_languages(
     keep = [name for name in keep if name.lower() not in ("language", "confidence", "accepted")]
     host = _host(named(address_column) if address_column else absent)
     described = rows.select(
-        F.struct(F.lit(0), *map(named, keep)).alias("row"),
+        F.struct(F.lit(0).alias(unused_name(rows, "filler")), *map(named, keep)).alias("row"),
         host.alias("host"),
         _primary_tag(named(declared_column) if declared_column else absent).alias("declared"),
         _suffix_language(host).alias("suffix"),
@@ -167,11 +167,11 @@ def in_known_languages(
     key, found = unused_name(documents, "key"), unused_name(documents, "found")
     keyed = documents.withColumn(key, F.xxhash64(text_of(text_column), named(address_column)))
     keep = [key, language_column]
-    verdicts = identify_languages(keyed, profiles, keep, text_column, address_column)
+    judged = identify_languages(keyed, profiles, keep, text_column, address_column)
     outcome = F.when(F.col("accepted"), F.col("language")).otherwise(UNKNOWN)
     # Most rows stay as they are, so only the others are joined back to the texts.
     stated = named(language_column) if language_column.lower() != "language" else F.lit(None)
-    changes = verdicts.where(~F.col("accepted") | ~outcome.eqNullSafe(stated))
+    changes = judged.where(~F.col("accepted") | ~outcome.eqNullSafe(stated))
     changed = narrow_join(keyed, changes.groupBy(key).agg(F.min(outcome).alias(found)), key, "left")
     return (
         changed.where(~F.col(found).eqNullSafe(UNKNOWN))

@@ -65,7 +65,7 @@ class ToxicityModel:
         Args:
             max_terms: The learned lexicons hold at most so many of the strongest terms.
             max_training_rows: The classifier is fitted on a sample of at most so many documents,
-                half from either side of the label model's verdict, weighted back to the corpus.
+                half from either side of the label model's decision, weighted back to the corpus.
         """
         label = named(label_column).cast("int")
         marks = (
@@ -82,8 +82,8 @@ class ToxicityModel:
         voters = _learn_voters(rows.where(F.col("label") != UNLABELLED), max_terms)
         voted = derive(rows, ["text", "label"], "votes bigint", voters.ballots, ["key", "label"])
         ballots = materialize(voted)
-        label_model, verdicts = _fit_label_model(ballots)
-        chosen = _training_sample(ballots, verdicts, max_training_rows)
+        label_model, patterns = _fit_label_model(ballots)
+        chosen = _training_sample(ballots, patterns, max_training_rows)
         sample = narrow_join(rows, chosen, "key").dropDuplicates(["key"])
         return cls(voters, label_model, _fit_classifier(sample, voters))
 
@@ -164,12 +164,12 @@ def _fit_label_model(ballots: DataFrame) -> tuple[LabelModel, pa.Table]:
     return model, patterns.append_column("posterior", pa.array(posteriors, pa.float64()))
 
 
-def _training_sample(ballots: DataFrame, verdicts: pa.Table, size: int) -> DataFrame:
+def _training_sample(ballots: DataFrame, patterns: pa.Table, size: int) -> DataFrame:
     """(key, posterior, weight) for up to half of `size` documents on either side of one half."""
     judged = ballots.join(
-        F.broadcast(ballots.sparkSession.createDataFrame(verdicts)), ["votes", "label"]
+        F.broadcast(ballots.sparkSession.createDataFrame(patterns)), ["votes", "label"]
     ).select("key", "posterior")
-    is_toxic, counts = verdicts["posterior"].to_numpy() >= 0.5, verdicts["count"].to_numpy()
+    is_toxic, counts = patterns["posterior"].to_numpy() >= 0.5, patterns["count"].to_numpy()
     halves = [
         bounded_sample(judged.where((F.col("posterior") >= 0.5) == side), size // 2).withColumn(
             "weight", F.lit(max(float(counts[is_toxic == side].sum()) / (size // 2), 1.0))
