@@ -28,13 +28,15 @@ def record_pieces(lines: DataFrame, split: Column) -> DataFrame:
     settled = F.last(F.when(opens != closes, opens.cast("int") - flips), True).over(along)
     begins = ~F.lag("inside", default=False).over(along)
     reach = F.coalesce(F.lead(line_no).over(along), "last")
+    # Every marked line but a record's first has already been covered by the mark before it.
+    onward = line_no + (line_no != start).cast("int")
     return (
         marks.withColumn("flips", F.count_if(opens & closes).over(along))
         .withColumn("inside", F.pmod(settled + flips, 2) == 1)
         .withColumns({"begins": begins, "reach": reach})
         .withColumn("start", F.last(F.when(F.col("begins"), start), True).over(along))
-        .where("inside")
-        .select(F.explode(F.sequence(line_no + (line_no != start).cast("int"), "reach")), start)
+        .where(F.col("inside") & (onward <= F.col("reach")))
+        .select(F.explode(F.sequence(onward, "reach")), start)
         .toDF("line_no", "start")
     )
 

@@ -194,9 +194,9 @@ def _with_lines_rejoined(records: DataFrame, lines: DataFrame, fields: list[str]
     pieces = lines.join(places, "line_no")
     fits = (F.col("line_no") == F.col("start")) | F.col("stays") | F.col("closes")
     ends = (F.col("line_no") != F.col("start")) & F.col("closes")
-    verdicts = pieces.groupBy("start").agg((F.bool_and(fits) & F.bool_or(ends)).alias("is_sound"))
+    judged = pieces.groupBy("start").agg((F.bool_and(fits) & F.bool_or(ends)).alias("is_sound"))
     singles = records.join(places, "line_no", "left_anti")
-    unsound = verdicts.where(~F.col("is_sound")).select("start", F.lit("a quote is left open"))
+    unsound = judged.where(~F.col("is_sound")).select("start", F.lit("a quote is left open"))
     _refuse_faults(singles.select("line_no", "fault").union(unsound), lines)
 
     spelled = F.concat_ws("\t", *[F.coalesce(name, F.lit("")) for name in fields])

@@ -4,6 +4,7 @@ import csv
 import gzip
 import itertools
 import json
+import random
 from types import SimpleNamespace
 
 import pytest
@@ -98,6 +99,15 @@ def test_records_keep_their_order_over_parts_and_splits(spark, small_splits, tmp
     assert in_file_order(read_tsv(spark, str(tmp_path))) == rows
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_a_split_may_end_anywhere_in_a_record(spark, small_splits, tmp_path, quoting):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices('ab\n\n"\t\r', k=draw.randint(1, 9))) for _ in range(9000)]
+    rows = list(zip(texts[0::3], texts[1::3], texts[2::3]))
+    path = write_tsv(tmp_path / "noise.tsv", ["a", "b", "c"], rows, quoting=quoting)
+    assert in_file_order(read_tsv(spark, path)) == rows
+
+
 def test_parts_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "a.tsv").write_text("id\ttitle\n1\tValve\n")
     (tmp_path / "b.tsv").write_text("title\tid\nPump\t2\n")
@@ -162,6 +172,13 @@ def test_published_csv_is_standard_csv(spark, tmp_path):
         assert list(map(tuple, csv.reader(file))) == [("one", "other"), *rows]
 
 
+def test_a_report_file_loses_nothing(spark, tmp_path):
+    schema, path = "one string, other string", str(tmp_path / "report.csv")
+    rows = [(text, text) for text in [*AWKWARD_TEXTS, "", None]]
+    published.write_csv_file(frame(spark, rows, schema), path)
+    assert in_order(published.read_csv(spark, path, schema)) == rows
+
+
 def test_a_sorted_report_keeps_its_order_over_several_parts(spark, many_tasks, tmp_path):
     published.write_csv(spark.range(500).orderBy(F.desc("id")), str(tmp_path))
     report = published.with_file_position(published.read_csv(spark, str(tmp_path), "id long"))
