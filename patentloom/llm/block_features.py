@@ -2,7 +2,7 @@
 
 import re
 from bisect import bisect
-from collections import Counter
+from collections import Counter, defaultdict
 from typing import NamedTuple
 
 from patentloom.llm.dom import Block, Element, Page
@@ -22,9 +22,13 @@ ROLE_WORDS = {
     "comments": "comment commentlist comments discussion disqus replies reply respond responses",
 }
 _ROLE_OF = {word: role for role, words in ROLE_WORDS.items() for word in words.split()}
+_ARTICLE_ROLES = ("", "content", "header")
 _PRECEDENCE = {role: rank for rank, role in enumerate(ROLE_WORDS)}
 
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*|'[^']*|\S*)""", re.I)
+_NAME = re.compile("[A-Za-z0-9]+")
+# A generated name such as "c1ad4f" may spell a word by chance.
+_HASHED = re.compile("[0-9][A-Za-z]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden|\shidden(?:=|\s*$)")
 _STOCK_PHRASE = re.compile(
@@ -59,7 +63,8 @@ def _own_role(element: Element) -> str:
         return ""
     if _HIDING.search(element.attributes):
         return "notice"
-    words = _NAME_WORD.findall(" ".join([element.tag, *_NAMING.findall(element.attributes)]))
+    names = _NAME.findall(" ".join([element.tag, *_NAMING.findall(element.attributes)]))
+    words = _NAME_WORD.findall(" ".join(name for name in names if not _HASHED.search(name)))
     roles = filter(None, (_ROLE_OF.get(word.lower()) for word in words))
     return max(roles, key=_PRECEDENCE.get, default="")
 
@@ -85,23 +90,12 @@ class _Layout:
         merits = [self._headline_merit(block) for block in page.blocks]
         self._headline = merits.index(max(merits)) if any(merits) else None
         around_headline = set(_upwards(page.blocks[self._headline].holder) if any(merits) else ())
-        roles, cluttered = {}, {None: False}
-        for element in page.elements:
-            role = _own_role(element) if self._chars[element] else ""
-            # A name like "has-sidebar" on an element around the headline does not make it clutter.
-            if element in around_headline and role not in ("content", "header"):
-                role = "content" if element.tag in ("article", "main") else ""
-            roles[element] = role
-            cluttered[element] = cluttered[element.parent] or role not in ("", "content", "header")
-
-        prose, ahead = Counter(), _LEAD_CHARS
-        for place, block in enumerate(page.blocks):
-            if not cluttered[block.holder]:
-                chars = len(block.text) - block.link_chars
-                leads = self._headline is not None and place > self._headline and ahead > 0
-                prose[block.holder.block.parent] += chars + _LEAD_WEIGHT * leads * min(chars, ahead)
-                ahead -= chars * leads
-        core = max(prose, key=prose.get, default=None)
+        roles = {element: self._role(element, around_headline) for element in page.elements}
+        cluttered = {None: False}
+        for element, role in roles.items():
+            cluttered[element] = cluttered[element.parent] or role not in _ARTICLE_ROLES
+        prose = {n: block for n, block in enumerate(page.blocks) if not cluttered[block.holder]}
+        core, self._usual_look = self._core_and_its_look(prose)
         story = next((above for above in _upwards(core) if above in around_headline), core)
 
         self._ancestries = {None: _Ancestry()}
@@ -118,11 +112,6 @@ class _Layout:
             )
         anchors = [core, *around_headline]
         self._declares_content = any(self._ancestries[anchor].in_content for anchor in anchors)
-        looks = Counter()
-        for block in page.blocks:
-            if block.holder.block.parent is core and not cluttered[block.holder]:
-                looks[_look(block)] += len(block.text) - block.link_chars
-        self._usual_look = max(looks, key=looks.get, default=None)
 
     def features(self, place: int, block: Block) -> list[str]:
         ancestry, text, element = self._ancestries[block.holder], block.text, block.holder.block
@@ -155,12 +144,30 @@ class _Layout:
             f"stock={is_stock}",
         ]
 
+    def _role(self, element: Element, around_headline: set[Element]) -> str:
+        """A name like "has-sidebar" on an element around the headline does not make it clutter."""
+        role = _own_role(element) if self._chars[element] else ""
+        if element in around_headline and role not in _ARTICLE_ROLES:
+            return "content" if element.tag in ("article", "main") else ""
+        return role
+
+    def _core_and_its_look(self, prose: dict[int, Block]) -> tuple[Element | None, tuple | None]:
+        weights, looks, ahead = Counter(), defaultdict(Counter), _LEAD_CHARS
+        for place, block in prose.items():
+            chars, container = len(block.text) - block.link_chars, block.holder.block.parent
+            lead = min(chars, ahead) if self._headline is not None and place > self._headline else 0
+            weights[container] += chars + _LEAD_WEIGHT * lead
+            looks[container][_look(block)] += chars
+            ahead -= lead
+        core = max(weights, key=weights.get, default=None)
+        return core, max(looks[core], key=looks[core].get, default=None)
+
     def _headline_merit(self, block: Block) -> int:
         """Highest for the heading that repeats most of the title; else any `h1` has some."""
         tag, opening = block.holder.block.tag, block.text[:200]
-        is_titled = tag in ("h1", "h2", "h3", "div") and not block.link_chars
-        starts_title = is_titled and self._title.startswith(opening)
-        return 2 * len(opening) * starts_title + (tag == "h1")
+        may_be_title = tag in ("h1", "h2", "h3", "div") and not block.link_chars
+        in_title = self._title.startswith(opening) or tag == "h1" and self._title.endswith(opening)
+        return 2 * len(opening) * (may_be_title and in_title) + (tag == "h1")
 
 
 def _look(block: Block) -> tuple[str, ...]:
