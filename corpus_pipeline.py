@@ -7,14 +7,12 @@ but the last return the columns that they were given, extra ones included. No ro
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom.llm.batches import text_of
 from patentloom.llm.byte_pairs import BytePairCodec
 from patentloom.llm.decontamination import without_contamination
 from patentloom.llm.language_id import LanguageProfiles, in_known_languages
 from patentloom.llm.near_duplicates import without_near_duplicates
 from patentloom.llm.personal_data import redact_personal_data
 from patentloom.llm.queries import RANK_FILE, read_table, tokenizer_file
-from patentloom.operators.frames import unused_name
 from patentloom.sources.scratch import materialize, release
 
 
@@ -50,14 +48,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null text has no ids, like an empty one.
     """
-    codec, checksum = BytePairCodec(spark, tokenizer_file(RANK_FILE)), unused_name(docs, "checksum")
-    encoded = codec.encode(docs.withColumn(checksum, F.xxhash64(text_of("text"))))
-    return (
-        codec.decode(encoded)
-        .withColumn("n_tokens", F.size("token_ids").cast("bigint"))
-        .withColumn("lossless", F.xxhash64("decoded") == F.col(checksum))
-        .drop("decoded", checksum)
-    )
+    encoded = BytePairCodec(spark, tokenizer_file(RANK_FILE)).encode(docs, verify=True)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
 STAGES = [

@@ -19,6 +19,8 @@ Compute = Callable[..., Sequence]
 # What a row counts for besides its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 32
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+
 
 def text_of(column: str) -> Column:
     """A text column with null as the empty text and malformed UTF-8 as U+FFFD."""
@@ -44,6 +46,20 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = 2**19) -> Batches:
             yield batch.slice(start, stop - start)
 
 
+def map_batches(
+    rows: DataFrame, run: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """`mapInArrow` in batches of a few megabytes, unless the session has chosen another size.
+
+    Spark's default lets a batch of texts grow to 64 MB, of which each task holds several copies
+    outside the heap. The limit can only be set for the whole session, and changes no result.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows.mapInArrow(run, schema)
+
+
 def derive(
     rows: DataFrame,
     inputs: Sequence[Column | str],
@@ -71,7 +87,7 @@ def derive(
 
     selected = rows.select(*inputs, *kept)
     places = [f"_{place}" for place in range(given + len(kept))]
-    return selected.toDF(*places).mapInArrow(run, schema)
+    return map_batches(selected.toDF(*places), run, schema)
 
 
 def once_per_task(make: Callable[[], Compute]) -> Compute:

@@ -3,10 +3,12 @@
 import base64
 import re
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -46,15 +48,17 @@ class BytePairCodec:
         self._ranks = spark.sparkContext.broadcast(ranks)
         self._slice_chars = slice_chars
 
-    def encode(self, rows: DataFrame, text_column: str = "text") -> DataFrame:
-        """Replace the text by its `token_ids`.
+    def encode(self, rows: DataFrame, text_column: str = "text", verify: bool = False) -> DataFrame:
+        """Replace the text by its `token_ids`; with `verify`, decode them and add `lossless`.
 
         A null or empty text has no ids, and the strings of special tokens are ordinary text.
         """
         ranks, slice_chars = self._ranks, self._slice_chars
-        encode = once_per_task(lambda: _Coder(ranks.value, slice_chars).encode)
+        method = _Coder.encode_verified if verify else _Coder.encode
+        encode = once_per_task(lambda: partial(method, _Coder(ranks.value, slice_chars)))
+        outputs = "token_ids array<int>, lossless boolean" if verify else "token_ids array<int>"
         keep = other_columns(rows, text_column)
-        return derive(rows, [text_of(text_column)], "token_ids array<int>", encode, keep)
+        return derive(rows, [text_of(text_column)], outputs, encode, keep)
 
     def decode(self, rows: DataFrame, ids_column: str = "token_ids") -> DataFrame:
         """Add the raw bytes of the ids as `decoded`. A cut sequence may end inside a character.
@@ -76,6 +80,11 @@ class _Coder:
         ids = [np.concatenate(list(self._encoded_slices(text))) for text in texts.to_pylist()]
         return [as_lists(np.concatenate(ids).view(np.int32), offsets_of(list(map(len, ids))))]
 
+    def encode_verified(self, texts: pa.Array) -> list[pa.Array]:
+        (ids,) = self.encode(texts)
+        (decoded,) = self.decode(ids)
+        return [ids, pc.equal(pa.array(decoded, pa.binary()), texts.cast(pa.binary()))]
+
     def decode(self, id_lists: pa.Array) -> list[list[bytes | None]]:
         return [[self._decoded(ids.values) for ids in id_lists]]
 

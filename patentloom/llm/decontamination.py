@@ -21,6 +21,7 @@ from patentloom.functions.fields import named
 from patentloom.llm.batches import (
     Batches,
     chunks,
+    map_batches,
     matrix_rows,
     offsets_of,
     other_columns,
@@ -209,7 +210,7 @@ def _windows(
                         yield _window_rows(tokens, owners, reading, width, starts, keys[starts])
 
     keyed = rows.select(text_of(text_column), _text_key(text_column)).toDF("text", "owner")
-    return keyed.mapInArrow(cut, _WINDOW_COLUMNS)
+    return map_batches(keyed, cut, _WINDOW_COLUMNS)
 
 
 def _window_rows(

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.functions.fields import named
-from patentloom.llm.batches import Batches, chunks, derive, offsets_of, text_of
+from patentloom.llm.batches import Batches, chunks, derive, map_batches, offsets_of, text_of
 from patentloom.llm.words import IDEOGRAPH, LETTER, Characters, folded, kind_of
 from patentloom.operators.frames import unused_name
 from patentloom.operators.joins import narrow_join, skew_join
@@ -81,10 +82,9 @@ class LanguageProfiles:
         if len(tags) > MAX_LANGUAGES:
             raise ValueError(f"{language_column} names more than {MAX_LANGUAGES} languages.")
         languages = sorted(tag.language for tag in tags)
-        partial = tagged.mapInArrow(
-            lambda batches: _gram_counts(batches, languages), "row int, bucket int, count bigint"
-        )
-        totals = partial.groupBy("row", "bucket").sum("count").toArrow()
+        count_grams = partial(_gram_counts, languages=languages)
+        per_task = map_batches(tagged, count_grams, "row int, bucket int, count bigint")
+        totals = per_task.groupBy("row", "bucket").sum("count").toArrow()
         rows, buckets, sums = (column.to_numpy() for column in totals.columns)
         counts = np.zeros((len(languages), 2**_BUCKET_BITS), np.float32)
         counts[rows, buckets] = sums

@@ -21,7 +21,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.llm.batches import Batches, as_lists, chunks, derive, other_columns, text_of
+from patentloom.llm.batches import (
+    Batches,
+    as_lists,
+    chunks,
+    derive,
+    map_batches,
+    other_columns,
+    text_of,
+)
 from patentloom.llm.bloom import contains, insert
 from patentloom.llm.words import GOLDEN, Characters, Sequences, Words, find, mix, run_starts
 from patentloom.operators.frames import unused_name
@@ -76,7 +84,8 @@ class BloomLanguageModel:
         texts = documents.select(text_of(text_column).alias("text"))
         text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         shard_count = text_bytes // shard_text_bytes + 1
-        tallies = texts.mapInArrow(
+        tallies = map_batches(
+            texts,
             lambda batches: _tallies(batches, order, shard_count),
             "shard bigint, are_words boolean, keys binary, counts binary",
         )
