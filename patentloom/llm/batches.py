@@ -1,6 +1,7 @@
 """Run vectorised code over a column of texts, a bounded number of bytes at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from patentloom.functions.fields import named
+from patentloom.sources.scratch import materialize_measured
 
 Batches = Iterator[pa.RecordBatch]
 Compute = Callable[..., Sequence]
@@ -75,19 +77,51 @@ def derive(
         compute: Takes one Arrow array per input and returns one array or list per output.
         chunk_size: About how many bytes of the first input `compute` gets at once.
     """
-    added = StructType.fromDDL(outputs)
-    kept = [named(name) for name in keep if name.lower() not in added.names]
-    schema = StructType([*rows.select(*kept).schema, *added])
-    types, given = [to_arrow_type(field.dataType) for field in added], len(inputs)
+    selected, derivation = Derivation.of(rows, inputs, outputs, keep)
 
     def run(batches: Batches) -> Batches:
-        for chunk in chunks(batches, chunk_size):
-            made = map(pa.array, compute(*chunk.columns[:given]), types)
-            yield pa.record_batch([*chunk.columns[given:], *made], schema.names)
+        return (derivation.apply(chunk, compute) for chunk in chunks(batches, chunk_size))
 
-    selected = rows.select(*inputs, *kept)
-    places = [f"_{place}" for place in range(given + len(kept))]
-    return map_batches(selected.toDF(*places), run, schema)
+    return map_batches(selected, run, derivation.schema)
+
+
+@dataclass(frozen=True)
+class Derivation:
+    """How a task turns its first `given` columns into new ones of some `types`, as in `derive`."""
+
+    schema: StructType
+    given: int
+    types: list[pa.DataType]
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, inputs: Sequence[Column | str], outputs: str, keep: Sequence[str]
+    ) -> tuple[DataFrame, "Derivation"]:
+        """The columns that the tasks need, named by their place, and what to do with them."""
+        added = StructType.fromDDL(outputs)
+        kept = [named(name) for name in keep if name.lower() not in added.names]
+        schema = StructType([*rows.select(*kept).schema, *added])
+        types = [to_arrow_type(field.dataType) for field in added]
+        places = [f"_{place}" for place in range(len(inputs) + len(kept))]
+        return rows.select(*inputs, *kept).toDF(*places), cls(schema, len(inputs), types)
+
+    def apply(self, chunk: pa.RecordBatch, compute: Compute) -> pa.RecordBatch:
+        """The kept columns of a chunk, followed by the computed ones."""
+        made = map(pa.array, compute(*chunk.columns[: self.given]), self.types)
+        return pa.record_batch([*chunk.columns[self.given :], *made], self.schema.names)
+
+
+def in_blocks(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """Give each row a `block` with about `size` bytes in the first column, and count the blocks.
+
+    Rows are dealt by a stored number and not by their content. So equal rows spread like any
+    others, and a task that is run again puts every row where it was.
+    """
+    numbered = rows.withColumn("block", F.monotonically_increasing_id())
+    weight = F.octet_length(named(rows.columns[0])).cast("bigint") + _ROW_BYTES
+    stored, total = materialize_measured(numbered, F.sum(weight))
+    count = int(total) // size + 1
+    return stored.withColumn("block", F.pmod(F.xxhash64("block"), count)), count
 
 
 def once_per_task(make: Callable[[], Compute]) -> Compute:

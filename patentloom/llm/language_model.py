@@ -10,31 +10,32 @@ token. The end token also serves as the context of a text's first word.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import islice, pairwise, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.llm.batches import (
     Batches,
-    as_lists,
+    Derivation,
     chunks,
     derive,
+    in_blocks,
     map_batches,
+    offsets_of,
     other_columns,
     text_of,
 )
 from patentloom.llm.bloom import contains, insert
 from patentloom.llm.words import GOLDEN, Characters, Sequences, Words, find, mix, run_starts
-from patentloom.operators.frames import unused_name
-from patentloom.operators.joins import skew_join
-from patentloom.sources.scratch import materialize
+from patentloom.sources.scratch import materialize, scratch_scope
 
 _SCORE_COLUMNS = "n_tokens bigint, n_known bigint, base_score double, score double"
 _SHARD_COLUMNS = "shard bigint, bits binary, words binary, counts binary, tokens bigint"
@@ -43,6 +44,8 @@ _END = np.uint64(0x5EED5EED5EED5EED)
 _TEXT_CHUNK = 2**20
 # A task adds up the n-grams of this many chunks before it sends them to their shards.
 _CHUNKS_PER_TALLY = 16
+# Where the n-grams travel, one copy of a shard answers about as many as this many blocks hold.
+_BLOCKS_PER_COPY = 2
 
 # The values of `Smoothing.trust` and `Smoothing.hesitation` that fitting chooses from.
 _SETTINGS = tuple(product((0.02, 0.1, 0.3, 0.6, 0.9), (1.0, 30.0)))
@@ -77,7 +80,8 @@ class BloomLanguageModel:
 
         Args:
             bits_per_entry: The size of the filter; with 12, about 1% of false probes succeed.
-            shard_text_bytes: There is one shard for this much text.
+            shard_text_bytes: There is one shard for this much text. Where the n-grams travel, so
+                much text asks for them together.
             max_broadcast_bytes: A model up to this size is broadcast and the texts stay where they
                 are. For a larger one the n-grams travel to its shards, which gives the same scores.
         """
@@ -101,11 +105,13 @@ class BloomLanguageModel:
             stored = shards.select("shard", "bits", "words", "counts").toLocalIterator()
             broadcast = documents.sparkSession.sparkContext.broadcast
             broadcasts = {number: broadcast(parts) for number, *parts in stored}
-        counts = ShardedCounts(shards, shard_count, order, broadcasts)
+        counts = ShardedCounts(shards, shard_count, order, shard_text_bytes, broadcasts)
 
         untuned = Smoothing(order, tokens, word_bytes // 8, *_SETTINGS[0])
-        trials = counts.apply(texts, "text", "fits array<double>", untuned.left_out_scores)
-        fits = trials.agg(*[F.sum(F.col("fits")[place]) for place in range(len(_SETTINGS))]).first()
+        totals = [F.sum(F.col("fits")[place]) for place in range(len(_SETTINGS))]
+        with scratch_scope(documents.sparkSession):
+            trials = counts.apply(texts, "text", "fits array<double>", untuned.left_out_scores)
+            fits = trials.agg(*totals).first()
         trust, hesitation = _SETTINGS[np.argmax([round(fit or 0, 3) for fit in fits])]
         return cls(counts, replace(untuned, trust=trust, hesitation=hesitation))
 
@@ -128,6 +134,7 @@ class ShardedCounts:
     shards: DataFrame
     shard_count: int
     order: int
+    block_bytes: int
     broadcasts: dict[int, Broadcast] | None
 
     def apply(self, rows: DataFrame, text_column: str, outputs: str, compute: Scorer) -> DataFrame:
@@ -137,41 +144,62 @@ class ShardedCounts:
         shards, count = self.broadcasts, self.shard_count
 
         def lookup(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            estimates, exact = np.zeros(len(keys)), np.zeros(len(keys), np.int64)
+            levels, exact = np.zeros(len(keys), np.uint8), np.zeros(len(keys), np.int64)
             for number, own in _by_shard(keys, count):
                 if number in shards:
-                    estimates[own], exact[own] = _probe(shards[number].value, keys[own])
-            return estimates, exact
+                    levels[own], exact[own] = _probe(shards[number].value, keys[own])
+            return _typical_count(levels), exact
 
         inputs, keep = [text_of(text_column)], other_columns(rows, text_column)
         return derive(rows, inputs, outputs, lambda some: compute(some, lookup), keep, _TEXT_CHUNK)
 
     def _apply_at_shards(
-        self, documents: DataFrame, text_column: str, outputs: str, compute: Scorer
+        self, rows: DataFrame, text_column: str, outputs: str, compute: Scorer
     ) -> DataFrame:
-        list_keys, text = partial(_distinct_keys, order=self.order), text_of(text_column)
-        row, known = unused_name(documents, "row"), unused_name(documents, "known")
-        numbered = materialize(documents.withColumn(row, F.monotonically_increasing_id()))
-        listed = derive(numbered, [text], "keys array<bigint>", list_keys, [row])
-        asked = listed.select(row, F.explode("keys").alias("key"))
-        home = F.shiftright(F.shiftrightunsigned("key", 32) * self.shard_count, 32)
-        questions = asked.select("key").distinct().withColumn("home", home)
-        answers = (
-            questions.groupBy("home")
-            .cogroup(self.shards.groupBy("shard"))
-            .applyInArrow(_answers, "key bigint, estimate double, exact bigint")
-        )
-        gathered = (
-            skew_join(asked, answers, "key")
-            .groupBy(row)
-            .agg(F.collect_list(F.struct("key", "estimate", "exact")).alias(known))
-        )
-        return derive(
-            numbered.join(gathered, row, "left"),
-            [text, known],
-            outputs,
-            lambda texts, found: compute(texts, lambda keys: _look_among(found, keys)),
-            other_columns(documents, text_column),
+        """`apply` for a model of any size, of which a task holds one shard or one block's counts.
+
+        A block of texts asks for each of its n-grams once, in one packed row per shard. So a hot
+        n-gram weighs no more than once per block, and the answers need not repeat the keys.
+        """
+        keep, order = other_columns(rows, text_column), self.order
+        selected, derivation = Derivation.of(rows, [text_of(text_column)], outputs, keep)
+        blocks, block_count = in_blocks(selected, self.block_bytes)
+
+        def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+            asked, answers = _distinct_keys(block, order), answers.sort_by("shard")
+            levels = _unpacked(answers["levels"], np.uint8)
+            exact = _unpacked(answers["exact"], np.int64)
+
+            def lookup(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                places = np.searchsorted(asked, keys)
+                return _typical_count(levels[places]), exact[places]
+
+            pieces = chunks(block.drop_columns("block").to_batches(), _TEXT_CHUNK)
+            scored = [derivation.apply(some, lambda t: compute(t, lookup)) for some in pieces]
+            return pa.Table.from_batches(scored)
+
+        answers = self._answers(blocks, block_count).groupBy("asker")
+        return blocks.groupBy("block").cogroup(answers).applyInArrow(score, derivation.schema)
+
+    def _answers(self, blocks: DataFrame, block_count: int) -> DataFrame:
+        """(asker, shard, levels, exact): the counts of a block's keys in a shard, in key order."""
+        order, shard_count = self.order, self.shard_count
+
+        def ask(block: pa.Table) -> pa.Table:
+            keys = _distinct_keys(block, order)
+            homes, stretches = zip(*_by_shard(keys, shard_count))
+            askers = pa.repeat(block["block"][0], len(homes))
+            packed = [keys[own].tobytes() for own in stretches]
+            return pa.table({"asker": askers, "home": homes, "keys": packed})
+
+        copies = max(math.ceil(block_count / shard_count / _BLOCKS_PER_COPY), 1)
+        asked = blocks.groupBy("block").applyInArrow(ask, "asker bigint, home bigint, keys binary")
+        questions = asked.withColumn("turn", (F.col("asker") % copies).cast("int"))
+        shards = self.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        return (
+            questions.groupBy("home", "turn")
+            .cogroup(shards.groupBy("shard", "copy"))
+            .applyInArrow(_answered, "asker bigint, shard bigint, levels binary, exact binary")
         )
 
 
@@ -247,11 +275,17 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[Sequences, np.ndarray]:
     return stream, np.stack(grams)
 
 
-def _distinct_keys(texts: pa.Array, order: int) -> list[pa.Array]:
-    """Per text, the keys that scoring will ask for."""
-    stream, grams = _ngrams(texts, order)
-    sets = Sequences(grams.T.ravel(), stream.offsets * order).as_sets()
-    return [as_lists(sets.hashes.view(np.int64), sets.offsets)]
+def _distinct_keys(block: pa.Table, order: int) -> np.ndarray:
+    """The keys that scoring will ask for, ascending. The texts are the block's first column."""
+    pieces = chunks(block.to_batches(), _TEXT_CHUNK)
+    keys = np.concatenate([_ngrams(piece.column(0), order)[1].ravel() for piece in pieces])
+    keys.sort()
+    return keys[run_starts(keys)]
+
+
+def _unpacked(packed: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The numbers in a binary column, end to end."""
+    return np.frombuffer(b"".join(packed.to_pylist()), dtype)
 
 
 def _per_text(stream: Sequences, values: np.ndarray) -> np.ndarray:
@@ -260,9 +294,10 @@ def _per_text(stream: Sequences, values: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, starts) - values[starts]
 
 
-def _typical_count(levels: np.ndarray | int) -> np.ndarray:
-    """The geometric mean of the least and the greatest count of a level."""
-    return np.sqrt(np.ldexp(0.5, levels) * (np.ldexp(1.0, levels) - 1))
+def _typical_count(levels: np.ndarray) -> np.ndarray:
+    """The geometric mean of the least and the greatest count of each level; 0 for level 0."""
+    bounds = np.ldexp(1.0, np.arange(64))
+    return np.sqrt(bounds / 2 * (bounds - 1)).take(levels)
 
 
 def _by_shard(keys: np.ndarray, shard_count: int) -> Iterator[tuple[int, slice]]:
@@ -291,8 +326,7 @@ def _tallies(batches: Batches, order: int, shard_count: int) -> Batches:
 
 def _totals(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of some partial counts, ascending, and their sums."""
-    keys = np.frombuffer(b"".join(tallies["keys"].to_pylist()), np.uint64)
-    counts = np.frombuffer(b"".join(tallies["counts"].to_pylist()), np.uint32)
+    keys, counts = _unpacked(tallies["keys"], np.uint64), _unpacked(tallies["counts"], np.uint32)
     order = np.argsort(keys)
     keys = keys[order]
     starts = np.flatnonzero(run_starts(keys))
@@ -319,33 +353,29 @@ def _built_shard(tallies: pa.Table, bits_per_entry: int) -> pa.Table:
 
 
 def _probe(shard: Sequence[bytes], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The counts of some keys of one shard, by its filter and by its word list."""
+    """The levels of some keys of one shard by its filter, and their counts by its word list."""
     bits, words, word_counts = (np.frombuffer(part, np.uint64) for part in shard)
-    estimates, exact = np.zeros(len(keys)), np.zeros(len(keys), np.int64)
+    levels, exact = np.zeros(len(keys), np.uint8), np.zeros(len(keys), np.int64)
     alive = np.arange(len(keys))
     for level in range(1, 64):
         alive = alive[contains(bits, keys[alive] + np.uint64(level))]
         if not len(alive):
             break
-        estimates[alive] = _typical_count(level)
+        levels[alive] = level
     found, places = find(words, keys)
     exact[found] = word_counts[places]
-    return estimates, exact
+    return levels, exact
 
 
-def _answers(questions: pa.Table, shard: pa.Table) -> pa.Table:
-    """(key, estimate, exact) for the keys that a shard knows."""
-    keys = questions["key"].to_numpy()
-    estimates, exact = np.zeros(len(keys)), np.zeros(len(keys), np.int64)
+def _answered(questions: pa.Table, shard: pa.Table) -> pa.Table:
+    """A shard's answer to each row of packed keys. A shard that was never built knows none."""
+    keys = _unpacked(questions["keys"], np.uint64)
+    levels, exact = np.zeros(len(keys), np.uint8), np.zeros(len(keys), np.int64)
     for stored in shard.select(["bits", "words", "counts"]).to_pylist():
-        estimates, exact = _probe(list(stored.values()), keys.view(np.uint64))
-    return pa.table({"key": keys, "estimate": estimates, "exact": exact}).filter(estimates > 0)
-
-
-def _look_among(answers: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A `Lookup` in the lists of answers that came with some texts."""
-    known, known_estimates, known_exact = (part.to_numpy() for part in answers.flatten().flatten())
-    estimates, exact = np.zeros(len(keys)), np.zeros(len(keys), np.int64)
-    places = np.searchsorted(keys, known.view(np.uint64))
-    estimates[places], exact[places] = known_estimates, known_exact
-    return estimates, exact
+        levels, exact = _probe(list(stored.values()), keys)
+    sizes = pc.binary_length(questions["keys"]).to_numpy() // keys.itemsize
+    answers = {"asker": questions["asker"], "shard": questions["home"]}
+    for name, values in {"levels": levels, "exact": exact}.items():
+        packed = [values[start:stop].tobytes() for start, stop in pairwise(offsets_of(sizes))]
+        answers[name] = pa.array(packed, pa.binary())
+    return pa.table(answers)

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from patentloom.llm import bloom, queries
+from patentloom.llm.batches import in_blocks
 from patentloom.llm.language_model import BloomLanguageModel, Smoothing
 from tests.comparison import assert_same_rows
 from tests.llm.texts import ODD_TEXTS, prose
@@ -114,7 +115,24 @@ def test_odd_rows_get_the_same_scores_either_way(odd_documents):
     assert_same_rows(at_shards.score(odd_documents), scores)
 
 
-def test_a_model_of_nothing_knows_nothing(no_documents, table):
-    model = BloomLanguageModel.fit(no_documents)
+def test_a_corpus_far_larger_than_the_model_is_answered_by_copies_of_its_shards(table):
+    training = table("text string", zip(map(markov_text, range(20))))
+    texts = table("id int, text string", enumerate([*map(markov_text, range(150)), *["w0"] * 75]))
+    at_shards, broadcast = (
+        BloomLanguageModel.fit(training, shard_text_bytes=2000, max_broadcast_bytes=limit)
+        for limit in (0, 2**28)
+    )
+    assert_same_rows(at_shards.score(texts), broadcast.score(texts))
+
+
+def test_equal_rows_do_not_crowd_one_block(table):
+    blocks, count = in_blocks(table("text string", [("the same text",)] * 2000), 9000)
+    sizes = [size for _, size in blocks.groupBy("block").count().collect()]
+    assert len(sizes) == count == 11 and sum(sizes) == 2000 and max(sizes) < 250
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [-1, 2**28])
+def test_a_model_of_nothing_knows_nothing(no_documents, table, max_broadcast_bytes):
+    model = BloomLanguageModel.fit(no_documents, max_broadcast_bytes=max_broadcast_bytes)
     assert model.score(no_documents).collect() == []
     assert_same_rows(model.score(table("text string", [("a b",)])), [(3, 0, 0.0, 0.0)])
