@@ -1,6 +1,6 @@
 """Nearest neighbours of sparse, non-negative vectors by cosine similarity, to a measured recall."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import count
 
 import numpy as np
@@ -43,9 +43,55 @@ def nearest_neighbours(
     While the search has found less than `recall` of the probes' true neighbours, it goes through
     further orders: by turns one that brings neighbours of neighbours together, and one by randomly
     drawn features. Each is linear in the items, and no limit is put on their number.
+
+    Items with the same unit vector are twins. Only the least of them takes part in the search, so a
+    crowd of twins neither fills tiles nor hides other neighbours, and all of them get its result.
     """
-    listed = materialize(_listings(entries, coverage))
-    vectors = listed.where(F.col("anchor") == F.col("features")[0]).select(*_VECTOR)
+    everyone = materialize(_listings(entries, coverage))
+    twins = materialize(_twins(_vectors(everyone)))
+    leaders = twins.where(F.col("item") == F.col("leader")).select("item")
+    listed = materialize(skew_join(everyone, leaders, "item", "left_semi"))
+    found = _search(listed, k, recall, tile_rows)
+    release(everyone, listed)
+    return _shared_among_twins(found, twins, k)
+
+
+def _vectors(listed: DataFrame) -> DataFrame:
+    return listed.where(F.col("anchor") == F.col("features")[0]).select(*_VECTOR)
+
+
+def _twins(vectors: DataFrame) -> DataFrame:
+    """(item, leader), where the leader is the least item with the same vector."""
+    digest = F.sha2(F.to_json(F.struct("features", "weights")), 256)
+    keyed = vectors.select("item", digest.alias("digest"))
+    leaders = keyed.groupBy("digest").agg(F.min("item").alias("leader"))
+    return skew_join(keyed, leaders, "digest").select("item", "leader")
+
+
+def _shared_among_twins(found: DataFrame, twins: DataFrame, k: int) -> DataFrame:
+    """Turn the neighbours among leaders into those among all items, twins first.
+
+    A leader's `k` + 1 nearest items, its own twins included, hold the `k` nearest of each twin.
+    """
+    closest_first = F.desc("similarity"), "neighbour"
+    few = _first(twins, "leader", ["item"], k + 1).toDF("neighbour", "near_leader")
+    own = few.select(F.col("near_leader").alias("leader"), "neighbour", F.lit(1.0))
+    others = skew_join(found.toDF("leader", "near_leader", "similarity"), few, "near_leader")
+    around = others.select("leader", "neighbour", "similarity").union(own)
+    offered = skew_join(twins, _first(around, "leader", closest_first, k + 1), "leader")
+    strangers = offered.where(F.col("item") != F.col("neighbour")).drop("leader")
+    return _first(strangers, "item", closest_first, k)
+
+
+def _first(rows: DataFrame, group: str, order: Sequence, n: int) -> DataFrame:
+    """Each group's first `n` rows. Spark cuts the groups before it shuffles them."""
+    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= n).drop("place")
+
+
+def _search(listed: DataFrame, k: int, recall: float, tile_rows: int) -> DataFrame:
+    """(item, neighbour, similarity) among the listed items."""
+    vectors = _vectors(listed)
     probes = vectors.orderBy(F.xxhash64("item")).limit(PROBES).toArrow()
     pool, wanted = _POOL_FACTOR * k, F.col("rank") <= k
     found = _best(_meet(listed, ["anchor", "companions", "item"], tile_rows, pool, probes), pool)

@@ -167,3 +167,23 @@ def test_poorly_separated_vectors_need_only_a_few_linear_passes(spark, monkeypat
     table = frame(spark, entries, "item string, feature string, weight long")
     nearest_neighbours(table, 5, recall=0.9, tile_rows=16)
     assert len(listings) == 2 and max(listings) <= 30 * len(weights)
+
+
+def test_a_crowd_of_equal_vectors_is_searched_once(spark, monkeypatch):
+    crowd = [f"twin{number:03}" for number in range(300)]
+    entries = [(item, "a", 1 + number % 3) for number, item in enumerate(crowd)]
+    entries += [("near", "a", 4), ("near", "b", 3), ("pair1", "b", 1), ("pair2", "b", 5)]
+    searched, meet = set(), neighbours._meet
+
+    def noting(listed, *settings):
+        searched.update(row.item for row in listed.collect())
+        return meet(listed, *settings)
+
+    monkeypatch.setattr(neighbours, "_meet", noting)
+    found = nearest_neighbours(frame(spark, entries, "item string, feature string, weight long"), 2)
+    expected = [(item, twin, 1.0) for item in crowd for twin in sorted({*crowd[:3]} - {item})[:2]]
+    expected += [("near", twin, 0.8) for twin in crowd[:2]]
+    expected += [("pair1", "pair2", 1.0), ("pair1", "near", 0.6)]
+    expected += [("pair2", "pair1", 1.0), ("pair2", "near", 0.6)]
+    assert_same_rows(found, expected)
+    assert searched == {"twin000", "near", "pair1"}
