@@ -2,6 +2,7 @@
 
 import csv
 from dataclasses import dataclass
+from functools import partial
 from typing import NoReturn
 from urllib import parse
 
@@ -9,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patentloom.concurrency import run_together
 from patentloom.functions.fields import (
     closes_quote,
     field_tokens,
@@ -16,9 +18,9 @@ from patentloom.functions.fields import (
     stays_in_quote,
     unquote,
 )
-from patentloom.operators.joins import narrow_join, sized_for_join
+from patentloom.operators.joins import narrow_join, sized_for_join, skew_join
 from patentloom.sources.line_breaks import record_pieces
-from patentloom.sources.scratch import materialize_measured, materialize_observed
+from patentloom.sources.scratch import materialize_observed
 
 # A line number has 30 bits for the file split and 33 for Spark's row counter within a task.
 _SPLIT_SLOTS = 2**30
@@ -73,10 +75,15 @@ def read_tsv(spark: SparkSession, path: str, tsv_format: TsvFormat = DEFAULT_FOR
         openings=F.count_if("opens"),
         faults=F.count("fault"),
     )
-    records = _without_headers(lines)
+    faults = found["faults"]
     if found["openings"]:
-        records = _with_lines_rejoined(records, lines, fields)
-    elif found["faults"]:
+        steps = [partial(_without_headers, lines), partial(_rejoined, lines, fields)]
+        singles, (places, mended, change_in_faults) = run_together(spark, steps)
+        records = singles.join(places, "line_no", "left_anti").select(mended.columns).union(mended)
+        faults += change_in_faults
+    else:
+        records = _without_headers(lines)
+    if faults:
         _refuse_faults(records, lines)
     missing = tsv_format.null_tokens
     values = [F.when(~F.col(name).isin(*missing), F.col(name)) for name in fields]
@@ -184,30 +191,33 @@ def _without_headers(lines: DataFrame) -> DataFrame:
     return narrow_join(lines, firsts.select(line_no), "line_no", "left_anti")
 
 
-def _with_lines_rejoined(records: DataFrame, lines: DataFrame, fields: list[str]) -> DataFrame:
-    """Replace the pieces of each record that spans lines by the whole.
+def _rejoined(lines: DataFrame, fields: list[str]) -> tuple[DataFrame, DataFrame, int]:
+    """The lines that are pieces of records, those records, and how many more faults they have.
 
     A record's pieces are gathered only after a count has shown that its quotes close properly. So
     a stray quote gives one fault, and does not draw the rest of the file into one task.
     """
     places, _ = sized_for_join(record_pieces(lines, F.shiftright("line_no", _ROW_BITS)))
-    pieces = lines.join(places, "line_no")
-    fits = (F.col("line_no") == F.col("start")) | F.col("stays") | F.col("closes")
-    ends = (F.col("line_no") != F.col("start")) & F.col("closes")
-    judged = pieces.groupBy("start").agg((F.bool_and(fits) & F.bool_or(ends)).alias("is_sound"))
-    singles = records.join(places, "line_no", "left_anti")
-    unsound = judged.where(~F.col("is_sound")).select("start", F.lit("a quote is left open"))
-    _refuse_faults(singles.select("line_no", "fault").union(unsound), lines)
-
     spelled = F.concat_ws("\t", *[F.coalesce(name, F.lit("")) for name in fields])
     text = F.coalesce("text", F.concat(spelled, F.when(F.col("has_return"), "\r").otherwise("")))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", text.alias("text"))))["text"]
-    joined = pieces.groupBy("start").agg(F.array_join(in_order, "\n")).toDF("line_no", "value")
-    columns = ["line_no", "is_empty", "fault", *fields]
-    mended, faults = materialize_measured(_parsed(joined, fields).select(columns), F.count("fault"))
-    if faults:
-        _refuse_faults(mended, lines)
-    return singles.select(columns).union(mended)
+    is_first = F.col("line_no") == F.col("start")
+    pieces = lines.join(places, "line_no")
+    fits, ends = is_first | F.col("stays") | F.col("closes"), ~is_first & F.col("closes")
+    judged = pieces.groupBy("start").agg(
+        (F.bool_and(fits) & F.bool_or(ends)).alias("is_sound"), F.count("fault").alias("excused")
+    )
+    piece = F.when(F.col("is_sound"), F.struct("line_no", text.alias("text")))
+    whole = F.array_join(F.sort_array(F.collect_list(piece))["text"], "\n").alias("value")
+    joined = skew_join(pieces, judged, "start").groupBy(judged.columns).agg(whole)
+
+    fault = F.when(F.col("is_sound"), F.col("fault")).otherwise("a quote is left open")
+    columns = [F.col("start").alias("line_no"), "is_empty", fault.alias("fault"), *fields]
+    mended, faults = materialize_observed(
+        _parsed(joined, fields).select(*columns, "excused"),
+        new=F.count("fault"),
+        excused=F.sum("excused"),
+    )
+    return places, mended.drop("excused"), int(faults["new"] - faults["excused"])
 
 
 def _refuse_faults(records: DataFrame, lines: DataFrame) -> None:
