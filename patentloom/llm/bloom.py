@@ -1,20 +1,25 @@
 """A blocked Bloom filter: all bits of a key lie in one 64-bit word, so a probe reads one word."""
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 import numpy as np
 
 from patentloom.llm.words import mix
 
-_BITS_PER_KEY = 5
+# The word with the bit that 6 bits of a hash choose, and with the two that 12 bits choose.
+_ONE_BIT = np.uint64(1) << np.arange(64, dtype=np.uint64)
+_TWO_BITS = np.bitwise_or.outer(_ONE_BIT, _ONE_BIT).ravel()
 
 
-def placement(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each key, its word in a filter of `size` words and the bits that it sets there."""
+def placement(keys: np.ndarray, size: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each key, its word in a filter of `size` words and the five bits that it sets there."""
     hashes = mix(keys)
     words = (hashes >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)
-    masks = np.zeros_like(hashes)
-    for _ in range(_BITS_PER_KEY):
-        masks |= np.uint64(1) << (hashes & np.uint64(63))
-        hashes >>= np.uint64(6)
+    choices = hashes.view(np.int64)
+    masks = _TWO_BITS.take(choices & 0xFFF)
+    masks |= _TWO_BITS.take(choices >> 12 & 0xFFF)
+    masks |= _ONE_BIT.take(choices >> 24 & 0x3F)
     return words.view(np.int64), masks
 
 
@@ -27,3 +32,12 @@ def contains(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each key may be in the filter. A key that was added is never denied."""
     words, masks = placement(keys, len(bits))
     return bits.take(words) & masks == masks
+
+
+def each_contains(filters: Sequence[np.ndarray], cuts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """`contains` for many filters at once. Each is asked for the keys between two of the `cuts`."""
+    sizes = np.array([len(bits) for bits in filters], np.uint64)
+    words, masks = placement(keys, np.repeat(sizes, np.diff(cuts)))
+    stretches = zip(filters, pairwise(cuts.tolist()))
+    read = np.concatenate([bits.take(words[start:stop]) for bits, (start, stop) in stretches])
+    return read & masks == masks

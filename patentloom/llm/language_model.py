@@ -33,17 +33,21 @@ from patentloom.llm.batches import (
     other_columns,
     text_of,
 )
-from patentloom.llm.bloom import contains, insert
+from patentloom.llm.bloom import each_contains, insert
 from patentloom.llm.words import GOLDEN, Characters, Sequences, Words, find, mix, run_starts
 from patentloom.sources.scratch import materialize, scratch_scope
 
 _SCORE_COLUMNS = "n_tokens bigint, n_known bigint, base_score double, score double"
 _SHARD_COLUMNS = "shard bigint, bits binary, words binary, counts binary, tokens bigint"
 
+# The filter, words and counts of a shard to which no n-gram fell.
+_EMPTY_SHARD = bytes(8), b"", b""
+
 _END = np.uint64(0x5EED5EED5EED5EED)
-_TEXT_CHUNK = 2**20
+_TEXT_CHUNK = 2**19
 # A task adds up the n-grams of this many chunks before it sends them to their shards.
-_CHUNKS_PER_TALLY = 16
+_CHUNKS_PER_TALLY = 32
+_KEYS_AT_ONCE = 2**16
 # Where the n-grams travel, one copy of a shard answers about as many as this many blocks hold.
 _BLOCKS_PER_COPY = 2
 
@@ -144,10 +148,9 @@ class ShardedCounts:
         shards, count = self.broadcasts, self.shard_count
 
         def lookup(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            levels, exact = np.zeros(len(keys), np.uint8), np.zeros(len(keys), np.int64)
-            for number, own in _by_shard(keys, count):
-                if number in shards:
-                    levels[own], exact[own] = _probe(shards[number].value, keys[own])
+            numbers, stretches = zip(*_by_shard(keys, count))
+            asked = [shards[n].value if n in shards else _EMPTY_SHARD for n in numbers]
+            levels, exact = _probe(asked, stretches, keys)
             return _typical_count(levels), exact
 
         inputs, keep = [text_of(text_column)], other_columns(rows, text_column)
@@ -278,9 +281,7 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[Sequences, np.ndarray]:
 def _distinct_keys(block: pa.Table, order: int) -> np.ndarray:
     """The keys that scoring will ask for, ascending. The texts are the block's first column."""
     pieces = chunks(block.to_batches(), _TEXT_CHUNK)
-    keys = np.concatenate([_ngrams(piece.column(0), order)[1].ravel() for piece in pieces])
-    keys.sort()
-    return keys[run_starts(keys)]
+    return _counted([_ngrams(piece.column(0), order)[1].ravel() for piece in pieces])[0]
 
 
 def _unpacked(packed: pa.ChunkedArray, dtype: type) -> np.ndarray:
@@ -317,13 +318,22 @@ def _tallies(batches: Batches, order: int, shard_count: int) -> Batches:
             words.append(grams[0][stream.places > 0])
             phrases.append(grams[1:][grams[1:] != 0])
         for parts in (words, phrases):
-            keys, counts = np.unique(np.concatenate(parts), return_counts=True)
+            keys, counts = _counted(parts)
             for shard, own in _by_shard(keys, shard_count):
-                packed = [keys[own].tobytes()], [counts[own].astype(np.uint32).tobytes()]
+                packed = [keys[own].tobytes()], [counts[own].tobytes()]
                 columns = [[shard], [parts is words], *packed]
                 yield pa.record_batch(columns, ["shard", "are_words", "keys", "counts"])
 
 
+def _counted(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, ascending, and their counts. The list is emptied, to hold them once."""
+    keys = np.concatenate(parts)
+    parts.clear()
+    keys.sort()
+    starts = np.flatnonzero(run_starts(keys)).astype(np.uint32)
+    return keys[starts], np.diff(starts, append=np.uint32(len(keys)))
+
+
 def _totals(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of some partial counts, ascending, and their sums."""
     keys, counts = _unpacked(tallies["keys"], np.uint64), _unpacked(tallies["counts"], np.uint32)
@@ -339,7 +349,8 @@ def _built_shard(tallies: pa.Table, bits_per_entry: int) -> pa.Table:
     bits = np.zeros(int(levels.sum()) * bits_per_entry // 64 + 1, np.uint64)
     for level in range(1, levels.max() + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        insert(bits, keys + np.uint64(level))
+        for start in range(0, len(keys), _KEYS_AT_ONCE):
+            insert(bits, keys[start : start + _KEYS_AT_ONCE] + np.uint64(level))
     words, word_counts = _totals(tallies.filter(tallies["are_words"]))
     return pa.table(
         {
@@ -352,27 +363,35 @@ def _built_shard(tallies: pa.Table, bits_per_entry: int) -> pa.Table:
     )
 
 
-def _probe(shard: Sequence[bytes], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The levels of some keys of one shard by its filter, and their counts by its word list."""
-    bits, words, word_counts = (np.frombuffer(part, np.uint64) for part in shard)
+def _probe(
+    shards: Sequence[Sequence[bytes]], stretches: Sequence[slice], keys: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The levels of some keys by the filter, and their counts by the word list.
+
+    Each shard answers for its stretch of the keys. All are probed together, a level at a time.
+    """
     levels, exact = np.zeros(len(keys), np.uint8), np.zeros(len(keys), np.int64)
-    alive = np.arange(len(keys))
+    filters = []
+    for shard, own in zip(shards, stretches):
+        bits, words, word_counts = (np.frombuffer(part, np.uint64) for part in shard)
+        found, places = find(words, keys[own])
+        exact[own][found] = word_counts[places]
+        filters.append(bits)
+    alive, cuts = np.arange(len(keys)), [0, *(own.stop for own in stretches)]
     for level in range(1, 64):
-        alive = alive[contains(bits, keys[alive] + np.uint64(level))]
+        probes = keys[alive] + np.uint64(level)
+        alive = alive[each_contains(filters, np.searchsorted(alive, cuts), probes)]
         if not len(alive):
             break
         levels[alive] = level
-    found, places = find(words, keys)
-    exact[found] = word_counts[places]
     return levels, exact
 
 
 def _answered(questions: pa.Table, shard: pa.Table) -> pa.Table:
-    """A shard's answer to each row of packed keys. A shard that was never built knows none."""
-    keys = _unpacked(questions["keys"], np.uint64)
-    levels, exact = np.zeros(len(keys), np.uint8), np.zeros(len(keys), np.int64)
-    for stored in shard.select(["bits", "words", "counts"]).to_pylist():
-        levels, exact = _probe(list(stored.values()), keys)
+    """A shard's answer to each row of packed keys."""
+    keys, parts = _unpacked(questions["keys"], np.uint64), ("bits", "words", "counts")
+    stored = [shard[part][0].as_buffer() for part in parts] if len(shard) else _EMPTY_SHARD
+    levels, exact = _probe([stored], [slice(0, len(keys))], keys)
     sizes = pc.binary_length(questions["keys"]).to_numpy() // keys.itemsize
     answers = {"asker": questions["asker"], "shard": questions["home"]}
     for name, values in {"levels": levels, "exact": exact}.items():

@@ -63,6 +63,15 @@ def test_the_filter_denies_no_member_and_few_others():
     assert bloom.contains(bits, keys[1::2]).mean() < 0.015
 
 
+def test_filters_probed_together_answer_as_each_does_alone():
+    keys, cuts = np.arange(3000, dtype=np.uint64), np.array([0, 1000, 1000, 3000])
+    filters, alone = [np.zeros(size, np.uint64) for size in (40, 1, 300)], []
+    for bits, own in zip(filters, np.split(keys, cuts[1:-1])):
+        bloom.insert(bits, own[::2])
+        alone.extend(bloom.contains(bits, own))
+    assert bloom.each_contains(filters, cuts, keys).tolist() == alone
+
+
 def test_the_exact_columns_match_their_statement(spark, data_dir):
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
