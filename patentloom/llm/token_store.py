@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 from patentloom.functions.fields import named
 from patentloom.llm import addressable_codes
 from patentloom.llm.addressable_codes import AddressableCodes
-from patentloom.llm.batches import Batches, as_lists, chunks, derive, offsets_of, text_of
+from patentloom.llm.batches import (
+    Batches,
+    as_lists,
+    chunks,
+    derive,
+    map_batches,
+    offsets_of,
+    text_of,
+)
 from patentloom.llm.tokenizer import TextEncoder
 from patentloom.operators.joins import narrow_join, skew_join
 from patentloom.operators.ordering import OrderedRows
@@ -82,13 +90,14 @@ class TokenStore:
         total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         files = max(total_bytes // file_bytes, spark.sparkContext.defaultParallelism)
         order = ["doc_id", F.xxhash64("text")]
-        segments = (
+        in_order = (
             texts.repartitionByRange(files, *order)
             .sortWithinPartitions(*order)
             .select(text_of("text").alias("text"), "doc_id")
-            .mapInArrow(_segment_writer(definition, end_id, segment_tokens), _SEGMENT_COLUMNS)
-            .select(F.monotonically_increasing_id().alias("segment"), "*")
         )
+        writer = _segment_writer(definition, end_id, segment_tokens)
+        coded = map_batches(in_order, writer, _SEGMENT_COLUMNS)
+        segments = coded.select(F.monotonically_increasing_id().alias("segment"), "*")
         segments.write.options(**_SEGMENT_OPTIONS).parquet(f"{folder}/segments")
 
         store, segment, size = cls(spark, folder), F.col("segment"), F.col("n_tokens")
@@ -113,8 +122,10 @@ class TokenStore:
     def documents(self) -> DataFrame:
         """(doc_id, start, n_tokens, ids) per document, with ids as little-endian 32-bit words."""
         placed = narrow_join(self.segments, self.index.select("segment", "start"), "segment")
-        return placed.select("codes", "start", "doc_ids", "doc_sizes").mapInArrow(
-            _read_documents, "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+        return map_batches(
+            placed.select("codes", "start", "doc_ids", "doc_sizes"),
+            _read_documents,
+            "doc_id bigint, start bigint, n_tokens bigint, ids binary",
         )
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:

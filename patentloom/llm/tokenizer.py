@@ -2,6 +2,7 @@
 
 import os
 import string
+from collections.abc import Iterator
 from itertools import chain, pairwise
 
 import numpy as np
@@ -14,6 +15,7 @@ from patentloom.llm.batches import as_lists, offsets_of
 # The most pieces that a task remembers; it starts afresh beyond that.
 _REMEMBERED_PIECES = 750_000
 _PIECES_PER_CALL = 200
+_CALLS_AT_ONCE = 32
 
 
 def _byte_class(members: bytes) -> bytes:
@@ -59,16 +61,19 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them."""
         if not self._by_pieces:
-            encoded = self._library_ids(texts.to_pylist())
+            encoded = list(self._library_ids(texts.to_pylist()))
             return np.fromiter(chain(*encoded), np.int32), offsets_of(list(map(len, encoded)))
         pieces, text_offsets = _pieces(texts)
         coded = pieces.dictionary_encode()
         ids = self._piece_ids(coded.dictionary.to_pylist()).take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[text_offsets]
 
-    def _library_ids(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+    def _library_ids(self, texts: list[str]) -> Iterator[list[int]]:
+        """A few texts at a time, because the library keeps far more than the id of each token."""
+        for start in range(0, len(texts), _CALLS_AT_ONCE):
+            some = texts[start : start + _CALLS_AT_ONCE]
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield encoding.ids
 
     def _piece_ids(self, pieces: list[bytes]) -> pa.ListArray:
         if len(self._known) > _REMEMBERED_PIECES:
@@ -89,7 +94,7 @@ class TextEncoder:
             for start in range(0, len(words), _PIECES_PER_CALL)
         ]
         encoded = self._library_ids([call.decode() for call in calls + others])
-        ids = np.fromiter(chain(*encoded), np.int32)
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
         piece_offsets = offsets_of(list(map(len, words + others)))
         cuts = 4 * np.searchsorted(offsets_of(self._token_bytes[ids]), piece_offsets)
         packed = ids.tobytes()
