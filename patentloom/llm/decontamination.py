@@ -48,8 +48,9 @@ class Overlap:
 
     Attributes:
         window: The tokens per window. A shorter item is one window.
-        min_literals: A window needs so many words besides its slots to be telling. An item with
-            fewer words in all cannot be told from ordinary text, and is never found.
+        min_literals: A passage needs so many words besides its slots to be telling, however they
+            are spread over its windows. An item with fewer words in all cannot be told from
+            ordinary text, and is never found.
         min_words: Matching so many words of an item is enough.
         min_share: So is matching this share of its words.
         min_quantity_consistency: Names must map one to one. For numbers and units this much is
@@ -126,16 +127,20 @@ def _findings(
 
     filled = F.filter(F.arrays_zip("values", "found"), lambda slot: slot["values"] != 0)
     distance = F.col("at") - F.col("place")
+    literals = F.transform("values", lambda value, step: F.when(value == 0, F.col("place") + step))
     passages = matches.groupBy("owner", "item", "n_words", "reading", distance).agg(
-        _union(F.sequence("first_word", "last_word")).alias("words"), _union(filled).alias("slots")
+        _union(F.sequence("first_word", "last_word")).alias("words"),
+        _union(filled).alias("slots"),
+        _union(F.array_compact(literals)).alias("literals"),
     )
+    is_telling = F.size("literals") >= overlap.min_literals
     is_consistent = (_consistency(NAME) == 1) & (
         _consistency(NUMBER, UNIT) >= overlap.min_quantity_consistency
     )
     changed = F.filter("slots", lambda slot: slot["values"] != slot["found"])["values"]
     matched, coverage = F.col("matched_words"), F.col("coverage")
     copies = (
-        passages.where(is_consistent)
+        passages.where(is_telling & is_consistent)
         .groupBy("owner", "item", "n_words")
         .agg(
             F.size(_union(F.col("words"))).alias("matched_words"),
@@ -188,7 +193,7 @@ def _windows(
     widths: Sequence[int] | None = None,
     admitted: Broadcast | None = None,
 ) -> DataFrame:
-    """The telling windows of benchmark items, or those of documents that a filter `admitted`."""
+    """All windows of telling benchmark items, or those of documents that a filter `admitted`."""
     if widths is None:
         widths = range(overlap.min_literals, overlap.window + 1)
 
@@ -197,8 +202,8 @@ def _windows(
         if admitted:
             return np.flatnonzero(fits & contains(admitted.value, keys))
         natural = np.minimum(tokens.keys.sizes, overlap.window)[tokens.keys.owners] == width
-        starts, literals = np.flatnonzero(fits & natural), offsets_of(tokens.values == 0)
-        return starts[literals[starts + width] - literals[starts] >= overlap.min_literals]
+        literals = np.diff(offsets_of(tokens.values == 0)[tokens.keys.offsets])[tokens.keys.owners]
+        return np.flatnonzero(fits & natural & (literals >= overlap.min_literals))
 
     def cut(batches: Batches) -> Batches:
         for texts, owners in (chunk.columns for chunk in chunks(batches, _TEXT_CHUNK)):

@@ -49,6 +49,27 @@ def test_copies_are_caught_if_their_slots_are_consistent(table, monkeypatch):
         assert_same_rows(found.select("name", "item_id", "changed_slots"), expected)
 
 
+def test_a_question_dense_in_slots_is_caught_with_other_values(table):
+    question = (
+        "{0} runs {2} {1} on Monday, {3} {1} on Tuesday, {4} {1} on Wednesday and {5} {1} on "
+        "Thursday. How far does {0} run?"
+    )
+    series = "Add up all these lengths: " + ", ".join(f"{n} m" for n in range(1, 9))
+    lengths = ", ".join(f"{n} km" for n in range(11, 19))
+    cases = {
+        "other values": (question.format("Eve", "miles", 7, 2, 9, 8), 1, 24),
+        "other series": (f"Add up all these lengths: {lengths}", 2, 21),
+        "four literals": (f"up all these lengths: {lengths}", 2, 20),
+        "three literals": (f"all these lengths: {lengths}", None, None),
+        "only slots": (lengths, None, None),
+    }
+    items = [(1, question.format("Tom", "km", 3, 5, 4, 6)), (2, series)]
+    texts = [(name, f"{prose(30, 1)} {case[0]} {prose(9, 2)}") for name, case in cases.items()]
+    found = find_contamination(table("name string, text string", texts), table(ITEMS, items))
+    expected = [(name, *case[1:]) for name, case in cases.items()]
+    assert_same_rows(found.select("name", "item_id", "matched_words"), expected)
+
+
 def test_odd_documents_and_items(odd_documents, table):
     repeated = ODD_TEXTS[4][1]
     items = [(9, repeated), (8, repeated), (8, repeated), (None, LONG_TEXT[-139:])]
