@@ -3,25 +3,26 @@
 The field scores whole candidate spans of up to 16 tokens, and dynamic programming chooses their
 boundaries and kinds together. It adds what no pattern settles: names, street addresses, dates of
 birth, identity and account numbers, secrets, local phone numbers and disguised e-mail addresses.
-An entity never spans lines.
+The spans of every line are scored, and an entity never spans lines.
 """
 
-from collections.abc import Iterator, Sequence
+import sys
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.functions.fields import named
-from patentloom.llm.batches import derive, offsets_of, other_columns, text_of
+from patentloom.llm.batches import Compute, derive, once_per_task, other_columns, text_of
 from patentloom.llm.crf import Example, RandomField
 from patentloom.llm.fitting import bounded_sample
 from patentloom.llm.private_examples import labelled_lines
 from patentloom.llm.private_patterns import Span, pattern_spans
-from patentloom.llm.private_segments import ANCHOR, KINDS, ORDINARY, Line
+from patentloom.llm.private_scores import SpanScorer
+from patentloom.llm.private_segments import KINDS, ORDINARY, Line
 from patentloom.operators.frames import unused_name
 
 _SPANS_COLUMN = "spans array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
@@ -38,8 +39,7 @@ def find_personal_data(
     shuffle, so repeats stay. Other columns are passed on; `spans` is replaced.
     """
     field, keep = model or standard_recogniser(), other_columns(documents, text_column)
-    inputs = [text_of(text_column)]
-    return derive(documents, inputs, _SPANS_COLUMN, lambda t: [private_spans(t, field)], keep)
+    return derive(documents, [text_of(text_column)], _SPANS_COLUMN, _finder(field), keep)
 
 
 def redact_personal_data(
@@ -49,34 +49,40 @@ def redact_personal_data(
 
     Overlapping spans become one mark. Texts without spans, null ones included, stay as they are.
     """
-    field, redacted = model or standard_recogniser(), unused_name(documents, "redacted")
+    find, redacted = _finder(model or standard_recogniser()), unused_name(documents, "redacted")
 
     def redact(texts: pa.Array) -> list[list]:
-        return [list(map(_masked, texts.to_pylist(), private_spans(texts, field)))]
+        return [list(map(_masked, texts.to_pylist(), *find(texts)))]
 
     text, keep = F.make_valid_utf8(named(text_column)), other_columns(documents, text_column)
     rows = derive(documents, [text], f"{redacted} string", redact, keep)
     return rows.withColumnRenamed(redacted, text_column).select(*map(named, documents.columns))
 
 
-def private_spans(texts: pa.Array, model: RandomField) -> list[list[Span]]:
+def private_spans(
+    texts: pa.Array, model: RandomField, scorer: SpanScorer | None = None
+) -> list[list[Span]]:
     """Per text, the spans of the patterns and those of the model that reach beyond them."""
     found: list[list[Span]] = [[] for _ in range(len(texts))]
-    for number, offset, line in _anchored_lines(texts):
+    lines = list(_lines(texts.to_pylist()))
+    contenders = (scorer or SpanScorer(model)).contenders([line for _, _, line in lines])
+    for place, (number, offset, line) in enumerate(lines):
         spans, is_covered = pattern_spans(line), np.zeros(len(line), bool)
         for span in spans:
             is_covered[span.start : span.end] = True
-        added = model_spans(line, model)
+        added = model_spans(line, model, contenders[place]) if place in contenders else ()
         spans += [span for span in added if not is_covered[span.start : span.end].all()]
         spans.sort(key=lambda span: (span.start, KINDS.index(span.kind), span.end))
         found[number] += [s._replace(start=offset + s.start, end=offset + s.end) for s in spans]
     return found
 
 
-def model_spans(text: str, model: RandomField) -> Iterator[Span]:
-    """The entities on the best path through one line."""
+def model_spans(
+    text: str, model: RandomField, candidates: Iterable[tuple[int, int]] | None = None
+) -> Iterator[Span]:
+    """The entities on the best path through one line, among the given candidates or else all."""
     line = Line(text)
-    for start, end, label in model.best_path(line.segments()):
+    for start, end, label in model.best_path(line.segments(candidates)):
         if label:
             yield Span(KINDS[label - 1], line.spans[start][0], line.spans[end - 1][1])
 
@@ -110,27 +116,37 @@ def _masked(text: str | None, spans: list[Span]) -> str | None:
     return "".join(pieces) + text[done:] if spans else text
 
 
-def _anchored_lines(texts: pa.Array) -> Iterator[tuple[int, int, str]]:
-    """(text number, offset, line) of the lines that hold an anchor; no other can have a span."""
-    split = pc.split_pattern(texts, "\n")
-    lines, firsts = split.flatten(), split.offsets.to_numpy()
-    offsets = offsets_of(pc.utf8_length(lines).to_numpy() + 1)
-    chosen = np.flatnonzero(pc.match_substring_regex(lines, ANCHOR))
-    numbers = pc.list_parent_indices(split).to_numpy()[chosen]
-    in_text = offsets[chosen] - offsets[firsts[numbers]]
-    return zip(numbers.tolist(), in_text.tolist(), lines.take(chosen).to_pylist())
+def _finder(model: RandomField) -> Compute:
+    """`private_spans` with one scorer for all batches of a task, since it remembers its scores."""
+
+    def make() -> Compute:
+        scorer = SpanScorer(model)
+        return lambda texts: [private_spans(texts, model, scorer)]
+
+    return once_per_task(make)
+
+
+def _lines(texts: Iterable[str | None]) -> Iterator[tuple[int, int, str]]:
+    """(text number, offset, line) of all lines that are not empty."""
+    for number, text in enumerate(texts):
+        offset = 0
+        for line in (text or "").split("\n"):
+            if line:
+                yield number, offset, line
+            offset += len(line) + 1
 
 
 def _fit(labelled: Sequence[tuple[str, Sequence[Span] | None]]) -> RandomField:
     examples = []
-    for number, offset, line in _anchored_lines(pa.array([t for t, _ in labelled], pa.string())):
+    for number, offset, line in _lines(text for text, _ in labelled):
         kinds = {(s.start - offset, s.end - offset): s.kind for s in labelled[number][1] or ()}
         examples.append(_example(Line(line), kinds))
     return RandomField.fit(examples, len(KINDS) + 1, _PENALTY)
 
 
 def _example(line: Line, kinds: dict[tuple[int, int], str]) -> Example:
-    segments, labels, inside = list(line.segments()), {}, set()
+    segments = [s._replace(features=tuple(map(sys.intern, s.features))) for s in line.segments()]
+    labels, inside = {}, set()
     for place, (start, end, _, mask) in enumerate(segments):
         kind = kinds.get((line.spans[start][0], line.spans[end - 1][1]))
         if kind and mask != ORDINARY and inside.isdisjoint(range(start, end)):

@@ -16,6 +16,7 @@ _FORMS = [
     ("email", "||mail |contact: ", "{w}@{w}.{tld}|{w}.{w}@{w}.{w}.{tld}|{w}.##@{w}#.{w}.{tld}"),
     ("email", "||write to ", "{w}_{w}##@{w}-{w}.{tld}|{Given}.{W}@{w}.{tld}|{w}+{w}@{w}.{w}"),
     ("email", "|mail ", "{w} [at] {w} [dot] {tld}|{w}(at){w}.{tld}|{w} at {w} dot {tld}"),
+    ("email", "|to ", "{given}@{w}.{tld}|{given} [at] {w} [dot] {tld}|{given} at {w} dot {tld}"),
     ("ip", "||from |host ", "{ip}|{ip}|{ip}|{v6}:{v6}|2001:db8::{hex4}|fe80::{v6}"),
     ("card", "||card ", "{card}"),
     ("phone", "||call |Tel: ", "+# (###) ###-####|+## ## #### ####|+###########|+#-###-###-####"),
@@ -24,6 +25,8 @@ _FORMS = [
     ("name", "|||by |Dear ", "{Given} {W}|{Given} {W}|{Given} {L}. {W}|{Given} {W}-{W}"),
     ("name", "Mr. |Dr. |Mrs. |Frau |Prof. ", "{W}|{W} {W}|{Given} {W}"),
     ("name", "my name is |Name: |signed |Regards, |Dear ", "{W} {W}|{Given} {Given}"),
+    ("name", "my name is |My name is |Name: |Dear |Regards, ", "{Given}|{Given}|{W}"),
+    ("name", "my name is |Name: ", "{given}|{GIVEN}|{GIVEN} {WORD}"),
     ("address", "||at ", "{n} {W} {Street}|{n} {W} {W} {Street}|{n} {Given} {Street}"),
     ("address", "|lives at ", "{n} {W} {Street}, {W}, {L}{L} #####|{n} rue {W}|Calle {W} {n}"),
     ("birth_date", "born |born on |DOB: |date of birth: ", "{date}"),
@@ -31,6 +34,13 @@ _FORMS = [
     ("account", "||IBAN |IBAN: ", "{account}"),
     ("secret", 'token = "|api_key=|password: |Bearer |secret: \'|KEY = "', "{hex}|{key}|{w}{W}##"),
     ("secret", "||key ", "AKIA{caps}|ghp_{key}|sk-{key}|sk_live_{key}"),
+    ("secret", 'password: |Password: |pwd=|SECRET=|token = "', "{w}{w}|{W}{w}{W}|{letters}"),
+    ("secret", "password is |api_key=|Bearer ", "{letters}|{W}{letters}|{w}{W}##"),
+    ("secret", "||key ", "ghp_{letters}|sk-{W}{letters}|xoxb-{w}-{w}-{key}|AKIA{LETTERS}"),
+    ("", "", "key is {w}|password is {w}|secret is {w}|key={w}|key: {w}|Contact {W}|Dear {w}"),
+    ("", "", "the key {w}|a secret {w}|password {w}|name {w}|the name is {w}|{w}: {w}|{w}={w}"),
+    ("", "", "{w}. {W} {w}|{w} is {w}|{w} is {W}|{w} at {w}|{w} at {w}. {W}|{w}. {W}, a {w}. {W}"),
+    ("", "", "{list}|{list}|{list}|{W}, {W}, {W}, {W}, {W}, {W}, {W}, {W}"),
     ("", "||page |in ", "{n}|19##|20##|#.#|##.##|#,###|#,###,###|##%|$##.##|##:##|##:##:##|#/##"),
     ("", "||", "#####|########|##########|19##-20##|{n} {n} {n}|{n}, {n}, {n}|{n} {W}|{W} {n}"),
     ("", "||on |since ", "{date}"),
@@ -74,9 +84,12 @@ class _Parts:
         self._makers = {
             "w": lambda: filler.words(1, 1),
             "W": lambda: filler.word().capitalize(),
+            "WORD": lambda: filler.word().upper(),
             "L": lambda: filler.choice(string.ascii_uppercase),
             "n": lambda: str(filler.randint(1, 10 ** filler.randint(1, 4))),
             "Given": lambda: filler.choice(GIVEN_NAMES).capitalize(),
+            "given": lambda: filler.choice(GIVEN_NAMES),
+            "GIVEN": lambda: filler.choice(GIVEN_NAMES).upper(),
             "Street": lambda: filler.pick("Street|St|Avenue|Ave|Road|Lane|Drive|Blvd"),
             "tld": lambda: filler.pick("com|org|net|edu"),
             "ip": lambda: ".".join(str(filler.randrange(256)) for _ in range(4)),
@@ -84,6 +97,11 @@ class _Parts:
             "v6": lambda: self.fill("{hex4}:{hex4}:#:{hex4}"),
             "hex": lambda: filler.randbytes(filler.choice([16, 20, 32])).hex(),
             "key": lambda: self._signs(string.ascii_letters, filler.randint(20, 40)),
+            "letters": lambda: "".join(filler.choices(string.ascii_lowercase, k=20)),
+            "LETTERS": lambda: "".join(filler.choices(string.ascii_uppercase, k=16)),
+            "list": lambda: self.fill(
+                filler.pick(" |, |. ").join([filler.pick("{W}|{W}|{WORD}|{w}|{L}|{n}")] * 8)
+            ),
             "caps": lambda: self._signs(string.ascii_uppercase, 16),
             "date": lambda: self.fill(
                 filler.pick("19##-0#-1#|0#/1#/19##|1#.0#.19##|1# March 19##|May #, 19##")
@@ -101,7 +119,7 @@ class _Parts:
         return "".join(signs).format_map(self)
 
     def _signs(self, letters: str, count: int) -> str:
-        return "".join(self._filler.choices(letters + string.digits, k=count - 1)) + self.fill("#")
+        return "".join(self._filler.choices(letters + string.digits, k=count))
 
     def _grouped(self, signs: str, separators: str) -> str:
         groups = [signs[start : start + 4] for start in range(0, len(signs), 4)]

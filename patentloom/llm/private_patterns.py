@@ -49,6 +49,8 @@ PATTERN_KINDS = tuple(_RULES)
 
 def pattern_spans(text: str) -> list[Span]:
     """Per kind, the leftmost matches that do not overlap, less those that fail their check."""
+    if not any(sign in text for sign in "@0123456789"):
+        return []
     return [
         Span(kind, *match.span(), by_pattern=True)
         for kind, (pattern, check) in _RULES.items()

@@ -2,8 +2,8 @@
 
 import ipaddress
 import re
-from collections.abc import Iterator
-from itertools import accumulate, groupby, pairwise
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
 from patentloom.llm.crf import FORBIDDEN, Segment
 from patentloom.llm.private_patterns import PATTERN_KINDS, pattern_kinds
@@ -14,13 +14,8 @@ ORDINARY = (0.0, *[FORBIDDEN] * len(KINDS))
 _ENTITY = (FORBIDDEN, *[0.0] * len(KINDS))
 
 MAX_ENTITY_TOKENS = 16
-
-# Every entity holds one of these: a digit, an at sign or its disguise, or the start of a full name.
-# Arrow tests whole lines for them, and `Line` finds them among its tokens.
-ANCHOR = (
-    r"[0-9@]|[\[(]at[\])]| dot "
-    r"|\p{Lu}\p{Ll}+ (?:\p{Lu}\. )?\p{Lu}\p{Ll}|(?:Mr|Mrs|Ms|Dr|Prof)\. \p{Lu}\p{Ll}"
-)
+# Larger counts of digits share one feature.
+MAX_DIGITS = 20
 
 # Frequent given names in English, French, German and Spanish texts.
 GIVEN_NAMES = """ahmed alice amy ana andrea andrew anna anne antonio barbara bob brian carlos carmen
@@ -40,23 +35,31 @@ _WORD_CLASSES = {
         december""",
     "at": "at",
     "dot": "dot",
+    "is": "es est is ist",
     "tld": "com edu gov io net org",
     "cue:name": "attn author cc contact dear name named patient regards signed sincerely",
     "cue:phone": "call cell fax mobile phone tel telefon telephone téléphone",
     "cue:birth": "birth birthday born dob geboren",
     "cue:id": "licence passport security ssn taxpayer",
-    "cue:secret": "apikey bearer key passwd password pwd secret token",
+    "cue:secret": "apikey bearer passwd password pwd secret token",
+    "cue:key": "key",
     "cue:public": "build checksum commit invoice isbn order ref revision section sha version",
 }
 _CLASS_OF = {word: name for name, words in _WORD_CLASSES.items() for word in words.split()}
-_NAME_SIGNS = frozenset(["Given", "Title", "Cue:name", "cue:name"])
-_CUE_REACH = 4
+CUE_REACH = 4
+# From this length on, a word is more often a password or a key than part of a sentence.
+_LONG_WORD = 16
+
+# The form of what lies beyond either end of a line.
+EDGE = " edge"
 
-_TOKEN = re.compile(r"[^\W_]+|\S")
+TOKEN = re.compile(r"[^\W_]+|\S")
 _HEX = re.compile("[0-9a-fA-F]+")
 _ACCOUNT = re.compile("[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
 # The prefixes by which well-known services mark their access keys.
 _KEY = re.compile(r"(?:AKIA|AIza|gh[pousr]_|sk[-_]|xox[abp]-|eyJ)[\w.-]{16,}")
+# A span that is valid in any format has a token that matches this.
+FORMAT_SIGN = re.compile("[0-9@:]|^(?:AKIA|AIza|eyJ|(?:gh[pousr]|sk|xox[abp])$)")
 
 
 def account_remainder(account: str) -> int:
@@ -65,89 +68,114 @@ def account_remainder(account: str) -> int:
 
 
 class Line:
-    """The tokens of a line, which are its words and its single signs."""
+    """The tokens of a line, which are its words and its single signs.
+
+    A token's form is its shape, after a space unless it adjoins the token before it.
+    """
 
     def __init__(self, text: str):
         self._text = text
-        self.spans = [match.span() for match in _TOKEN.finditer(text)]
+        self.spans = [match.span() for match in TOKEN.finditer(text)]
         self._words = [text[start:end] for start, end in self.spans]
-        self._shapes = list(map(_shape, self._words))
+        self._shapes = list(map(shape_of, self._words))
         ends = [0, *(end for _, end in self.spans)]
-        self._gaps = [" " * (start > end or not start) for (start, _), end in zip(self.spans, ends)]
-        self._anchored = list(map(self._is_anchor, range(len(self.spans))))
-
-    def segments(self) -> Iterator[Segment]:
-        """The lattice: every candidate entity, and ordinary text between their boundaries."""
-        at_edge = self._possible_edges()
-        may_end = [edge and word.isalnum() for edge, word in zip(at_edge, self._words)]
-        may_start = [end or word in "+(" for end, word in zip(may_end, self._words)]
-        anchors_before = [0, *accumulate(self._anchored)]
-        boundaries = [
-            place
-            for place in range(len(self.spans) + 1)
-            if place in (0, len(self.spans)) or may_start[place] or may_end[place - 1]
-        ]
-        for previous, end in pairwise(boundaries):
-            yield Segment(previous, end, (), ORDINARY)
-            if may_end[end - 1]:
-                for start in range(max(end - MAX_ENTITY_TOKENS, 0), end):
-                    if may_start[start] and anchors_before[start] < anchors_before[end]:
-                        yield Segment(start, end, self._features(start, end), _ENTITY)
-
-    def _is_anchor(self, place: int) -> bool:
-        """A capitalised word is an anchor only shortly after a given name, a title or a cue."""
-        word = self._words[place]
-        if not word.isalpha():
-            return word == "@" or word.isalnum()
-        if word.istitle():
-            return not _NAME_SIGNS.isdisjoint(self._shapes[max(place - _CUE_REACH, 0) : place])
-        return word == "dot" or word == "at" and self._around(place - 1)[-1] in "[("
-
-    def _possible_edges(self) -> list[bool]:
-        """A lower-case word borders an entity only if joined to an anchor or by "at" or "dot"."""
-        chunks = list(accumulate(map(len, self._gaps)))
-        live = {chunk for chunk, anchored in zip(chunks, self._anchored) if anchored}
-        for chunk, shape in zip(chunks, self._shapes):
-            if shape in ("at", "dot"):
-                live.update((chunk - 1, chunk + 1))
-        return [chunk in live or not word.islower() for chunk, word in zip(chunks, self._words)]
-
-    def _around(self, place: int) -> str:
-        return self._gaps[place] + self._shapes[place] if 0 <= place < len(self.spans) else " edge"
+        gaps = [" " * (start > end or not start) for (start, _), end in zip(self.spans, ends)]
+        # Negative places reach the edges too.
+        self._forms = [*map(str.__add__, gaps, self._shapes), EDGE, EDGE]
+
+    def candidates(self) -> Iterator[tuple[int, int]]:
+        """(start, end) of all spans of up to `MAX_ENTITY_TOKENS`, without outer punctuation."""
+        for end, last in enumerate(self._words, 1):
+            if last.isalnum():
+                starts = range(max(end - MAX_ENTITY_TOKENS, 0), end)
+                yield from ((start, end) for start in starts if may_start(self._words[start]))
+
+    def segments(self, candidates: Iterable[tuple[int, int]] | None = None) -> Iterator[Segment]:
+        """The lattice: each token as ordinary text, and the given candidates or else all."""
+        starts: dict[int, list[int]] = {}
+        for start, end in self.candidates() if candidates is None else candidates:
+            starts.setdefault(end, []).append(start)
+        for end in range(1, len(self.spans) + 1):
+            yield Segment(end - 1, end, (), ORDINARY)
+            for start in starts.get(end, ()):
+                yield Segment(start, end, self._features(start, end), _ENTITY)
 
     def _features(self, start: int, end: int) -> list[str]:
-        text, shapes = self._text[self.spans[start][0] : self.spans[end - 1][1]], self._shapes
-        inner = [shapes[start], *map(self._around, range(start + 1, end))]
-        outline = "".join(sign for sign, _ in groupby(shape[0] for shape in shapes[start:end]))
-        before, after = self._around(start - 1).lstrip() + self._gaps[start], self._around(end)
-        nearby = reversed(shapes[max(start - _CUE_REACH, 0) : start])
-        cue = next((shape for shape in map(str.lower, nearby) if shape[:4] in ("cue:", "titl")), "")
-        digits = min(sum(map(str.isdigit, text)), 20)
-        formats = ",".join(_valid_formats(text))
+        text, forms = self._text[self.spans[start][0] : self.spans[end - 1][1]], self._forms
+        shapes = self._shapes[start:end]
+        shape = "".join(forms[start:end]).lstrip()
+        outline = "".join(sign for sign, _ in groupby(part[0] for part in shapes))
+        nearby = reversed(self._shapes[max(start - CUE_REACH, 0) : start])
+        cue = next(filter(None, map(cue_of, nearby)), "")
+        digits = min(sum(map(str.isdigit, text)), MAX_DIGITS)
         return [
-            f"shape={''.join(inner)}",
-            f"outline={outline}",
-            f"tokens={end - start}",
-            f"first={before},{shapes[start]}",
-            f"last={shapes[end - 1]},{after}",
-            f"before={before}",
-            f"before2={self._around(start - 2)[:2]},{self._around(start - 1)}{self._gaps[start]}",
-            f"after={after}",
-            f"after2={after},{self._around(end + 1)[:2]}",
-            f"ends={shapes[start]},{shapes[end - 1]}",
-            f"cue={cue},{outline}",
-            f"digits={cue},{digits}",
-            f"formats={formats}",
-            *dict.fromkeys(f"pair={one.lstrip()}{other}" for one, other in pairwise(inner)),
+            *opening_features(forms[start - 2], forms[start - 1], forms[start]),
+            *closing_features(*forms[end - 1 : end + 2]),
+            *whole_features(shape, outline, end - start, shapes[0], shapes[-1], cue, digits),
+            *(pair_feature(*pair) for pair in pairwise(forms[start:end])),
+            f"formats={','.join(_valid_formats(text))}",
         ]
 
 
-def _shape(word: str) -> str:
+def opening_features(earlier: str, previous: str, first: str) -> list[str]:
+    """The features of a span's start, from the forms of its first token and the two before it."""
+    gap = " " * first.startswith(" ")
+    before = previous.lstrip() + gap
+    return [
+        f"first={before},{first.lstrip()}",
+        f"before={before}",
+        f"before2={earlier[:2]},{previous}{gap}",
+        f"lead={cue_of(earlier.lstrip())},{previous.lower()}",
+    ]
+
+
+def closing_features(last: str, after: str, later: str) -> list[str]:
+    """The features of a span's end, from the forms of its last token and the two after it."""
+    return [f"last={last.lstrip()},{after}", f"after={after}", f"after2={after},{later[:2]}"]
+
+
+def whole_features(
+    shape: str, outline: str, tokens: int, first: str, last: str, cue: str, digits: int
+) -> list[str]:
+    """The features that depend on both boundaries of a span."""
+    return [
+        f"shape={shape}",
+        f"outline={outline}",
+        f"tokens={tokens}",
+        f"ends={first},{last}",
+        f"cue={cue},{outline}",
+        f"digits={cue},{digits}",
+    ]
+
+
+def pair_feature(one: str, other: str) -> str:
+    """The feature of two forms that follow each other within a span."""
+    return f"pair={one.lstrip()}{other}"
+
+
+def may_start(word: str) -> bool:
+    """Whether a token is a word, or a sign that opens a phone number."""
+    return word.isalnum() or word in ("+", "(")
+
+
+def is_plain(word: str) -> bool:
+    """Whether a token is one of the lower-case words that no feature tells apart."""
+    is_word = word.islower() and word.isalpha() and 1 < len(word) < _LONG_WORD
+    return is_word and word not in _CLASS_OF and not FORMAT_SIGN.match(word)
+
+
+def cue_of(shape: str) -> str:
+    """What a token of this shape announces, if anything."""
+    return shape.lower() if shape[:4].lower() in ("cue:", "titl") else ""
+
+
+def shape_of(word: str) -> str:
     """A token's class if it has one, capitalised as the token is; else what it is made of."""
     if word.isdigit():
         return f"9x{min(len(word), 12)}"
     if word.isalpha():
-        name = _CLASS_OF.get(word.lower(), "word" if len(word) > 1 else "letter")
+        plain = "letter" if len(word) == 1 else "word" if len(word) < _LONG_WORD else "word-long"
+        name = _CLASS_OF.get(word.lower(), plain)
         return name if word.islower() else name.upper() if word.isupper() else name.capitalize()
     if word.isalnum():
         size = "short" if len(word) < 6 else "medium" if len(word) < 16 else "long"
