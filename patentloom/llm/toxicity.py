@@ -53,7 +53,6 @@ class ToxicityModel:
         id_column: str = "doc_id",
         text_column: str = "text",
         label_column: str = "toxic",
-        max_terms: int = 100_000,
         max_training_rows: int = 8_000,
     ) -> ToxicityModel:
         """Learn from all documents, of which `labels` may mark some, or none, as 0 or 1.
@@ -63,7 +62,6 @@ class ToxicityModel:
         documents, every text gets the same low score.
 
         Args:
-            max_terms: The learned lexicons hold at most so many of the strongest terms.
             max_training_rows: The classifier is fitted on a sample of at most so many documents,
                 half from either side of the label model's decision, weighted back to the corpus.
         """
@@ -79,7 +77,7 @@ class ToxicityModel:
             F.coalesce("label", F.lit(UNLABELLED)).alias("label"),
             "text",
         )
-        voters = _learn_voters(rows.where(F.col("label") != UNLABELLED), max_terms)
+        voters = _learn_voters(rows.where(F.col("label") != UNLABELLED))
         voted = derive(rows, ["text", "label"], "votes bigint", voters.ballots, ["key", "label"])
         ballots = materialize(voted)
         label_model, patterns = _fit_label_model(ballots)
@@ -102,8 +100,11 @@ class ToxicityModel:
         return derive(documents, [text_of(text_column)], "score double", score, keep)
 
 
-def _learn_voters(labelled: DataFrame, max_terms: int) -> Voters:
-    """Weigh every term of the labelled documents by the labels of those that hold it."""
+def _learn_voters(labelled: DataFrame) -> Voters:
+    """Weigh every term of the labelled documents by the labels of those that hold it.
+
+    All terms that are strong enough are kept, at 16 bytes each.
+    """
     weights = materialize(_family_weights(labelled))
     toxic, clean = F.sum(F.col("weight") * F.col("label")), F.sum(F.expr("weight * (1 - label)"))
     toxic_total, clean_total = (total or 0 for total in weights.agg(toxic, clean).first())
@@ -116,19 +117,18 @@ def _learn_voters(labelled: DataFrame, max_terms: int) -> Voters:
     weighted = narrow_join(labelled, weights.select("key", F.col("share").alias("weight")), "key")
     listed = derive(weighted, ["text"], "terms array<bigint>", _distinct_terms, ["label", "weight"])
     strength = F.round(gain * toxic - loss * clean, 6).alias("strength")
-    strongest = (
+    strong = (
         listed.select(F.explode("terms").alias("term"), "label", "weight")
         .groupBy("term")
         .agg(strength, F.least(clean, F.lit(1)).alias("spared"))
         # A term is needed if it is likely once a clean document is left out.
         .where(F.col("strength") + loss * F.col("spared") >= sure / 2)
-        .orderBy(F.desc("strength"), "term")
-        .limit(max_terms)
+        .select("term", "strength")
         .toArrow()
     )
-    terms = strongest["term"].to_numpy().view(np.uint64)
+    terms = strong["term"].to_numpy().view(np.uint64)
     order = np.argsort(terms)
-    return Voters(terms[order], strongest["strength"].to_numpy()[order], gain, loss, sure)
+    return Voters(terms[order], strong["strength"].to_numpy()[order], gain, loss, sure)
 
 
 def _family_weights(labelled: DataFrame) -> DataFrame:

@@ -1,10 +1,14 @@
 """Weak supervision against known voters and held-out labels. All insults here are made up."""
 
+from itertools import product
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from patentloom.llm import queries
 from patentloom.llm.label_model import UNLABELLED, LabelModel
+from patentloom.llm.toxic_voters import VOTERS
 from patentloom.llm.toxicity import ToxicityModel
 from tests.comparison import assert_same_rows
 from tests.llm.texts import ODD_TEXTS, prose
@@ -60,6 +64,15 @@ def test_copies_of_a_toxic_text_do_not_taint_its_other_words(table):
     assert flagged(model, table, probes) == [True, False, False]
 
 
+def test_every_strong_term_of_a_large_vocabulary_is_counted(table):
+    words, random = list(map("".join, product("bcdfghjkl", repeat=5))), np.random.default_rng(0)
+    labelled = [(" ".join(random.permutation(words)), 1) for _ in range(4)]
+    labelled += [(prose(30, n), 0) for n in range(100)]
+    rows = table(f"text string, {LABELS}", [(text, n, y) for n, (text, y) in enumerate(labelled)])
+    (hits,) = ToxicityModel.fit(rows, rows).voters.read(pa.array([" ".join(words)])).hits
+    assert hits[VOTERS.index("sure_words")] == hits[VOTERS.index("sure_stems")] == len(words)
+
+
 def test_odd_rows_and_labels(odd_documents, table):
     labels = table(LABELS, [(1, 0), (4, 0), (4, 1), (5, 0), (5, 0), (6, None), (None, 1), (99, 1)])
     scores = ToxicityModel.fit(odd_documents, labels).score(odd_documents)
