@@ -1,32 +1,40 @@
 """Label propagation among members that share groups, without ever pairing the members."""
 
-from collections.abc import Iterator
+from collections.abc import Generator
+from contextlib import closing
 from itertools import cycle, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patentloom.functions.ratios import whole_quotient
+from patentloom.operators.dedup import last_rows
 from patentloom.operators.joins import skew_join
-from patentloom.operators.ranking import best_two
-from patentloom.sources.scratch import materialize, materialize_measured, release
+from patentloom.operators.partitions import Partitions
+from patentloom.sources.scratch import materialize_counted, materialize_observed, release
 
 # A group's vote is divided in whole numbers, so that sums do not depend on the order of the rows.
 _FULL_VOTE = 720_720
 
-_STATE = ("label", "hurdle", "moved")
+# Everyone votes while more than this share of the members is restless,
+_FEW_RESTLESS = 1 / 16
+# and again once the changes since then have grown to this share.
+_FEW_CHANGES = 1 / 4
 
 
 def propagate_labels(members: DataFrame, group: str, member: str) -> DataFrame:
-    """(member, label) for each member that shares a group, from distinct memberships.
+    """(member, label) for each member that shares a group. Memberships may repeat.
 
     The `label_passes` run until two in a row, one of each kind, have moved nobody.
     """
-    steps = pairwise(label_passes(members, group, member))
-    return next(labels for (_, before), (labels, moved) in steps if not before and not moved)
+    with closing(label_passes(members, group, member)) as passes:
+        steps = pairwise(passes)
+        return next(labels for (_, before), (labels, moved) in steps if not before and not moved)
 
 
-def label_passes(members: DataFrame, group: str, member: str) -> Iterator[tuple[DataFrame, int]]:
+def label_passes(
+    members: DataFrame, group: str, member: str
+) -> Generator[tuple[DataFrame, int], None, None]:
     """Pass after pass: the labels, which last until the next pass, and how many members moved.
 
     Everyone starts with a label of their own. In each pass, each of a member's groups votes for the
@@ -36,37 +44,113 @@ def label_passes(members: DataFrame, group: str, member: str) -> Iterator[tuple[
     All move at once, so partners could swap labels forever. But a move to a junior label, that of a
     member with fewer groups, is allowed only in every other pass, and only with more votes than the
     member's last such move had. Votes and seniority are both bounded, so all movement must end.
+
+    A member is *restless* if its votes move it in either kind of pass. Only the restless and their
+    partners can move next. Once they are few, a pass counts only their votes and stores only what
+    has changed, so the many late passes shuffle and write next to nothing.
     """
-    sizes = members.groupBy(group).agg((F.count("*") - 1).alias("partners"))
-    seats = materialize(skew_join(members, sizes.where(F.col("partners") > 0), group))
-    own_label = F.struct(F.count("*"), member).alias("label")
-    state = seats.groupBy(member).agg(own_label, F.lit(-1).cast("bigint").alias("hurdle"))
-    for seniors_only in cycle([True, False]):
-        voted = _vote(skew_join(seats, state.drop("moved"), member), group, member, seniors_only)
-        superseded, (state, moved) = state, materialize_measured(voted, F.count_if("moved"))
-        release(superseded)
-        yield state.select(member, F.col("label")[member].alias("label")), moved
-
-
-def _vote(seats: DataFrame, group: str, member: str, seniors_only: bool) -> DataFrame:
-    """(member, label, hurdle, moved) after one pass over seats that carry their member's state."""
-    own, offer = F.col("label"), F.col("offer")
+    numbers, population, seats, size = _numbered(members, group, member)
+
+    def named(state: DataFrame) -> DataFrame:
+        labels = skew_join(state, numbers.toDF("name", "label"), "label")
+        return labels.join(numbers, "node").select("member", "name").toDF(member, "label")
+
+    measures = {name: F.count_if(name) for name in ("moved", "restless")} | {"all": F.count("*")}
+    with Partitions(members.sparkSession, size) as parts:
+        by_node = parts.keep(seats, "node")
+        by_team = parts.keep(by_node, "team")
+
+        def teams_of(nodes: DataFrame) -> DataFrame:
+            return parts.having(by_team, parts.having(by_node, nodes, "node"), "team")
+
+        first = {"label": F.col("node"), "hurdle": F.lit(-1).cast("bigint")}
+        stored = numbers.select("node").withColumns(first)
+        settled, changes = parts.keep(stored, "node"), stored.limit(0)
+        restless, changed, labels = population, 0, named(stored)
+        for seniors_only in cycle([True, False]):
+            if not restless:
+                yield labels, 0
+                continue
+            state, superseded = _with_changes(settled, changes, parts), [changes]
+            if restless > _FEW_RESTLESS * population or changed > _FEW_CHANGES * population:
+                voted = _decide(_ballots(by_node, state, parts), state, parts, seniors_only)
+                superseded.append(stored)
+                stored, counts = materialize_observed(voted, **measures)
+                parts.drop(settled)
+                settled = parts.keep(stored.select("node", "label", "hurdle"), "node")
+                changes, changed = stored.where("restless"), counts["restless"]
+            else:
+                near = teams_of(changes.where("restless"))
+                ballots = _ballots(parts.by(teams_of(near), "node"), state, parts)
+                voted = _decide(ballots, parts.having(state, near, "node"), parts, seniors_only)
+                earlier = changes.withColumns({"moved": F.lit(False), "restless": F.lit(False)})
+                latest = last_rows(voted.where("restless").union(earlier), "node", "restless")
+                changes, counts = materialize_observed(latest, **measures)
+                changed = counts["all"]
+            release(*superseded)
+            restless, labels = counts["restless"], named(_with_changes(stored, changes, parts))
+            yield labels, counts["moved"]
+
+
+def _numbered(members: DataFrame, group: str, member: str) -> tuple[DataFrame, int, DataFrame, int]:
+    """(member, node) by rising seniority and (team, node) of shared groups, each with its size."""
+    team = Window.partitionBy(group)
+    distinct = members.select(group, member).dropna().repartition(group).distinct()
+    shared, size = materialize_counted(
+        distinct.withColumn("seat", F.monotonically_increasing_id())
+        .select(F.min("seat").over(team), member, F.count("*").over(team))
+        .toDF("team", "member", "size")
+        .where(F.col("size") > 1)
+        .drop("size")
+    )
+    juniors_first = shared.groupBy("member").count().orderBy("count", "member")
+    node = F.monotonically_increasing_id().alias("node")
+    numbers, population = materialize_counted(juniors_first.select("member", node))
+    return numbers, population, skew_join(shared, numbers, "member").select("team", "node"), size
+
+
+def _with_changes(state: DataFrame, changes: DataFrame, parts: Partitions) -> DataFrame:
+    """(node, label, hurdle), taken from the `changes` for the nodes that have one."""
+    newer = changes.select("node", "label", "hurdle").toDF("node", "new_label", "new_hurdle")
+    latest = [F.coalesce(f"new_{name}", name).alias(name) for name in ("label", "hurdle")]
+    return parts.join(state, newer, "node", "left").select("node", *latest)
+
+
+def _ballots(seats: DataFrame, state: DataFrame, parts: Partitions) -> DataFrame:
+    """(node, offer, votes) for each seat of whole teams, whose seats are partitioned by node."""
+    own, team = F.col("label"), Window.partitionBy("team")
 
     def among_partners(entry: Column) -> Column:
         backers = entry["count"] - (entry["label"] == own).cast("int")
         return F.struct(backers.alias("backers"), entry["label"].alias("offer"))
 
-    commonest = best_two(seats.groupBy(group, "label").count(), group, "count", "label")
+    standing = F.struct("count", "label")
     ballot = F.greatest(among_partners(F.col("best")), among_partners(F.col("runner_up")))
-    votes = whole_quotient(ballot["backers"] * _FULL_VOTE, F.col("partners"))
-    tallies = (
-        skew_join(seats, commonest, group)
-        .groupBy(member, "label", "hurdle", ballot["offer"].alias("offer"))
-        .agg(F.sum(votes).alias("votes"))
+    votes = whole_quotient(ballot["backers"] * _FULL_VOTE, F.col("size") - 1)
+    return (
+        parts.by(parts.join(seats, state, "node"), "team")
+        .withColumn("count", F.count("*").over(Window.partitionBy("team", "label")))
+        .withColumns({"best": F.max(standing).over(team), "size": F.count("*").over(team)})
+        .withColumn("runner_up", F.max(F.when(own != F.col("best.label"), standing)).over(team))
+        .select("node", ballot["offer"].alias("offer"), votes.alias("votes"))
     )
-    allowed = (offer >= own) | (F.lit(not seniors_only) & (F.col("votes") > F.col("hurdle")))
-    winner = F.max(F.when(allowed, F.struct("votes", "offer"))).alias("winner")
-    chosen = F.coalesce("winner.offer", own)
-    hurdle = F.when(chosen < own, F.col("winner.votes")).otherwise(F.col("hurdle"))
-    decided = tallies.groupBy(member, "label", "hurdle").agg(winner)
-    return decided.select(member, chosen, hurdle, chosen != own).toDF(member, *_STATE)
+
+
+def _decide(
+    ballots: DataFrame, voters: DataFrame, parts: Partitions, seniors_only: bool
+) -> DataFrame:
+    """(node, label, hurdle, moved, restless) of voters, from their state and all their ballots."""
+    own, offer = F.col("label"), F.col("offer")
+    tallies = parts.by(ballots, "node").groupBy("node", "offer").agg(F.sum("votes").alias("votes"))
+    allowed = {"senior": offer >= own, "open": (offer >= own) | (F.col("votes") > F.col("hurdle"))}
+    winners = [F.max(F.when(ok, F.struct("votes", "offer"))).alias(k) for k, ok in allowed.items()]
+    choices = {kind: F.coalesce(f"{kind}.offer", own) for kind in allowed}
+    chosen = choices["senior" if seniors_only else "open"]
+    decided = parts.join(tallies, voters, "node").groupBy("node", "label", "hurdle").agg(*winners)
+    return decided.select(
+        "node",
+        chosen,
+        F.when(chosen < own, F.col("open.votes")).otherwise(F.col("hurdle")),
+        chosen != own,
+        (choices["senior"] != own) | (choices["open"] != own),
+    ).toDF("node", "label", "hurdle", "moved", "restless")

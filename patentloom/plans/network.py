@@ -36,7 +36,7 @@ def inventor_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventor_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inventor's research team: a closely knit part of the network, named by the least id."""
     corpus = Corpus.open(spark, data_dir)
-    labels = propagate_labels(corpus.inventor_links.distinct(), "patent_id", "inventor_id")
+    labels = propagate_labels(corpus.inventor_links, "patent_id", "inventor_id")
     return named_groups(_everyone(corpus), labels, "inventor_id", "community")
 
 
