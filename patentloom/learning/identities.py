@@ -10,15 +10,16 @@ against. How often one person's records agree is learned from the given ids.
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patentloom.functions.text import folded
 from patentloom.model.cleaning import FIRST_NAME, LAST_NAME
 from patentloom.model.corpus import Corpus
 from patentloom.operators.dedup import last_rows
-from patentloom.operators.frames import complete, stack_labelled
-from patentloom.operators.joins import skew_join, tiled_join
+from patentloom.operators.frames import all_present, complete, stack, stack_labelled
+from patentloom.operators.joins import narrow_join, skew_join, tiled_join
+from patentloom.operators.partitions import Partitions
 from patentloom.operators.ranking import best_two
 from patentloom.sources.scratch import materialize, materialize_counted, materialize_measured
 
@@ -35,6 +36,7 @@ LINK_ODDS = 9.0
 # Not a clue but a veto: two profiles on one patent are two people.
 SAME_PATENT = "patent"
 
+_CLUES_PER_RECORD = 4
 _ID, _RECORD = "id:", "record:"
 _NAME = ("first", "last")
 
@@ -52,11 +54,17 @@ def resolve_inventor_identities(spark: SparkSession, data_dir: str) -> DataFrame
     profile = F.coalesce(F.concat(F.lit(_ID), given), F.concat(F.lit(_RECORD), "line_no"))
     records = corpus.raw("raw_inventors").withColumn("profile", profile)
 
-    profiles, population = materialize_counted(_profiles(records))
-    clues = materialize(_clues(corpus, records, profiles))
-    candidates = _with_name_odds(_candidates(profiles, clues), profiles, population)
-    evidence = _compare(candidates, clues).join(F.broadcast(_agreement(profiles, clues)), "kind")
-    links = _people(_best_links(evidence, population), clues)
+    # Most steps group or join by profile, so the large tables are shuffled that way once and stay.
+    with Partitions(spark, _CLUES_PER_RECORD * records.count()) as parts:
+        gathered = parts.keep(_with_places(records, corpus.places), "profile")
+        profiles = parts.keep(_profiles(gathered), "profile")
+        clues = _clues(corpus, gathered, profiles, parts)
+        parts.drop(gathered)
+        population = profiles.count()
+        candidates = _with_name_odds(_candidates(profiles, clues, parts), profiles, population)
+        compared = _compare(materialize(_promising(candidates)), clues, parts)
+        evidence = compared.join(F.broadcast(_agreement(profiles, clues, parts)), "kind")
+        links = _people(_best_links(evidence, population), clues, parts)
 
     person = F.coalesce(F.substr("anchor", F.lit(len(_ID) + 1)), given)
     resolution = (
@@ -70,6 +78,19 @@ def resolve_inventor_identities(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def _clue(kind: str, value: Column) -> Column:
+    """A hash of a kind of clue and its value; null without a value."""
+    return F.when(value.isNotNull(), F.xxhash64(F.lit(kind), value)).alias(kind)
+
+
+def _with_places(records: DataFrame, places: DataFrame) -> DataFrame:
+    """Each record's profile, patent and names, and its town as the clue `place`."""
+    town = F.coalesce(F.concat("city", F.lit("/"), "country"), "location_id")
+    kept = ["profile", "patent_id", FIRST_NAME, LAST_NAME]
+    located = narrow_join(records.select(*kept, "location_id"), places, "location_id", "left")
+    return located.select(*kept, _clue("place", town))
+
+
 def _profiles(records: DataFrame) -> DataFrame:
     """(profile, records, first, last), with the commonest of its complete names, folded."""
     spellings = records.groupBy("profile", FIRST_NAME, LAST_NAME).count()
@@ -82,36 +103,38 @@ def _profiles(records: DataFrame) -> DataFrame:
     )
 
 
-def _clues(corpus: Corpus, records: DataFrame, profiles: DataFrame) -> DataFrame:
-    """(profile, kind, clue, mentions), where `clue` is a hash of the kind and its value."""
+def _clues(corpus: Corpus, records: DataFrame, profiles: DataFrame, parts: Partitions) -> DataFrame:
+    """(profile, kind, clue, mentions), kept by profile like the records and the profiles."""
     seats = complete(records, "profile", "patent_id").distinct()
-    homes = complete(records, "profile", "location_id")
-    town = F.coalesce(F.concat("city", F.lit("/"), "country"), "location_id")
-    seniors = best_two(skew_join(seats, profiles, "profile"), "patent_id", "records", "profile")
+    teams = parts.keep(parts.join(seats, profiles.drop(*_NAME), "profile"), "patent_id")
+    led = parts.join(teams, best_two(teams, "patent_id", "records", "profile"), "patent_id")
     lead_partner = F.coalesce(F.nullif("best.profile", "profile"), "runner_up.profile")
+    owners = corpus.company_links.select("patent_id", _clue("company", F.col("company_id")))
     values = {
-        "place": skew_join(homes, corpus.places, "location_id", "left").select("profile", town),
-        "company": tiled_join(seats, corpus.company_links, "patent_id").drop("patent_id"),
-        "partner": skew_join(seats, seniors, "patent_id").select("profile", lead_partner),
-        SAME_PATENT: seats,
+        "place": records.select("profile", "place"),
+        "company": tiled_join(teams.drop("records"), owners, "patent_id"),
+        "partner": led.select("profile", _clue("partner", lead_partner)),
+        SAME_PATENT: seats.select("profile", _clue(SAME_PATENT, F.col("patent_id"))),
     }
-    uniform = {kind: rows.toDF("profile", "value") for kind, rows in values.items()}
-    return (
-        stack_labelled("kind", uniform)
-        .where(F.isnotnull("value"))
-        .groupBy("profile", "kind", F.xxhash64("kind", "value").alias("clue"))
+    counted = {
+        kind: parts.by(complete(rows, "profile", F.col(kind).alias("clue")), "profile")
+        .groupBy("profile", "clue")
         .agg(F.count("*").alias("mentions"))
-    )
+        for kind, rows in values.items()
+    }
+    clues = parts.keep(stack_labelled("kind", counted), "profile")
+    parts.drop(teams)
+    return clues
 
 
-def _agreement(profiles: DataFrame, clues: DataFrame) -> DataFrame:
+def _agreement(profiles: DataFrame, clues: DataFrame, parts: Partitions) -> DataFrame:
     """(kind, agreement), one row per kind: how often a clue recurs on another record of its id."""
     mentions = F.col("mentions")
     per_profile = clues.groupBy("profile", "kind").agg(
         F.sum(mentions).alias("mentions"),
         F.sum(F.when(mentions > 1, mentions).otherwise(0)).alias("recurring"),
     )
-    of_several = per_profile.join(profiles.where(F.col("records") > 1), "profile", "left_semi")
+    of_several = parts.having(per_profile, profiles.where(F.col("records") > 1), "profile")
     smoothed = (F.sum("recurring") + 1) / (F.sum(mentions) + 2)
     return of_several.groupBy("kind").agg(smoothed.alias("agreement"))
 
@@ -120,65 +143,85 @@ def _name_forms(profiles: DataFrame) -> DataFrame:
     """The names that a profile answers to: its own, and with the first name cut to the initial."""
     forms = F.array_distinct(F.array("first", F.left("first", F.lit(1))))
     return (
-        complete(profiles, "profile", "records", *_NAME)
+        profiles.where(all_present(_NAME))
         .withColumn("form", F.explode(forms))
         .withColumns({"is_own": F.col("form") == F.col("first"), "first": F.col("form")})
         .drop("form")
     )
 
 
-def _candidates(profiles: DataFrame, clues: DataFrame) -> DataFrame:
-    """(profile, anchor, first, last): the better established ids that a profile might belong to.
+def _candidates(profiles: DataFrame, clues: DataFrame, parts: Partitions) -> DataFrame:
+    """(profile, anchor, first, last, hinted): the better established ids a profile might belong to.
 
     Namesakes are never paired with each other. A profile only meets the best established id that
     answers to its name, and for each of its clues the best established one that also shares it.
+    The two are `hinted` if they share a clue.
     """
-    forms = _name_forms(profiles)
-    contested = (
-        forms.groupBy(*_NAME)
-        .agg(((F.count("*") > 1) & F.bool_or("is_own")).alias("contested"))
-        .where("contested")
-    )
-    namesakes = materialize(skew_join(forms, contested, _NAME, "left_semi"))
+    # All forms of a name have one initial, so all rows of a profile travel together.
+    family = ["last", "initial"]
+    named = profiles.where(all_present(_NAME)).withColumn("initial", F.left("first", F.lit(1)))
+    name = Window.partitionBy(*family, "first")
+    contested = (F.count("*").over(name) > 1) & F.bool_or("is_own").over(name)
+    forms = _name_forms(parts.by(named, *family)).withColumn("contested", contested)
+    namesakes = materialize(forms.where("contested").drop("contested"))
     hints = clues.where(F.col("kind") != SAME_PATENT).select("profile", "clue")
-    by_name_alone = namesakes.withColumn("clue", F.lit(0))
-    blocks = skew_join(hints, namesakes, "profile").unionByName(by_name_alone)
+    blocks = stack([parts.join(hints, namesakes, "profile"), namesakes])
 
     has_id, standing = F.col("profile").startswith(_ID), F.struct("records", "profile")
-    anchors = blocks.groupBy(*_NAME, "clue").agg(F.max(F.when(has_id, standing)).alias("best"))
+    best = F.max(F.when(has_id, standing)).over(Window.partitionBy(*family, "first", "clue"))
     return (
-        skew_join(blocks.where("is_own"), anchors, [*_NAME, "clue"])
+        parts.by(blocks, *family)
+        .withColumn("best", best)
+        .where("is_own")
         .where(F.when(has_id, F.col("best") > standing).otherwise(F.isnotnull("best")))
-        .select("profile", F.col("best.profile").alias("anchor"), *_NAME)
-        .distinct()
+        .groupBy("profile", F.col("best.profile").alias("anchor"), *family, "first")
+        .agg((F.count("clue") > 0).alias("hinted"))
+        .drop("initial")
     )
 
 
 def _with_name_odds(candidates: DataFrame, profiles: DataFrame, population: int) -> DataFrame:
-    """(profile, anchor, name_odds): the prior odds over the namesakes expected by chance."""
+    """(profile, anchor, hinted, name_odds): the prior odds over the namesakes to be expected."""
     firsts = _name_forms(profiles).groupBy("first").agg(F.count("*").alias("firsts"))
     lasts = profiles.groupBy("last").agg(F.count("*").alias("lasts"))
     by_chance = F.col("firsts") / population * F.col("lasts")
     prior = F.when(F.col("profile").startswith(_ID), SPLIT_ID_ODDS).otherwise(MISSING_ID_ODDS)
     counted = skew_join(skew_join(candidates, firsts, "first"), lasts, "last")
-    return counted.select("profile", "anchor", (prior / by_chance).alias("name_odds"))
+    return counted.select("profile", "anchor", "hinted", (prior / by_chance).alias("name_odds"))
 
 
-def _compare(candidates: DataFrame, clues: DataFrame) -> DataFrame:
-    """Per candidate and kind of clue that both have: the `holders` of the rarest one they share."""
-    theirs = clues.select(F.col("profile").alias("anchor"), "kind", "clue")
-    their_kinds = theirs.select("anchor", "kind").distinct()
-    holders = clues.groupBy("clue").agg(F.count("*").alias("holders"))
+def _promising(candidates: DataFrame) -> DataFrame:
+    """The candidates that can reach `LINK_ODDS`. Without a shared clue, the name has to suffice."""
+    name_suffices = F.log("name_odds") >= math.log(LINK_ODDS)
+    return candidates.where(F.col("hinted") | name_suffices).drop("hinted")
 
-    ours = skew_join(clues, candidates, "profile")
-    comparable = skew_join(ours, their_kinds, ["anchor", "kind"], "left_semi")
-    marked = theirs.select("anchor", "clue", F.lit(True).alias("shared"))
-    matched = skew_join(comparable, marked, ["anchor", "clue"], "left")
-    return (
-        skew_join(matched, holders, "clue")
-        .groupBy(*candidates.columns, "kind")
-        .agg(F.min(F.when(F.col("shared"), F.col("holders"))).alias("holders"))
+
+def _compare(candidates: DataFrame, clues: DataFrame, parts: Partitions) -> DataFrame:
+    """Per candidate and kind of clue that both have: the `holders` of the rarest one they share.
+
+    A shared patent is a veto however many hold it, so it shows 0 and they are not counted.
+    """
+    kinds = clues.groupBy("profile").agg(F.collect_set("kind").alias("ours"))
+    ours = parts.join(kinds, candidates, "profile")
+    comparable = parts.join(kinds.toDF("anchor", "theirs"), ours, "anchor").select(
+        *candidates.columns, F.explode(F.array_intersect("ours", "theirs")).alias("kind")
+    )
+
+    pairs = candidates.select("profile", "anchor")
+    theirs = parts.having(clues.select(F.col("profile").alias("anchor"), "clue"), pairs, "anchor")
+    held = Window.partitionBy("anchor", "clue")
+    shared = (
+        parts.by(stack([parts.join(clues, pairs, "profile"), theirs]), "anchor")
+        .withColumn("shared", F.bool_or(F.isnull("profile")).over(held))
+        .where(F.col("shared") & F.isnotnull("profile"))
+    )
+    holders = clues.where(F.col("kind") != SAME_PATENT).groupBy("clue").count()
+    rarest = (
+        skew_join(shared, holders, "clue", "left")
+        .groupBy("profile", "anchor", "kind")
+        .agg(F.coalesce(F.min("count"), F.lit(0)).alias("holders"))
     )
+    return comparable.join(rarest, ["profile", "anchor", "kind"], "left")
 
 
 def _best_links(evidence: DataFrame, population: int) -> DataFrame:
@@ -196,7 +239,7 @@ def _best_links(evidence: DataFrame, population: int) -> DataFrame:
     return last_rows(likely, "profile", ["log_odds", "anchor"]).drop("vetoed")
 
 
-def _people(links: DataFrame, clues: DataFrame) -> DataFrame:
+def _people(links: DataFrame, clues: DataFrame, parts: Partitions) -> DataFrame:
     """(profile, anchor): the links followed to their ends, less those that merge co-inventors.
 
     Two ids of one patent may reach the same person by different ways. The one with the likelier
@@ -208,7 +251,8 @@ def _people(links: DataFrame, clues: DataFrame) -> DataFrame:
     while True:
         links = materialize(links)
         ends = _follow(links)
-        claims = skew_join(seats, ends, "profile", "left").select(
+        linked = ends.select(F.explode(F.array("profile", "anchor")).alias("profile"))
+        claims = parts.join(parts.having(seats, linked, "profile"), ends, "profile", "left").select(
             "profile", "clue", F.coalesce("anchor", "profile").alias("person"), claim.alias("claim")
         )
         best, rivals = F.max("claim").alias("best"), F.count("*").alias("rivals")
