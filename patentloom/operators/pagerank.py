@@ -4,17 +4,22 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patentloom.functions.ratios import whole_quotient
 from patentloom.operators.joins import oversized_groups, skew_join
 from patentloom.operators.pairs import member_pairs
+from patentloom.operators.partitions import Partitions
+from patentloom.operators.sparse import RouteMatrix, Update, Vectors
 from patentloom.sources.scratch import materialize, materialize_measured, release
 
-# The steps that run as one query, which shuffles the routes once, before the error is checked.
+# The steps that run as one query before the error is checked.
 STEPS_PER_CHECK = 4
 
-_STATE = ("partners", "score", "older")
+# A block is made of many short runs of consecutive nodes, which evens out the blocks' sizes.
+_ROUTES_PER_NODE_OF_A_RUN = 1000
 
 
 @dataclass(frozen=True)
@@ -22,8 +27,8 @@ class _Routes:
     """Where each node's share goes in one step. Members are numbered from 0, relays below 0.
 
     Attributes:
-        direct: (node, to, weight). A loop on each member carries its own state through the step,
-            so that a step reads the scores only once.
+        direct: (node, to, weight). A route may repeat, and counts once. If there are relays, every
+            member with a partner has a loop.
         relayed: (node, to, weight). A relay sums the shares sent to it and passes the sum on. None
             if no group is large.
     """
@@ -40,42 +45,88 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 0.009,
     large_group: int = 256,
+    block_routes: int = 700_000,
 ) -> DataFrame:
-    """(member, partners, score) for every member with a partner, from distinct memberships.
+    """(member, partners, score) for every member with a partner. Memberships may repeat.
 
     Partners are two members that share at least one group. A score is (1 - damping) plus damping
     times the sum of the partners' scores, each divided by that partner's number of partners. The
     equations are solved by Chebyshev iteration, which gains a digit in under a third of the steps
     of power iteration, until no score can be off by more than the fraction `tolerance`.
+
+    The routes stay in blocks of about `block_routes`, in which partners tend to be together. A step
+    shuffles only arrays: the scores, and what each block sends to each node in sum.
     """
-    numbers = materialize(
-        members.select(member).distinct().withColumn("node", F.monotonically_increasing_id())
-    )
-    seats = materialize(skew_join(members, numbers, member).select(group, "node"))
+    numbers = materialize(_numbered(members, group, member))
+    numbered = skew_join(members, numbers, member).select(group, "node")
+    seats = materialize(numbered.repartition(group).distinct().sortWithinPartitions(group))
     routes = _routes(seats, group, large_group)
-
-    # When everyone sends 1, what a member receives is its number of partners.
-    ones = numbers.withColumns(dict.fromkeys(_STATE, F.lit(1.0)))
-    scores = _gather(ones, routes).withColumn("partners", F.col("received"))
-
-    implied = (1 - damping) + damping * F.col("received")
-    residual = F.abs(implied - F.col("score"))
-    weights = _chebyshev_weights(damping)
-    error = float("inf")
-    while error > tolerance:
-        superseded = scores
-        for weight in islice(weights, STEPS_PER_CHECK):
-            improved = weight * implied + (1 - weight) * F.col("older")
-            step = {"score": improved, "older": F.col("score"), "residual": residual}
-            scores = _gather(scores, routes).withColumns(step).drop("received")
-        scores, error = materialize_measured(scores, _error_of_older(damping, tolerance * 0.8))
-        release(superseded)
+    tables = [table for table in (routes.direct, routes.relayed) if table is not None]
+    size = max(table.count() for table in tables)
+
+    def block_of(node: str) -> Column:
+        run = whole_quotient(F.col(node), F.lit(block_routes // _ROUTES_PER_NODE_OF_A_RUN + 1))
+        return F.pmod(F.xxhash64(run), size // block_routes + 1).cast("int")
+
+    with Partitions(members.sparkSession, size) as parts:
+        direct, *relayed = [RouteMatrix(table, block_of, parts) for table in tables]
+
+        def gather(shares: DataFrame, update: Update) -> DataFrame:
+            shares = direct.multiply(shares, update)
+            for relays in relayed:
+                shares = relays.multiply(shares, lambda received, state: (received, state))
+            return shares
+
+        # When everyone sends 1, what a member receives is its number of partners.
+        shares = gather(direct.zero(), lambda received, _: (np.ones(len(received)), {}))
+        shares = gather(shares, lambda partners, _: (1 / partners, {"partners": partners}))
+
+        weights, flat = _chebyshev_weights(damping), tolerance * 0.8
+        error = float("inf")
+        while error > tolerance:
+            superseded = shares
+            for weight in islice(weights, STEPS_PER_CHECK):
+                shares = gather(shares, _improvement(damping, weight, flat))
+            shares, error = materialize_measured(shares, _error_of_older(flat))
+            release(superseded)
+        scores = materialize(direct.unpack(shares, "partners", "older"))
 
     return numbers.join(scores, "node").select(
         member, F.col("partners").cast("long"), F.col("older").alias("score")
     )
 
 
+def _numbered(members: DataFrame, group: str, member: str) -> DataFrame:
+    """(member, node), in the order of the least hash among each member and its partners.
+
+    The more partners two members have in common, the likelier it is that they share this hash.
+    """
+    least = members.groupBy(group).agg(F.min(F.hash(member)).alias("least"))
+    around = skew_join(members, least, group).groupBy(member).agg(F.min("least").alias("least"))
+    in_order = around.orderBy("least", member)
+    return in_order.select(member, F.monotonically_increasing_id().alias("node"))
+
+
+def _improvement(damping: float, weight: float, flat: float) -> Update:
+    """One step on a block, whose scores start at 1. It leaves what `_error_of_older` needs."""
+
+    def improve(received: np.ndarray, state: Vectors) -> tuple[np.ndarray, Vectors]:
+        partners, ones = state["partners"], np.ones(len(received))
+        score, older = state.get("score", ones), state.get("older", ones)
+        implied = (1 - damping) + damping * received
+        improved = weight * implied + (1 - weight) * older
+        slopes = (np.abs(implied - score) / (1 - damping) - flat) / partners
+        return improved / partners, {
+            "partners": partners,
+            "score": improved,
+            "older": score,
+            "slope": slopes.max(keepdims=True),
+            "partners_per_score": (partners / np.abs(score)).max(keepdims=True),
+        }
+
+    return improve
+
+
 def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
     yield 1.0
     weight = 2.0
@@ -84,30 +135,19 @@ def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
         yield weight
 
 
-def _error_of_older(damping: float, flat: float) -> Column:
+def _error_of_older(flat: float) -> Column:
     """A bound on the relative error of the scores that went into the last step.
 
     Errors follow from residuals through a matrix without negative entries. It takes the constant
     (1 - damping) to the true scores, and (1 - damping) * partners to partners. So residuals within
     (1 - damping) * (flat + slope * partners) mean errors within flat * score + slope * partners.
     """
-    slope = F.max((F.col("residual") / (1 - damping) - flat) / F.col("partners"))
-    excess = F.greatest(slope, F.lit(0.0)) * F.max(F.try_divide("partners", F.abs("older")))
-    return F.when(excess < 1, (flat + excess) / (1 - excess)).otherwise(excess)
 
+    def greatest(name: str) -> Column:
+        return F.max(F.when(F.col("name") == name, F.array_max("amounts")))
 
-def _gather(scores: DataFrame, routes: _Routes) -> DataFrame:
-    """Each node's state, and the sum of its partners' shares as `received`."""
-    own = [F.expr(f"max(if(node = to, {name}, NULL)) AS {name}") for name in _STATE]
-
-    def deliver(paths: DataFrame, senders: DataFrame, amount: str) -> DataFrame:
-        sums = skew_join(paths, senders, "node").groupBy("to").agg(*own, F.expr(f"sum({amount})"))
-        return sums.toDF("node", *_STATE, "received")
-
-    gathered = deliver(routes.direct, scores, "weight * score / partners")
-    if routes.relayed is None:
-        return gathered
-    return deliver(routes.relayed, gathered, "weight * received")
+    excess = F.greatest(greatest("slope"), F.lit(0.0)) * greatest("partners_per_score")
+    return F.when(excess < 1, (flat + excess) / (1 - excess)).otherwise(excess)
 
 
 def _routes(seats: DataFrame, group: str, large_group: int) -> _Routes:
@@ -119,7 +159,8 @@ def _routes(seats: DataFrame, group: str, large_group: int) -> _Routes:
     large, large_count = oversized_groups(seats, group, large_group)
     pairs = member_pairs(skew_join(seats, large, group, "left_anti"), group, "node").drop(group)
     if not large_count:
-        return _Routes(materialize(_both_ways_with_loops(pairs)))
+        both_ways = pairs.selectExpr("stack(2, low, high, high, low) AS (node, to)", "1 AS weight")
+        return _Routes(both_ways)
 
     in_large = skew_join(seats, large, group, "left_semi")
     relays = materialize(in_large.select("node", _relay_number(F.xxhash64(group))))

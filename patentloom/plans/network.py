@@ -42,8 +42,7 @@ def inventor_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inventor_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PageRank of every inventor with a partner, within 1%. Scores average 1."""
-    teams = Corpus.open(spark, data_dir).inventor_links.distinct()
-    return pagerank(teams, "patent_id", "inventor_id")
+    return pagerank(Corpus.open(spark, data_dir).inventor_links, "patent_id", "inventor_id")
 
 
 def collaboration_distance(spark: SparkSession, data_dir: str) -> DataFrame:
