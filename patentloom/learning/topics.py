@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patentloom.functions.ratios import percent
@@ -13,19 +16,70 @@ from patentloom.functions.text import title_terms
 from patentloom.model.cleaning import YEAR_OF_BAD_DATE
 from patentloom.model.corpus import Corpus
 from patentloom.operators.joins import skew_join
-from patentloom.sources.scratch import materialize_counted, materialize_observed, release
+from patentloom.operators.partitions import Partitions
+from patentloom.sources.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_observed,
+    release,
+)
 
 # A word in more than this share of titles is boilerplate, such as 'method' or 'for'.
 BOILERPLATE_SHARE = 0.05
 
 NO_TOPIC = -1
 
+BLOCK_WORDS = 2_000_000
+
+
+@dataclass(frozen=True)
+class TitleBlocks:
+    """The words of the titles in blocks, which stay where they are while a model is fitted.
+
+    Attributes:
+        words: (block, titles, title, slot), cached with one row per block: the ids of its titles,
+            and for each word the place of its title among them and the slot of its term.
+        terms: (block, slot, term): the distinct terms of each block.
+    """
+
+    words: DataFrame
+    terms: DataFrame
+    parts: Partitions
+
+    @classmethod
+    def pack(cls, words: DataFrame, blocks: int, parts: Partitions) -> TitleBlocks:
+        """Deal (title, term) rows into so many blocks of whole titles."""
+
+        def arrays(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by("title")
+            titles = rows["title"].combine_chunks().dictionary_encode()
+            terms = rows["term"].combine_chunks().dictionary_encode()
+            columns = [titles.dictionary, titles.indices, terms.indices, terms.dictionary]
+            lists = [pa.ListArray.from_arrays([0, len(column)], column) for column in columns]
+            names = ["block", "titles", "title", "slot", "terms"]
+            return pa.table([rows["block"][:1], *lists], names=names)
+
+        dealt = parts.by(words.withColumn("block", F.pmod(F.xxhash64("title"), blocks)), "block")
+        schema = "block long, titles array<long>, title array<int>, slot array<int>"
+        packed = dealt.groupBy("block").applyInArrow(arrays, f"{schema}, terms array<string>")
+        kept = parts.keep(packed, "block")
+        terms = materialize(kept.select("block", F.posexplode("terms").alias("slot", "term")))
+        return cls(kept.drop("terms"), terms, parts)
+
+    def meet(
+        self, counts: DataFrame, task: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """Run `task` on each block and the rows of `counts` for its terms, with their slots."""
+        needed = self.parts.by(skew_join(self.terms, counts, "term"), "block").groupBy("block")
+        return self.words.groupBy("block").cogroup(needed).applyInArrow(task, schema)
+
 
 @dataclass(frozen=True)
 class TopicModel:
     """A mixture of unigrams (Nigam et al., 2000): a title is short, so it has a single topic.
 
-    The model is a table that is joined to the titles' words, so the vocabulary has no limit.
+    The model is a table, so the vocabulary has no limit. In a pass each block of titles gets the
+    rows of its own terms and answers with one row per term, so no title is shuffled.
 
     Attributes:
         counts: (term, topic_0, topic_1, ...): each term's expected occurrences under each topic.
@@ -39,9 +93,9 @@ class TopicModel:
 
     @classmethod
     def fit(
-        cls, words: DataFrame, vocabulary: DataFrame, topics: int, tolerance: float, seed: int
+        cls, words: TitleBlocks, vocabulary: DataFrame, topics: int, tolerance: float, seed: int
     ) -> TopicModel:
-        """Expectation maximisation over all (title, term) `words` that are in the vocabulary.
+        """Expectation maximisation over all `words` that are in the vocabulary.
 
         It ends when a pass adds less than the share `tolerance` to all the likelihood gained so
         far. Measured that way, the slow passes before the topics separate cannot end it.
@@ -65,10 +119,17 @@ class TopicModel:
         leading = counts.withColumn("rank", rank).where(F.col("rank") <= n)
         return leading.groupBy("topic").agg(F.array_join(in_order, " ").alias("top_terms"))
 
-    def assign(self, words: DataFrame) -> DataFrame:
+    def assign(self, words: TitleBlocks) -> DataFrame:
         """(title, topic): the likeliest topic of each title that has a known term."""
-        topic = F.array_position(F.array(*self.totals), F.col("peak")).cast("int") - 1
-        return self._scored(words).select("title", topic.alias("topic"))
+        scored = self._scorer()
+
+        def likeliest(block: pa.Table, counts: pa.Table) -> pa.Table:
+            title, _, scores = scored(block, counts)
+            known = np.unique(title)
+            topic = scores.argmax(axis=0)[known].astype(np.int32)
+            return pa.table({"title": block["titles"][0].values.take(known), "topic": topic})
+
+        return words.meet(self.counts, likeliest, "title long, topic int")
 
     @classmethod
     def _stored(cls, counts: DataFrame) -> TopicModel:
@@ -77,26 +138,46 @@ class TopicModel:
         likelihood = totals.pop("likelihood")
         return cls(table, totals, likelihood)
 
-    def _scored(self, words: DataFrame, *more: Column) -> DataFrame:
-        """Per title, its log probability under each topic and the `peak` of these."""
-        scores = [
-            F.expr(f"sum(log1p({name})) - count(*) * {math.log(total or 1)}D AS {name}")
-            for name, total in self.totals.items()
-        ]
-        titles = skew_join(words, self.counts, "term").groupBy("title").agg(*scores, *more)
-        return titles.withColumn("peak", F.array_max(F.array(*self.totals)))
+    def _scorer(self) -> Callable[[pa.Table, pa.Table], tuple[np.ndarray, ...]]:
+        """For a block: each known word's title and row of counts, and the titles' scores by topic.
 
-    def _improved(self, words: DataFrame) -> TopicModel:
+        A score is a log probability. This is a closure, so executors need no copy of this package.
+        """
+        log_totals = {name: math.log(total or 1) for name, total in self.totals.items()}
+
+        def scored(block: pa.Table, counts: pa.Table) -> tuple[np.ndarray, ...]:
+            title, slot = (block[name][0].values.to_numpy() for name in ("title", "slot"))
+            row_of_slot = np.full(slot.max() + 1, -1)
+            row_of_slot[counts["slot"].to_numpy()] = np.arange(len(counts))
+            scores = np.empty((len(log_totals), title.max() + 1))
+            row = row_of_slot[slot]
+            title, row = title[row >= 0].astype(np.intp), row[row >= 0]
+            for topic, (name, log_total) in enumerate(log_totals.items()):
+                weights = np.log1p(counts[name].to_numpy()) - log_total
+                scores[topic] = np.bincount(title, weights[row], scores.shape[1])
+            return title, row, scores
+
+        return scored
+
+    def _improved(self, words: TitleBlocks) -> TopicModel:
         """The model after one more pass. This one's table is released."""
-        odds = {name: F.expr(f"exp({name} - peak)") for name in self.totals}
-        shares = [F.expr(f"sum({name} / odds) AS {name}") for name in self.totals]
-        improved = self._stored(
-            self._scored(words, F.collect_list("term").alias("terms"))
-            .withColumns(odds)
-            .select("*", F.expr(" + ".join(odds)).alias("odds"), F.explode("terms").alias("term"))
-            .groupBy("term")
-            .agg(F.expr("sum((peak + log(odds)) / size(terms)) AS likelihood"), *shares)
-        )
+        scored, names = self._scorer(), ["likelihood", *self.totals]
+
+        def expected(block: pa.Table, counts: pa.Table) -> pa.Table:
+            title, row, scores = scored(block, counts)
+            peak = scores.max(axis=0)
+            scores -= peak
+            shares = np.exp(scores, out=scores)
+            odds = shares.sum(axis=0)
+            shares /= odds
+            lengths = np.bincount(title, minlength=len(peak)).clip(1)
+            per_title = [(peak + np.log(odds)) / lengths, *shares]
+            sums = [np.bincount(row, part[title], len(counts)).astype(float) for part in per_title]
+            return pa.table([counts["term"], *sums], names=["term", *names])
+
+        schema = ", ".join(["term string", *(f"{name} double" for name in names)])
+        by_term = words.meet(self.counts, expected, schema).groupBy("term")
+        improved = self._stored(by_term.agg(*[F.sum(name).alias(name) for name in names]))
         release(self.counts)
         return improved
 
@@ -116,10 +197,14 @@ def title_topics(
     words = titles.select("title", F.explode("terms").alias("term"))
     is_telling = F.col("count").between(2, size * max(BOILERPLATE_SHARE, 1 / topics))
     vocabulary = words.groupBy("term").count().where(is_telling)
-    model = TopicModel.fit(words, vocabulary, topics, tolerance, seed)
+    word_count = words.count()
+    with Partitions(spark, word_count) as parts:
+        blocks = TitleBlocks.pack(words, word_count // BLOCK_WORDS + 1, parts)
+        model = TopicModel.fit(blocks, vocabulary, topics, tolerance, seed)
+        assigned = materialize(model.assign(blocks))
     patents_of_year = F.sum("count").over(Window.partitionBy("year"))
     return (
-        titles.join(model.assign(words), "title", "left")
+        titles.join(assigned, "title", "left")
         .groupBy(F.coalesce("topic", F.lit(NO_TOPIC)).alias("topic"), "year")
         .count()
         .join(model.top_terms(), "topic", "left")
