@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.text import title_terms
 from patentloom.model.corpus import Corpus
-from patentloom.operators.joins import having_key, skew_join
+from patentloom.operators.joins import having_key, narrow_join, skew_join
+from patentloom.operators.partitions import task_count
 from patentloom.sources.scratch import materialize
 
 MAIN_CODE = "0"
 
+# Each word becomes a row per label, which Spark cannot tell from the size of a partition.
+WORDS_PER_TASK = 200_000
+
 
 def _points(log_value: Column) -> Column:
     """Logarithms as whole millionths, which add up alike in any order, for equal titles."""
@@ -63,17 +67,22 @@ class TitleClassifier:
         known term gets the commonest label.
         """
         words = titles.select(key, F.explode("terms").alias("term"))
-        known = having_key(words, self.terms, "term").withColumn(
-            "length", F.count("*").over(Window.partitionBy(key))
+        tasks = task_count(titles.sparkSession, words.count(), WORDS_PER_TASK)
+        known = (
+            having_key(words, self.terms, "term")
+            .repartition(tasks, key)
+            .withColumn("length", F.count("*").over(Window.partitionBy(key)))
         )
+        # If the terms are broadcast, the rows keep their partitions and are not shuffled again.
         bonuses = (
             skew_join(known, self.terms, "term")
+            .repartition(tasks, key)
             .groupBy(key, "length", "label")
             .agg(F.sum("bonus").alias("bonus"))
         )
         score = F.col("prior") + F.col("length") * F.col("per_term") + F.col("bonus")
         best = (
-            skew_join(bonuses, self.labels, "label")
+            narrow_join(bonuses, self.labels, "label")
             .groupBy(key)
             .agg(F.max_by("label", F.struct(score, "label")).alias("prediction"))
         )
