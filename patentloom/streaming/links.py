@@ -24,11 +24,14 @@ class LinkStore:
         schema = f"{key} string, {other} string, bucket int"
         self._table = VersionedTable(spark, folder, schema, partition_by=["bucket"])
 
+    def near(self, rows: DataFrame, version: int) -> DataFrame:
+        """The links, as of a version, in the buckets of the keys of `rows`."""
+        touched = [bucket for (bucket,) in rows.select(self._bucket).distinct().collect()]
+        return self._table.read(version).where(F.col("bucket").isin(touched)).select(self._columns)
+
     def sharing_key(self, rows: DataFrame, version: int) -> DataFrame:
         """The links, as of a version, whose key occurs in `rows`. Other buckets are not opened."""
-        touched = [bucket for (bucket,) in rows.select(self._bucket).distinct().collect()]
-        nearby = self._table.read(version).where(F.col("bucket").isin(touched))
-        return having_key(nearby.select(self._columns), rows, self._key)
+        return having_key(self.near(rows, version), rows, self._key)
 
     def add(self, new_links: DataFrame, version: int) -> None:
         """Store links that are not stored yet. Adding to a version again changes nothing."""

@@ -2,7 +2,7 @@
 
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +14,8 @@ from patentloom.model.base import TABLE_SCHEMAS
 from patentloom.operators.dedup import first_rows
 from patentloom.operators.frames import stack
 from patentloom.operators.joins import tiled_join
-from patentloom.sources.scratch import materialize, scratch_scope
+from patentloom.operators.partitions import Partitions
+from patentloom.sources.scratch import scratch_scope
 from patentloom.sources.versioned import VersionedTable
 from patentloom.streaming.base import LiveTable, store_state
 
@@ -73,8 +74,9 @@ class LiveInventors(LiveTable):
 class LiveRelationships(LiveTable):
     """The relationships table, grown from two streams whichever side of a patent comes first.
 
-    Both kinds of link are stored. A batch reads those of the patents that it names, and joins only
-    what is new on one side to the other, in tiles. So no triple is made twice.
+    Both kinds of link are stored. A batch meets those in its buckets in a single shuffle, which
+    tells what is new and which patents that concerns. It joins only what is new on one side to the
+    other, in tiles. So no triple is made twice.
     """
 
     @cached_property
@@ -91,17 +93,25 @@ class LiveRelationships(LiveTable):
         return self._triples.read()
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
-        def old_and_new(arrived: DataFrame, party: str) -> tuple[DataFrame, DataFrame]:
-            store = self._links("patent_id", party)
-            old = store.sharing_key(arrived, batch_id - 1)
-            new = materialize(cleaning.patent_links(arrived, party).subtract(old))
-            store.add(new, batch_id)
-            return old, new
-
-        with scratch_scope(self._spark):
-            arrived = materialize(batch.distinct())
-            parties = "inventor_id", "company_id"
-            sides = [partial(old_and_new, arrived, party) for party in parties]
+        stores = {party: self._links("patent_id", party) for party in ("inventor_id", "company_id")}
+
+        def old_and_new(links: DataFrame, party: str) -> tuple[DataFrame, DataFrame]:
+            new = cleaning.patent_links(links.where("is_new"), party)
+            stores[party].add(new, batch_id)
+            return cleaning.patent_links(links.where("NOT is_new"), party), new
+
+        stored = stack(store.near(batch, batch_id - 1) for store in stores.values())
+        seen = stack([stored.withColumn("stored", F.lit(True)), batch])
+        with scratch_scope(self._spark), Partitions(self._spark, seen.count()) as parts:
+            growing = (
+                parts.by(seen, "patent_id")
+                .groupBy("patent_id", *stores)
+                .agg((F.count("stored") == 0).alias("is_new"))
+                .withColumn("grows", F.bool_or("is_new").over(Window.partitionBy("patent_id")))
+                .where("grows")
+            )
+            links = parts.keep(growing.drop("grows"), "patent_id")
+            sides = [partial(old_and_new, links, party) for party in stores]
             (old_team, new_team), (old_owners, new_owners) = run_together(self._spark, sides)
             triples = [
                 tiled_join(new_team, old_owners.union(new_owners), "patent_id"),
