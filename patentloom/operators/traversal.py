@@ -2,10 +2,10 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from patentloom.operators.joins import having_key, skew_join
+from patentloom.operators.partitions import Partitions
 from patentloom.sources.scratch import materialize_counted, new_folder, release
 
 
@@ -15,34 +15,41 @@ def hops_from(
     """(member, hops) for all that a chain of shared groups connects to the distinct `sources`.
 
     A step goes from the frontier to its groups and on to their members, so a group costs its size
-    and not its square. Each level is stored with the number of its memberships. Up to
-    `broadcast_rows` of them, the next step is broadcast and only scans; beyond that it shuffles.
+    and not its square. The memberships are kept partitioned by member and by group, so a step moves
+    only the frontier. That is broadcast if it has up to `broadcast_rows` of them, else shuffled.
 
     The memberships of those who were reached are dropped whenever they have become the majority,
     so a step never scans more than twice what is still ahead. There is no limit to the hops.
     """
     spark = members.sparkSession
-    sizes = members.groupBy(member).agg(F.count("*").alias("groups"))
-    seats, stored = materialize_counted(skew_join(members, sizes, member))
-    new, ahead = sources.select(member).join(sizes, member, "left"), stored
-    folder, reader = new_folder(spark, "levels"), spark.read.schema(new.schema)
-
-    for hops in count():
-        seen = Observation()
-        new.observe(seen, F.sum("groups").alias("seats")).write.parquet(f"{folder}/hops={hops}")
-        if not (memberships := seen.get.get("seats")):
-            break
-        level = reader.parquet(f"{folder}/hops={hops}")
-        if stored > 2 * ahead:
-            passed = reader.parquet(folder).where(F.col("hops") < hops)
-            superseded = seats
-            seats, stored = materialize_counted(skew_join(seats, passed, member, "left_anti"))
-            release(superseded)
-        having = _having_broadcast_key if memberships <= broadcast_rows else having_key
-        met = having(seats, having(seats, level, member), group).drop(group).distinct()
-        # Ties go both ways, so whoever was met before is on one of the last two levels.
-        recent = reader.parquet(*{f"{folder}/hops={max(hops - back, 0)}" for back in (0, 1)})
-        new, ahead = met.join(recent, member, "left_anti"), ahead - memberships
+    seats, stored = materialize_counted(members.select(group, member))
+    groups = F.count("*").over(Window.partitionBy(member))
+    with Partitions(spark, stored) as parts:
+        by_member = parts.keep(parts.by(seats, member).withColumn("groups", groups), member)
+        by_group = parts.keep(by_member, group)
+        sizes = by_member.drop(group).distinct()
+        new = parts.join(parts.by(sources.select(member), member), sizes, member, "left")
+        folder, reader, ahead = new_folder(spark, "levels"), spark.read.schema(new.schema), stored
+
+        for hops in count():
+            seen = Observation()
+            new.observe(seen, F.sum("groups").alias("seats")).write.parquet(f"{folder}/hops={hops}")
+            if not (memberships := seen.get.get("seats")):
+                break
+            level = reader.parquet(f"{folder}/hops={hops}")
+            if stored > 2 * ahead:
+                passed = reader.parquet(folder).where(F.col("hops") < hops)
+                superseded = seats
+                seats, stored = materialize_counted(parts.join(by_member, passed, member, "anti"))
+                parts.drop(by_group, by_member)
+                release(superseded)
+                by_member, by_group = parts.keep(seats, member), parts.keep(seats, group)
+            having = _having_broadcast_key if memberships <= broadcast_rows else parts.having
+            met = having(by_group, having(by_member, level, member), group).drop(group)
+            # Ties go both ways, so whoever was met before is on one of the last two levels.
+            recent = reader.parquet(*{f"{folder}/hops={max(hops - back, 0)}" for back in (0, 1)})
+            new = parts.join(parts.by(met, member), recent, member, "anti").distinct()
+            ahead -= memberships
     release(seats)
     return reader.parquet(folder).select(member, F.col("hops").cast("int"))
 
