@@ -4,22 +4,24 @@ A span is out if reading its tokens as ordinary text scores higher whatever labe
 follows from the model's weights alone, so the best path through the rest is that through them all.
 """
 
-import re
+import sys
 from collections.abc import Iterable, Sequence
-from functools import lru_cache
+from functools import cache, lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+from patentloom.llm.batches import offsets_of
 from patentloom.llm.crf import FORBIDDEN, RandomField
 from patentloom.llm.private_segments import (
     CUE_REACH,
     EDGE,
     FORMAT_SIGN,
+    LONG_WORD,
+    MARKED_WORDS,
     MAX_DIGITS,
     MAX_ENTITY_TOKENS,
-    TOKEN,
     closing_features,
     cue_of,
     is_plain,
@@ -30,7 +32,8 @@ from patentloom.llm.private_segments import (
     whole_features,
 )
 
-_SPACED_TOKEN = re.compile(rf"\s?(?:{TOKEN.pattern})")
+# The kinds of characters. Words are made of the last two.
+_SPACE, _SIGN, _ALPHANUMERIC, _LOWER_CASE = range(4)
 # The tokens whose spans are scored together, and the results that each cache holds.
 _BLOCK, _CACHED = 2**16, 2**16
 # Far more than rounding can take from a score.
@@ -88,15 +91,11 @@ class SpanScorer:
 
     def contenders(self, lines: Sequence[str]) -> dict[int, list[tuple[int, int]]]:
         """By the number of a line, (start, end) of the candidates that may beat ordinary text."""
-        words, firsts, edges = [""] * CUE_REACH, [], [""] * CUE_REACH
-        for line in lines:
-            firsts.append(len(words))
-            words += _SPACED_TOKEN.findall(f" {line}")
-            words += edges
-        distinct, places = _distinct(words + [""] * (MAX_ENTITY_TOKENS + 1))
-        tokens, codes = _numbered(map(_token, distinct))
-        codes, found = codes[places], {}
-        for origin in range(CUE_REACH, len(words), _BLOCK):
+        tokens, codes, offsets = _coded_tokens(lines)
+        firsts, found = offsets + CUE_REACH * np.arange(1, len(offsets) + 1), {}
+        codes = np.insert(codes, offsets.repeat(CUE_REACH), 0)
+        codes = np.pad(codes, (0, MAX_ENTITY_TOKENS + 1))
+        for origin in range(CUE_REACH, firsts[-1], _BLOCK):
             block = codes[origin - CUE_REACH : origin + _BLOCK + MAX_ENTITY_TOKENS + 1]
             for size, starts in enumerate(self._gaining_starts(tokens, block), 1):
                 numbers = np.searchsorted(firsts, starts + origin, side="right") - 1
@@ -113,11 +112,9 @@ class SpanScorer:
             self._borders(tokens[n // base**2], tokens[n // base % base], tokens[n % base])
             for n in triples
         ]
-        opening, closing, pairs = np.transpose(borders, (1, 2, 0))
-        # The pairs within a span are the difference of two running totals.
-        paired = pairs.take(places[CUE_REACH - 2 : -2], axis=1).cumsum(axis=1)
-        opened = opening.take(places[CUE_REACH - 2 :][:count], axis=1) - paired[:, :count]
-        closed = closing.take(places[CUE_REACH:], axis=1) + paired
+        parts = np.stack(borders, axis=1)
+        opened, closed = _scores_at_ends(*parts, places)
+        best_opened, best_closed = _scores_at_ends(*parts.max(axis=2), places)
 
         cues, cue_codes = _numbered(["", *(cue_of(token.form.lstrip()) for token in tokens)])
         announced, states = cue_codes[codes + 1], np.zeros(count, np.int64)
@@ -129,13 +126,16 @@ class SpanScorer:
             moves, places = _distinct(states * base + codes[CUE_REACH + step :][:count])
             grown = [self._extended(stretches[n // base], tokens[n % base]) for n in moves]
             stretches, states = _numbered(stretch for stretch, _ in grown)
-            states, is_gaining = states[places], np.zeros(count, bool)
-            for label, wholes in enumerate(np.array([scores for _, scores in grown]).T):
-                gains = wholes.take(places)
-                gains += opened[label]
-                gains += closed[label, step : step + count]
-                is_gaining |= gains > -_ROUNDING
-            yield np.flatnonzero(is_gaining)
+            states, wholes = states.take(places), np.array([scores for _, scores in grown])
+            # A span that loses though each part takes its own best label loses under every label.
+            bounds = wholes.max(axis=1).take(places)
+            bounds += best_opened[:count]
+            bounds += best_closed[step : step + count]
+            starts = np.flatnonzero(bounds > -2 * _ROUNDING)
+            gains = wholes.take(places[starts], axis=0)
+            gains += opened.take(starts, axis=0)
+            gains += closed.take(starts + step, axis=0)
+            yield starts[(gains > -_ROUNDING).any(axis=1)]
 
     def _score_borders(self, one: _Token, two: _Token, three: _Token) -> np.ndarray:
         """The scores of starting at the third token, ending at the first, and the last pair."""
@@ -171,6 +171,62 @@ class SpanScorer:
         return sum((self._weights[name] for name in features if name in self._weights), self._zero)
 
 
+def _scores_at_ends(
+    opening: np.ndarray, closing: np.ndarray, pairs: np.ndarray, triples: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """What each token of a block adds to a span that starts there, and to one that ends there."""
+    # The pairs within a span are the difference of two running totals.
+    paired = pairs.take(triples[CUE_REACH - 2 : -2], axis=0).cumsum(axis=0)
+    opened = opening.take(triples[CUE_REACH - 2 : -2], axis=0) - paired
+    return opened, closing.take(triples[CUE_REACH:], axis=0) + paired
+
+
+def _coded_tokens(lines: Sequence[str]) -> tuple[list[_Token], np.ndarray, np.ndarray]:
+    """The distinct tokens, the place of each token among them, and the offsets of the lines.
+
+    The edge has place 0. Plain words, which are most of any prose, are known by their characters
+    and never cut out of the text.
+    """
+    text = f" {' '.join(lines)} "
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    kinds = _character_kinds().take(points)
+    is_joined = np.minimum(kinds[:-1], kinds[1:]) >= _ALPHANUMERIC
+    starts = np.flatnonzero((kinds[1:] != _SPACE) & ~is_joined) + 1
+    ends = np.flatnonzero((kinds[:-1] != _SPACE) & ~is_joined) + 1
+    is_spaced, sizes = kinds[starts - 1] == _SPACE, np.minimum(ends - starts, LONG_WORD)
+
+    is_open = _may_be_marked()[sizes, points[starts] % 256, points[ends - 1] % 256]
+    is_open[np.searchsorted(ends, np.flatnonzero(kinds == _ALPHANUMERIC), side="right")] = True
+    cuts = zip((starts - is_spaced)[is_open].tolist(), ends[is_open].tolist())
+    words, places = _numbered([text[start:end] for start, end in cuts])
+    known = [_Token(), *_PLAIN_WORDS]
+    tokens, numbers = _numbered([*known, *map(_token, words)])
+    codes = is_spaced + 1
+    codes[is_open] = numbers[places + len(known)]
+    return tokens, codes, np.searchsorted(starts, offsets_of([len(line) + 1 for line in lines]))
+
+
+@cache
+def _character_kinds() -> np.ndarray:
+    """The kind of every code point."""
+    signs = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
+    kinds = np.full(len(signs), _SIGN, np.uint8)
+    kinds[np.strings.isspace(signs)] = _SPACE
+    kinds[np.strings.isalnum(signs)] = _ALPHANUMERIC
+    kinds[np.strings.isalpha(signs) & np.strings.islower(signs)] = _LOWER_CASE
+    return kinds
+
+
+@cache
+def _may_be_marked() -> np.ndarray:
+    """By length and the low bytes of both ends, whether a lower-case word may not be plain."""
+    marks = np.zeros((LONG_WORD + 1, 256, 256), bool)
+    marks[[1, LONG_WORD]] = True
+    for word in MARKED_WORDS:
+        marks[min(len(word), LONG_WORD), ord(word[0]) % 256, ord(word[-1]) % 256] = True
+    return marks
+
+
 def _token(spaced: str) -> _Token:
     word = spaced.lstrip()
     if is_plain(word):
@@ -182,7 +238,7 @@ def _token(spaced: str) -> _Token:
     return _Token(form, digits, bool(FORMAT_SIGN.search(word)), may_start(word), word.isalnum())
 
 
-def _distinct(values: np.ndarray | list[str]) -> tuple[list, np.ndarray]:
+def _distinct(values: np.ndarray) -> tuple[list, np.ndarray]:
     """The distinct values, and the place of each value among them."""
     encoded = pa.array(values).dictionary_encode()
     return encoded.dictionary.to_numpy(False).tolist(), encoded.indices.to_numpy().astype(np.int64)

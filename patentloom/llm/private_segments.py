@@ -48,7 +48,7 @@ _WORD_CLASSES = {
 _CLASS_OF = {word: name for name, words in _WORD_CLASSES.items() for word in words.split()}
 CUE_REACH = 4
 # From this length on, a word is more often a password or a key than part of a sentence.
-_LONG_WORD = 16
+LONG_WORD = 16
 
 # The form of what lies beyond either end of a line.
 EDGE = " edge"
@@ -58,8 +58,11 @@ _HEX = re.compile("[0-9a-fA-F]+")
 _ACCOUNT = re.compile("[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
 # The prefixes by which well-known services mark their access keys.
 _KEY = re.compile(r"(?:AKIA|AIza|gh[pousr]_|sk[-_]|xox[abp]-|eyJ)[\w.-]{16,}")
+_KEY_WORDS = "gho ghp ghr ghs ghu sk xoxa xoxb xoxp".split()
 # A span that is valid in any format has a token that matches this.
-FORMAT_SIGN = re.compile("[0-9@:]|^(?:AKIA|AIza|eyJ|(?:gh[pousr]|sk|xox[abp])$)")
+FORMAT_SIGN = re.compile(f"[0-9@:]|^(?:AKIA|AIza|eyJ|(?:{'|'.join(_KEY_WORDS)})$)")
+# The lower-case words that some feature tells from the others of their length.
+MARKED_WORDS = frozenset([*_CLASS_OF, *_KEY_WORDS])
 
 
 def account_remainder(account: str) -> int:
@@ -91,12 +94,19 @@ class Line:
                 yield from ((start, end) for start in starts if may_start(self._words[start]))
 
     def segments(self, candidates: Iterable[tuple[int, int]] | None = None) -> Iterator[Segment]:
-        """The lattice: each token as ordinary text, and the given candidates or else all."""
+        """The lattice: the tokens as ordinary text, and the given candidates or else all.
+
+        Tokens outside all given candidates add the same to every path, so each run is one segment.
+        """
         starts: dict[int, list[int]] = {}
         for start, end in self.candidates() if candidates is None else candidates:
             starts.setdefault(end, []).append(start)
-        for end in range(1, len(self.spans) + 1):
-            yield Segment(end - 1, end, (), ORDINARY)
+        boundaries = range(len(self.spans) + 1)
+        if candidates is not None:
+            covered = (range(min(firsts), end + 1) for end, firsts in starts.items())
+            boundaries = sorted({0, len(self.spans)}.union(*covered))
+        for previous, end in pairwise(boundaries):
+            yield Segment(previous, end, (), ORDINARY)
             for start in starts.get(end, ()):
                 yield Segment(start, end, self._features(start, end), _ENTITY)
 
@@ -160,8 +170,8 @@ def may_start(word: str) -> bool:
 
 def is_plain(word: str) -> bool:
     """Whether a token is one of the lower-case words that no feature tells apart."""
-    is_word = word.islower() and word.isalpha() and 1 < len(word) < _LONG_WORD
-    return is_word and word not in _CLASS_OF and not FORMAT_SIGN.match(word)
+    is_word = word.islower() and word.isalpha() and 1 < len(word) < LONG_WORD
+    return is_word and word not in MARKED_WORDS
 
 
 def cue_of(shape: str) -> str:
@@ -174,7 +184,7 @@ def shape_of(word: str) -> str:
     if word.isdigit():
         return f"9x{min(len(word), 12)}"
     if word.isalpha():
-        plain = "letter" if len(word) == 1 else "word" if len(word) < _LONG_WORD else "word-long"
+        plain = "letter" if len(word) == 1 else "word" if len(word) < LONG_WORD else "word-long"
         name = _CLASS_OF.get(word.lower(), plain)
         return name if word.islower() else name.upper() if word.isupper() else name.capitalize()
     if word.isalnum():
